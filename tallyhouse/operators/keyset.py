@@ -1,0 +1,41 @@
+"""Narrowing a large table to a set of keys whose size is known only at run time."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.materialize import materialize
+from tallyhouse.operators.skew import HotKeys, lookup
+
+# Session setting: the largest key set, in bytes, that is sent to every executor.
+BROADCAST_BYTES = "spark.tallyhouse.broadcastKeyBytes"
+_DEFAULT_BROADCAST_BYTES = str(128 * 1024**2)
+_OVERHEAD_BYTES_PER_KEY = 48
+
+
+class KeySet:
+    """The distinct rows of some key columns, computed once and measured."""
+
+    def __init__(self, keys: DataFrame):
+        text = F.concat_ws("", *[F.col(name).cast("string") for name in keys.columns])
+        written = materialize(
+            keys.distinct(), size=F.sum(F.octet_length(text) + _OVERHEAD_BYTES_PER_KEY)
+        )
+        limit = int(keys.sparkSession.conf.get(BROADCAST_BYTES, _DEFAULT_BROADCAST_BYTES))
+        self._keys = written.rows
+        self._fits_broadcast = (written.measures["size"] or 0) <= limit
+        self.count = written.row_count
+
+    def restrict(self, rows: DataFrame, spread_by: Sequence[Column | str] = ()) -> DataFrame:
+        """The rows whose key is in the set. Null keys never match.
+
+        A set within the size limit is broadcast, so the rows are filtered where they are read. A
+        larger one is joined by shuffle: if a key can hold many rows, name ``spread_by`` columns.
+        """
+        on = self._keys.columns
+        if self._fits_broadcast:
+            return rows.join(F.broadcast(self._keys), on, "semi")
+        if spread_by:
+            return lookup(rows, self._keys, HotKeys.of(rows, *on), "semi", spread_by=spread_by)
+        return rows.join(self._keys, on, "semi")

@@ -1,0 +1,18 @@
+"""Shaping small results."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few control figures as a DataFrame. Unlike ``createDataFrame``, it needs no Python worker."""
+    values = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(values.cast(f"array<struct<{schema}>>")))
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, matched by column name. Columns that a part lacks are null."""
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
