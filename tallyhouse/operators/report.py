@@ -13,6 +13,11 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     return spark.range(1, numPartitions=1).select(F.inline(values.cast(f"array<struct<{schema}>>")))
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. The limit lets the optimizer see that, and drop joins with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name. Columns that a part lacks are null."""
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)

@@ -1 +1 @@
-"""Where rows come from and go to: declared inputs, stored tables and synthetic data."""
+"""Where rows come from and go to: declared inputs and stored tables."""

@@ -12,6 +12,7 @@ import json
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
+from typing import Any, Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from tallyhouse.functions.rules import first_that_holds
 from tallyhouse.operators.constraints import ConstraintViolation, require_key
 from tallyhouse.operators.materialize import Written, write_folder
 from tallyhouse.operators.ranking import first_per_group
+from tallyhouse.operators.report import no_rows
 from tallyhouse.sources.spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -39,6 +41,12 @@ class _Manifest:
     settled: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
     last_batch: int = -1
+    spec: dict[str, Any] = field(default_factory=dict)
+
+    @classmethod
+    def newest(cls, spark: SparkSession, path: str) -> Self:
+        text = files.read_last(spark, f"{path}/_manifests/*.json")
+        return cls(**json.loads(text)) if text else cls()
 
 
 class Table:
@@ -50,8 +58,16 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark, self.path, self.spec = spark, path, spec
-        text = files.read_last(spark, f"{path}/_manifests/*.json")
-        self._manifest = _Manifest(**json.loads(text)) if text else _Manifest()
+        self._manifest = replace(_Manifest.newest(spark, path), spec=asdict(spec))
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """An existing table, with the shape that it was last written with."""
+        stored = _Manifest.newest(spark, path).spec
+        if not stored:
+            raise FileNotFoundError(f"there is no table in {path}")
+        fields = {name: tuple(v) if isinstance(v, list) else v for name, v in stored.items()}
+        return cls(spark, path, TableSpec(**fields))
 
     @property
     def exists(self) -> bool:
@@ -127,8 +143,7 @@ class Table:
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = f"{self.spec.schema}, _deleted boolean, write string"
         if not folders:
-            # The limit lets the optimizer see that there are no rows.
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
