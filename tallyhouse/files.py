@@ -1,21 +1,19 @@
 """Small files and scratch folders on whatever file system the cluster is configured with."""
 
 import tempfile
+from functools import cache
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder on shared storage. It is removed when the application ends."""
-    folder = f"{_shared_folder(spark)}/{purpose}-{uuid4().hex}"
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+    """An unused place on shared storage. What is put there goes when the application ends."""
+    return f"{_scratch_root(spark.sparkContext, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
 
 
 def list_names(spark: SparkSession, pattern: str) -> list[str]:
@@ -28,7 +26,7 @@ def read_last(spark: SparkSession, pattern: str) -> str | None:
     matches = _glob(spark, pattern)
     if not matches:
         return None
-    file_system, path = _locate(spark, matches[-1].getPath().toString())
+    file_system, path = _locate(spark.sparkContext, matches[-1].getPath().toString())
     stream = file_system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -38,7 +36,7 @@ def read_last(spark: SparkSession, pattern: str) -> str | None:
 
 def create_once(spark: SparkSession, location: str, text: str) -> bool:
     """Create a file that appears whole or not at all. False if it exists already."""
-    file_system, path = _locate(spark, location)
+    file_system, path = _locate(spark.sparkContext, location)
     draft = path.suffix(f".{uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
@@ -48,22 +46,39 @@ def create_once(spark: SparkSession, location: str, text: str) -> bool:
     return not file_system.exists(path) and file_system.rename(draft, path)
 
 
+def move(spark: SparkSession, folder: str, destination: str) -> None:
+    """Give a folder a new, unused location on the same file system."""
+    file_system, old = _locate(spark.sparkContext, folder)
+    _, new = _locate(spark.sparkContext, destination)
+    file_system.mkdirs(new.getParent())
+    if not file_system.rename(old, new):
+        raise OSError(f"could not move {folder} to {destination}")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    if not context.master.startswith("local"):
+        raise ValueError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
+    return tempfile.gettempdir()
+
+
+@cache
+def _scratch_root(context: SparkContext, shared_folder: str) -> str:
+    root = f"{shared_folder}/tallyhouse-{uuid4().hex}"
+    file_system, path = _locate(context, root)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return root
 
 
 def _glob(spark: SparkSession, pattern: str) -> list[JavaObject]:
-    file_system, path = _locate(spark, pattern)
+    file_system, path = _locate(spark.sparkContext, pattern)
     return file_system.globStatus(path) or []
 
 
-def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+def _locate(context: SparkContext, location: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 # \z, unlike $, does not let a trailing line break through.
 _UUID = r"\A[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z"
+# Position and length of a UUID's five groups among its 32 digits.
+_UUID_GROUPS = ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))
 
 
-def hash_key(*parts: Column | str) -> Column:
-    """The MD5 of the concatenated text, written as a UUID. Null if any part is null."""
-    digits = F.md5(F.concat(*parts))
-    # Inserting the hyphens from the right keeps the positions valid and hashes only once.
-    for position in (21, 17, 13, 9):
-        digits = F.overlay(digits, F.lit("-"), position, 0)
-    return digits
+def hash_key(*parts: Column | str, separator: str = "") -> Column:
+    """The MD5 of the joined text, written as a UUID. Screen out nulls first: they are skipped."""
+    # Cutting bytes spares the walk over characters that cutting text needs.
+    digits = F.md5(F.concat_ws(separator, *parts)).cast("binary")
+    return F.concat_ws("-", *[digits.substr(*group).cast("string") for group in _UUID_GROUPS])
 
 
 def is_uuid(text: Column) -> Column:

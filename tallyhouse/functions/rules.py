@@ -1,6 +1,8 @@
 """Named conditions on rows, and comparisons of values."""
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +23,11 @@ def all_that_hold(rules: Rules) -> Column:
     return F.concat(*names)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether one of the conditions is true; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def differs(one: Column, other: Column) -> Column:
     """Whether two values differ, with null equal only to null."""
     return ~one.eqNullSafe(other)

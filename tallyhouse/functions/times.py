@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 PERIOD_TYPES = ("DAY", "WEEK", "MONTH", "QUARTER", "YEAR")
 SECONDS_PER_HOUR = 3600
+# Options that make ``to_json`` write times the way that ``iso_text`` does.
+ISO_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def instant(moment: datetime | None) -> Column:

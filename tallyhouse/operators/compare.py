@@ -5,51 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.rules import differs, first_that_holds
+from tallyhouse.functions.rules import any_of, differs, first_that_holds
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
 
-def side_by_side(
-    key: Sequence[str], how: str = "full", null_keys: bool = False, **sides: DataFrame
-) -> DataFrame:
-    """Join two named tables, each unique in ``key``, into one row per key.
+def side_by_side(key: Sequence[str], how: str = "full", **sides: DataFrame) -> DataFrame:
+    """Join two named tables, each unique and filled in ``key``, into one row per key.
 
     For a side called ``old``, its other columns become ``old_<column>``, and ``in_old`` tells
-    whether it has the key. With ``null_keys``, null in a key column meets null.
+    whether it has the key.
     """
-    (left_name, left), (right_name, right) = sides.items()
-    left, right = _labelled(left, left_name, key), _labelled(right, right_name, key)
-    if null_keys:
-        joined = left.withColumn("_key", F.struct(*key)).drop(*key)
-        joined = joined.join(right.withColumn("_key", F.struct(*key)).drop(*key), "_key", how)
-        joined = joined.select("_key.*", "*").drop("_key")
-    else:
-        joined = left.join(right, list(key), how)
-    return joined.fillna(False, [f"in_{left_name}", f"in_{right_name}"])
-
-
-def changes(
-    old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequence[str], null_keys=False
-) -> DataFrame:
-    """The keys to insert, update or delete to turn ``old`` into ``new``, with both sides' values."""
-    old, new = old.select(*key, *values), new.select(*key, *values)
+    left, right = (_labelled(rows, side, key) for side, rows in sides.items())
+    return left.join(right, list(key), how).fillna(False, [f"in_{side}" for side in sides])
+
+
+def changes(old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The keys to insert, update or delete to turn ``old`` into ``new``, with both their values."""
     return (
-        side_by_side(key, null_keys=null_keys, old=old, new=new)
+        side_by_side(key, old=old.select(*key, *values), new=new.select(*key, *values))
         .withColumn("action", change_action(values))
-        .where(F.col("action").isNotNull())
+        .where(F.isnotnull("action"))
     )
 
 
 def change_action(values: Sequence[str]) -> Column:
     """What becomes of a key, given sides called ``old`` and ``new``; null if nothing does."""
-    old, new = (
-        F.struct(*[F.col(f"{side}_{name}").alias(name) for name in values])
-        for side in ("old", "new")
-    )
-    return first_that_holds(
-        {INSERT: ~F.col("in_old"), DELETE: ~F.col("in_new"), UPDATE: differs(old, new)}
-    )
+    altered = any_of(differs(F.col(f"old_{name}"), F.col(f"new_{name}")) for name in values)
+    return first_that_holds({INSERT: ~F.col("in_old"), DELETE: ~F.col("in_new"), UPDATE: altered})
 
 
 def _labelled(rows: DataFrame, side: str, key: Sequence[str]) -> DataFrame:

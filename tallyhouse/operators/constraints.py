@@ -1,12 +1,16 @@
 """Constraints that Parquet cannot enforce by itself."""
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.rules import Rules, first_that_holds
-from tallyhouse.operators.keyset import KeySet
+from tallyhouse.functions.rules import Rules, any_of, first_that_holds
+from tallyhouse.operators.materialize import materialize
+from tallyhouse.operators.narrowing import KeyFilter
+
+log = logging.getLogger(__name__)
 
 REASON = "reject_reason"
 
@@ -21,31 +25,46 @@ def screen(rows: DataFrame, faults: Rules) -> DataFrame:
 
 
 def accepted(screened: DataFrame) -> DataFrame:
-    return screened.where(F.col(REASON).isNull()).drop(REASON)
+    return screened.where(F.isnull(REASON)).drop(REASON)
 
 
 def rejected(screened: DataFrame) -> DataFrame:
-    return screened.where(F.col(REASON).isNotNull())
+    return screened.where(F.isnotnull(REASON))
 
 
 def any_null(columns: Sequence[str]) -> Column:
-    return first_that_holds({name: F.col(name).isNull() for name in columns}).isNotNull()
+    return any_of(map(F.isnull, columns))
 
 
-def require_key(rows: DataFrame, key: Sequence[str], table_name: str) -> None:
+def require_key(
+    rows: DataFrame, key: Sequence[str], table_name: str, allow_copies: bool = False
+) -> None:
     """Raise ``ConstraintViolation`` unless the key is filled and unique in all rows.
 
-    Only eight-byte hashes are shuffled. The keys themselves are compared for the few hashes that
-    occur twice, so a collision never raises a false alarm.
-    """
-    hashed = rows.select(*key, F.xxhash64(*key).alias("_hash"), any_null(key).alias("_null"))
-
-    def offending(candidates: DataFrame, *columns: str) -> DataFrame:
-        offends = (F.count("*") > 1) | F.bool_or("_null")
-        return candidates.groupBy(*columns).agg(offends.alias("_bad")).where("_bad").drop("_bad")
+    With ``allow_copies``, rows that are equal in every column only cause a warning.
 
-    suspects = KeySet(offending(hashed, "_hash"))
-    examples = offending(suspects.restrict(hashed), *key).take(3) if suspects.count else []
+    Only hashes are shuffled. They are wide enough that even among 10**12 sound keys two hardly ever
+    collide; if any do, the keys behind them are compared, so there are no false alarms.
+    """
+    hashes = {"_hash": F.xxhash64(*key), "_second_hash": F.hash(*key)}
+    hashed = rows.withColumns(hashes)
+    suspects = _offending(hashed, [*hashes], key)
+    if not _examples(suspects):
+        return
+    candidates = KeyFilter(materialize(suspects).rows)(hashed)
+    examples = _examples(_offending(candidates.distinct() if allow_copies else candidates, key, key))
     if examples:
         listed = ", ".join(str(example.asDict()) for example in examples)
         raise ConstraintViolation(f"{table_name} has null or repeated keys, such as {listed}")
+    if allow_copies:
+        log.warning("%s holds exact copies of some rows; they are all kept", table_name)
+
+
+def _offending(rows: DataFrame, by: Sequence[str], key: Sequence[str]) -> DataFrame:
+    offends = (F.count("*") > 1) | F.bool_or(any_null(key))
+    return rows.groupBy(*by).agg(offends.alias("_offends")).where("_offends").select(*by)
+
+
+def _examples(rows: DataFrame) -> list[Row]:
+    # Ordered, the rows are found by one job instead of by trying ever more partitions.
+    return rows.orderBy(*rows.columns).take(3)

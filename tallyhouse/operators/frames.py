@@ -1,4 +1,4 @@
-"""Shaping small results."""
+"""Making and stacking DataFrames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A few control figures as a DataFrame. Unlike ``createDataFrame``, it needs no Python worker."""
+    """A few control figures as a DataFrame. Unlike ``createDataFrame``, it starts no Python."""
     values = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
     return spark.range(1, numPartitions=1).select(F.inline(values.cast(f"array<struct<{schema}>>")))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table. The limit lets the optimizer see that, and drop joins with it."""
-    return spark.createDataFrame([], schema).limit(0)
+    return literal_rows(spark, [], schema).limit(0)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

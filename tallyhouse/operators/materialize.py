@@ -1,6 +1,6 @@
 """Keeping an intermediate result where the loss of an executor cannot take it."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
@@ -11,15 +11,16 @@ from tallyhouse.files import scratch_folder
 
 
 class Written(NamedTuple):
-    """Rows as read back from storage, with what was measured while they were written."""
+    """Rows as read back from their folder, with what was measured while they were written."""
 
+    folder: str
     rows: DataFrame
     row_count: int
     measures: dict[str, Any]
 
 
 def write_folder(
-    rows: DataFrame, folder: str, partition_by: tuple[str, ...] = (), **measures: Column
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **measures: Column
 ) -> Written:
     """Write rows to a new Parquet folder, taking their count and any aggregates on the way."""
     observation = Observation()
@@ -27,13 +28,15 @@ def write_folder(
     observed = rows.observe(observation, F.count("*").alias("row_count"), *named)
     observed.write.parquet(folder, partitionBy=list(partition_by))
     found = dict(observation.get)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
-    return Written(stored, found.pop("row_count"), found)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    if partition_by:
+        stored = stored.select(rows.columns)
+    return Written(folder, stored, found.pop("row_count"), found)
 
 
 def materialize(rows: DataFrame, **measures: Column) -> Written:
     """Compute rows once and cut their lineage, through a table in the shared scratch folder."""
-    return write_folder(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows", **measures)
+    return write_folder(rows, scratch_folder(rows.sparkSession, "step"), **measures)
 
 
 @contextmanager

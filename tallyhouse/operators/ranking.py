@@ -1,4 +1,4 @@
-"""The best rows of each group. Both operators cut a group down before it is shuffled."""
+"""The best rows of each group. These operators cut a group down before it is shuffled."""
 
 from collections.abc import Sequence
 
@@ -22,12 +22,15 @@ def first_per_group(
     return rows.withColumn(number, position).where(F.col(number) <= count)
 
 
+def greatest_row(*precedence: str) -> dict[str, Column]:
+    """Aggregates for the values of a group's greatest row: column by column, nulls lowest."""
+    winner = F.max(F.struct(*precedence))
+    return {name: winner[name] for name in precedence}
+
+
 def greatest_per_group(
-    rows: DataFrame, keys: Sequence[str], precedence: Sequence[Column | str], *also: Column
+    rows: DataFrame, keys: Sequence[str], precedence: Sequence[Column | str]
 ) -> DataFrame:
-    """For each group, the values of its greatest row, compared column by column, nulls lowest.
-
-    ``also`` are further aggregates over the whole group.
-    """
+    """Each group's keys with its greatest row, where the order may also use named expressions."""
     winner = F.max(F.struct(*precedence)).alias("_winner")
-    return rows.groupBy(*keys).agg(winner, *also).select("*", "_winner.*").drop("_winner")
+    return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*")

@@ -8,12 +8,12 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session setting: a key with more rows than this is hot, and is cut into slices of this size.
-ROWS_PER_SLICE = "spark.tallyhouse.rowsPerSlice"
-_DEFAULT_ROWS_PER_SLICE = "20000"
+from tallyhouse.tuning import ROWS_PER_SLICE, is_small
+
 _SAMPLED_ROWS_PER_SLICE = 40
-_MAX_HOT_KEYS = 2048
-_MAX_SLICES = 32_768
+# A key beyond this many heavier ones holds under 0.1% of the rows, and is joined like any other.
+_MAX_HOT_KEYS = 1024
+_MAX_SLICES = 8192
 
 
 @dataclass(frozen=True)
@@ -26,14 +26,16 @@ class HotKeys:
     """
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...]
-    rows: int
-    slices: int
+    hashes: tuple[int, ...] = ()
+    rows: int = 0
+    slices: int = 1
 
     @classmethod
     def of(cls, rows: DataFrame, *columns: str) -> Self:
         """Sample the key columns. This runs a job: give it a plain scan where there is one."""
-        per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE, _DEFAULT_ROWS_PER_SLICE))
+        if is_small(rows):
+            return cls(columns)
+        per_slice = ROWS_PER_SLICE.of(rows.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / per_slice)
         heaviest = (
             rows.select(*columns)

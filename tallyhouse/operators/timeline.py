@@ -25,7 +25,7 @@ class Running(NamedTuple):
 
     The fold must give the same result when applied to its own partial results, as ``F.sum``,
     ``F.min`` and ``F.max`` do. A count is a sum of ones; the latest row is the maximum of a struct
-    that starts with the time.
+    that starts with the time. Rows that tie with the own row are included along with it.
     """
 
     fold: Callable[[str], Column]
@@ -91,6 +91,8 @@ def _folds(
     def window(running: Running) -> WindowSpec:
         direction = F.desc_nulls_last if running.from_the_end else F.asc_nulls_first
         ordered = Window.partitionBy(*keys).orderBy(*leading, *map(direction, order))
-        return ordered.rowsBetween(Window.unboundedPreceding, 0 if running.include_own_row else -1)
+        if running.include_own_row:
+            return ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
     return {name: running.fold(name).over(window(running)) for name, running in values.items()}

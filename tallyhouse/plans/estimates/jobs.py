@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.estimates import sketches
+from tallyhouse.plans.reconcile.matching import Comparison
 from tallyhouse.run import Run
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.inputs import LOGINS, OPERATIONS, SOURCE, TARGET, USERS
@@ -49,4 +50,5 @@ def approx_break_rate(
 ) -> DataFrame:
     """Estimate from a tenth of the ids what share of the source would fail reconciliation."""
     run = Run(spark, input_dir, settings)
-    return sketches.break_rate(run.read(SOURCE), run.read(TARGET), BREAK_SAMPLE_RATE, settings.seed)
+    ledgers = run.read(SOURCE), run.read(TARGET)
+    return sketches.break_rate(*ledgers, Comparison.of(settings), BREAK_SAMPLE_RATE, settings.seed)

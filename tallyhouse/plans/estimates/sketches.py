@@ -1,13 +1,14 @@
 """Estimates from summaries of fixed size, which each task builds before anything is shuffled."""
 
 from decimal import Decimal
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import AMOUNT, is_deposit, is_withdrawal
 from tallyhouse.functions.times import SECONDS_PER_HOUR, period_start, seconds_between
-from tallyhouse.plans.reconcile import matching
+from tallyhouse.plans.reconcile.matching import CLEAN, Comparison, pair_up
 from tallyhouse.plans.reports.funnel import first_real_deposits
 from tallyhouse.plans.store.profile import sample_by_id
 from tallyhouse.sources.spec import COUNT, DATE, TableSpec
@@ -18,6 +19,7 @@ _HLL_BITS = 14
 _KLL_SIZE = 4096
 # percentile_approx misplaces a quantile by at most one in this many rows.
 _RANK_ACCURACY = 2000
+_USER_BUCKETS = 4096
 _MICRO_UNIT = Decimal("0.000001")
 
 DAILY_USERS = TableSpec(
@@ -101,30 +103,36 @@ def wait_percentiles(users: DataFrame, logins: DataFrame, operations: DataFrame)
 def heavy_users(ledger: DataFrame, share: Decimal) -> DataFrame:
     """The users who hold at least a share of the rows, with their row counts.
 
-    A first pass keeps a fixed number of counters and cannot miss such a user. A second one counts
-    just those candidates, so the long tail of users is never shuffled.
+    A first pass counts the rows in a fixed number of hash buckets. Such a user's bucket reaches the
+    share too, and at most ``1 / share`` buckets can. A second pass counts just the users in those,
+    so the long tail is never shuffled and the counts come out exact.
     """
-    owned = ledger.select("user_id").where(F.col("user_id").isNotNull())
-    candidates = owned.freqItems(["user_id"], float(share) / 2).first()[0]
-    candidate = F.when(F.col("user_id").isin(candidates), F.col("user_id"))
-    counts = owned.groupBy(candidate.alias("user_id")).agg(F.count("*").alias("estimated_rows"))
-    return counts.withColumn("total_rows", counts.agg(F.sum("estimated_rows")).scalar()).where(
-        F.col("user_id").isNotNull() & (F.col("estimated_rows") >= F.col("total_rows") * share)
+    bucket = F.pmod(F.hash("user_id"), _USER_BUCKETS).alias("bucket")
+    owned = ledger.where(F.isnotnull("user_id")).select("user_id", bucket)
+    buckets = owned.groupBy("bucket").agg(F.count("*").alias("rows")).collect()
+    total_rows = sum(each.rows for each in buckets)
+    least = ceil(total_rows * share)
+    return (
+        owned.where(F.col("bucket").isin([each.bucket for each in buckets if each.rows >= least]))
+        .groupBy("user_id")
+        .agg(F.count("*").alias("estimated_rows"))
+        .where(F.col("estimated_rows") >= least)
+        .withColumn("total_rows", F.lit(total_rows).cast(COUNT))
     )
 
 
-def break_rate(source: DataFrame, target: DataFrame, rate: float, seed: int) -> DataFrame:
+def break_rate(
+    source: DataFrame, target: DataFrame, comparison: Comparison, rate: float, seed: int
+) -> DataFrame:
     """The share of a sample of source ids that would fail reconciliation.
 
     Both ledgers are sampled by id before the join. That shrinks both sides of the shuffle, and
     still gives each sampled id its counterpart.
     """
-    pairs = matching.pair_up(
-        sample_by_id(source, rate, seed), sample_by_id(target, rate, seed), "left"
-    )
+    pairs = pair_up(sample_by_id(source, rate, seed), sample_by_id(target, rate, seed), "left")
     return pairs.agg(
         F.count("*").alias("sample_size"),
-        F.count_if(matching.status() != matching.CLEAN).alias("broken"),
+        F.count_if(comparison.status() != CLEAN).alias("broken"),
     ).select(
         source.agg(F.count("*")).scalar().alias("source_rows"),
         "sample_size",

@@ -6,19 +6,23 @@ little or no history is judged by the crowd. Scores are log-likelihood ratios: a
 means ``e**s`` times less likely than the user's most typical operation.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.materialize import materialize
 from tallyhouse.operators.skew import HotKeys, lookup
+from tallyhouse.plans.reconcile.matching import Comparison, pair_up
 from tallyhouse.sources.inputs import LEDGER_VALUES
 
 # A thousand times less likely than a typical operation.
 UNUSUAL_SCORE = 6.9
 
 _DAY_PARTS = 6
+_PART_COLUMNS = [f"part_{part}" for part in range(_DAY_PARTS)]
+_SIZE_RESOLUTION = 0.05
 # How many rows of their own a user needs before these weigh as much as the crowd's habit.
 _AMOUNT_PRIOR_ROWS = 4
 _TIMING_PRIOR_ROWS = 12
@@ -39,25 +43,23 @@ class _Crowd:
 
 def agreed_operations(source: DataFrame, target: DataFrame) -> DataFrame:
     """The source rows that the target has with the same values."""
-    same = [source[name].eqNullSafe(target[name]) for name in ("id", *LEDGER_VALUES)]
-    return source.join(target, same, "semi").select("id", *LEDGER_VALUES)
+    strict = Comparison(LEDGER_VALUES, nulls_differ=True)
+    agreed = pair_up(source, target, "inner").where(~strict.any_break())
+    return agreed.select("id", *[F.col(f"source_{name}").alias(name) for name in LEDGER_VALUES])
 
 
 def anomaly_scores(source: DataFrame, target: DataFrame, history: DataFrame) -> DataFrame:
     """Score each agreed operation against its user's habits in the history."""
+    crowd = _learn_crowd(history)
     # An operation that the history holds already must not vouch for itself.
-    earlier = history.join(source, "id", "anti")
-    learned = materialize(
-        earlier.select("user_id", _size().alias("size"), _day_part().alias("part"))
-    ).rows
-    crowd = _learn_crowd(learned)
+    earlier = history.select("id", "user_id", *_traits()).join(source, "id", "anti")
     operations = lookup(
         agreed_operations(source, target),
-        _learn_users(learned, crowd),
+        _learn_users(earlier, crowd),
         HotKeys.of(source, "user_id"),
         "left",
         spread_by=["id"],
-    ).fillna(0, ["history_rows", "amounts", "offsets", "squares", *_part_columns()])
+    ).fillna(0, ["history_rows", "amounts", "offsets", "squares", *_PART_COLUMNS])
 
     weight = F.col("amounts") + _AMOUNT_PRIOR_ROWS
     offset = F.col("offsets") / weight
@@ -66,7 +68,7 @@ def anomaly_scores(source: DataFrame, target: DataFrame, history: DataFrame) ->
     amount_z = (_size() - usual_size) / F.greatest(F.sqrt(variance), F.lit(_MIN_SPREAD))
     amount_score = (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(amount_z**2 / _DEGREES_OF_FREEDOM)
 
-    shares = zip(_part_columns(), crowd.part_shares, strict=True)
+    shares = zip(_PART_COLUMNS, crowd.part_shares, strict=True)
     habit = F.array(*[F.col(name) + _TIMING_PRIOR_ROWS * share for name, share in shares])
     timing_score = F.log(F.array_max(habit) / F.get(habit, _day_part()))
 
@@ -91,22 +93,28 @@ def _day_part() -> Column:
     return (F.hour("operation_date") * _DAY_PARTS / 24).cast("int")
 
 
-def _part_columns() -> list[str]:
-    return [f"part_{part}" for part in range(_DAY_PARTS)]
-
-
-def _part_counts() -> list[Column]:
-    return [F.count_if(F.col("part") == n).alias(name) for n, name in enumerate(_part_columns())]
+def _traits() -> list[Column]:
+    return [_size().alias("size"), _day_part().alias("part")]
 
 
 def _learn_crowd(history: DataFrame) -> _Crowd:
-    """Quartiles, unlike mean and variance, are not moved by the anomalies in the history."""
-    quartiles, *counts = history.agg(
-        F.percentile_approx("size", [0.25, 0.5, 0.75]), *_part_counts()
-    ).first()
-    low, centre, high = quartiles or (0.0, 0.0, 0.0)
-    spread = (high - low) / _QUARTILE_RANGE_IN_SPREADS if high > low else 1.0
-    return _Crowd(centre, spread, [(count + 1) / (sum(counts) + _DAY_PARTS) for count in counts])
+    """Quartiles, unlike mean and variance, are not moved by the anomalies in the history.
+
+    They are read off a histogram, which the range of the amounts' type limits to some 1,100 sizes.
+    """
+    size_class = F.rint(_size() / _SIZE_RESOLUTION) * _SIZE_RESOLUTION
+    sizes, parts = Counter(), Counter(range(_DAY_PARTS))
+    for size, part, rows in history.groupBy(size_class, _day_part()).count().collect():
+        sizes[size] += rows
+        parts[part] += rows
+    del sizes[None], parts[None]
+    shares = [parts[part] / parts.total() for part in range(_DAY_PARTS)]
+    if not sizes:
+        return _Crowd(0.0, 1.0, shares)
+    low, centre, high = np.quantile(
+        [*sizes], [0.25, 0.5, 0.75], weights=[*sizes.values()], method="inverted_cdf"
+    ).tolist()
+    return _Crowd(centre, (high - low) / _QUARTILE_RANGE_IN_SPREADS or 1.0, shares)
 
 
 def _learn_users(history: DataFrame, crowd: _Crowd) -> DataFrame:
@@ -117,5 +125,5 @@ def _learn_users(history: DataFrame, crowd: _Crowd) -> DataFrame:
         F.count("size").alias("amounts"),
         F.sum(clipped).alias("offsets"),
         F.sum(clipped * clipped).alias("squares"),
-        *_part_counts(),
+        *[F.count_if(F.col("part") == part).alias(n) for part, n in enumerate(_PART_COLUMNS)],
     )

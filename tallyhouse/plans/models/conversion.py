@@ -1,27 +1,61 @@
-"""Which newly registered users will make a deposit soon."""
+"""Which newly registered users will make a deposit soon.
 
+The model is a logistic regression on a user's kinds of logins and country. Both are categories, so
+one aggregation reduces any number of users to a few thousand cells of counts, and these determine
+the model exactly. It therefore comes out the same however the users are split over tasks.
+"""
+
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import is_deposit
 from tallyhouse.functions.times import instant
 from tallyhouse.operators.materialize import materialize
-from tallyhouse.operators.report import literal_rows, union_all
 from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.inputs import REAL
 
 HORIZON = timedelta(days=14)
 
-# The penalty acts like a normal prior with this precision on each weight, so a country with few
-# users stays near the average and the prior fades as the data grows.
-_PRIOR_PRECISION = 2.0
-_FEATURES = ("has_real", "second_real", "third_real", "has_other", "country_if_real")
+# Countries are hashed into this many slots, which bounds the cells whatever the data holds.
+_COUNTRY_SLOTS = 1024
+# Each trait as a condition, with the precision of the normal prior on its weight. The prior keeps
+# the weight of a rare trait or country near zero, and fades as the data grows.
+_TRAITS = {
+    "true": 0.05,
+    "real_logins >= 1": 0.05,
+    "real_logins >= 2": 2.0,
+    "real_logins >= 3": 2.0,
+    "logins > real_logins": 2.0,
+}
+_COUNTRY_PRECISION = 2.0
+_MAX_NEWTON_STEPS = 50
+
+
+@dataclass(frozen=True)
+class ConversionModel:
+    trait_weights: list[float]
+    country_weights: list[float]
+
+    def probability(self) -> Column:
+        """A user's chance of converting. It uses the country and the logins, never operations."""
+        weights = ", ".join(f"{weight!r}D" for weight in self.country_weights)
+        log_odds = F.get(F.expr(f"array({weights})"), _country_slot())
+        for trait, weight in zip(_traits(), self.trait_weights, strict=True):
+            log_odds += trait * weight
+        return F.round(1 / (1 + F.exp(-log_odds)), 6)
+
+
+def conversion_scores(
+    users: DataFrame, logins: DataFrame, operations: DataFrame, complete_until: datetime
+) -> DataFrame:
+    """Each judged user's chance of converting, learned from the users outside the holdout."""
+    labelled = materialize(labelled_users(users, logins, operations, complete_until)).rows
+    model = fit(labelled.where(~F.col("holdout")))
+    return labelled.select("uid", "converted", "holdout", model.probability().alias("probability"))
 
 
 def labelled_users(
@@ -35,8 +69,9 @@ def labelled_users(
     converted = (
         lookup(operations.where(is_deposit()), accounts, "login", spread_by=["operation_date"])
         .where(F.col("operation_date").between(registered, registered + F.lit(HORIZON)))
-        .select("uid", F.lit(True).alias("converted"))
+        .select("uid")
         .distinct()
+        .withColumn("converted", F.lit(True))
     )
     counts = owned.groupBy("uid").agg(
         F.count("*").alias("logins"), F.count_if(F.col("account_type") == REAL).alias("real_logins")
@@ -49,48 +84,40 @@ def labelled_users(
     )
 
 
-def with_features(labelled: DataFrame) -> DataFrame:
-    """Add the predictors. They come from the country and the logins only, never from operations."""
-    real = F.col("real_logins")
-    return labelled.withColumns(
-        {
-            # Scaled up so that the penalty hardly touches the one effect that is known to be large.
-            "has_real": (real >= 1).cast("double") * 4,
-            "second_real": (real >= 2).cast("double"),
-            "third_real": (real >= 3).cast("double"),
-            "has_other": (F.col("logins") > real).cast("double"),
-            "country_if_real": F.when(real >= 1, F.col("country")),
-        }
-    )
+def fit(training: DataFrame) -> ConversionModel:
+    """The most probable weights for some labelled users."""
+    cells = training.groupBy(_country_slot(), *_traits()).agg(F.count("*"), F.count_if("converted"))
+    table = np.array(sorted(cells.collect()), dtype=np.int64).reshape(-1, len(_TRAITS) + 3)
+    slots, slot_of_cell = np.unique(table[:, 0], return_inverse=True)
+    features = np.hstack([table[:, 1:-2], np.eye(len(slots))[slot_of_cell]])
+    precisions = np.array([*_TRAITS.values(), *[_COUNTRY_PRECISION] * len(slots)])
 
+    weights = _newton(features, table[:, -2], table[:, -1], precisions)
+    by_slot = np.zeros(_COUNTRY_SLOTS)
+    by_slot[slots] = weights[len(_TRAITS) :]
+    return ConversionModel(weights[: len(_TRAITS)].tolist(), by_slot.tolist())
 
-def fit(training: DataFrame, user_count: int) -> PipelineModel:
-    """A logistic regression. Alike users become one weighted row, so its iterations are cheap."""
-    cells = training.groupBy(*_FEATURES, F.col("converted").cast("double").alias("label")).agg(
-        F.count("*").cast("double").alias("users")
-    )
-    # Half a user of each outcome keeps the fit finite if all, or no, users have converted.
-    prior = literal_rows(cells.sparkSession, [(0, 0.5), (1, 0.5)], "label double, users double")
-    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=4096)
-    regression = LogisticRegression(
-        weightCol="users", regParam=_PRIOR_PRECISION / (user_count + 1), standardization=False
-    )
-    # A fixed order makes the floating-point sums, and so the model, repeatable.
-    ordered = union_all([cells, prior]).orderBy(*_FEATURES, "label", "users")
-    return PipelineModel([hasher, regression.fit(hasher.transform(ordered))])
 
+def _traits() -> list[Column]:
+    return [F.expr(condition).cast("int") for condition in _TRAITS]
 
-def conversion_scores(
-    users: DataFrame, logins: DataFrame, operations: DataFrame, complete_until: datetime
-) -> DataFrame:
-    """Each judged user's chance of converting, learned from the users outside the holdout."""
-    labelled = materialize(
-        labelled_users(users, logins, operations, complete_until),
-        training_users=F.count_if(~F.col("holdout")),
-    )
-    described = with_features(labelled.rows)
-    model = fit(described.where(~F.col("holdout")), labelled.measures["training_users"])
-    chance = F.round(vector_to_array("probability")[1], 6)
-    return model.transform(described).select(
-        "uid", "converted", "holdout", chance.alias("probability")
-    )
+
+def _country_slot() -> Column:
+    return F.pmod(F.hash("country"), _COUNTRY_SLOTS)
+
+
+def _newton(
+    features: np.ndarray, users: np.ndarray, converted: np.ndarray, precisions: np.ndarray
+) -> np.ndarray:
+    weights = np.zeros(len(precisions))
+    for _ in range(_MAX_NEWTON_STEPS):
+        chance = 1 / (1 + np.exp(-features @ weights))
+        slope = features.T @ (converted - users * chance) - precisions * weights
+        curvature = (features.T * (users * chance * (1 - chance))) @ features + np.diag(precisions)
+        step = np.linalg.solve(curvature, slope)
+        longest = np.abs(step).max()
+        # Far from the optimum a full step can overshoot.
+        weights += step / max(1.0, longest)
+        if longest < 1e-9:
+            break
+    return weights

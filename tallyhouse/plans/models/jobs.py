@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.report import union_all
+from tallyhouse.operators.frames import union_all
 from tallyhouse.plans.models import anomalies, clusters, conversion, segments
 from tallyhouse.run import Run
 from tallyhouse.settings import DEFAULTS, Settings

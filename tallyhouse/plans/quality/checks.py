@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import differs
+from tallyhouse.functions.times import ISO_JSON
 from tallyhouse.operators.constraints import any_null
-from tallyhouse.operators.report import union_all
+from tallyhouse.operators.frames import union_all
 from tallyhouse.sources.spec import COUNT, TEXT, TableSpec
 
 REPEATED_KEYS = TableSpec(
@@ -16,7 +17,6 @@ REPEATED_KEYS = TableSpec(
     {"table_name": TEXT, "key": TEXT, "row_count": COUNT, "conflicting": "boolean"},
     key=("table_name", "key"),
 )
-_KEY_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def repeated_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -31,7 +31,7 @@ def repeated_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
         .where(F.col("row_count") > 1)
         .select(
             _table_name(spec),
-            F.to_json(F.struct(*spec.key), _KEY_FORMAT).alias("key"),
+            F.to_json(F.struct(*spec.key), ISO_JSON).alias("key"),
             "row_count",
             "conflicting",
         )

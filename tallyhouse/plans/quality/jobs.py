@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.report import union_all
+from tallyhouse.operators.frames import union_all
 from tallyhouse.plans.quality import account_rules, checks
 from tallyhouse.plans.vault.model import H_LOGINS
 from tallyhouse.run import Run

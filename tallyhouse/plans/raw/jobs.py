@@ -4,7 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.constraints import screen
+from tallyhouse.operators.constraints import require_key, screen
+from tallyhouse.operators.materialize import Written
 from tallyhouse.plans.raw.cleaning import clean_operations, clean_orders
 from tallyhouse.run import Run
 from tallyhouse.settings import DEFAULTS, Settings
@@ -16,6 +17,7 @@ from tallyhouse.sources.inputs import (
     ORDERS,
     USERS,
 )
+from tallyhouse.sources.quarantine import load_accepted
 from tallyhouse.sources.spec import TableSpec
 
 
@@ -49,9 +51,11 @@ def _load(
     run: Run, landing: TableSpec, raw: TableSpec, clean: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     table = run.table(raw)
-    run.load_screened(
-        screen(run.read(landing), raw.faults()),
-        lambda rows: table.replace(clean(rows)),
-        run.quarantine(landing, raw),
-    )
-    return table.read()
+
+    def load(valid: DataFrame) -> Written:
+        draft = table.draft(clean(valid))
+        require_key(draft.rows, raw.key, raw.full_name)
+        return table.publish(draft)
+
+    screened = screen(run.read(landing), raw.faults())
+    return load_accepted(screened, load, run.quarantine(landing, raw)).rows

@@ -7,27 +7,28 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import TOTAL, signed_amount, total_or_zero
+from tallyhouse.functions.money import TOTAL, deviation_percent, signed_amount, total_or_zero
 from tallyhouse.functions.times import each_day
-from tallyhouse.operators.report import union_all
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.materialize import materialize
 from tallyhouse.plans.reconcile import matching
-from tallyhouse.plans.reconcile.matching import both, breaks, pair_up
+from tallyhouse.plans.reconcile.matching import Comparison, both, pair_up
 
 SIDES = ("source", "target")
 
 
-def summary(source: DataFrame, target: DataFrame) -> DataFrame:
+def summary(source: DataFrame, target: DataFrame, comparison: Comparison) -> DataFrame:
     """One row that counts the ids by outcome and by broken field."""
-    judged = pair_up(source, target).withColumn("status", matching.status())
+    judged = pair_up(source, target).withColumn("status", comparison.status())
     counted = {
         "source_rows": F.col("in_source"),
         "target_rows": F.col("in_target"),
         "matched": F.col("in_source") & F.col("in_target"),
         "only_source": F.col("status") == matching.ONLY_SOURCE,
         "only_target": F.col("status") == matching.ONLY_TARGET,
-        "type_breaks": breaks("operation_type"),
-        "date_breaks": breaks("operation_date"),
-        "amount_breaks": breaks("amount"),
+        "type_breaks": comparison.breaks("operation_type"),
+        "date_breaks": comparison.breaks("operation_date"),
+        "amount_breaks": comparison.breaks("amount"),
         "clean": F.col("status") == matching.CLEAN,
         "rejected": F.col("status") == matching.REJECTED,
     }
@@ -65,7 +66,7 @@ def user_exposure(
         for side in SIDES
     ]
     widest_first = [F.abs("gap").desc(), "user_id"]
-    return (
+    widest = materialize(
         stacked(source, target)
         .where(F.col("user_id").isNotNull())
         .groupBy("user_id")
@@ -75,8 +76,11 @@ def user_exposure(
         .orderBy(*widest_first)
         .limit(count)
         .withColumn("position", F.row_number().over(Window.orderBy(*widest_first)))
-        .join(users.select(F.col("uid").alias("user_id"), "country"), "user_id", "left")
-        .select("position", "user_id", "country", *both("balance"), "gap")
+    ).rows
+    # An outer join cannot broadcast the side that it keeps, so the few countries are found first.
+    countries = users.withColumnRenamed("uid", "user_id").join(widest, "user_id", "semi")
+    return widest.join(countries, "user_id", "left").select(
+        "position", "user_id", "country", *both("balance"), "gap"
     )
 
 
@@ -91,7 +95,7 @@ def tolerance_sweep(
     classes = (
         pair_up(source, target, "inner")
         .where(source_amount != target_amount)
-        .withColumn("deviation", F.abs(matching.deviation()))
+        .withColumn("deviation", F.abs(deviation_percent(source_amount, target_amount)))
         .groupBy(F.array_min(admitting).alias("lowest"))
         .agg(F.count("*").alias("ids"), F.sum(F.abs(target_amount - source_amount)).alias("money"))
     )

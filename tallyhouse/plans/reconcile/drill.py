@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.chance import TICKETS, ticket
-from tallyhouse.plans.reconcile.matching import COMPARED, breaks, pair_up
+from tallyhouse.plans.reconcile.matching import Comparison, pair_up
 from tallyhouse.sources.inputs import SOURCE
 
 # Which fault a row gets depends on its amount: the bounds of each kind, and the largest factor.
@@ -17,9 +17,8 @@ _REDATED_BETWEEN = (1000, 3000)
 _MAX_FACTOR = 20
 _WRONG_TYPE = "trade"
 
-DAMAGED_COPY = replace(
-    SOURCE, layer="drill", name="damaged_copy", columns={**SOURCE.columns, "amount": "decimal(20,6)"}
-)
+_WIDER_AMOUNTS = {**SOURCE.columns, "amount": "decimal(20,6)"}
+DAMAGED_COPY = replace(SOURCE, layer="drill", name="damaged_copy", columns=_WIDER_AMOUNTS)
 
 
 def damage(
@@ -44,11 +43,11 @@ def damage(
     )
 
 
-def faults_found(source: DataFrame, copy: DataFrame) -> DataFrame:
+def faults_found(source: DataFrame, copy: DataFrame, comparison: Comparison) -> DataFrame:
     """The source ids that the copy lacks or contradicts, with the copy's values."""
     return (
         pair_up(source, copy, "left")
-        .where(~F.col("in_target") | breaks(*COMPARED))
+        .where(~F.col("in_target") | comparison.any_break())
         .select(
             "id",
             F.when(F.col("in_target"), "differs").otherwise("missing").alias("outcome"),

@@ -1,8 +1,8 @@
 """Reconciliation jobs. Ids and text are compared exactly in all of them."""
 
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,14 +17,14 @@ from tallyhouse.plans.reconcile import (
     matching,
     repair,
 )
+from tallyhouse.plans.reconcile.matching import Comparison
 from tallyhouse.run import Run
-from tallyhouse.session import together
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.inputs import (
     LANDING_OPERATIONS,
+    LEDGER_VALUES,
     OPERATIONS,
     SOURCE,
-    STORE,
     TARGET,
     USERS,
     read_input,
@@ -36,8 +36,24 @@ CANDIDATE_TOLERANCES = tuple(Decimal(tenths).scaleb(-1) for tenths in range(1, 2
 def reconcile_matched(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Stage each id of both ledgers with its percentage deviation and a document of differences."""
-    return loading.stage(Run(spark, input_dir, settings)).rows
+    """Stage each id of both ledgers with its deviation in percent and a document of differences."""
+    return loading.stage(Run(spark, input_dir, settings)).rows.drop("is_clean")
+
+
+def reconcile_partitioned(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store both ledgers in matching partitions by id, and stage them pair by pair.
+
+    The result is that of ``reconcile_matched``, but the rows are shuffled only when they are
+    stored: this and any later join of the copies needs no shuffle. One task handles one pair, so
+    there are as many partitions as the cluster has cores or the size calls for, without a maximum.
+    """
+    run = Run(spark, input_dir, settings)
+    by_size = run.read(SOURCE).count() // settings.rows_per_partition
+    copies = layout.store_partitioned(run, max(by_size, spark.sparkContext.defaultParallelism))
+    staged = run.table(loading.STAGE).replace(loading.matched_rows(run, *copies))
+    return staged.rows.drop("is_clean")
 
 
 def reconcile_load_clean(
@@ -47,23 +63,24 @@ def reconcile_load_clean(
 
     Returns the whole store. Running again, also after a stop, neither loses nor doubles a row.
     """
-    run = Run(spark, input_dir, settings)
-    loading.load_clean(run)
-    return run.table(STORE).read()
+    return loading.load_clean(Run(spark, input_dir, settings)).read()
 
 
 def reconcile_recent_ids(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Judge only the ids that either ledger loaded within the ``load_period``."""
-    return matching.recent_statuses(*_ledgers(spark, input_dir), instant(settings.recent_since))
+    since = instant(settings.recent_since)
+    return matching.recent_statuses(*_ledgers(spark, input_dir), since, Comparison.of(settings))
 
 
 def reconcile_within_tolerance(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Accept matched rows whose amounts deviate by less than the ``tolerance``."""
-    return matching.within_tolerance(*_ledgers(spark, input_dir), settings.tolerance)
+    tolerant = replace(Comparison.of(settings), tolerate_measure=True)
+    passed = matching.reconcile(*_ledgers(spark, input_dir), tolerant).where("is_clean")
+    return passed.select("id", *LEDGER_VALUES, "target_amount", "tolerance")
 
 
 def reconcile_field_breaks(
@@ -106,7 +123,7 @@ def reconcile_summary(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """One line of control counts: matched, one-sided, clean, and differing by field."""
-    return controls.summary(*_ledgers(spark, input_dir))
+    return controls.summary(*_ledgers(spark, input_dir), Comparison.of(settings))
 
 
 def reconcile_control_totals(
@@ -162,7 +179,7 @@ def reconcile_fault_drill(
     run = Run(spark, input_dir, settings)
     source = run.read(SOURCE)
     copy = run.table(drill.DAMAGED_COPY).replace(drill.damage(source, run.time)).rows
-    return drill.faults_found(source, copy)
+    return drill.faults_found(source, copy, Comparison.of(settings))
 
 
 def ledger_partitioned_copy(
@@ -170,12 +187,11 @@ def ledger_partitioned_copy(
 ) -> DataFrame:
     """Store both ledgers in matching partitions by id, so each pair can be reconciled by itself.
 
-    The source's size and ``rows_per_partition`` decide the number of partitions.
+    The source's size, ``rows_per_partition`` and ``max_partitions`` decide how many there are.
     """
     run = Run(spark, input_dir, settings)
     partitions = layout.partition_count(run.read(SOURCE).count(), settings)
-    copies = [partial(layout.store_partitioned, run, each, partitions) for each in (SOURCE, TARGET)]
-    return controls.stacked(*together(spark, *copies))
+    return controls.stacked(*layout.store_partitioned(run, partitions))
 
 
 def _ledgers(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,13 +1,18 @@
 """Storing both ledgers so that equal ids lie in matching places."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyhouse.operators.materialize import Written
 from tallyhouse.run import Run
+from tallyhouse.session import together
 from tallyhouse.settings import Settings
+from tallyhouse.sources.buckets import bucket_number, draft_bucketed
+from tallyhouse.sources.inputs import SOURCE, TARGET
 from tallyhouse.sources.spec import TableSpec
+from tallyhouse.sources.table import Table
 
 
 def partition_count(row_count: int, settings: Settings) -> int:
@@ -15,21 +20,24 @@ def partition_count(row_count: int, settings: Settings) -> int:
     return max(1, min(row_count // settings.rows_per_partition, settings.max_partitions))
 
 
-def partitioned(ledger: TableSpec) -> TableSpec:
-    """A ledger's copy with one folder per ``partition_number``."""
-    return replace(
-        ledger,
-        name=f"{ledger.name}_by_id",
-        columns={"partition_number": "int", **ledger.columns},
-        partition_by=("partition_number",),
-        audit_key=True,
-    )
-
-
-def store_partitioned(run: Run, ledger: TableSpec, partitions: int) -> DataFrame:
-    """Replace a ledger's partitioned copy. A filter on the number then reads just that folder."""
-    numbered = run.read(ledger).withColumn("partition_number", F.pmod(F.hash("id"), partitions))
-    if partitions > 1:
-        # Ranges let many tasks share a large partition, without every task writing to all of them.
-        numbered = numbered.repartitionByRange("partition_number", "id")
-    return run.table(partitioned(ledger)).replace(numbered).rows
+def partitioned(ledger: TableSpec, partitions: int) -> TableSpec:
+    """A ledger's copy in hash buckets by id. Each row carries the number of its bucket."""
+    columns = {"partition_number": "int", **ledger.columns}
+    return replace(ledger, name=f"{ledger.name}_by_id", columns=columns, buckets=partitions)
+
+
+def store_partitioned(run: Run, partitions: int) -> list[DataFrame]:
+    """Replace the partitioned copies of the source and the target, and return their rows.
+
+    Neither is published unless the ids of both, as written, are filled and unique.
+    """
+
+    def draft(ledger: TableSpec, table: Table) -> Written:
+        numbered = run.read(ledger).withColumn("partition_number", bucket_number(table.spec))
+        written = draft_bucketed(table, numbered)
+        ledger.check_key(written.rows)
+        return written
+
+    tables = {ledger: run.table(partitioned(ledger, partitions)) for ledger in (SOURCE, TARGET)}
+    drafts = together(run.spark, *[partial(draft, *pair) for pair in tables.items()])
+    return [table.publish(each).rows for table, each in zip(tables.values(), drafts, strict=True)]

@@ -2,30 +2,53 @@
 
 import logging
 
-from tallyhouse.operators.constraints import require_key
+from pyspark.sql import DataFrame
+
+from tallyhouse.functions.money import PERCENT
 from tallyhouse.operators.materialize import Written
-from tallyhouse.plans.reconcile import matching
+from tallyhouse.plans.reconcile.matching import Comparison, reconcile
 from tallyhouse.run import Run
 from tallyhouse.session import together
-from tallyhouse.sources.inputs import SOURCE, STORE, TARGET
+from tallyhouse.sources.inputs import LEDGER_VALUES, SOURCE, STORE, TARGET
+from tallyhouse.sources.spec import TEXT, TIME, TableSpec
+from tallyhouse.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+STAGE = TableSpec(
+    "stage",
+    "tb_operations_result",
+    {
+        **SOURCE.types_of("id", *LEDGER_VALUES),
+        "tolerance": PERCENT,
+        "diff": TEXT,
+        "load_dttm": TIME,
+        "is_clean": "boolean",
+    },
+    key=("id",),
+    required=("id",),
+)
+
+
+def matched_rows(run: Run, source: DataFrame, target: DataFrame) -> DataFrame:
+    """The rows of the stage table."""
+    matched = reconcile(source, target, Comparison.of(run.settings))
+    return matched.withColumn("load_dttm", run.time)
+
 
 def stage(run: Run) -> Written:
-    """Replace the stage table with the matched rows, once both ledgers' ids have proved unique."""
+    """Replace the stage table with the matched rows, once both ledgers' ids have proved unique.
+
+    The checks come first, because an id that both ledgers repeat would multiply in the join.
+    """
     source, target = run.read(SOURCE), run.read(TARGET)
-    together(
-        run.spark,
-        lambda: require_key(source, SOURCE.key, SOURCE.name),
-        lambda: require_key(target, TARGET.key, TARGET.name),
-    )
-    return run.table(matching.STAGE).replace(matching.stage_rows(source, target, run.time))
+    together(run.spark, lambda: SOURCE.check_key(source), lambda: TARGET.check_key(target))
+    return run.table(STAGE).replace(matched_rows(run, source, target))
 
 
-def load_clean(run: Run) -> Written:
-    """Stage the ledgers and add the clean rows that the store lacks. Stored rows never change."""
+def load_clean(run: Run) -> Table:
+    """Stage the ledgers and add the clean rows that the store lacks. Returns the store."""
     staged, store = together(run.spark, lambda: stage(run), lambda: run.writable_copy(STORE))
-    added = store.append(matching.clean_rows(staged.rows, run.settings.tolerance))
+    added = store.append(staged.rows.where("is_clean"))
     log.info("%d ids matched, %d clean rows added to the store", staged.row_count, added.row_count)
-    return added
+    return store

@@ -1,42 +1,90 @@
 """Matching two ledgers by id, and judging the matched rows.
 
 Ids are unique in each ledger, so the join is balanced whatever the users or amounts look like.
-The standard comparison is lenient: a field breaks only if both ledgers have a value and the values
-are unequal, and the user is not compared. ``field_breaks`` is the strict one.
 """
 
+from dataclasses import dataclass
 from decimal import Decimal
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import PERCENT, deviation_percent
-from tallyhouse.functions.rules import contradicts, differs, first_that_holds
-from tallyhouse.functions.times import iso_text
+from tallyhouse.functions.money import deviation_percent
+from tallyhouse.functions.rules import any_of, contradicts, differs
+from tallyhouse.functions.times import ISO_JSON, iso_text
 from tallyhouse.operators.compare import side_by_side
-from tallyhouse.operators.keyset import KeySet
-from tallyhouse.sources.inputs import LEDGER_COLUMNS, LEDGER_VALUES, OPERATIONS, SOURCE
-from tallyhouse.sources.spec import TEXT, TIME, TableSpec
-
-COMPARED = ("amount", "operation_date", "operation_type")
-STRICTLY_COMPARED = (*COMPARED, "user_id")
+from tallyhouse.operators.narrowing import KeyFilter
+from tallyhouse.settings import DEFAULTS, Settings
+from tallyhouse.sources.inputs import LEDGER_COLUMNS, LEDGER_VALUES, OPERATIONS
+from tallyhouse.sources.spec import TIME
 
 CLEAN, REJECTED, ONLY_SOURCE, ONLY_TARGET = "clean", "rejected", "only_source", "only_target"
 
-_NO_DIFFERENCE = "{}"
-_JSON_OPTIONS = {"ignoreNullFields": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-STAGE = TableSpec(
-    "stage",
-    "tb_operations_result",
-    {**SOURCE.types_of("id", *LEDGER_VALUES), "tolerance": PERCENT, "diff": TEXT, "load_dttm": TIME},
-    key=("id",),
-    required=("id",),
-)
+@dataclass(frozen=True)
+class Comparison:
+    """When two rows with the same key count as the same. Its columns apply to ``pair_up`` rows.
+
+    The default is lenient: a field breaks only if both sides have a value and the values are
+    unequal, and the user is not compared.
+    """
+
+    fields: tuple[str, ...] = DEFAULTS.compared_fields
+    nulls_differ: bool = DEFAULTS.nulls_differ
+    tolerance: Decimal = DEFAULTS.tolerance
+    tolerate_measure: bool = DEFAULTS.tolerate_amounts
+    key: tuple[str, ...] = ("id",)
+    measure: str = "amount"
+
+    @classmethod
+    def of(cls, settings: Settings) -> Self:
+        return cls(
+            settings.compared_fields,
+            settings.nulls_differ,
+            settings.tolerance,
+            settings.tolerate_amounts,
+        )
+
+    def breaks(self, field: str) -> Column:
+        """Whether the two sides disagree in a field. Never null."""
+        return (differs if self.nulls_differ else contradicts)(*both(field))
+
+    def any_break(self) -> Column:
+        return any_of(map(self.breaks, self.fields))
+
+    def deviation(self) -> Column:
+        return deviation_percent(*both(self.measure))
+
+    def is_clean(self) -> Column:
+        """Whether no field breaks and the deviation is below the tolerance. Never null.
+
+        A tolerated measure breaks only by its deviation, or by being lost where nulls differ.
+        """
+        breaks = {field: self.breaks(field) for field in self.fields}
+        if self.tolerate_measure and self.measure in breaks:
+            breaks[self.measure] &= ~contradicts(*both(self.measure))
+        is_near = F.coalesce(F.abs(self.deviation()) < self.tolerance, F.lit(False))
+        return ~any_of(breaks.values()) & is_near
+
+    def status(self) -> Column:
+        return (
+            F.when(~F.col("in_target"), ONLY_SOURCE)
+            .when(~F.col("in_source"), ONLY_TARGET)
+            .when(self.is_clean(), CLEAN)
+            .otherwise(REJECTED)
+        )
+
+    def document(self) -> Column:
+        """A JSON object that maps each broken field to ``[source value, target value]``."""
+        fields = [F.when(self.breaks(n), F.array(*both(n))).alias(n) for n in self.fields]
+        text = F.to_json(F.struct(*fields), {**ISO_JSON, "ignoreNullFields": "true"})
+        # Nearly all rows agree, and those never reach the JSON writer.
+        return F.when(self.any_break(), text).otherwise("{}")
 
 
 def pair_up(source: DataFrame, target: DataFrame, how: str = "full") -> DataFrame:
-    """One row per id, with ``source_<column>``, ``target_<column>``, ``in_source``, ``in_target``."""
+    """One row per id: ``source_<column>``, ``target_<column>``, ``in_source`` and ``in_target``."""
     return side_by_side(["id"], how, source=source, target=target)
 
 
@@ -45,104 +93,70 @@ def both(field: str) -> tuple[Column, Column]:
     return F.col(f"source_{field}"), F.col(f"target_{field}")
 
 
-def source_values() -> list[Column]:
-    return [F.col(f"source_{name}").alias(name) for name in LEDGER_VALUES]
-
-
-def breaks(*fields: str) -> Column:
-    """Whether the two sides of a pair contradict each other in any of the fields."""
-    return first_that_holds({field: contradicts(*both(field)) for field in fields}).isNotNull()
-
-
-def deviation() -> Column:
-    return deviation_percent(*both("amount"))
-
-
-def status() -> Column:
-    """A pair's outcome. It is clean if nothing breaks and at least one side has an amount."""
-    return (
-        F.when(~F.col("in_target"), ONLY_SOURCE)
-        .when(~F.col("in_source"), ONLY_TARGET)
-        .when(breaks(*COMPARED) | F.coalesce(*both("amount")).isNull(), REJECTED)
-        .otherwise(CLEAN)
-    )
-
-
-def difference_document() -> Column:
-    """A JSON object that maps each broken field to ``[source value, target value]``."""
-    fields = [F.when(contradicts(*both(name)), F.array(*both(name))).alias(name) for name in COMPARED]
-    # Nearly all rows agree, and those never reach the JSON writer.
-    return F.when(breaks(*COMPARED), F.to_json(F.struct(*fields), _JSON_OPTIONS)).otherwise(
-        _NO_DIFFERENCE
-    )
-
-
-def stage_rows(source: DataFrame, target: DataFrame, time: Column) -> DataFrame:
-    """Each id of both ledgers with the source's values, its deviation and its differences."""
-    return pair_up(source, target, "inner").select(
-        "id",
-        *source_values(),
-        deviation().alias("tolerance"),
-        difference_document().alias("diff"),
-        time.alias("load_dttm"),
-    )
-
-
-def clean_rows(staged: DataFrame, tolerance: Decimal) -> DataFrame:
-    """The staged rows without any difference and with a deviation below the tolerance."""
-    is_clean = (F.col("diff") == _NO_DIFFERENCE) & (F.col("tolerance") < tolerance)
-    return staged.where(is_clean).select(*LEDGER_COLUMNS)
-
-
-def within_tolerance(source: DataFrame, target: DataFrame, tolerance: Decimal) -> DataFrame:
-    """The matched rows that agree in type and date, and in amount up to the tolerance."""
-    return (
-        pair_up(source, target, "inner")
-        .where(~breaks("operation_type", "operation_date") & (F.abs(deviation()) < tolerance))
-        .select("id", *source_values(), "target_amount", deviation().alias("tolerance"))
+def reconcile(source: DataFrame, target: DataFrame, comparison: Comparison) -> DataFrame:
+    """Compare any two tables by their unique key.
+
+    Each matched key gives the source's row, the target's measure, its deviation in percent as
+    ``tolerance``, the difference document as ``diff``, and ``is_clean``.
+    """
+    values = [name for name in source.columns if name not in comparison.key]
+    return side_by_side(comparison.key, "inner", source=source, target=target).select(
+        *comparison.key,
+        *[F.col(f"source_{name}").alias(name) for name in values],
+        f"target_{comparison.measure}",
+        comparison.deviation().alias("tolerance"),
+        comparison.document().alias("diff"),
+        comparison.is_clean().alias("is_clean"),
     )
 
 
 def field_breaks(source: DataFrame, target: DataFrame) -> DataFrame:
     """One row per matched id and differing field, where a lost value is a difference too."""
+    strict = Comparison(LEDGER_VALUES, nulls_differ=True)
 
     def texts(field: str) -> Column:
-        render = iso_text if LEDGER_COLUMNS[field] == TIME else lambda value: value.cast("string")
-        one, other = map(render, both(field))
+        is_time = LEDGER_COLUMNS[field] == TIME
+        one, other = (iso_text(v) if is_time else v.cast("string") for v in both(field))
         described = F.struct(
             F.lit(field).alias("field"), one.alias("source_value"), other.alias("target_value")
         )
-        return F.when(differs(*both(field)), described)
+        return F.when(strict.breaks(field), described)
 
     return (
         pair_up(source, target, "inner")
-        .select("id", F.inline(F.array(*map(texts, STRICTLY_COMPARED))))
-        .where(F.col("field").isNotNull())
+        .where(strict.any_break())
+        .select("id", F.inline(F.array(*map(texts, strict.fields))))
+        .where(F.isnotnull("field"))
     )
 
 
-def recent_statuses(source: DataFrame, target: DataFrame, since: Column) -> DataFrame:
+def recent_statuses(
+    source: DataFrame, target: DataFrame, since: Column, comparison: Comparison
+) -> DataFrame:
     """The status of each id that either ledger loaded recently, however old its counterpart is."""
-    recent = KeySet(source.unionByName(target).where(F.col("load_dttm") >= since).select("id"))
-    return pair_up(recent.restrict(source), recent.restrict(target)).select(
-        "id", status().alias("status"), *both("load_dttm")
+    recent = KeyFilter(source.unionByName(target).where(F.col("load_dttm") >= since).select("id"))
+    return (
+        pair_up(recent(source), recent(target))
+        .where(F.greatest(*both("load_dttm")) >= since)
+        .select("id", comparison.status().alias("status"), *both("load_dttm"))
     )
 
 
 def deliveries_against_stored(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each delivered account operation as ``new``, ``same`` or ``changed``, by its composite key."""
+    """Each delivered account operation as ``new``, ``same`` or ``changed``, by its whole key."""
     key = OPERATIONS.key
     once = (
         delivered.dropna(subset=key)
         .groupBy(*key)
         .agg(F.count("*").alias("rows"), F.min("amount").alias("amount"))
     )
+    concerned = KeyFilter(delivered.select(*key))(stored)
     outcome = (
         F.when(~F.col("in_stored"), "new")
         .when(differs(F.col("delivered_amount"), F.col("stored_amount")), "changed")
         .otherwise("same")
     )
-    return side_by_side(key, "left", delivered=once, stored=stored).select(
+    return side_by_side(key, "left", delivered=once, stored=concerned).select(
         *key,
         F.col("delivered_rows").alias("deliveries"),
         "delivered_amount",

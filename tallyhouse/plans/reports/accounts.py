@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import money
 from tallyhouse.functions.money import TOTAL, is_deposit, is_withdrawal, or_zero
 from tallyhouse.operators.ranking import first_per_group
-from tallyhouse.operators.report import union_all
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.timeline import Running, Timeline
 from tallyhouse.plans.raw.cleaning import first_deposit
 from tallyhouse.sources.inputs import DEMO, REAL, USERS
@@ -80,11 +80,13 @@ def login_lists(logins: DataFrame, listed: int = 5) -> DataFrame:
 
 
 def overdrafts(operations: DataFrame) -> DataFrame:
-    """The withdrawals after which an account's running balance is negative."""
+    """The withdrawals after which an account's running balance is negative.
+
+    Money that is paid in at the same instant already counts.
+    """
     movements = operations.where(is_deposit() | is_withdrawal())
-    # "deposit" sorts before "withdrawal", so money paid in at the same instant already counts.
     balances = Timeline(movements, ["login"], "operation_date").running(
-        movements, ["operation_type"], balance=Running(F.sum, money.signed_amount())
+        movements, balance=Running(F.sum, money.signed_amount())
     )
     return balances.where(is_withdrawal() & (F.col("balance") < 0)).select(
         "login", "operation_date", "amount", F.col("balance").cast(TOTAL)

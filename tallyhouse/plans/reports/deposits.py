@@ -9,7 +9,7 @@ from tallyhouse.functions.money import is_deposit, total
 from tallyhouse.functions.times import SECONDS_PER_HOUR, seconds_between
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.plans.vault.build import Vault
-from tallyhouse.plans.vault.model import L_USER_LOGIN, S_OPERATIONS, S_USERS
+from tallyhouse.plans.vault.model import H_USERS, L_USER_LOGIN, S_OPERATIONS, S_USERS
 
 
 def earliest_per_user(
@@ -25,13 +25,13 @@ def earliest_per_user(
 
 
 def first_deposits_of_users(vault: Vault, count: int = 3) -> DataFrame:
-    """The first deposits of each user in a vault, in order."""
+    """The first deposits of each user in a vault."""
     user, login = "user_hash_key", "login_hash_key"
     deposits = vault(S_OPERATIONS).where(is_deposit())
     return (
         earliest_per_user(deposits, vault(L_USER_LOGIN), user, login, count)
+        .join(vault(H_USERS), user, "semi")
         .select(user, login, "operation_date", "dep_number")
-        .orderBy(user, "dep_number")
     )
 
 
@@ -58,7 +58,6 @@ def large_depositors_by_country(vault: Vault, threshold: Decimal) -> DataFrame:
             F.count("*").alias("user_count"),
             F.sum(is_large.cast("int")).alias("user_dep_more_1000_count"),
         )
-        .orderBy(F.desc("user_count"), "country")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import money
 from tallyhouse.functions.money import TOTAL, total_or_zero
 from tallyhouse.functions.times import each_day, period_start
-from tallyhouse.operators.report import union_all
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.timeline import Running, Timeline
 from tallyhouse.plans.vault.history import country_observations
 

@@ -31,11 +31,11 @@ def real_logins(logins: DataFrame) -> DataFrame:
 def vault_transitions(vault: Vault, registered_since: datetime) -> DataFrame:
     """``transitions`` for the real accounts of a vault."""
     login = "login_hash_key"
-    first_orders = vault(S_ORDERS).groupBy(login).agg(F.min("order_close_date").alias("first_order"))
+    first_order = F.min("order_close_date").alias("first_order")
     accounts = (
         first_deposits(vault(S_OPERATIONS), login)
         .join(vault(S_LOGINS).where(F.col("account_type") == REAL), login, "semi")
-        .join(first_orders, login, "left")
+        .join(vault(S_ORDERS).groupBy(login).agg(first_order), login, "left")
         .join(vault(L_USER_LOGIN), login)
     )
     return transitions(accounts, vault(S_USERS), "user_hash_key", registered_since)
@@ -68,7 +68,6 @@ def transitions(
             (F.sum("days_to_order") / F.sum("logins")).alias("oper_reg_date"),
             F.count("*").alias("user_count"),
         )
-        .orderBy(F.desc("user_count"), "country")
     )
 
 

@@ -1,4 +1,8 @@
-"""Reporting jobs. A null country is a country of its own in all of them."""
+"""Reporting jobs. A null country is a country of its own in all of them.
+
+The funnel, average deposit and first deposits reports answer from the vault: the stored one if the
+warehouse has it, or else one that is derived from the raw tables as they are read.
+"""
 
 from datetime import timedelta
 from functools import partial
@@ -6,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.report import union_all
+from tallyhouse.operators.frames import union_all
 from tallyhouse.plans.reports import accounts, deposits, flows, funnel
 from tallyhouse.plans.vault import build, model
 from tallyhouse.run import Run
@@ -22,8 +26,8 @@ def warehouse_run(spark: SparkSession, input_dir: str, settings: Settings = DEFA
     Every table is replaced whole, so a stopped run is completed by running it again.
     """
     run = Run(spark, input_dir, settings)
-    build.rebuild_all(run, *model.TABLES)
-    vault = build.stored_vault(run)
+    build.rebuild(run, *model.TABLES)
+    vault = build.current_vault(run)
 
     def publish(name: str, report: DataFrame, users: Column) -> DataFrame:
         stored = run.table(TableSpec("mart", name, dict(report.dtypes))).replace(report).rows
@@ -52,23 +56,24 @@ def funnel_transition(
 
     Covers the funded real accounts of users who registered within ``lookback_days``.
     """
-    vault = build.virtual_vault(Run(spark, input_dir, settings))
-    return funnel.vault_transitions(vault, funnel.lookback_start(settings))
+    vault = build.current_vault(Run(spark, input_dir, settings))
+    return _largest_first(funnel.vault_transitions(vault, funnel.lookback_start(settings)))
 
 
 def avg_deposit_by_country(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per country, the depositing users and how many average ``deposit_threshold`` or more."""
-    vault = build.virtual_vault(Run(spark, input_dir, settings))
-    return deposits.large_depositors_by_country(vault, settings.deposit_threshold)
+    vault = build.current_vault(Run(spark, input_dir, settings))
+    return _largest_first(deposits.large_depositors_by_country(vault, settings.deposit_threshold))
 
 
 def first_three_deposits(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The first three deposits of each user, across all of the user's logins."""
-    return deposits.first_deposits_of_users(build.virtual_vault(Run(spark, input_dir, settings)))
+    vault = build.current_vault(Run(spark, input_dir, settings))
+    return deposits.first_deposits_of_users(vault).orderBy("user_hash_key", "dep_number")
 
 
 def funnel_stage_counts(
@@ -157,3 +162,7 @@ def ledger_by_country_as_of(
     run = Run(spark, input_dir, settings)
     users, extracts = run.read(USERS), run.read(LANDING_USERS)
     return flows.monthly_by_country_as_of(run.read_store(), users, extracts)
+
+
+def _largest_first(countries: DataFrame) -> DataFrame:
+    return countries.orderBy(F.desc("user_count"), "country")

@@ -2,22 +2,31 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import is_uuid
 from tallyhouse.functions.rules import Rules, all_that_hold, differs, first_that_holds
 from tallyhouse.operators.compare import side_by_side
 from tallyhouse.operators.constraints import REASON, accepted, screen
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.ranking import greatest_per_group
 from tallyhouse.operators.skew import lookup
-from tallyhouse.plans.reconcile.matching import STRICTLY_COMPARED
-from tallyhouse.sources.inputs import LEDGER_COLUMNS, STORE
+from tallyhouse.sources.inputs import LEDGER_COLUMNS, LEDGER_VALUES, STORE
+from tallyhouse.sources.spec import TEXT
 
-ACCEPTED_DELIVERIES = replace(STORE, layer="stage", name="accepted_deliveries")
+_UUID_COLUMNS = ("id", "user_id")
+
+# Where a UUID was not delivered in lower case, its original spelling is kept beside it.
+ACCEPTED_DELIVERIES = replace(
+    STORE,
+    layer="stage",
+    name="accepted_deliveries",
+    columns=LEDGER_COLUMNS | {f"delivered_{name}": TEXT for name in _UUID_COLUMNS},
+)
 
 # Of rival rows for one id the latest load wins. The values only make the choice repeatable.
-_PRECEDENCE = ("load_dttm", "amount", "operation_date", "operation_type", "user_id")
+PRECEDENCE = ("load_dttm", "amount", "operation_date", "operation_type", "user_id")
 
 
 def id_faults() -> Rules:
@@ -31,35 +40,45 @@ def id_faults() -> Rules:
 
 def canonical(valid: DataFrame) -> DataFrame:
     """Valid rows with their UUIDs in lower case."""
-    return valid.withColumns({"id": F.lower("id"), "user_id": F.lower("user_id")})
-
-
-def latest_per_id(rows: DataFrame, *also: Column) -> DataFrame:
-    """The winning row of each id, whatever the order or repetition of the rows."""
-    return greatest_per_group(rows, ["id"], _PRECEDENCE, *also)
+    return valid.withColumns({name: F.lower(name) for name in _UUID_COLUMNS})
 
 
 def screen_for_unique_table(delivered: DataFrame) -> DataFrame:
-    """Add ``canonical_id`` and ``reject_reason``. All otherwise valid rows of a repeated id fail."""
-    screened = screen(delivered, id_faults()).withColumn(
-        "canonical_id", F.when(is_uuid(F.col("id")), F.lower("id"))
-    )
+    """Screen deliveries for ``ACCEPTED_DELIVERIES``; all otherwise valid rows of a repeated id fail.
+
+    Accepted rows get their UUIDs in lower case. Rejected ones stay as they were delivered.
+    """
+    screened = screen(delivered, id_faults()).withColumn("folded_id", F.lower("id"))
     repeated = (
         accepted(screened)
-        .groupBy("canonical_id")
+        .groupBy("folded_id")
         .agg(F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
     # Exact copies have nothing to tell them apart by, except the partition that they came from.
     spread_by = [*LEDGER_COLUMNS, F.spark_partition_id()]
-    reason = F.coalesce(REASON, F.when(F.col("copies").isNotNull(), "repeated_id"))
-    return lookup(screened, repeated, "canonical_id", "left", spread_by=spread_by).select(
-        *delivered.columns, "canonical_id", reason.alias(REASON)
+    judged = lookup(screened, repeated, "folded_id", "left", spread_by=spread_by).withColumn(
+        REASON, F.coalesce(REASON, F.when(F.isnotnull("copies"), "repeated_id"))
     )
+    spellings = {}
+    for name in _UUID_COLUMNS:
+        spellings[name] = F.when(F.isnull(REASON), F.lower(name)).otherwise(F.col(name))
+        spellings[f"delivered_{name}"] = F.nullif(F.col(name), spellings[name])
+    return judged.withColumns(spellings)
+
+
+def verdicts(accepted_rows: DataFrame, rejected_rows: DataFrame) -> DataFrame:
+    """The rows of the accepted table and its quarantine as they were delivered, with the outcome."""
+    as_delivered = {name: F.coalesce(f"delivered_{name}", name) for name in _UUID_COLUMNS}
+    passed = {**as_delivered, "canonical_id": F.col("id"), "verdict": F.lit("accepted")}
+    failed = {"canonical_id": F.when(is_uuid(F.col("id")), F.lower("id")), "verdict": F.col(REASON)}
+    both = union_all([accepted_rows.withColumns(passed), rejected_rows.withColumns(failed)])
+    return both.select(*LEDGER_COLUMNS, "canonical_id", "verdict")
 
 
 def corrections(stored: DataFrame, valid: DataFrame) -> DataFrame:
-    """The winning deliveries that are new (``inserted``) or later than the stored row (``updated``)."""
+    """Each id's winning delivery if it is new (``inserted``) or later than stored (``updated``)."""
+    winners = greatest_per_group(canonical(valid), ["id"], PRECEDENCE)
     new_load, old_load = F.col("new_load_dttm"), F.col("old_load_dttm")
     action = first_that_holds(
         {
@@ -68,17 +87,16 @@ def corrections(stored: DataFrame, valid: DataFrame) -> DataFrame:
         }
     )
     return (
-        side_by_side(["id"], "left", new=latest_per_id(canonical(valid)), old=stored)
-        .select("id", *[F.col(f"new_{n}").alias(n) for n in _PRECEDENCE], action.alias("action"))
-        .where(F.col("action").isNotNull())
+        side_by_side(["id"], "left", new=winners, old=stored)
+        .select("id", *[F.col(f"new_{n}").alias(n) for n in PRECEDENCE], action.alias("action"))
+        .where(F.isnotnull("action"))
     )
 
 
 def reload_conflicts(source: DataFrame, stored: DataFrame) -> DataFrame:
     """The source ids that the store holds already, with the fields in which they differ."""
-    changed = all_that_hold(
-        {name: differs(F.col(f"source_{name}"), F.col(f"stored_{name}")) for name in STRICTLY_COMPARED}
-    )
+    fields = sorted(LEDGER_VALUES)
+    changed = all_that_hold({n: differs(F.col(f"source_{n}"), F.col(f"stored_{n}")) for n in fields})
     return (
         side_by_side(["id"], "inner", source=source, stored=stored)
         .withColumn("changed_fields", changed)

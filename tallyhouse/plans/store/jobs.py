@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import REASON, screen
-from tallyhouse.operators.materialize import Written, materialize
+from tallyhouse.operators.constraints import screen
+from tallyhouse.operators.materialize import Written
 from tallyhouse.plans.store import deliveries, profile
 from tallyhouse.run import Run
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.inputs import LANDING_LEDGER, SOURCE, STORE
+from tallyhouse.sources.quarantine import load_accepted, route
 
 AUDIT_RATE = 0.01
 
@@ -21,14 +22,11 @@ def ledger_landing_validate(
     The accepted table has UUIDs in lower case and holds each id once.
     """
     run = Run(spark, input_dir, settings)
-    judged = materialize(deliveries.screen_for_unique_table(run.read(LANDING_LEDGER))).rows
+    screened = deliveries.screen_for_unique_table(run.read(LANDING_LEDGER))
     table = run.table(deliveries.ACCEPTED_DELIVERIES)
-    run.load_screened(
-        judged,
-        lambda rows: table.replace(deliveries.canonical(rows)),
-        run.quarantine(LANDING_LEDGER, table.spec),
-    )
-    return judged.withColumn("verdict", F.coalesce(REASON, F.lit("accepted"))).drop(REASON)
+    routed = route(screened, table, run.quarantine(LANDING_LEDGER, table.spec))
+    routed.publish()
+    return deliveries.verdicts(routed.loaded.rows, routed.set_aside.rows)
 
 
 def ods_merge_corrections(
@@ -40,17 +38,16 @@ def ods_merge_corrections(
     malformed ids are quarantined.
     """
     run = Run(spark, input_dir, settings)
+    store, delivered = run.writable_copy(STORE), run.read(LANDING_LEDGER)
+    before = store.read()
 
     def merge(valid: DataFrame) -> Written:
-        store = run.writable_copy(STORE)
-        decided = materialize(deliveries.corrections(store.read(), valid))
-        store.upsert(decided.rows)
-        return decided
-
-    screened = screen(run.read(LANDING_LEDGER), deliveries.id_faults())
-    merged, _ = run.load_screened(screened, merge, run.quarantine(LANDING_LEDGER, STORE))
-    actions = merged.rows.select("id", "action")
-    return run.table(STORE).read().join(actions, "id", "left").fillna({"action": "kept"})
+        concerned = store.read(at_least=delivered.select(F.lower("id").alias("id")))
+        return store.upsert(deliveries.corrections(concerned, valid), keep=["action"])
+
+    screened = screen(delivered, deliveries.id_faults())
+    merged = load_accepted(screened, merge, run.quarantine(LANDING_LEDGER, STORE)).rows
+    return merged.unionByName(before.join(merged, "id", "anti").withColumn("action", F.lit("kept")))
 
 
 def ods_reload_conflicts(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.times import instant
 from tallyhouse.operators.materialize import write_folder
-from tallyhouse.operators.report import no_rows
+from tallyhouse.operators.frames import no_rows
 from tallyhouse.plans.reconcile.drill import damage
 from tallyhouse.plans.synthetic.rows import Generator
 from tallyhouse.settings import DEFAULTS, Settings

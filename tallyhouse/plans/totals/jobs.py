@@ -5,22 +5,21 @@ with signs as stored. The table is partitioned by period type.
 """
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.compare import DELETE
-from tallyhouse.operators.materialize import materialize
 from tallyhouse.plans.reconcile.loading import load_clean
 from tallyhouse.plans.totals import periods, schedule
 from tallyhouse.plans.totals.periods import TOTALS
 from tallyhouse.run import Run
 from tallyhouse.settings import DEFAULTS, Settings
-from tallyhouse.sources.inputs import SOURCE, STORE, TARGET
+from tallyhouse.sources.inputs import SOURCE, TARGET
+
+RESTATED_TOTALS = replace(TOTALS, name="restated_ledger_agg")
 
-_CATCHING_UP = replace(DEFAULTS, missed_runs=2)
-_LONG_PERIODS = replace(DEFAULTS, period_types=("WEEK", "QUARTER", "YEAR"))
 _SLOW_SCHEDULE = replace(DEFAULTS, schedule_interval=timedelta(hours=3))
 
 
@@ -33,20 +32,20 @@ def aggregate_full_rebuild(
 
 
 def aggregate_refresh(
-    spark: SparkSession, input_dir: str, settings: Settings = _CATCHING_UP
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The scheduled job: upsert all totals of the users with rows loaded within ``load_period``.
 
-    It first makes up for ``missed_runs`` earlier runs, ``schedule_interval`` apart. Each run sees
-    the store as it stood at its time, so repeating it later gives the same totals.
+    The table remembers its last run. Up to ``catch_up_runs`` that it lacks, ``schedule_interval``
+    apart, are made up for first. Each run sees the store as it stood at its time, so a stopped or
+    repeated job ends with the same totals.
     """
-    if settings.load_period < settings.schedule_interval:
-        raise ValueError("load_period is shorter than schedule_interval: rows would be missed")
     run = Run(spark, input_dir, settings)
     table, store = run.table(TOTALS), run.read_store()
-    for runs_ago in reversed(range(settings.missed_runs + 1)):
-        then = _earlier(settings, runs_ago)
-        periods.refresh(table, periods.loaded_by(store, then.run_time), then)
+    last_run = datetime.fromisoformat(table.progress) if table.progress else None
+    for due in schedule.due_runs(settings, last_run):
+        seen = periods.loaded_by(store, due.run_time)
+        periods.refresh(table, seen, due, progress=due.run_time.isoformat())
     return table.read()
 
 
@@ -60,18 +59,19 @@ def aggregate_upsert_existing(
     run = Run(spark, input_dir, settings)
     table, store = run.table(TOTALS), run.read_store()
     if not table.exists:
-        then = _earlier(settings, 1)
+        then = schedule.earlier_run(settings, 1)
         periods.rebuild(table, periods.loaded_by(store, then.run_time), then)
     periods.refresh(table, store, settings)
     return table.read()
 
 
 def aggregate_extra_grains(
-    spark: SparkSession, input_dir: str, settings: Settings = _LONG_PERIODS
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Refresh recently loaded users for further ``period_types``: weeks, quarters and years."""
+    """Refresh recently loaded users for the ``extra_period_types``: weeks, quarters and years."""
     run = Run(spark, input_dir, settings)
-    return periods.refresh(run.table(TOTALS), run.read_store(), settings).rows
+    longer = replace(settings, period_types=settings.extra_period_types)
+    return periods.refresh(run.table(TOTALS), run.read_store(), longer).rows
 
 
 def aggregate_touched_periods(
@@ -87,25 +87,29 @@ def aggregate_after_restatement(
 ) -> DataFrame:
     """Follow a restatement of the source ledger as the target, also removing emptied totals.
 
-    A table that does not exist yet is first built from the source. Returns the applied changes.
+    These totals have a table of their own, which is first built from the source if it does not
+    exist yet. Returns the applied changes.
     """
     run = Run(spark, input_dir, settings)
-    table = run.table(TOTALS)
+    table = run.table(RESTATED_TOTALS)
     if not table.exists:
-        periods.rebuild(table, run.read(SOURCE), _earlier(settings, 1))
+        periods.rebuild(table, run.read(SOURCE), schedule.earlier_run(settings, 1))
     needed = periods.restatement(table.read(), run.read(TARGET), settings.period_types)
-    applied = materialize(needed).rows
-    table.upsert(
-        applied.withColumns({"total_amount": F.col("new_total"), "update_dttm": run.time}),
+    applied = table.upsert(
+        needed.withColumns({"total_amount": F.col("new_total"), "update_dttm": run.time}),
         delete_where=F.col("action") == DELETE,
+        keep=["action", "old_total", "new_total"],
     )
-    return applied
+    return applied.rows.select(*needed.columns)
 
 
 def aggregate_schedule_gaps(
     spark: SparkSession, input_dir: str, settings: Settings = _SLOW_SCHEDULE
 ) -> DataFrame:
-    """Find the users whose totals go stale if ``schedule_interval`` exceeds ``load_period``."""
+    """Find the users whose totals go stale if ``schedule_interval`` exceeds ``load_period``.
+
+    It audits a plain schedule, by default every three hours, whose runs never stretch their period.
+    """
     store = Run(spark, input_dir, settings).read_store()
     return schedule.stale_users(
         store, settings.run_time, settings.schedule_interval, settings.load_period
@@ -121,11 +125,6 @@ def ledger_reconcile_to_totals(
     still refreshes them when it is started again.
     """
     run = Run(spark, input_dir, settings)
-    load_clean(run)
-    table = run.table(TOTALS)
-    periods.refresh(table, run.table(STORE).read(), settings)
+    table, store = run.table(TOTALS), load_clean(run)
+    periods.refresh(table, store.read(), settings)
     return table.read()
-
-
-def _earlier(settings: Settings, runs: int) -> Settings:
-    return replace(settings, run_time=settings.run_time - runs * settings.schedule_interval)

@@ -3,17 +3,18 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.functions.times import instant, period_start
-from tallyhouse.operators.compare import changes
-from tallyhouse.operators.keyset import KeySet
+from tallyhouse.operators.compare import change_action
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.materialize import Written
+from tallyhouse.operators.narrowing import KeyFilter, semi_join
 from tallyhouse.settings import Settings
 from tallyhouse.sources.spec import DATE, TEXT, TIME, TableSpec
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.table import Progress, Table
 
 TOTALS = TableSpec(
     "agg",
@@ -31,72 +32,89 @@ TOTALS = TableSpec(
 )
 
 
-def period_totals(ledger: DataFrame, period_types: Sequence[str], *also: Column) -> DataFrame:
-    """``total_amount`` per user, ``type`` and period, in one scan and one shuffle for all types.
+def in_periods(ledger: DataFrame, period_types: Sequence[str]) -> DataFrame:
+    """Each row once per period ``type``, with the period's first day as its ``operation_date``.
 
-    A period is named by its first day, in ``operation_date``. Rows without a date form one null
-    period, and rows without a user are left out. The ledger may be a stream.
+    Rows without a date fall into one null period, and rows without a user are left out.
     """
     periods = [
-        F.struct(period_start(name, "operation_date").alias("start"), F.lit(name).alias("type"))
+        F.struct(period_start(name, "time").alias("operation_date"), F.lit(name).alias("type"))
         for name in period_types
     ]
+    owned = ledger.where(F.isnotnull("user_id")).withColumnRenamed("operation_date", "time")
+    return owned.select("user_id", F.inline(F.array(*periods)), "amount", "load_dttm")
+
+
+def period_totals(ledger: DataFrame, period_types: Sequence[str]) -> DataFrame:
+    """``total_amount`` per user, type and period, in one scan and one shuffle for all types."""
+    periods = in_periods(ledger, period_types).groupBy(*TOTALS.key)
+    return periods.agg(total("amount").alias("total_amount"))
+
+
+def touched_periods(ledger: DataFrame, period_types: Sequence[str], since: datetime) -> DataFrame:
+    """The periods that hold recently loaded rows, with their totals without and with those rows."""
+    rows, is_recent = in_periods(ledger, period_types), F.col("load_dttm") >= instant(since)
+    touched = KeyFilter(rows.where(is_recent).select(*TOTALS.key))
     return (
-        ledger.where(F.col("user_id").isNotNull())
-        .select("*", F.inline(F.array(*periods)))
-        .groupBy("user_id", F.col("start").alias("operation_date"), "type")
-        .agg(*also, total("amount").alias("total_amount"))
+        touched(rows)
+        .groupBy(*TOTALS.key)
+        .agg(
+            F.count_if(is_recent).alias("recent_rows"),
+            total(F.when(~is_recent.eqNullSafe(True), F.col("amount"))).alias("previous_total"),
+            total("amount").alias("total_amount"),
+        )
+        .where(F.col("recent_rows") > 0)
     )
 
 
 def loaded_by(ledger: DataFrame, moment: datetime) -> DataFrame:
     """The ledger as it stood at a time. Rows without a load time have always been there."""
-    return ledger.where(F.col("load_dttm").isNull() | (F.col("load_dttm") <= instant(moment)))
+    return ledger.where(F.isnull("load_dttm") | (F.col("load_dttm") <= instant(moment)))
 
 
 def rows_of_recent_users(ledger: DataFrame, since: datetime) -> DataFrame:
     """The whole history of each user who has a row loaded at or after a time."""
     recent = ledger.where(F.col("load_dttm") >= instant(since))
-    return KeySet(recent.select("user_id")).restrict(ledger, spread_by=["id"])
+    return semi_join(ledger, recent, "user_id", spread_by=["id"])
 
 
 def rebuild(table: Table, ledger: DataFrame, settings: Settings) -> Written:
     """Replace the table with the totals of all users."""
-    return table.replace(_stamped_totals(ledger, settings))
+    totals = period_totals(ledger, settings.period_types)
+    return table.replace(totals.withColumn("update_dttm", instant(settings.run_time)))
 
 
-def refresh(table: Table, ledger: DataFrame, settings: Settings) -> Written:
-    """Recompute all totals of the recently loaded users, and upsert them.
+def refresh(
+    table: Table, ledger: DataFrame, settings: Settings, progress: Progress = None
+) -> Written:
+    """Recompute the totals that recently loaded rows concern, and upsert them.
 
     Totals are replaced, never added to, so runs may overlap or be repeated.
     """
-    affected = rows_of_recent_users(ledger, settings.recent_since)
-    return table.upsert(_stamped_totals(affected, settings))
-
-
-def touched_periods(ledger: DataFrame, period_types: Sequence[str], since: datetime) -> DataFrame:
-    """The periods that hold recently loaded rows, with their totals without and with those rows."""
-    is_recent = (F.col("load_dttm") >= instant(since)).eqNullSafe(True)
-    return period_totals(
-        rows_of_recent_users(ledger, since),
-        period_types,
-        F.count_if(is_recent).alias("recent_rows"),
-        total(F.when(~is_recent, F.col("amount"))).alias("previous_total"),
-    ).where(F.col("recent_rows") > 0)
+    types, since = settings.period_types, settings.recent_since
+    if settings.refresh_scope == "period":
+        totals = touched_periods(ledger, types, since)
+    else:
+        totals = period_totals(rows_of_recent_users(ledger, since), types)
+    return table.upsert(totals.withColumn("update_dttm", instant(settings.run_time)), progress)
 
 
 def restatement(stored: DataFrame, ledger: DataFrame, period_types: Sequence[str]) -> DataFrame:
-    """The inserts, updates and deletes that make stored totals those of a restated ledger."""
-    stored = stored.where(F.col("type").isin(*period_types))
-    restated = period_totals(ledger, period_types)
-    return changes(stored, restated, TOTALS.key, ["total_amount"], null_keys=True).select(
-        *TOTALS.key,
-        "action",
-        F.col("old_total_amount").alias("old_total"),
-        F.col("new_total_amount").alias("new_total"),
-    )
-
+    """The inserts, updates and deletes that make stored totals those of a restated ledger.
 
-def _stamped_totals(ledger: DataFrame, settings: Settings) -> DataFrame:
-    totals = period_totals(ledger, settings.period_types)
-    return totals.withColumn("update_dttm", instant(settings.run_time))
+    The stored totals take part in the aggregation of the new ones, which saves a join.
+    """
+    old = stored.where(F.col("type").isin(*period_types)).withColumn("is_old", F.lit(True))
+    new = in_periods(ledger, period_types).withColumn("is_old", F.lit(False))
+    return (
+        union_all([old, new])
+        .groupBy(*TOTALS.key)
+        .agg(
+            F.bool_or("is_old").alias("in_old"),
+            F.bool_or(~F.col("is_old")).alias("in_new"),
+            F.max("total_amount").alias("old_total"),
+            total("amount").alias("new_total"),
+        )
+        .select(*TOTALS.key, change_action(["total"]).alias("action"), "old_total", "new_total")
+        .where(F.isnotnull("action"))
+    )

@@ -1,5 +1,6 @@
-"""What a refresh misses when it runs less often than its load period."""
+"""Which scheduled refreshes are due, and what a schedule with gaps would miss."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,10 +8,34 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 from tallyhouse.functions.times import instant, micros_between
+from tallyhouse.settings import Settings
 
 _MICROSECOND = timedelta(microseconds=1)
 
 
+def earlier_run(settings: Settings, runs_ago: int) -> Settings:
+    return replace(settings, run_time=settings.run_time - runs_ago * settings.schedule_interval)
+
+
+def due_runs(settings: Settings, last_run: datetime | None) -> list[Settings]:
+    """The present run, after those of the ``catch_up_runs`` before it that have not taken place.
+
+    Where a load period would not reach back to the previous run it is stretched, so that no row is
+    missed even after a long outage.
+    """
+    if last_run and settings.run_time < last_run:
+        raise ValueError(f"the totals are as of {last_run} and cannot go back to an earlier time")
+    due = []
+    for runs_ago in range(settings.catch_up_runs, -1, -1):
+        run = earlier_run(settings, runs_ago)
+        gap = run.run_time - last_run if last_run else settings.schedule_interval
+        # Schedulers are not punctual, so a run within half an interval counts as this one.
+        if runs_ago == 0 or gap > settings.schedule_interval / 2:
+            due.append(replace(run, load_period=max(run.load_period, gap)))
+            last_run = run.run_time
+    return due
+
+
 def stale_users(
     ledger: DataFrame, last_run: datetime, interval: timedelta, load_period: timedelta
 ) -> DataFrame:

@@ -1,82 +1,76 @@
 """Building the vault from the raw tables, and reading it."""
 
 from collections.abc import Callable, Mapping
-from contextlib import nullcontext
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import Rules
 from tallyhouse.operators.constraints import REASON, accepted, screen
-from tallyhouse.operators.materialize import Written, cached
 from tallyhouse.operators.skew import lookup
-from tallyhouse.plans.vault.model import L_USER_LOGIN, VaultTable
+from tallyhouse.plans.vault.model import TABLES, VaultTable
 from tallyhouse.run import Run
 from tallyhouse.session import together
+from tallyhouse.sources.quarantine import RoutedDraft, route
 from tallyhouse.sources.spec import TableSpec
 
 # A vault to report from: it gives the rows of each of its tables.
 Vault = Callable[[VaultTable], DataFrame]
 
 
+def rebuild(run: Run, *tables: VaultTable) -> list[RoutedDraft]:
+    """Replace vault tables and their quarantines from the raw tables.
+
+    Hash keys need no lookup, so no table waits for a hub: all are written at once, while the raw
+    tables' keys are checked. None is published unless every write and every check has succeeded.
+    """
+    origins = dict.fromkeys(table.origin for table in tables)
+    checks = [partial(origin.check_key, run.read(origin)) for origin in origins]
+    writes = [partial(_draft, run, table) for table in tables]
+    drafts = together(run.spark, *writes, *checks)[: len(writes)]
+    for draft in drafts:
+        draft.publish()
+    return drafts
+
+
 def screen_keys(
     rows: DataFrame, origin: TableSpec, faults: Rules, known: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Screen rows for their own faults, and for business keys that are not ``known``."""
-    # Deliveries may repeat one row any number of times, so the input partition is salt too.
-    spread_by = [*origin.key, F.spark_partition_id()] if origin.layer == "landing" else origin.key
+    # One row may be repeated any number of times, so the input partition is salt too.
+    spread_by = [*origin.key, F.spark_partition_id()]
     marked, unknown = rows, {}
     for column, keys in known.items():
         listed = keys.toDF(column).withColumn(f"_known_{column}", F.lit(True))
         marked = lookup(marked, listed, column, "left", spread_by=spread_by)
-        unknown[f"unknown_{column}"] = F.col(f"_known_{column}").isNull()
+        unknown[f"unknown_{column}"] = F.isnull(f"_known_{column}")
     return screen(marked, {**faults, **unknown}).select(*rows.columns, REASON)
 
 
-def rebuild(run: Run, table: VaultTable) -> tuple[Written, Written]:
-    """Replace one vault table. Returns the loaded and the quarantined rows."""
-    origin, known = table.origin, _known_keys(run, table)
-    screened = screen_keys(run.read(origin), origin, table.faults(), known)
-    # Both writes need the screened rows. Scanning twice is cheap, but joining twice is not.
-    with cached(screened) if known else nullcontext():
-        return run.load_screened(
-            screened,
-            lambda rows: run.table(table.spec).replace(
-                table.shape(rows, origin.full_name, run.time)
-            ),
-            run.quarantine(origin, table.spec),
-        )
-
-
-def rebuild_all(run: Run, *tables: VaultTable) -> list[tuple[Written, Written]]:
-    """Replace several vault tables at once: hash keys need no lookup, so none waits for a hub."""
-    return together(run.spark, *[partial(rebuild, run, table) for table in tables])
-
-
-def stored_vault(run: Run) -> Vault:
-    return lambda table: run.table(table.spec).read()
+def current_vault(run: Run) -> Vault:
+    """The warehouse's stored vault if it has a whole one, or else views over the raw tables."""
+    if all(run.has_stored(table.spec) for table in TABLES):
+        return lambda table: run.table(table.spec).read()
+    return partial(_view, run)
 
 
-def virtual_vault(run: Run) -> Vault:
-    """The vault as views over the raw tables, for a report that should not write it first.
+def _view(run: Run, table: VaultTable) -> DataFrame:
+    """A vault table that is computed as it is read, without looking its keys up in the hubs.
 
-    Reports reach operations and orders through the link, which holds known logins only. The views
-    of those two large satellites therefore skip their own lookup of the login.
+    Reports join from the users over the link to a satellite, which drops unknown keys anyway.
     """
+    valid = accepted(screen(run.read(table.origin), table.faults()))
+    return table.shape(valid, table.origin.full_name, run.time)
 
-    @cache
-    def view(table: VaultTable) -> DataFrame:
-        origin, known = table.origin, _known_keys(run, table) if table is L_USER_LOGIN else {}
-        screened = screen_keys(run.read(origin), origin, table.faults(), known)
-        return table.shape(accepted(screened), origin.full_name, run.time)
 
-    return view
-
-
-def _known_keys(run: Run, table: VaultTable) -> dict[str, DataFrame]:
-    return {
+def _draft(run: Run, table: VaultTable) -> RoutedDraft:
+    origin = table.origin
+    known = {
         column: run.read(entity.origin).select(entity.business_key)
         for column, entity in table.entities.items()
-        if entity.origin is not table.origin
+        if entity.origin is not origin
     }
+    screened = screen_keys(run.read(origin), origin, table.faults(), known)
+    stamped = table.stamp(screened, origin.full_name, run.time)
+    return route(stamped, run.table(table.spec), run.quarantine(origin, table.spec))

@@ -9,7 +9,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.report import literal_rows
+from tallyhouse.operators.frames import literal_rows
 from tallyhouse.plans.vault import build, history, merge, model
 from tallyhouse.run import Run
 from tallyhouse.session import together
@@ -22,10 +22,9 @@ _NEXT_DAY = replace(DEFAULTS, run_time=DEFAULTS.run_time + timedelta(days=1))
 
 def vault_build(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild all seven vault tables, and count the loaded and the rejected rows of each."""
-    outcomes = build.rebuild_all(Run(spark, input_dir, settings), *model.TABLES)
     counts = [
-        (table.spec.name, loaded.row_count, set_aside.row_count)
-        for table, (loaded, set_aside) in zip(model.TABLES, outcomes, strict=True)
+        (built.table.spec.name, built.loaded.row_count, built.set_aside.row_count)
+        for built in build.rebuild(Run(spark, input_dir, settings), *model.TABLES)
     ]
     return literal_rows(spark, counts, "table_name string, row_count bigint, rejected_count bigint")
 
@@ -133,8 +132,8 @@ def sat_operations_merge(
 
 
 def _rebuilt(run: Run, table: model.VaultTable) -> DataFrame:
-    loaded, _ = build.rebuild(run, table)
-    return loaded.rows
+    (built,) = build.rebuild(run, table)
+    return built.loaded.rows
 
 
 def _append_hubs(run: Run) -> None:

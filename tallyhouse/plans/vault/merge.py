@@ -5,29 +5,30 @@ from contextlib import nullcontext
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import Rules
 from tallyhouse.operators.compare import change_action, side_by_side
 from tallyhouse.operators.materialize import Written, cached
 from tallyhouse.operators.ranking import greatest_per_group
-from tallyhouse.plans.vault.build import rebuild_all, screen_keys
+from tallyhouse.plans.vault.build import rebuild, screen_keys
 from tallyhouse.plans.vault.model import HUBS, S_OPERATIONS, S_USERS, VaultTable
 from tallyhouse.run import Run
 from tallyhouse.sources.inputs import LANDING_OPERATIONS, LANDING_USERS
+from tallyhouse.sources.quarantine import load_accepted
 from tallyhouse.sources.spec import TableSpec
 
 
 def ensure_built(run: Run, *tables: VaultTable) -> None:
     """Build the tables that do not exist yet, as the previous daily run would have left them."""
-    missing = [table for table in tables if not run.table(table.spec).exists]
+    missing = [table for table in tables if not run.has_stored(table.spec)]
     day_before = replace(
         run.settings,
         warehouse_dir=run.warehouse_dir,
         run_time=run.settings.run_time - timedelta(days=1),
     )
-    rebuild_all(Run(run.spark, run.input_dir, day_before), *missing)
+    rebuild(Run(run.spark, run.input_dir, day_before), *missing)
 
 
 def append_keys(run: Run, table: VaultTable, landing: TableSpec, *look_up: str) -> Written:
@@ -36,8 +37,8 @@ def append_keys(run: Run, table: VaultTable, landing: TableSpec, *look_up: str)
     ``look_up`` names the delivered columns whose values must be in their hub already.
     """
 
-    def append(rows: DataFrame) -> Written:
-        keys = rows.select(*table.entities).distinct()
+    def append(valid: DataFrame) -> Written:
+        keys = valid.select(*table.entities).distinct()
         return run.table(table.spec).append(table.shape(keys, landing.name, run.time))
 
     return _load(run, table, landing, table.faults(), look_up, append)
@@ -45,34 +46,20 @@ def append_keys(run: Run, table: VaultTable, landing: TableSpec, *look_up: str)
 
 def merge_users(run: Run) -> Written:
     """Bring the user satellite up to each user's latest valid extract."""
-
-    def upsert(rows: DataFrame) -> Written:
-        latest = greatest_per_group(rows, ["uid"], ["load_dttm", *S_USERS.attributes])
-        return upsert_satellite(run, S_USERS, LANDING_USERS, latest)
-
+    upsert = _upserter(run, S_USERS, LANDING_USERS, ["load_dttm", *S_USERS.attributes])
     return _load(run, S_USERS, LANDING_USERS, LANDING_USERS.faults(), (), upsert)
 
 
 def merge_operations(run: Run) -> Written:
     """Add new operations of known logins to their satellite, and apply restated amounts."""
-
-    def upsert(rows: DataFrame) -> Written:
-        # The latest load wins. Within it the smallest amount does, but any amount beats null.
-        precedence = ["load_dttm", (-F.col("amount")).alias("smallness"), "amount"]
-        latest = greatest_per_group(rows, LANDING_OPERATIONS.key, precedence)
-        return upsert_satellite(run, S_OPERATIONS, LANDING_OPERATIONS, latest)
-
+    # The latest load wins. Within it the smallest amount does, but any amount beats null.
+    precedence = ["load_dttm", (-F.col("amount")).alias("smallness"), "amount"]
+    upsert = _upserter(run, S_OPERATIONS, LANDING_OPERATIONS, precedence)
     return _load(run, S_OPERATIONS, LANDING_OPERATIONS, S_OPERATIONS.faults(), ["login"], upsert)
 
 
-def upsert_satellite(run: Run, table: VaultTable, landing: TableSpec, latest: DataFrame) -> Written:
-    stored = run.table(table.spec)
-    delivered = table.shape(latest, landing.name, run.time)
-    return stored.upsert(satellite_changes(table, stored.read(), delivered))
-
-
 def satellite_changes(table: VaultTable, stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The delivered rows that are new or differ in an attribute. Changed rows keep their load time."""
+    """The delivered rows that are new or differ in an attribute; those keep their load time."""
     key = table.spec.key
     renewed = [name for name in table.spec.columns if name not in (*key, "load_dttm")]
     return (
@@ -86,6 +73,21 @@ def satellite_changes(table: VaultTable, stored: DataFrame, delivered: DataFrame
     )
 
 
+def _upserter(
+    run: Run, table: VaultTable, landing: TableSpec, precedence: Sequence[Column | str]
+) -> Callable[[DataFrame], Written]:
+    """Applies to a satellite the greatest of the deliveries for each key."""
+
+    def upsert(valid: DataFrame) -> Written:
+        satellite = run.table(table.spec)
+        keys = table.shape(valid, landing.name, run.time).select(*table.spec.key)
+        winners = greatest_per_group(valid, landing.key, precedence)
+        delivered = table.shape(winners, landing.name, run.time)
+        return satellite.upsert(satellite_changes(table, satellite.read(at_least=keys), delivered))
+
+    return upsert
+
+
 def _load(
     run: Run,
     table: VaultTable,
@@ -100,6 +102,6 @@ def _load(
         if column in look_up
     }
     screened = screen_keys(run.read(landing), landing, faults, known)
+    # The screened rows are read more than once. Scanning again is cheap, but joining again is not.
     with cached(screened) if known else nullcontext():
-        loaded, _ = run.load_screened(screened, write, run.quarantine(landing, table.spec))
-    return loaded
+        return load_accepted(screened, write, run.quarantine(landing, table.spec))

@@ -44,11 +44,12 @@ class VaultTable:
     # Each hash key, and the origin's columns that it is made from.
     hash_keys: Mapping[str, tuple[str, ...]]
     attributes: tuple[str, ...] = ()
+    separator: str = ""
 
     def faults(self) -> Rules:
         """Why an incoming row may be refused, as far as the row alone tells."""
         filled = [*self.entities, *(n for n in self.spec.required if n in self.origin.columns)]
-        missing = {f"null_{name}": F.col(name).isNull() for name in filled}
+        missing = {f"null_{name}": F.isnull(name) for name in filled}
         overlong = {
             f"{name}_too_long": F.length(name) > entity.max_length
             for name, entity in self.entities.items()
@@ -56,11 +57,18 @@ class VaultTable:
         }
         return missing | overlong
 
-    def shape(self, rows: DataFrame, source: str, time: Column) -> DataFrame:
-        """Incoming rows as rows of this table, stamped with their source and load time."""
-        keys = {name: hash_key(*parts) for name, parts in self.hash_keys.items()}
+    def stamp(self, rows: DataFrame, source: str, time: Column) -> DataFrame:
+        """Incoming rows with their hash keys, source and load time added."""
+        keys = {
+            name: hash_key(*parts, separator=self.separator)
+            for name, parts in self.hash_keys.items()
+        }
         stamps = {"source": F.lit(source), "load_dttm": time, "update_dttm": time}
-        return rows.withColumns(keys | stamps).select(*self.spec.columns)
+        return rows.withColumns(keys | stamps)
+
+    def shape(self, rows: DataFrame, source: str, time: Column) -> DataFrame:
+        """Incoming rows as rows of this table."""
+        return self.spec.conform(self.stamp(rows, source, time))
 
 
 def hub(name: str, entity: Entity) -> VaultTable:
@@ -68,22 +76,22 @@ def hub(name: str, entity: Entity) -> VaultTable:
     keys = (entity.hash_key, entity.business_key)
     limit = {entity.business_key: entity.max_length} if entity.max_length else {}
     columns = dict.fromkeys(keys, TEXT) | _HUB_STAMPS
-    spec = TableSpec("vault", name, columns, keys[:1], keys, limit, audit_key=True)
+    spec = TableSpec("vault", name, columns, keys[:1], keys, limit)
     entities = {entity.business_key: entity}
     return VaultTable(spec, entity.origin, entities, _hub_keys(entities))
 
 
-def link(name: str, origin: TableSpec, **entities: Entity) -> VaultTable:
+def link(name: str, origin: TableSpec, separator: str = "", **entities: Entity) -> VaultTable:
     """One row per combination of business keys, each named by its column in the origin.
 
-    The link's own hash key joins the business keys without a separator, so two combinations could
-    share it. The table is therefore keyed by the hubs' hash keys.
+    Without a ``separator`` between the business keys, two combinations could share the link's own
+    hash key. The table is therefore keyed by the hubs' hash keys.
     """
     hub_keys = _hub_keys(entities)
     hash_keys = {"l_hash_key": tuple(entities), **hub_keys}
     columns = dict.fromkeys(hash_keys, TEXT) | _HUB_STAMPS
-    spec = TableSpec("vault", name, columns, tuple(hub_keys), tuple(hash_keys), audit_key=True)
-    return VaultTable(spec, origin, entities, hash_keys)
+    spec = TableSpec("vault", name, columns, tuple(hub_keys), tuple(hash_keys))
+    return VaultTable(spec, origin, entities, hash_keys, separator=separator)
 
 
 def satellite(
@@ -97,9 +105,7 @@ def satellite(
     rest_of_key = tuple(column for column in origin.key if column != entity.business_key)
     key = (entity.hash_key, *rest_of_key)
     columns = {entity.hash_key: TEXT} | origin.types_of(*rest_of_key, *attributes)
-    spec = TableSpec(
-        "vault", name, columns | _SATELLITE_STAMPS, key, key + required, audit_key=True
-    )
+    spec = TableSpec("vault", name, columns | _SATELLITE_STAMPS, key, key + required)
     entities = {entity.business_key: entity}
     return VaultTable(spec, origin, entities, _hub_keys(entities), attributes)
 

@@ -1,15 +1,12 @@
 """What one run of a job works with: its session, inputs, settings and warehouse."""
 
-from collections.abc import Callable
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.files import scratch_folder
 from tallyhouse.functions.times import instant
-from tallyhouse.operators.constraints import REASON, accepted, rejected
-from tallyhouse.operators.materialize import Written
-from tallyhouse.session import together
+from tallyhouse.operators.constraints import REASON
 from tallyhouse.settings import Settings
 from tallyhouse.sources.inputs import STORE, read_input, stream_input
 from tallyhouse.sources.spec import TEXT, TableSpec
@@ -21,12 +18,16 @@ class Run:
 
     def __init__(self, spark: SparkSession, input_dir: str, settings: Settings):
         self.spark, self.input_dir, self.settings = spark, str(input_dir), settings
-        self.time = instant(settings.run_time)
         self._warehouse_dir, self._lock = settings.warehouse_dir, Lock()
 
+    @property
+    def time(self) -> Column:
+        """The run time, to stamp rows with."""
+        return instant(self.settings.run_time)
+
     @property
     def warehouse_dir(self) -> str:
-        """The configured folder, or else a scratch folder that is made when first needed."""
+        """The configured folder, or else a scratch folder that is chosen when first needed."""
         with self._lock:
             self._warehouse_dir = self._warehouse_dir or scratch_folder(self.spark, "warehouse")
             return self._warehouse_dir
@@ -39,13 +40,14 @@ class Run:
 
     def read_store(self) -> DataFrame:
         """The operational store: the warehouse's own once a job has loaded it, else the input."""
-        if self.settings.warehouse_dir and (stored := self.table(STORE)).exists:
-            return stored.read()
-        return self.read(STORE)
+        return self.table(STORE).read() if self.has_stored(STORE) else self.read(STORE)
 
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.warehouse_dir}/{spec.layer}/{spec.name}", spec)
 
+    def has_stored(self, spec: TableSpec) -> bool:
+        return bool(self._warehouse_dir) and self.table(spec).exists
+
     def writable_copy(self, spec: TableSpec) -> Table:
         """The warehouse's own copy of an input table, made on first use."""
         table = self.table(spec)
@@ -56,16 +58,5 @@ class Run:
     def quarantine(self, origin: TableSpec, fed: TableSpec, label: str | None = None) -> Table:
         """Where rows of ``origin`` go that ``fed`` refused. Each run time has its own table."""
         label = label or f"{self.settings.run_time:%Y%m%dT%H%M%S}"
-        name = f"{fed.name}/{origin.name}/{label}"
+        name = f"{fed.name}/{origin.name}-{label}"
         return self.table(TableSpec("quarantine", name, {**origin.columns, REASON: TEXT}))
-
-    def load_screened(
-        self, screened: DataFrame, load: Callable[[DataFrame], Written], quarantine: Table
-    ) -> tuple[Written, Written]:
-        """Load the accepted rows and store the rejected ones with their reason."""
-        loaded, set_aside = together(
-            self.spark,
-            lambda: load(accepted(screened)),
-            lambda: quarantine.replace(rejected(screened)),
-        )
-        return loaded, set_aside

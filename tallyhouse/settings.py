@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, fields
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -10,6 +10,7 @@ from pathlib import Path
 from typing import Any, Self
 
 from tallyhouse.functions.times import PERIOD_TYPES
+from tallyhouse.sources.inputs import LEDGER_VALUES
 
 
 @dataclass(frozen=True)
@@ -28,38 +29,49 @@ class Settings:
     # Daily series start this many days before the run date.
     series_days: int = 59
 
-    # Reconciliation: the deviation of amounts, in percent, from which a row is refused.
+    # Reconciliation: the fields that must agree, and whether a null disagrees with a value.
+    compared_fields: tuple[str, ...] = ("amount", "operation_date", "operation_type")
+    nulls_differ: bool = False
+    # The deviation of amounts, in percent, from which a row is refused. Unequal amounts below it
+    # are refused too, unless amounts are tolerated.
     tolerance: Decimal = Decimal("0.4")
+    tolerate_amounts: bool = False
     # Sizing of ledger copies that are partitioned by id.
     rows_per_partition: int = 1_000_000
     max_partitions: int = 100
 
-    # Totals: the periods to keep, and how long a loaded row counts as recent. The load period
-    # must not be shorter than the schedule interval, or rows fall between two runs.
+    # Totals: the periods to keep, and how long a loaded row counts as recent.
     period_types: tuple[str, ...] = ("DAY", "MONTH")
+    extra_period_types: tuple[str, ...] = ("WEEK", "QUARTER", "YEAR")
     load_period: timedelta = timedelta(hours=2)
+    # A recent row refreshes all totals of its "user", or just those of its own "period".
+    refresh_scope: str = "user"
+    # How often the refresh is scheduled, and how many earlier runs it makes up for at most.
     schedule_interval: timedelta = timedelta(hours=1)
-    # Scheduled refreshes to make up for before the one at run time.
-    missed_runs: int = 0
+    catch_up_runs: int = 2
 
     # Streams: without a trigger interval, a stream takes what is new and stops.
     trigger_interval: timedelta | None = None
-    files_per_batch: int | None = None
-    # Rebuild streamed totals by replaying the whole input, in load order, in this many batches.
-    replay_batches: int = 0
+    files_per_batch: int | None = 1000
 
     # Seed of samples, models and synthetic data.
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if not self.period_types or not set(self.period_types) <= set(PERIOD_TYPES):
-            raise ValueError(f"period_types must be among {PERIOD_TYPES}: {self.period_types}")
-        if len(set(self.period_types)) < len(self.period_types):
-            raise ValueError(f"period_types names a type twice: {self.period_types}")
+        _require_among("compared_fields", self.compared_fields, LEDGER_VALUES)
+        _require_among("period_types", self.period_types, PERIOD_TYPES)
+        _require_among("extra_period_types", self.extra_period_types, PERIOD_TYPES)
+        _require_among("refresh_scope", [self.refresh_scope], ("user", "period"))
+        if self.run_time.tzinfo:
+            raise ValueError("run_time is a wall-clock time, without a zone")
         if min(self.load_period, self.schedule_interval) <= timedelta(0):
             raise ValueError("load_period and schedule_interval must be positive")
         if min(self.rows_per_partition, self.max_partitions) < 1:
             raise ValueError("rows_per_partition and max_partitions must be at least 1")
+        if self.tolerance <= 0 or self.series_days < 1:
+            raise ValueError("tolerance and series_days must be positive")
+        if min(self.catch_up_runs, self.lookback_days) < 0:
+            raise ValueError("catch_up_runs and lookback_days cannot be negative")
 
     @property
     def recent_since(self) -> datetime:
@@ -77,7 +89,7 @@ class Settings:
             if value is not None:
                 try:
                     parsed[name] = _PARSERS.get(name, int)(value)
-                except (ArithmeticError, TypeError, ValueError) as error:
+                except (ArithmeticError, LookupError, TypeError, ValueError) as error:
                     raise ValueError(f"parameter {name} cannot be {value!r}") from error
         return cls(**parsed)
 
@@ -87,8 +99,13 @@ def read_parameter_file(path: str) -> dict[str, Any]:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
+def _require_among(name: str, chosen: Sequence[str], allowed: Collection[str]) -> None:
+    if not chosen or len(set(chosen) & set(allowed)) < len(chosen):
+        raise ValueError(f"{name} takes {', '.join(allowed)}, each at most once; not {chosen}")
+
+
 def _duration(text: str) -> timedelta:
-    match = re.fullmatch(r"(\d+) *(second|minute|hour|day|week)s?", text.strip())
+    match = re.fullmatch(r" *(\d+) *(second|minute|hour|day|week)s? *", text)
     if not match:
         raise ValueError("expected a duration such as '2 hours'")
     return timedelta(**{match[2] + "s": int(match[1])})
@@ -103,17 +120,27 @@ def _decimal(number: float | str) -> Decimal:
     return Decimal(str(number))
 
 
+def _flag(value: bool | str) -> bool:
+    return {"true": True, "false": False}[str(value).lower()]
+
+
 def _names(names: str | list[str]) -> tuple[str, ...]:
     return tuple(names.split(",") if isinstance(names, str) else names)
 
 
+# Parameters that are not listed are whole numbers.
 _PARSERS = {
     "warehouse_dir": str,
     "run_time": _wall_clock,
     "deposit_threshold": _decimal,
+    "compared_fields": _names,
+    "nulls_differ": _flag,
     "tolerance": _decimal,
+    "tolerate_amounts": _flag,
     "period_types": _names,
+    "extra_period_types": _names,
     "load_period": _duration,
+    "refresh_scope": str,
     "schedule_interval": _duration,
     "trigger_interval": _duration,
 }

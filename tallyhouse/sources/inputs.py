@@ -40,7 +40,7 @@ OPERATIONS = TableSpec(
     key=("login", "operation_type", "operation_date"),
     required=("login", "operation_type", "operation_date"),
     max_length={"login": LOGIN_LENGTH, "operation_type": OPERATION_TYPE_LENGTH},
-    audit_key=True,
+    allows_copies=True,
 )
 ORDERS = TableSpec(
     "raw_data",
@@ -49,7 +49,7 @@ ORDERS = TableSpec(
     key=("login", "order_close_date"),
     required=("login", "order_close_date"),
     max_length={"login": LOGIN_LENGTH},
-    audit_key=True,
+    allows_copies=True,
 )
 
 LEDGER_COLUMNS = {
@@ -97,7 +97,8 @@ def stream_input(
     spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of the files that appear in it."""
-    reader = spark.readStream.schema(spec.schema)
+    # By default, a file that is moved in a week after it was written would be ignored.
+    reader = spark.readStream.schema(spec.schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream insists on a folder unless the path is a pattern; braces make it one.

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import Rules
+from tallyhouse.operators.constraints import require_key
 
 TEXT = "string"
 TIME = "timestamp_ntz"
@@ -24,10 +25,11 @@ class TableSpec:
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     max_length: Mapping[str, int] = field(default_factory=dict)
+    # Events without an id can look alike and still be two, so their exact copies break no key.
+    allows_copies: bool = False
     partition_by: tuple[str, ...] = ()
-    # Whether written rows are audited for a filled, unique key. It costs a shuffle, so it is left
-    # off for tables that are only ever written from a grouping by their key.
-    audit_key: bool = False
+    # The number of hash buckets by key, for tables that are written by ``sources.buckets``.
+    buckets: int = 0
 
     @property
     def full_name(self) -> str:
@@ -40,13 +42,24 @@ class TableSpec:
     def types_of(self, *names: str) -> dict[str, str]:
         return {name: self.columns[name] for name in names}
 
-    def conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
-        """Just the declared columns, in their order and with their types."""
-        casts = [F.expr(f"CAST(`{n}` AS {kind}) AS `{n}`") for n, kind in self.columns.items()]
-        return rows.select(*casts, *extra)
+    def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """The declared columns, in their order and with their types, and then the extra ones."""
+        casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
+        return rows.selectExpr(*casts, *[f"`{name}`" for name in extra])
 
     def faults(self) -> Rules:
         """The ways in which a single row can break the not-null and length constraints."""
-        missing = {f"null_{name}": F.col(name).isNull() for name in self.required}
+        missing = {f"null_{name}": F.isnull(name) for name in self.required}
         overlong = {f"{n}_too_long": F.length(n) > limit for n, limit in self.max_length.items()}
         return missing | overlong
+
+    def check_key(self, rows: DataFrame) -> None:
+        """Raise ``ConstraintViolation`` if the rows have a null or a repeated key."""
+        require_key(rows, self.key, self.full_name, self.allows_copies)
+
+    def same_key(self, one: DataFrame, other: DataFrame) -> list[Column]:
+        """A join condition on the key. Where a key column may be null, null meets null."""
+        return [
+            one[name] == other[name] if name in self.required else one[name].eqNullSafe(other[name])
+            for name in self.key
+        ]

@@ -1,16 +1,17 @@
 """Parquet tables whose changes appear all at once or not at all.
 
-Each change is an ordinary Parquet write to a new ``write=...`` folder. Once it is complete and has
-passed the table's constraints, a small numbered manifest names the folders that make up the table.
-A job that stops before that leaves the table as it was, and nothing is ever overwritten or removed.
+Plain Parquet has no ``MERGE``, and an overwrite that stops halfway loses the table. So each change
+here is an ordinary Parquet write to a new folder, after which a small numbered manifest names the
+folders that make up the table. A job that stops before that leaves the table as it was, and nothing
+is ever overwritten or removed.
 
-Appends and upserts write only the rows that changed. Upserts are resolved when the table is read,
-and folded in for good after a number of them.
+Appends and upserts write only the rows that changed. Upserts are resolved by an anti join when the
+table is read, and folded in once there are many.
 """
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Self
 from uuid import uuid4
@@ -20,15 +21,21 @@ from pyspark.sql import functions as F
 
 from tallyhouse import files
 from tallyhouse.functions.rules import first_that_holds
-from tallyhouse.operators.constraints import ConstraintViolation, require_key
+from tallyhouse.operators.constraints import ConstraintViolation
+from tallyhouse.operators.frames import no_rows, union_all
 from tallyhouse.operators.materialize import Written, write_folder
+from tallyhouse.operators.narrowing import KeyFilter
 from tallyhouse.operators.ranking import first_per_group
-from tallyhouse.operators.report import no_rows
 from tallyhouse.sources.spec import TableSpec
 
 log = logging.getLogger(__name__)
 
-MAX_PENDING_UPSERTS = 24
+MAX_PENDING_UPSERTS = 8
+# The settled rows are rewritten only once the pending upserts amount to this share of them.
+REWRITE_SHARE = 0.25
+
+# How far a table's writer has come: a stream's batch id, or the time of a scheduled run.
+Progress = int | str | None
 
 
 class ConcurrentWrite(RuntimeError):
@@ -38,22 +45,24 @@ class ConcurrentWrite(RuntimeError):
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
-    settled: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
-    last_batch: int = -1
+    # Folders and their row counts, oldest first.
+    settled: dict[str, int] = field(default_factory=dict)
+    upserts: dict[str, int] = field(default_factory=dict)
+    progress: Progress = None
     spec: dict[str, Any] = field(default_factory=dict)
 
     @classmethod
     def newest(cls, spark: SparkSession, path: str) -> Self:
-        text = files.read_last(spark, f"{path}/_manifests/*.json")
+        text = files.read_last(spark, f"{path}/_version-*.json")
         return cls(**json.loads(text)) if text else cls()
 
 
 class Table:
     """A stored table as it was when opened, plus the changes made through this object.
 
-    Changing methods return the rows that they wrote. A stream passes its ``batch_id`` to them,
-    which is recorded with the change, so ``has_batch`` can tell a replayed batch from a new one.
+    Changing methods check the not-null and length constraints and return the rows that they wrote.
+    Their ``progress`` is published together with the change, so that a writer that starts again
+    knows exactly what it has done.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
@@ -73,104 +82,140 @@ class Table:
     def exists(self) -> bool:
         return self._manifest.version > 0
 
-    def has_batch(self, batch_id: int) -> bool:
-        return batch_id <= self._manifest.last_batch
+    @property
+    def progress(self) -> Progress:
+        return self._manifest.progress
 
-    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, at_least: DataFrame | None = None) -> DataFrame:
         """The current rows; none if the table does not exist yet.
 
-        ``only`` may filter on key columns. It is applied to the scans, before any shuffle.
+        ``at_least`` has some of the key columns. Rows with other keys may then be left out at the
+        scan, which keeps them out of the join that follows.
         """
-        rows = only(self._scan(self._manifest.settled))
+        narrow = (lambda rows: rows) if at_least is None else KeyFilter(at_least)
+        rows = narrow(self._scan(self._manifest.settled))
         if self._manifest.upserts:
-            newer = only(self._scan(self._manifest.upserts))
-            same_key = [self._same(name, rows[name], newer[name]) for name in self.spec.key]
-            untouched = rows.join(newer, same_key, "anti")
-            if len(self._manifest.upserts) > 1:
-                newer = first_per_group(newer, self.spec.key, [F.desc("write")], 1, "_number")
-            rows = untouched.unionByName(newer.where(~F.col("_deleted")).drop("_number"))
+            newer = self._latest(narrow(self._scan_upserts()))
+            untouched = rows.join(newer, self.spec.same_key(rows, newer), "anti")
+            rows = untouched.unionByName(newer.where("_deleted IS NOT TRUE"))
         return rows.select(*self.spec.columns)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> Written:
-        """Make these rows the whole table."""
-        folder, written = self._write(rows)
-        self._publish(batch_id, settled=[folder], upserts=[])
+    def draft(self, rows: DataFrame, keep: Sequence[str] = ()) -> Written:
+        """Write rows to a new folder that is not yet part of the table."""
+        fault = F.min(first_that_holds(self.spec.faults()))
+        shaped = self.spec.conform(rows, *keep)
+        written = write_folder(shaped, self.new_folder(), self.spec.partition_by, fault=fault)
+        if written.measures["fault"]:
+            raise ConstraintViolation(f"{self.spec.full_name}: {written.measures['fault']}")
         return written
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> Written:
+    def publish(self, draft: Written, progress: Progress = None) -> Written:
+        """Make a draft the whole table."""
+        self._commit(draft, progress, settled=self._entry(draft), upserts={})
+        return draft
+
+    def replace(self, rows: DataFrame, progress: Progress = None) -> Written:
+        """Make these rows the whole table."""
+        return self.publish(self.draft(rows), progress)
+
+    def append(self, rows: DataFrame, progress: Progress = None) -> Written:
         """Add rows. If the table has a key, rows whose key it holds already are left out."""
         if self.spec.key and self.exists:
-            stored = self.read()
-            same_key = [self._same(name, rows[name], stored[name]) for name in self.spec.key]
-            rows = rows.join(stored, same_key, "anti")
+            stored = self.read(at_least=rows.select(*self.spec.key))
+            rows = rows.join(stored, self.spec.same_key(rows, stored), "anti")
         if self._manifest.upserts:
             # A pending upsert may have deleted one of the keys, so these rows must come after it.
-            return self.upsert(rows, batch_id)
-        folder, written = self._write(rows)
-        added = [folder] if written.row_count else []
-        self._publish(batch_id, settled=self._manifest.settled + added)
+            return self.upsert(rows, progress)
+        written = self.draft(rows)
+        self._commit(written, progress, settled=self._manifest.settled | self._entry(written))
         return written
 
     def upsert(
-        self, rows: DataFrame, batch_id: int | None = None, delete_where: Column | None = None
+        self,
+        rows: DataFrame,
+        progress: Progress = None,
+        *,
+        delete_where: Column | None = None,
+        keep: Sequence[str] = (),
     ) -> Written:
-        """Insert or replace rows, at most one per key; delete the keys where a condition holds."""
+        """Insert or replace rows, at most one per key; delete the keys where a condition holds.
+
+        ``keep`` names further columns that describe the change. They come back with the result.
+        """
         if not self.spec.key:
             raise ValueError(f"{self.spec.full_name} has no key to upsert by")
-        if not self.exists and delete_where is None:
-            return self.replace(rows, batch_id)
-        folder, written = self._write(rows, delete_where)
-        added = [folder] if written.row_count else []
-        self._publish(batch_id, upserts=self._manifest.upserts + added)
+        if delete_where is not None:
+            rows, keep = rows.withColumn("_deleted", delete_where), [*keep, "_deleted"]
+        elif not self.exists:
+            return self.publish(self.draft(rows, keep), progress)
+        written = self.draft(rows, keep)
+        self._commit(written, progress, upserts=self._manifest.upserts | self._entry(written))
         if len(self._manifest.upserts) >= MAX_PENDING_UPSERTS:
-            self.compact()
+            self._fold_upserts()
         return written
 
     def compact(self) -> Written:
         """Rewrite the table as one folder, which any Parquet reader can use directly."""
+        if self.spec.buckets:
+            raise ValueError(f"{self.spec.full_name} is a single, bucketed folder already")
         return self.replace(self.read())
 
+    def new_folder(self) -> str:
+        """A place for the next draft."""
+        return f"{self.path}/{self._next_prefix()}-{uuid4().hex[:12]}"
+
+    def folders(self) -> list[str]:
+        """The folders that make up the table."""
+        return [f"{self.path}/{name}" for name in self._manifest.settled | self._manifest.upserts]
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes, for a retention job to remove."""
-        live = {*self._manifest.settled, *self._manifest.upserts}
-        in_progress = self._folder_prefix()
-        names = files.list_names(self.spark, f"{self.path}/write=*")
-        return [f"{self.path}/{name}" for name in names if name not in live and name < in_progress]
-
-    def _same(self, name: str, one: Column, other: Column) -> Column:
-        return one == other if name in self.spec.required else one.eqNullSafe(other)
+        names, live = files.list_names(self.spark, f"{self.path}/write=*"), self.folders()
+        earlier = [f"{self.path}/{name}" for name in names if name < self._next_prefix()]
+        return [folder for folder in earlier if not any(each.startswith(folder) for each in live)]
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = f"{self.spec.schema}, _deleted boolean, write string"
-        if not folders:
+    def _scan(self, names: Collection[str]) -> DataFrame:
+        schema = f"{self.spec.schema}, _deleted boolean"
+        if not names:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
+        reader = self.spark.read.schema(schema)
+        if self.spec.partition_by:
+            # Partitions are discovered only below one root, where the folders pass for partitions.
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{name}" for name in names]).drop("write")
+
+    def _scan_upserts(self) -> DataFrame:
+        return union_all(
+            self._scan([name]).withColumn("_age", F.lit(age))
+            for age, name in enumerate(reversed(self._manifest.upserts))
+        )
+
+    def _latest(self, upserted: DataFrame) -> DataFrame:
+        if len(self._manifest.upserts) > 1:
+            upserted = first_per_group(upserted, self.spec.key, ["_age"], 1, "_number")
+        return upserted.drop("_age", "_number")
 
-    def _folder_prefix(self) -> str:
+    def _fold_upserts(self) -> None:
+        pending, settled = self._manifest.upserts.values(), self._manifest.settled.values()
+        if sum(pending) >= REWRITE_SHARE * sum(settled):
+            self.compact()
+        else:
+            merged = self.draft(self._latest(self._scan_upserts()), ["_deleted"])
+            self._commit(merged, None, upserts=self._entry(merged))
+
+    def _next_prefix(self) -> str:
         return f"write={self._manifest.version + 1:010d}"
 
-    def _write(self, rows: DataFrame, delete_where: Column | None = None) -> tuple[str, Written]:
-        spec, folder = self.spec, f"{self._folder_prefix()}-{uuid4().hex[:12]}"
-        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        written = write_folder(
-            spec.conform(rows, deleted.alias("_deleted")),
-            f"{self.path}/{folder}",
-            spec.partition_by,
-            fault=F.min(first_that_holds(spec.faults())),
-        )
-        if written.measures["fault"]:
-            raise ConstraintViolation(f"{spec.full_name}: {written.measures['fault']}")
-        if spec.audit_key:
-            require_key(written.rows, spec.key, spec.full_name)
-        log.info("%s: %d rows written", spec.full_name, written.row_count)
-        return folder, written._replace(rows=written.rows.drop("_deleted"))
-
-    def _publish(self, batch_id: int | None, **folders: list[str]) -> None:
-        last_batch = self._manifest.last_batch if batch_id is None else batch_id
+    def _entry(self, written: Written) -> dict[str, int]:
+        name = written.folder.removeprefix(f"{self.path}/")
+        return {name: written.row_count} if written.row_count else {}
+
+    def _commit(self, written: Written, progress: Progress, **folders: dict[str, int]) -> None:
         version = self._manifest.version + 1
-        manifest = replace(self._manifest, version=version, last_batch=last_batch, **folders)
-        location = f"{self.path}/_manifests/{version:010d}.json"
+        progress = self.progress if progress is None else progress
+        manifest = replace(self._manifest, version=version, progress=progress, **folders)
+        location = f"{self.path}/_version-{version:010d}.json"
         if not files.create_once(self.spark, location, json.dumps(asdict(manifest))):
             raise ConcurrentWrite(f"{self.spec.full_name} has a version {version} already")
         self._manifest = manifest
+        log.info("%s: %d rows written", self.spec.full_name, written.row_count)

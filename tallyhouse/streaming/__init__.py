@@ -1,6 +1,6 @@
 """Streaming jobs, which keep tables current as files arrive in the input folders.
 
-Where the state is much smaller than the stream, as for totals, Spark's state store holds it and
-only changed rows are upserted. Where it would be as large as the stream, as for rows by id, the
-stored table is the state and each batch is merged into it.
+Where a watermark bounds the state, Spark's state store holds it. Where rows may come late without
+limit, the state would grow as large as the result, so the stored table is the state and each batch
+is merged into it, exactly once.
 """

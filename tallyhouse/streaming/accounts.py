@@ -3,14 +3,14 @@
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import is_deposit
 from tallyhouse.operators.constraints import accepted, rejected, screen
 from tallyhouse.operators.materialize import cached
-from tallyhouse.operators.ranking import first_per_group, greatest_per_group
-from tallyhouse.operators.report import union_all
+from tallyhouse.operators.ranking import first_per_group, greatest_row
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.skew import HotKeys, lookup
 from tallyhouse.plans.reports import deposits, funnel
 from tallyhouse.plans.vault.model import H_LOGINS, L_USER_LOGIN, S_LOGINS, VaultTable
@@ -18,13 +18,13 @@ from tallyhouse.run import Run
 from tallyhouse.session import together
 from tallyhouse.sources.inputs import LANDING_LOGINS, LOGIN_LENGTH, LOGINS, OPERATIONS, USERS
 from tallyhouse.sources.spec import COUNT, TEXT, TIME, TableSpec
+from tallyhouse.sources.table import Table
 from tallyhouse.streaming.runner import BatchHandler
-from tallyhouse.streaming.sinks import append_once, merge_once
+from tallyhouse.streaming.sinks import append_once, has_batch, merge_once
 
-LIVE_VAULT = {
-    table: replace(table.spec, layer="live", audit_key=False)
-    for table in (H_LOGINS, L_USER_LOGIN, S_LOGINS)
-}
+HUB = replace(H_LOGINS.spec, layer="live")
+LINK = replace(L_USER_LOGIN.spec, layer="live")
+SATELLITE = replace(S_LOGINS.spec, layer="live")
 FIRST_DEPOSITS = TableSpec(
     "live",
     "first_deposits",
@@ -52,41 +52,31 @@ def load_logins(run: Run) -> BatchHandler:
     The hub is written first, so the other two never hold a login that it lacks. Each table records
     the batches that it has, and a stop between them is made good when the batch comes again.
     """
-    hub, link, satellite = map(run.table, LIVE_VAULT.values())
-    invalid = run.quarantine(LANDING_LOGINS, H_LOGINS.spec, "stream")
-
-    def shaped(table: VaultTable, rows: DataFrame) -> DataFrame:
-        return table.shape(rows, LANDING_LOGINS.name, F.col("load_dttm"))
-
-    def first_seen(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*rows.drop("load_dttm").columns).agg(
-            F.min("load_dttm").alias("load_dttm")
-        )
-
-    def latest(rows: DataFrame) -> DataFrame:
-        precedence = ["update_dttm", "account_type", "source"]
-        first_load = F.min("load_dttm").alias("load_dttm")
-        return greatest_per_group(rows, satellite.spec.key, precedence, first_load)
-
-    def link_owners(valid: DataFrame, batch_id: int) -> None:
-        users = run.read(USERS).select(F.col("uid").alias("user_uid"))
-        pairs = first_seen(valid.select("user_uid", "login", "load_dttm"))
-        owned = lookup(pairs, users, HotKeys.of(valid, "user_uid"), "semi", spread_by=["login"])
-        merge_once(link, shaped(L_USER_LOGIN, owned), batch_id, first_seen)
+    hub, link, satellite = map(run.table, (HUB, LINK, SATELLITE))
+    invalid = run.quarantine(LANDING_LOGINS, HUB, "stream")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         faults = {**LANDING_LOGINS.faults(), **H_LOGINS.faults()}
         screened = screen(batch, faults | {"null_load_dttm": F.isnull("load_dttm")})
-        valid = accepted(screened)
+        valid, first_load = accepted(screened), F.min("load_dttm")
+
+        def merge(table: Table, model: VaultTable, rows: DataFrame, **latest: Column) -> None:
+            shaped = model.shape(rows, LANDING_LOGINS.name, F.col("load_dttm"))
+            merge_once(table, shaped, batch_id, load_dttm=first_load, **latest)
+
         together(
             run.spark,
-            partial(merge_once, hub, shaped(H_LOGINS, valid), batch_id, first_seen),
+            partial(merge, hub, H_LOGINS, valid),
             partial(append_once, invalid, rejected(screened), batch_id),
         )
+        users = run.read(USERS).select(F.col("uid").alias("user_uid"))
+        pairs = valid.groupBy("user_uid", "login").agg(first_load.alias("load_dttm"))
+        owned = lookup(pairs, users, HotKeys.of(valid, "user_uid"), "semi", spread_by=["login"])
+        latest_type = greatest_row("update_dttm", "account_type")
         together(
             run.spark,
-            partial(link_owners, valid, batch_id),
-            partial(merge_once, satellite, shaped(S_LOGINS, valid), batch_id, latest),
+            partial(merge, link, L_USER_LOGIN, owned),
+            partial(merge, satellite, S_LOGINS, valid, **latest_type),
         )
 
     return handle
@@ -113,40 +103,44 @@ def track_first_deposits(run: Run, count: int = 3) -> BatchHandler:
         grouped = rows.groupBy(*also_by, "login", "operation_date")
         return grouped.agg(F.min("amount").alias("amount"))
 
-    def renumber(rows: DataFrame) -> DataFrame:
-        order = ["operation_date", "login"]
-        few_per_user = rows.repartition("uid")
-        return first_per_group(once_each(few_per_user, "uid"), ["uid"], order, count, "dep_number")
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        paid = once_each(batch.where(is_deposit() & F.col("operation_date").isNotNull()))
+        if has_batch(table, batch_id):
+            return
+        paid = once_each(batch.where(is_deposit() & F.isnotnull("operation_date")))
         owners = run.read(LOGINS).withColumnRenamed("user_uid", "uid")
         earliest = deposits.earliest_per_user(paid, owners, "uid", "login", count)
-        with cached(earliest.join(run.read(USERS).select("uid"), "uid")) as arrivals:
-            merge_once(table, arrivals, batch_id, renumber, by=["uid"])
+        arrivals = earliest.join(run.read(USERS), "uid", "semi")
+        if not table.exists:
+            table.replace(arrivals, batch_id)
+            return
+        with cached(arrivals):
+            stored = table.read(at_least=arrivals.select("uid")).join(arrivals, "uid", "semi")
+            # A user has just a few rows here, so one shuffle by user serves both steps.
+            rivals = once_each(arrivals.unionByName(stored).repartition("uid"), "uid")
+            order = ["operation_date", "login"]
+            table.upsert(first_per_group(rivals, ["uid"], order, count, "dep_number"), batch_id)
 
     return handle
 
 
-def login_milestones(operations: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each login's first deposit and first order. Minima ignore both repeats and arrival order."""
-    paid = operations.where(is_deposit()).select("login", F.col("operation_date").alias("paid"))
-    traded = orders.select("login", F.col("order_close_date").alias("traded"))
-    return (
-        union_all([paid, traded])
-        .where(F.length("login") <= LOGIN_LENGTH)
-        .groupBy("login")
-        .agg(F.min("paid").alias("first_deposit"), F.min("traded").alias("first_order"))
-    )
+def funnel_events(operations: DataFrame, orders: DataFrame) -> DataFrame:
+    """Deposits and orders as candidates for their login's ``first_deposit`` and ``first_order``."""
+    paid = operations.where(is_deposit()).selectExpr("login", "operation_date AS first_deposit")
+    traded = orders.selectExpr("login", "order_close_date AS first_order")
+    return union_all([paid, traded]).where(F.length("login") <= LOGIN_LENGTH)
 
 
 def report_funnel(run: Run) -> BatchHandler:
-    """Store changed milestones, and make the funnel report anew from one row per login."""
+    """Keep each login's milestones, and make the funnel report anew from one row per login.
+
+    Milestones are minima, which ignore both repeats and the order of arrival.
+    """
     milestones, report = run.table(MILESTONES), run.table(FUNNEL)
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        milestones.upsert(changed, batch_id)
-        funded = milestones.read().where(F.col("first_deposit").isNotNull())
+    def handle(events: DataFrame, batch_id: int) -> None:
+        earliest = {name: F.min(name) for name in ("first_deposit", "first_order")}
+        merge_once(milestones, events, batch_id, **earliest)
+        funded = milestones.read().where(F.isnotnull("first_deposit"))
         accounts = funded.join(funnel.real_logins(run.read(LOGINS)), "login")
         since = funnel.lookback_start(run.settings)
         report.replace(funnel.transitions(accounts, run.read(USERS), "uid", since), batch_id)

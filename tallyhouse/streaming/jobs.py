@@ -5,12 +5,11 @@ that ``stream_day_totals_bounded`` may drop rows that come too late.
 """
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.reconcile.controls import stacked
-from tallyhouse.plans.totals.periods import period_totals
+from tallyhouse.plans.reconcile.matching import Comparison
 from tallyhouse.run import Run
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.inputs import (
@@ -23,29 +22,29 @@ from tallyhouse.sources.inputs import (
     TARGET,
 )
 from tallyhouse.streaming import accounts, ledger, totals
-from tallyhouse.streaming.runner import keep_aggregate, run_stream
-
-_REPLAYED = replace(DEFAULTS, replay_batches=3)
+from tallyhouse.streaming.runner import keep_current
 
 
 def stream_user_totals(
-    spark: SparkSession, input_dir: str, settings: Settings = _REPLAYED
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep each user's totals per period current as ledger rows stream in, however late."""
     run = Run(spark, input_dir, settings)
-    table = run.table(totals.USER_TOTALS)
-    keep_aggregate(run, STORE, partial(period_totals, period_types=settings.period_types), table)
-    return table.read()
+    rows = run.stream(STORE).drop("id", "operation_type")
+    return keep_current(run, totals.USER_TOTALS, rows, totals.add_to_user_totals(run))
 
 
 def stream_day_totals_bounded(
-    spark: SparkSession, input_dir: str, settings: Settings = _REPLAYED
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep daily totals per user in limited memory: rows over three days behind may be dropped."""
-    run = Run(spark, input_dir, settings)
-    table = run.table(totals.DAY_TOTALS)
-    keep_aggregate(run, STORE, totals.bounded_day_totals, table)
-    return table.read()
+    """Keep daily totals per user in limited memory: rows over three days behind may be dropped.
+
+    All waiting files form one batch. Among themselves they need not be in load order, so cutting
+    them into batches could move the watermark past rows that were loaded in time.
+    """
+    run = Run(spark, input_dir, replace(settings, files_per_batch=None))
+    changed = totals.bounded_day_totals(run.stream(STORE))
+    return keep_current(run, totals.DAY_TOTALS, changed, totals.store_day_totals(run))
 
 
 def stream_daily_close(
@@ -53,8 +52,7 @@ def stream_daily_close(
 ) -> DataFrame:
     """Close each ledger day two days after its end, and book later rows as adjustments."""
     run = Run(spark, input_dir, settings)
-    run_stream(run, totals.DAILY_CLOSE.name, run.stream(STORE), totals.close_days(run))
-    return run.table(totals.DAILY_CLOSE).read()
+    return keep_current(run, totals.DAILY_CLOSE, run.stream(STORE), totals.close_days(run))
 
 
 def stream_ledger_ingest(
@@ -62,18 +60,19 @@ def stream_ledger_ingest(
 ) -> DataFrame:
     """Ingest repeated and corrected deliveries into one row per id, setting malformed ids aside."""
     run = Run(spark, input_dir, settings)
-    run_stream(run, ledger.INGESTED.name, run.stream(LANDING_LEDGER), ledger.ingest(run))
-    return run.table(ledger.INGESTED).read()
+    return keep_current(run, ledger.INGESTED, run.stream(LANDING_LEDGER), ledger.ingest(run))
 
 
 def stream_reconcile(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Reconcile the two ledgers as their rows arrive, keeping the current status of every id."""
-    run = Run(spark, input_dir, settings)
-    arrivals = stacked(run.stream(SOURCE), run.stream(TARGET))
-    run_stream(run, ledger.STATUSES.name, arrivals, ledger.reconcile(run))
-    return run.table(ledger.STATUSES).read().select("id", "status", "source_amount", "target_amount")
+    run, comparison = Run(spark, input_dir, settings), Comparison.of(settings)
+    columns = ["ledger", "id", *ledger.judged_values(comparison)]
+    rows = stacked(run.stream(SOURCE), run.stream(TARGET)).select(*columns)
+    table, handle = ledger.status_table(comparison), ledger.reconcile(run, comparison)
+    statuses = keep_current(run, table, rows, handle)
+    return statuses.select("id", "status", "source_amount", "target_amount")
 
 
 def stream_vault_logins(
@@ -81,18 +80,18 @@ def stream_vault_logins(
 ) -> DataFrame:
     """Load login extracts into hub, link and satellite together, setting invalid rows aside."""
     run = Run(spark, input_dir, settings)
-    run_stream(run, "vault_logins", run.stream(LANDING_LOGINS), accounts.load_logins(run))
-    return accounts.login_overview(*[run.table(spec).read() for spec in accounts.LIVE_VAULT.values()])
+    hub = keep_current(run, accounts.HUB, run.stream(LANDING_LOGINS), accounts.load_logins(run))
+    link, satellite = run.table(accounts.LINK).read(), run.table(accounts.SATELLITE).read()
+    return accounts.login_overview(hub, link, satellite)
 
 
 def stream_first_three_deposits(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep each user's first three deposits current as operations arrive, repeated and unordered."""
+    """Keep each user's first three deposits current as operations arrive repeated and unordered."""
     run = Run(spark, input_dir, settings)
-    spec = accounts.FIRST_DEPOSITS
-    run_stream(run, spec.name, run.stream(LANDING_OPERATIONS), accounts.track_first_deposits(run))
-    return run.table(spec).read()
+    rows = run.stream(LANDING_OPERATIONS)
+    return keep_current(run, accounts.FIRST_DEPOSITS, rows, accounts.track_first_deposits(run))
 
 
 def stream_funnel_transition(
@@ -100,6 +99,5 @@ def stream_funnel_transition(
 ) -> DataFrame:
     """Keep the funnel's mean transition days current from streams of operations and orders."""
     run = Run(spark, input_dir, settings)
-    changed = accounts.login_milestones(run.stream(LANDING_OPERATIONS), run.stream(LANDING_ORDERS))
-    run_stream(run, accounts.FUNNEL.name, changed, accounts.report_funnel(run))
-    return run.table(accounts.FUNNEL).read()
+    events = accounts.funnel_events(run.stream(LANDING_OPERATIONS), run.stream(LANDING_ORDERS))
+    return keep_current(run, accounts.FUNNEL, events, accounts.report_funnel(run))

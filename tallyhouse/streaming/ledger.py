@@ -4,25 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import accepted, rejected, screen
-from tallyhouse.plans.reconcile import matching
+from tallyhouse.operators.ranking import greatest_row
 from tallyhouse.plans.reconcile.controls import SIDES
+from tallyhouse.plans.reconcile.matching import ONLY_SOURCE, ONLY_TARGET, Comparison, both, pair_up
 from tallyhouse.plans.store import deliveries
 from tallyhouse.run import Run
 from tallyhouse.session import together
 from tallyhouse.sources.inputs import LANDING_LEDGER, LEDGER_COLUMNS
 from tallyhouse.sources.spec import COUNT, TEXT, TableSpec
 from tallyhouse.streaming.runner import BatchHandler
-from tallyhouse.streaming.sinks import append_once, merge_once
-
-INGESTED = TableSpec("live", "ledger", {**LEDGER_COLUMNS, "deliveries": COUNT}, ("id",), ("id",))
-STATUSES = TableSpec(
-    "live",
-    "reconciliation",
-    {"id": TEXT, "status": TEXT}
-    | {f"{side}_{name}": LEDGER_COLUMNS[name] for side in SIDES for name in matching.COMPARED},
-    key=("id",),
-    required=("id", "status"),
-    partition_by=("status",),
+from tallyhouse.streaming.sinks import append_once, has_batch, merge_once
+
+INGESTED = TableSpec(
+    "live", "ledger", {**LEDGER_COLUMNS, "deliveries": COUNT}, key=("id",), required=("id",)
 )
 
 
@@ -31,46 +25,67 @@ def ingest(run: Run) -> BatchHandler:
     store = run.table(INGESTED)
     malformed = run.quarantine(LANDING_LEDGER, INGESTED, "stream")
 
-    def latest(rows: DataFrame) -> DataFrame:
-        return deliveries.latest_per_id(rows, F.sum("deliveries").alias("deliveries"))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         screened = screen(batch, deliveries.id_faults())
         valid = deliveries.canonical(accepted(screened)).withColumn("deliveries", F.lit(1))
+        latest = greatest_row(*deliveries.PRECEDENCE)
         together(
             run.spark,
-            lambda: merge_once(store, valid, batch_id, latest),
+            lambda: merge_once(store, valid, batch_id, deliveries=F.sum("deliveries"), **latest),
             lambda: append_once(malformed, rejected(screened), batch_id),
         )
 
     return handle
 
 
-def reconcile(run: Run) -> BatchHandler:
+def judged_values(comparison: Comparison) -> list[str]:
+    """The ledger columns that a comparison looks at."""
+    return sorted({comparison.measure, *comparison.fields})
+
+
+def status_table(comparison: Comparison) -> TableSpec:
+    """Each id's status, with the values of both ledgers that it rests on."""
+    values = {
+        f"{side}_{name}": LEDGER_COLUMNS[name]
+        for side in SIDES
+        for name in judged_values(comparison)
+    }
+    return TableSpec(
+        "live",
+        "reconciliation",
+        {"id": TEXT, "status": TEXT, **values},
+        key=("id",),
+        required=("id", "status"),
+        partition_by=("status",),
+    )
+
+
+def reconcile(run: Run, comparison: Comparison) -> BatchHandler:
     """Keep each id's status current, from batches of rows that name their ``ledger``.
 
     An id comes once per ledger, so a matched id is final. A batch therefore meets only the rows
     that still wait for their counterpart, which have partitions of their own in the table. Unlike
     a join of two streams, this needs no limit on how long they wait.
     """
-    statuses = run.table(STATUSES)
+    statuses, values = run.table(status_table(comparison)), judged_values(comparison)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if statuses.has_batch(batch_id):
+        if has_batch(statuses, batch_id):
             return
         stored = statuses.read()
 
-        def candidates(side: str) -> DataFrame:
+        def candidates(side: str, unmatched: str) -> DataFrame:
             arrived = batch.where(F.col("ledger") == side).select(
-                "id", *matching.COMPARED, F.lit(True).alias("is_new")
+                "id", *values, F.lit(True).alias("is_new")
             )
-            waiting = stored.where(F.col("status") == f"only_{side}").select(
-                "id", *[f"{side}_{name}" for name in matching.COMPARED], F.lit(False)
+            waiting = stored.where(F.col("status") == unmatched).select(
+                "id", *[f"{side}_{name}" for name in values], F.lit(False)
             )
             return arrived.union(waiting)
 
-        source_is_new, target_is_new = matching.both("is_new")
-        changed = matching.pair_up(*map(candidates, SIDES)).where(source_is_new | target_is_new)
-        statuses.upsert(changed.withColumn("status", matching.status()), batch_id)
+        pairs = pair_up(candidates("source", ONLY_SOURCE), candidates("target", ONLY_TARGET))
+        source_is_new, target_is_new = both("is_new")
+        changed = pairs.where(source_is_new | target_is_new)
+        statuses.upsert(changed.withColumn("status", comparison.status()), batch_id)
 
     return handle

@@ -1,71 +1,41 @@
-"""Running a stream, live or as a replay."""
+"""Running a stream, for one scheduled run or for good."""
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.files import scratch_folder
-from tallyhouse.functions.times import instant
 from tallyhouse.run import Run
-from tallyhouse.sources.inputs import input_path, stream_input
+from tallyhouse.session import configured, not_yet_set
 from tallyhouse.sources.spec import TableSpec
-from tallyhouse.sources.table import Table
 
-BatchHandler = Callable[[DataFrame, int], object]
+BatchHandler = Callable[[DataFrame, int], None]
 
+# State has an entry per user and day, which is too much for the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def run_stream(run: Run, name: str, rows: DataFrame, handle: BatchHandler) -> None:
-    """Pass each batch of new or changed rows to ``handle``, resuming where the last run ended.
-
-    It takes what is new and returns, unless the settings have a trigger interval. After a failure
-    the last batch is handled again, under the same batch id.
-    """
-    interval = run.settings.trigger_interval
-    trigger = {"availableNow": True}
-    if interval:
-        trigger = {"processingTime": f"{interval.total_seconds()} seconds"}
-    _await(rows, handle, f"{run.warehouse_dir}/_checkpoints/{name}", **trigger)
 
+def keep_current(run: Run, spec: TableSpec, rows: DataFrame, handle: BatchHandler) -> DataFrame:
+    """Pass each batch of new or changed rows to ``handle``, and return the table that it feeds.
 
-def keep_aggregate(
-    run: Run, source: TableSpec, aggregate: Callable[[DataFrame], DataFrame], table: Table
-) -> None:
-    """Upsert the changed rows of a streaming aggregation into a table.
-
-    Each row carries a whole total, so a batch that is handled twice does no harm. For the same
-    reason the table can be rebuilt in place by a replay, which starts from an empty state.
+    The stream resumes where the last run ended, from a checkpoint in that table's folder. It takes
+    what is new and stops, unless the settings have a trigger interval. After a failure the last
+    batch is handled again, under the same batch id.
     """
-    if not run.settings.replay_batches:
-        run_stream(run, table.spec.name, aggregate(run.stream(source)), table.upsert)
-        return
-    folder = scratch_folder(run.spark, "replay")
-    for delivery in in_load_order(run.read(source), run.settings.replay_batches):
-        delivery.write.mode("append").parquet(input_path(folder, source))
-        changed = aggregate(stream_input(run.spark, folder, source))
-        _await(changed, table.upsert, f"{folder}/checkpoint", availableNow=True)
-
-
-def in_load_order(rows: DataFrame, parts: int) -> list[DataFrame]:
-    """All rows, cut into consecutive spans of load time. Null times go with the first."""
-    first, last = rows.agg(F.min("load_dttm"), F.max("load_dttm")).first()
-    if first == last or parts == 1:
-        return [rows]
-    cuts = [instant(first + (last - first) * number / parts) for number in range(1, parts)]
-    loaded = F.col("load_dttm")
-    between = [(loaded >= start) & (loaded < end) for start, end in pairwise(cuts)]
-    spans = [loaded.isNull() | (loaded < cuts[0]), *between, loaded >= cuts[-1]]
-    return [rows.where(span) for span in spans]
-
-
-def _await(rows: DataFrame, handle: BatchHandler, checkpoint: str, **trigger: bool | str) -> None:
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, batch_id)
-
-    writer = rows.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
-    query = writer.start(checkpointLocation=checkpoint)
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+    if interval := run.settings.trigger_interval:
+        writer = writer.trigger(processingTime=f"{interval.total_seconds()} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
+    # A query copies the session's settings when it starts.
+    with configured(run.spark, not_yet_set(run.spark, _STATE_ON_DISK)):
+        query = writer.start(checkpointLocation=f"{run.table(spec).path}/_checkpoint")
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    return run.table(spec).read()

@@ -1,34 +1,41 @@
 """Writing a batch to a table exactly once, also if the stream hands it over again."""
 
-from collections.abc import Callable, Sequence
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from tallyhouse.operators.keyset import KeySet
+from tallyhouse.operators.frames import union_all
 from tallyhouse.sources.table import Table
 
 
+def has_batch(table: Table, batch_id: int) -> bool:
+    """Whether a batch is in the table already. A stream only ever repeats its last one."""
+    if table.progress is not None and batch_id < table.progress:
+        raise ValueError(
+            f"{table.spec.full_name} is at batch {table.progress}, but its stream at {batch_id}:"
+            " the checkpoint was lost or belongs to another table"
+        )
+    return batch_id == table.progress
+
+
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    if not table.has_batch(batch_id):
+    if not has_batch(table, batch_id):
         table.append(rows, batch_id)
 
 
-def merge_once(
-    table: Table,
-    arrivals: DataFrame,
-    batch_id: int,
-    combine: Callable[[DataFrame], DataFrame],
-    by: Sequence[str] = (),
-) -> None:
-    """Combine a batch with the stored rows that it concerns, and upsert the outcome.
+def merge_once(table: Table, arrivals: DataFrame, batch_id: int, **combined: Column) -> None:
+    """Aggregate a batch together with the stored rows of its keys, and upsert the outcome.
 
-    ``arrivals`` has the table's columns. ``combine`` gets them together with the stored rows that
-    share their ``by`` columns, the key by default; other stored rows are not shuffled or rewritten.
+    ``arrivals`` has the table's columns, and any number of rows per key. ``combined`` says how the
+    values of a column become one; the remaining columns must follow from the key.
     """
-    if table.has_batch(batch_id):
+    if has_batch(table, batch_id):
         return
-    rows = table.spec.conform(arrivals)
+    spec = table.spec
+    rows = arrivals.select(*spec.columns, F.lit(True).alias("_arrived"))
     if table.exists:
-        touched = KeySet(rows.select(*(by or table.spec.key)))
-        rows = rows.unionByName(table.read(only=touched.restrict))
-    table.upsert(combine(rows), batch_id)
+        rows = union_all([rows, table.read(at_least=arrivals.select(*spec.key))])
+    merged = rows.groupBy(*[name for name in spec.columns if name not in combined]).agg(
+        F.bool_or("_arrived").alias("_arrived"),
+        *[value.alias(name) for name, value in combined.items()],
+    )
+    table.upsert(merged.where("_arrived"), batch_id)

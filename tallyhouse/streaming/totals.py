@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import TOTAL, total, total_or_zero
 from tallyhouse.functions.times import epoch_micros
 from tallyhouse.operators.constraints import accepted, rejected, screen
-from tallyhouse.plans.totals.periods import TOTALS
+from tallyhouse.plans.totals.periods import TOTALS, in_periods
 from tallyhouse.run import Run
 from tallyhouse.session import together
 from tallyhouse.sources.inputs import LEDGER_COLUMNS, STORE
@@ -19,6 +19,8 @@ from tallyhouse.streaming.sinks import append_once, merge_once
 
 # A day stays open this long after its start.
 OPEN_FOR = timedelta(days=3)
+# Bounded totals wait for rows that lie at most this far behind the newest one.
+MAX_DELAY = timedelta(days=3)
 
 USER_TOTALS = replace(
     TOTALS, layer="live", name="user_totals", columns=TOTALS.types_of(*TOTALS.key, "total_amount")
@@ -36,25 +38,49 @@ _CLOSE_FIGURES = {
     "late_rows": COUNT,
     "late_amount": TOTAL,
 }
-DAILY_CLOSE = TableSpec("live", "daily_close", {"day": DATE, **_CLOSE_FIGURES}, ("day",), ("day",))
+DAILY_CLOSE = TableSpec(
+    "live", "daily_close", {"day": DATE, **_CLOSE_FIGURES}, key=("day",), required=("day",)
+)
 ADJUSTMENTS = TableSpec("live", "adjustments", {"day": DATE, **LEDGER_COLUMNS})
 
 
+def add_to_user_totals(run: Run) -> BatchHandler:
+    """Add each batch to the totals of the periods that it falls into, however old they are."""
+    table = run.table(USER_TOTALS)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = in_periods(batch, run.settings.period_types)
+        amounts = rows.withColumnRenamed("amount", "total_amount")
+        merge_once(table, amounts, batch_id, total_amount=total("total_amount"))
+
+    return handle
+
+
 def bounded_day_totals(ledger: DataFrame) -> DataFrame:
-    """Totals per user and day, forgetting the days that lie ``OPEN_FOR`` behind the newest row."""
+    """Totals per user and day, forgetting the days that lie ``MAX_DELAY`` behind the newest row."""
     # Watermarks need instants. Taking the wall clock as UTC makes the windows its calendar days.
     event_time = F.timestamp_micros(epoch_micros(F.col("operation_date")))
     day = F.date_from_unix_date((F.unix_seconds("window.start") / 86_400).cast("int"))
     return (
         ledger.dropna(subset=["user_id", "operation_date", "load_dttm"])
         .select("user_id", "amount", event_time.alias("event_time"))
-        .withWatermark("event_time", f"{OPEN_FOR.days} days")
+        .withWatermark("event_time", f"{MAX_DELAY.days} days")
         .groupBy("user_id", F.window("event_time", "1 day"))
         .agg(F.count("*").alias("row_count"), total("amount").alias("total_amount"))
         .select("user_id", day.alias("day"), "row_count", "total_amount")
     )
 
 
+def store_day_totals(run: Run) -> BatchHandler:
+    """Upsert changed totals. Each row carries a whole total, so a repeated batch does no harm."""
+    table = run.table(DAY_TOTALS)
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        table.upsert(changed, batch_id)
+
+    return handle
+
+
 def close_days(run: Run) -> BatchHandler:
     """Book each batch into the daily close, and its late rows into the adjustments as well.
 
@@ -63,18 +89,16 @@ def close_days(run: Run) -> BatchHandler:
     closes, adjustments = run.table(DAILY_CLOSE), run.table(ADJUSTMENTS)
     undated = run.quarantine(STORE, DAILY_CLOSE, "stream")
 
-    def add_up(figures: DataFrame) -> DataFrame:
-        return figures.groupBy("day").agg(*[F.sum(name).alias(name) for name in _CLOSE_FIGURES])
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         faults = {f"null_{name}": F.isnull(name) for name in ("operation_date", "load_dttm")}
         screened = screen(batch, faults)
         dated = accepted(screened).withColumn("day", F.to_date("operation_date"))
         is_late = F.datediff("load_dttm", "day") >= OPEN_FOR.days
         figures = dated.groupBy("day").agg(*_tally("on_time", ~is_late), *_tally("late", is_late))
+        sums = {name: F.sum(name) for name in _CLOSE_FIGURES}
         together(
             run.spark,
-            lambda: merge_once(closes, figures, batch_id, add_up),
+            lambda: merge_once(closes, figures, batch_id, **sums),
             lambda: append_once(adjustments, dated.where(is_late), batch_id),
             lambda: append_once(undated, rejected(screened), batch_id),
         )

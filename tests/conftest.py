@@ -3,12 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.operators.keyset import BROADCAST_BYTES
-from tallyhouse.operators.skew import ROWS_PER_SLICE
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, configured
 from tallyhouse.settings import Settings
 from tests import awkward
-from tests.support import configured, write_inputs
+from tests.support import AS_IF_LARGE, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -54,8 +52,5 @@ def settings(tmp_path):
 @pytest.fixture
 def as_if_large(spark):
     """Make small tables take the paths of large ones: most keys are hot, nothing is broadcast."""
-    with configured(
-        spark,
-        {ROWS_PER_SLICE: "3", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"},
-    ):
+    with configured(spark, AS_IF_LARGE):
         yield

@@ -1,7 +1,7 @@
 """Helpers to write small input tables and to compare results."""
 
 from collections import Counter
-from contextlib import contextmanager
+from math import nan
 from pathlib import Path
 from uuid import uuid4
 
@@ -12,6 +12,12 @@ import pytest
 
 from tallyhouse.catalog import equivalent_sql
 from tallyhouse.sources.inputs import INPUTS, input_path
+from tallyhouse.tuning import BROADCAST_BYTES, ROWS_PER_SLICE, SMALL_INPUT_BYTES
+
+# Session settings under which small tables take the paths of larger ones. Medium tables are sampled
+# and narrowed by broadcast keys. In large ones, most keys are hot and nothing is broadcast.
+AS_IF_MEDIUM = {SMALL_INPUT_BYTES.name: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = AS_IF_MEDIUM | {ROWS_PER_SLICE.name: "3", BROADCAST_BYTES.name: "0"}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -73,25 +79,10 @@ def assert_as_specified(result, job, folder):
         return [value for index, value in enumerate(row) if index not in inexact]
 
     def doubles(rows):
-        return [row[i] for row in sorted(rows, key=lambda r: repr(exact_part(r))) for i in inexact]
+        in_order = sorted(rows, key=lambda row: repr(exact_part(row)))
+        return [nan if row[i] is None else row[i] for row in in_order for i in inexact]
 
     found_bag, expected_bag = (bag([*map(exact_part, rows)]) for rows in (found, expected))
     surplus, lacking = found_bag - expected_bag, expected_bag - found_bag
     assert not surplus and not lacking, f"surplus {[*surplus][:5]}, lacking {[*lacking][:5]}"
-    assert doubles(found) == pytest.approx(doubles(expected), rel=1e-9, abs=1e-9)
-
-
-@contextmanager
-def configured(spark, conf):
-    """Change session settings for a block."""
-    before = {name: spark.conf.get(name, None) for name in conf}
-    for name, value in conf.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    assert doubles(found) == pytest.approx(doubles(expected), rel=1e-9, abs=1e-9, nan_ok=True)
