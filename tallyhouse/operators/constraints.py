@@ -52,8 +52,9 @@ def require_key(
     if not _examples(suspects):
         return
     candidates = KeyFilter(materialize(suspects).rows)(hashed)
-    examples = _examples(_offending(candidates.distinct() if allow_copies else candidates, key, key))
-    if examples:
+    if allow_copies:
+        candidates = candidates.distinct()
+    if examples := _examples(_offending(candidates, key, key)):
         listed = ", ".join(str(example.asDict()) for example in examples)
         raise ConstraintViolation(f"{table_name} has null or repeated keys, such as {listed}")
     if allow_copies:

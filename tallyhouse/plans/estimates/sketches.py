@@ -85,7 +85,7 @@ def amount_quantiles(ledger: DataFrame) -> DataFrame:
 
 
 def wait_percentiles(users: DataFrame, logins: DataFrame, operations: DataFrame) -> DataFrame:
-    """Per country, the median and 90th percentile of the hours until a user's first real deposit."""
+    """Per country, the median and 90th percentile of the hours to a user's first real deposit."""
     wait = seconds_between(F.col("registration_date"), F.col("first_deposit")).cast("double")
     quantiles = F.percentile_approx(wait / SECONDS_PER_HOUR, [0.5, 0.9], _RANK_ACCURACY)
     return (

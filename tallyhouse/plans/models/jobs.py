@@ -17,7 +17,7 @@ ARRIVAL_MARGIN = timedelta(hours=4)
 def shared_login_clusters(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Group users who share logins, directly or through others; a cluster bears its smallest uid."""
+    """Group users who share logins, directly or through others, under their smallest uid."""
     run = Run(spark, input_dir, settings)
     return clusters.owner_clusters(union_all([run.read(LOGINS), run.read(LANDING_LOGINS)]))
 
@@ -41,6 +41,6 @@ def user_segments(spark: SparkSession, input_dir: str, settings: Settings = DEFA
 def ledger_anomaly_scores(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Score the operations that both ledgers agree on against their user's usual amounts and hours."""
+    """Score operations that both ledgers agree on against their user's usual amounts and hours."""
     run = Run(spark, input_dir, settings)
     return anomalies.anomaly_scores(run.read(SOURCE), run.read(TARGET), run.read_store())

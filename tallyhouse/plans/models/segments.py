@@ -3,20 +3,24 @@
 from functools import partial
 from math import ceil
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import deposit_amount, total_or_zero, withdrawal_amount
-from tallyhouse.operators.materialize import cached, materialize
+from tallyhouse.operators.materialize import Written, cached, materialize
 from tallyhouse.session import together
 
 FIGURES = ("deposit_count", "withdrawal_count", "deposit_total", "withdrawal_total")
 
 # A single start can settle in a poor local optimum; the best of several practically never does.
 _STARTS = 4
-_USERS_PER_TASK = 50_000
+# Users whose figures are within some 5% of each other are trained on as one weighted point. If
+# that leaves too few points to tell segments apart, only equal users are.
+_GRID_STEPS = (0.05, 1e-14)
+_ENOUGH_POINTS = 100
+_POINTS_PER_TASK = 50_000
 
 
 def behaviour(ledger: DataFrame) -> DataFrame:
@@ -35,22 +39,45 @@ def behaviour(ledger: DataFrame) -> DataFrame:
 def segment_users(ledger: DataFrame, seed: int, segments: int = 5) -> DataFrame:
     """Each user's figures and ``segment``, by k-means on the figures' logarithms.
 
-    Segments are numbered from the least active to the most active.
+    Segments are numbered from the least active to the most active. The iterations run on a grid of
+    weighted points, whose size depends on the range of the figures and not on the number of users.
     """
-    users = materialize(behaviour(ledger))
-    if not users.row_count:
-        return users.rows.withColumn("segment", F.lit(0))
-    point = array_to_vector(F.array(*[F.log1p(F.col(name).cast("double")) for name in FIGURES]))
-    points = users.rows.withColumn("features", point)
-
-    # Starting centres are sampled by position, so the layout is made to depend on the users only.
-    laid_out = points.repartition(ceil(users.row_count / _USERS_PER_TASK), "user_id")
-    with cached(laid_out.sortWithinPartitions("user_id").select("features")) as training:
-        starts = [KMeans(k=segments, seed=seed + n, maxIter=40, tol=0.01) for n in range(_STARTS)]
-        models = together(ledger.sparkSession, *[partial(each.fit, training) for each in starts])
-    best = min(models, key=lambda model: model.summary.trainingCost)
-
-    activity = [centre.sum() for centre in best.clusterCenters()]
+    users = materialize(behaviour(ledger)).rows
+    grid = _weighted_points(users)
+    if grid.row_count < 2:
+        return users.withColumn("segment", F.lit(0))
+    model = _best_fit(grid, min(segments, grid.row_count), seed)
+
+    activity = [centre.sum() for centre in model.clusterCenters()]
     ranked = sorted(range(len(activity)), key=activity.__getitem__)
     segment = F.array_position(F.lit(ranked), F.col("prediction")).cast("int") - 1
-    return best.transform(points).select("user_id", *FIGURES, segment.alias("segment"))
+    points = users.withColumn("features", array_to_vector(F.array(*_logarithms())))
+    return model.transform(points).select("user_id", *FIGURES, segment.alias("segment"))
+
+
+def _logarithms() -> list[Column]:
+    return [F.log1p(F.col(name).cast("double")) for name in FIGURES]
+
+
+def _weighted_points(users: DataFrame) -> Written:
+    for step in _GRID_STEPS:
+        snapped = users.select(*[F.rint(value / step) * step for value in _logarithms()])
+        grid = materialize(snapped.toDF(*FIGURES).groupBy(*FIGURES).count())
+        if grid.row_count >= _ENOUGH_POINTS:
+            break
+    return grid
+
+
+def _best_fit(grid: Written, segments: int, seed: int) -> KMeansModel:
+    # Starting centres are sampled by position, so the layout is made to depend on the points only.
+    points = (
+        grid.rows.repartition(ceil(grid.row_count / _POINTS_PER_TASK), *FIGURES)
+        .sortWithinPartitions(*FIGURES)
+        .select(array_to_vector(F.array(*FIGURES)).alias("features"), "count")
+    )
+    # One sampling step per segment finds enough different centres even beside far outliers.
+    kmeans = KMeans(k=segments, initSteps=segments, weightCol="count", maxIter=40, tol=0.01)
+    fits = [partial(kmeans.fit, points, {kmeans.seed: seed + start}) for start in range(_STARTS)]
+    with cached(points):
+        models = together(points.sparkSession, *fits)
+    return min(models, key=lambda model: model.summary.trainingCost)

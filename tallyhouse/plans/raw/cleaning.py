@@ -20,7 +20,7 @@ def first_deposits(operations: DataFrame, login: str = "login") -> DataFrame:
 
 
 def clean_operations(delivered: DataFrame, logins: DataFrame, users: DataFrame) -> DataFrame:
-    """Operations of real accounts after their owner registered, if the account opens with a deposit.
+    """Operations of real accounts after their owner registered, if a deposit opens the account.
 
     A key that was delivered more than once keeps its smallest amount. A deposit that shares the
     earliest instant with other operations counts as the opening one.

@@ -86,7 +86,7 @@ def reconcile_within_tolerance(
 def reconcile_field_breaks(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Compare strictly, one row per differing field, also catching lost values and changed users."""
+    """Compare strictly, one row per differing field, catching lost values and changed users too."""
     return matching.field_breaks(*_ledgers(spark, input_dir))
 
 
@@ -143,7 +143,7 @@ def reconcile_user_exposure(
 def reconcile_tolerance_sweep(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How many amount differences, and how much money, tolerances of 0.1 to 2 percent let through."""
+    """How many amount differences, and how much money, tolerances of 0.1% to 2% let through."""
     return controls.tolerance_sweep(*_ledgers(spark, input_dir), CANDIDATE_TOLERANCES)
 
 

@@ -108,7 +108,7 @@ def _nearest(side: str) -> Column:
 
     def candidate(neighbour: Column) -> Column:
         gap = micros_between(F.col("operation_date"), neighbour["operation_date"])
-        described = F.struct(F.abs(gap).alias("distance"), neighbour["id"].alias("id"), gap.alias("gap"))
-        return F.when(neighbour.isNotNull(), described)
+        described = F.abs(gap).alias("distance"), neighbour["id"].alias("id"), gap.alias("gap")
+        return F.when(neighbour.isNotNull(), F.struct(*described))
 
     return F.least(candidate(F.col(f"{side}_before")), candidate(F.col(f"{side}_after")))

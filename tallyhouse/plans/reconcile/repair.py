@@ -27,7 +27,7 @@ def repairs(source: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def repair_target(run: Run) -> DataFrame:
-    """Log the repairs, then apply them in one step. No change is ever made without its log entry."""
+    """Log the repairs, then apply them in one step. No change is made without its log entry."""
     target = run.writable_copy(TARGET)
     needed = repairs(run.read(SOURCE), target.read()).withColumn("load_dttm", run.time)
     logged = run.table(REPAIR_LOG).upsert(needed).rows

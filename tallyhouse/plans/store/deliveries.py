@@ -44,7 +44,7 @@ def canonical(valid: DataFrame) -> DataFrame:
 
 
 def screen_for_unique_table(delivered: DataFrame) -> DataFrame:
-    """Screen deliveries for ``ACCEPTED_DELIVERIES``; all otherwise valid rows of a repeated id fail.
+    """Screen rows for ``ACCEPTED_DELIVERIES``. All otherwise valid rows of a repeated id fail.
 
     Accepted rows get their UUIDs in lower case. Rejected ones stay as they were delivered.
     """
@@ -68,7 +68,7 @@ def screen_for_unique_table(delivered: DataFrame) -> DataFrame:
 
 
 def verdicts(accepted_rows: DataFrame, rejected_rows: DataFrame) -> DataFrame:
-    """The rows of the accepted table and its quarantine as they were delivered, with the outcome."""
+    """The rows of the accepted table and its quarantine as delivered, with the outcome."""
     as_delivered = {name: F.coalesce(f"delivered_{name}", name) for name in _UUID_COLUMNS}
     passed = {**as_delivered, "canonical_id": F.col("id"), "verdict": F.lit("accepted")}
     failed = {"canonical_id": F.when(is_uuid(F.col("id")), F.lower("id")), "verdict": F.col(REASON)}
@@ -95,11 +95,13 @@ def corrections(stored: DataFrame, valid: DataFrame) -> DataFrame:
 
 def reload_conflicts(source: DataFrame, stored: DataFrame) -> DataFrame:
     """The source ids that the store holds already, with the fields in which they differ."""
-    fields = sorted(LEDGER_VALUES)
-    changed = all_that_hold({n: differs(F.col(f"source_{n}"), F.col(f"stored_{n}")) for n in fields})
+    changed = {
+        name: differs(F.col(f"source_{name}"), F.col(f"stored_{name}"))
+        for name in sorted(LEDGER_VALUES)
+    }
     return (
         side_by_side(["id"], "inner", source=source, stored=stored)
-        .withColumn("changed_fields", changed)
+        .withColumn("changed_fields", all_that_hold(changed))
         .select(
             "id",
             F.when(F.size("changed_fields") == 0, "same").otherwise("changed").alias("status"),

@@ -40,7 +40,8 @@ def country_observations(users: DataFrame, extracts: DataFrame) -> DataFrame:
 
 def country_versions(users: DataFrame, extracts: DataFrame) -> DataFrame:
     """One numbered row for each change of country. Moving back opens a new version."""
-    timeline = Timeline(extracts.withColumnRenamed("load_dttm", "valid_from"), ["uid"], "valid_from")
+    times = extracts.withColumnRenamed("load_dttm", "valid_from")
+    timeline = Timeline(times, ["uid"], "valid_from")
     observed = timeline.running(
         country_observations(users, extracts),
         previous=Running(F.max, F.struct("valid_from", "country"), include_own_row=False),

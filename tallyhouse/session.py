@@ -1,13 +1,14 @@
 """The Spark session, and running independent actions on it side by side."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Tuning only: no result depends on any of these.
 _PREFERRED = {
     "spark.sql.session.timeZone": "UTC",
@@ -15,38 +16,21 @@ _PREFERRED = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     # Tables have only a few partitions each, which a task can write without sorting by them.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Streamed totals keep a state entry per user and open day: too many for the heap.
+    "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the preferred tuning, unless the cluster or ``conf`` says otherwise."""
     spark = SparkSession.builder.appName(app_name).config(map=dict(conf or {})).getOrCreate()
-    for name, value in not_yet_set(spark, _PREFERRED).items():
-        spark.conf.set(name, value)
+    for name, value in _PREFERRED.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
-def not_yet_set(spark: SparkSession, conf: Mapping[str, str]) -> dict[str, str]:
-    """Those of the settings on which neither the cluster nor the user has decided."""
-    return {name: value for name, value in conf.items() if spark.conf.get(name, None) is None}
-
-
-@contextmanager
-def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a block."""
-    before = {name: spark.conf.get(name, None) for name in conf}
-    for name, value in conf.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last tasks overlap the others.
 

@@ -16,7 +16,7 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Self
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import files
@@ -25,7 +25,6 @@ from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.operators.frames import no_rows, union_all
 from tallyhouse.operators.materialize import Written, write_folder
 from tallyhouse.operators.narrowing import KeyFilter
-from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.sources.spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -95,9 +94,9 @@ class Table:
         narrow = (lambda rows: rows) if at_least is None else KeyFilter(at_least)
         rows = narrow(self._scan(self._manifest.settled))
         if self._manifest.upserts:
-            newer = self._latest(narrow(self._scan_upserts()))
+            newer = narrow(self._scan_upserts())
             untouched = rows.join(newer, self.spec.same_key(rows, newer), "anti")
-            rows = untouched.unionByName(newer.where("_deleted IS NOT TRUE"))
+            rows = untouched.unionByName(self._latest(newer).where("_deleted IS NOT TRUE"))
         return rows.select(*self.spec.columns)
 
     def draft(self, rows: DataFrame, keep: Sequence[str] = ()) -> Written:
@@ -192,8 +191,9 @@ class Table:
 
     def _latest(self, upserted: DataFrame) -> DataFrame:
         if len(self._manifest.upserts) > 1:
-            upserted = first_per_group(upserted, self.spec.key, ["_age"], 1, "_number")
-        return upserted.drop("_age", "_number")
+            youngest = F.min("_age").over(Window.partitionBy(*self.spec.key))
+            upserted = upserted.withColumn("_youngest", youngest).where("_age = _youngest")
+        return upserted.drop("_age", "_youngest")
 
     def _fold_upserts(self) -> None:
         pending, settled = self._manifest.upserts.values(), self._manifest.settled.values()

@@ -23,6 +23,6 @@ SMALL_INPUT_BYTES = Limit("spark.tallyhouse.smallInputBytes", 4 * 1024**2)
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's estimate, which starts from the files' sizes, is small. Runs no job."""
+    """Whether the optimizer's estimate from the files' sizes is small. This runs no job."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= SMALL_INPUT_BYTES.of(rows.sparkSession)

@@ -34,7 +34,7 @@ _ACCOUNT_TYPES = ["real"] * 6 + ["demo", "demo", "Real", "", "real-professional"
 
 
 def tables(seed):
-    """Rows for every input table, keeping only to the keys of the non-landing tables."""
+    """Rows for every input table, keeping only to the enforced keys. Orders have exact copies."""
     draw = random.Random(seed)
 
     def uuid():
@@ -103,7 +103,7 @@ def tables(seed):
         "tb_users": [(uid, *user()) for uid in uids[:-3]],
         "tb_logins": [(login, *account()) for login in logins[:-2]],
         "tb_operations": unique([(*operation_key(), amount()) for _ in range(400)], 3),
-        "tb_orders": unique([(skewed(logins), time()) for _ in range(150)], 2),
+        "tb_orders": [(skewed(logins), time()) for _ in range(150)],
         "tb_operations_source": source,
         "tb_operations_target": target,
         "ods_operations": [entry(row_id) for row_id in ids[:100]] + [*map(retouched, source[:100])],

@@ -3,20 +3,23 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.session import build_session, configured
+from tallyhouse.session import build_session
 from tallyhouse.settings import Settings
 from tests import awkward
-from tests.support import AS_IF_LARGE, write_inputs
+from tests.support import AS_IF_LARGE, AS_IF_MEDIUM, configured, write_inputs
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "tallyhouse-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "5g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -38,19 +41,40 @@ def awkward_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def other_awkward_dir(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=2))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def input_dir(tmp_path):
+    """A folder for a test's own input tables."""
+    return str(tmp_path / "input")
+
+
 @pytest.fixture
 def settings(tmp_path):
     """Settings with a warehouse that lasts for the whole test."""
     return Settings(warehouse_dir=str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def as_if_medium(spark):
+    with configured(spark, AS_IF_MEDIUM):
+        yield
+
+
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: most keys are hot, nothing is broadcast."""
     with configured(spark, AS_IF_LARGE):
         yield

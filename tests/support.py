@@ -1,17 +1,24 @@
 """Helpers to write small input tables and to compare results."""
 
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
+from itertools import count
 from math import nan
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse import files
 from tallyhouse.catalog import equivalent_sql
 from tallyhouse.sources.inputs import INPUTS, input_path
+from tallyhouse.sources.table import Table
 from tallyhouse.tuning import BROADCAST_BYTES, ROWS_PER_SLICE, SMALL_INPUT_BYTES
 
 # Session settings under which small tables take the paths of larger ones. Medium tables are sampled
@@ -60,6 +67,11 @@ def query(folder, sql):
     return connection.execute(sql)
 
 
+def stored(spark, settings, name):
+    """The rows of a warehouse table, such as ``vault/h_users``."""
+    return Table.open(spark, f"{settings.warehouse_dir}/{name}").read()
+
+
 def bag(rows):
     """The rows of a DataFrame or a list, without their order."""
     rows = rows if isinstance(rows, list) else rows.collect()
@@ -67,8 +79,12 @@ def bag(rows):
 
 
 def assert_as_specified(result, job, folder):
-    """Check a result's columns, types and rows against the job's SQL."""
-    cursor = query(folder, equivalent_sql(job))
+    assert_equals_sql(result, equivalent_sql(job), folder)
+
+
+def assert_equals_sql(result, sql, folder):
+    """Check a result's columns, types and rows against SQL on a folder's input tables."""
+    cursor = query(folder, sql)
     kinds = [(name, str(kind).lower()) for name, kind, *_ in cursor.description]
     assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in kinds]
 
@@ -86,3 +102,52 @@ def assert_as_specified(result, job, folder):
     surplus, lacking = found_bag - expected_bag, expected_bag - found_bag
     assert not surplus and not lacking, f"surplus {[*surplus][:5]}, lacking {[*lacking][:5]}"
     assert doubles(found) == pytest.approx(doubles(expected), rel=1e-9, abs=1e-9, nan_ok=True)
+
+
+@contextmanager
+def configured(spark, conf):
+    """Change session settings for a block."""
+    before = {name: spark.conf.get(name, None) for name in conf}
+    for name, value in conf.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stopping_after(changes):
+    """Let a job publish this many table changes, and stop it just before any further one."""
+    attempts, create_once = count(), files.create_once
+
+    def create_or_stop(*arguments):
+        if next(attempts) >= changes:
+            raise Stopped
+        return create_once(*arguments)
+
+    with patch.object(files, "create_once", create_or_stop):
+        yield
+
+
+def plan_of(rows):
+    """The text of a DataFrame's physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def largest_share(rows):
+    """The share of the rows that the busiest task holds, with the shuffle left unmerged."""
+    spread_out = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with configured(rows.sparkSession, spread_out):
+        tasks = Counter(row[-1] for row in rows.select("*", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()

@@ -1,24 +1,39 @@
 """Every job with an exact result returns what its SQL says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.catalog import equivalent_sql, jobs
-from tests.support import assert_as_specified, configured
+from tests.support import AS_IF_LARGE, AS_IF_MEDIUM, assert_as_specified, configured
+
+SPECIFIED = {name: job for name, job in jobs().items() if equivalent_sql(job)}
 
-SPECIFIED = [pytest.param(job, id=name) for name, job in jobs().items() if equivalent_sql(job)]
+# The input tables and the session settings that each job is checked with.
+SCENARIOS = {
+    "sample": ("sample_dir", {}),
+    "hot_keys": ("awkward_dir", AS_IF_LARGE | {"spark.sql.session.timeZone": "America/New_York"}),
+    "narrowed": ("other_awkward_dir", AS_IF_MEDIUM),
+    "empty": ("empty_dir", {}),
+}
 
 
-@pytest.mark.parametrize("job", SPECIFIED)
-def test_on_sample_tables(spark, sample_dir, job):
-    assert_as_specified(job(spark, sample_dir), job, sample_dir)
+@pytest.fixture(scope="module", params=SCENARIOS)
+def checks(request, spark):
+    """The comparisons of the selected jobs. They run side by side, as each leaves cores idle."""
+    tables, conf = SCENARIOS[request.param]
+    folder = request.getfixturevalue(tables)
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
 
+    def check(job):
+        assert_as_specified(job(spark, folder), job, folder)
 
-@pytest.mark.parametrize("job", SPECIFIED)
-def test_on_awkward_tables_with_hot_keys_in_another_time_zone(spark, awkward_dir, as_if_large, job):
-    with configured(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_as_specified(job(spark, awkward_dir), job, awkward_dir)
+    with configured(spark, conf), ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(check, SPECIFIED[name]) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", SPECIFIED)
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_as_specified(job(spark, empty_dir), job, empty_dir)
+@pytest.mark.parametrize("name", SPECIFIED)
+def test_job_returns_what_its_sql_says(checks, name):
+    checks[name].result()
