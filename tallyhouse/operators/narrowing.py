@@ -1,7 +1,7 @@
-"""Narrowing a large table to some keys where it is read, so that the rest is never shuffled.
+"""Joining a large table where it is read, so that it is not shuffled for the sake of a few keys.
 
 Adaptive execution finds out that one side of a join is small only once it has shuffled both. These
-operators measure the keys first, and broadcast them only if they fit the limit.
+operators measure that side first, and broadcast it only if it fits the limit.
 """
 
 from collections.abc import Sequence
@@ -10,12 +10,44 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.materialize import materialize
 from tallyhouse.operators.skew import lookup
 from tallyhouse.tuning import BROADCAST_BYTES, is_small
 
-# What an entry of a broadcast hash table takes, besides any text.
+# What an entry of a broadcast hash table takes: a lone hash, or a row besides its fields and text.
 _BYTES_PER_HASH = 32
-_BYTES_PER_TEXT_KEY = 64
+_BYTES_PER_ROW = 48
+_BYTES_PER_FIELD = 16
+
+
+def broadcast_size(rows: DataFrame) -> Column:
+    """Aggregate: the bytes that these flat columns would take in a broadcast."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns))
+    row_size = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    return F.coalesce(F.sum(row_size), F.lit(0))
+
+
+def broadcast_if_it_fits(rows: DataFrame, measured_size: int) -> DataFrame:
+    """A side for a join on unique keys, which is left to a shuffle if it is too large."""
+    return F.broadcast(rows) if measured_size <= BROADCAST_BYTES.of(rows.sparkSession) else rows
+
+
+def measured_lookup(
+    facts: DataFrame,
+    side: DataFrame,
+    on: str,
+    how: str = "inner",
+    *,
+    spread_by: Sequence[Column | str],
+) -> DataFrame:
+    """A ``lookup`` in a side that is often small. Only if it is not are the facts shuffled."""
+    if is_small(facts):
+        return facts.join(side, on, how)
+    kept = materialize(side, size=broadcast_size(side))
+    if kept.measures["size"] <= BROADCAST_BYTES.of(facts.sparkSession):
+        return facts.join(F.broadcast(kept.rows), on, how)
+    return lookup(facts, kept.rows, on, how, spread_by=spread_by)
 
 
 class KeyFilter:
@@ -38,19 +70,3 @@ class KeyFilter:
     @cached_property
     def _fits(self) -> bool:
         return self._keys.count() * _BYTES_PER_HASH <= BROADCAST_BYTES.of(self._keys.sparkSession)
-
-
-def semi_join(
-    rows: DataFrame, others: DataFrame, on: str, *, spread_by: Sequence[Column | str]
-) -> DataFrame:
-    """Exactly the rows whose text in the column ``on`` occurs among the others. Null never does.
-
-    Keys beyond the broadcast limit are joined by a shuffle, salted by ``spread_by`` where hot.
-    """
-    keys = others.select(on)
-    if is_small(rows):
-        return rows.join(keys.distinct(), on, "semi")
-    size = keys.agg(F.sum(F.octet_length(on) + _BYTES_PER_TEXT_KEY)).first()[0] or 0
-    if size <= BROADCAST_BYTES.of(rows.sparkSession):
-        return rows.join(F.broadcast(keys.distinct()), on, "semi")
-    return lookup(rows, keys.distinct(), on, "semi", spread_by=spread_by)

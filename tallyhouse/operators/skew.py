@@ -35,13 +35,15 @@ class HotKeys:
         """Sample the key columns. This runs a job: give it a plain scan where there is one."""
         if is_small(rows):
             return cls(columns)
-        per_slice = ROWS_PER_SLICE.of(rows.sparkSession)
-        fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / per_slice)
+        return cls.in_sample(sample_for_skew(rows.select(*columns)), *columns)
+
+    @classmethod
+    def in_sample(cls, sample: DataFrame, *columns: str) -> Self:
+        """The hot keys in a result of ``sample_for_skew``."""
+        per_slice = ROWS_PER_SLICE.of(sample.sparkSession)
         heaviest = (
-            rows.select(*columns)
-            .sample(fraction, seed=0)
-            .groupBy(F.xxhash64(*columns).alias("hash"))
-            .agg((F.count("*") / fraction).alias("estimate"))
+            sample.groupBy(F.xxhash64(*columns).alias("hash"))
+            .agg((F.count("*") / _sampled_share(sample)).alias("estimate"))
             .where(F.col("estimate") > per_slice)
             .orderBy(F.desc("estimate"))
             .take(_MAX_HOT_KEYS)
@@ -58,6 +60,15 @@ class HotKeys:
         return F.xxhash64(*self.columns).isin(*self.hashes) if self else F.lit(False)
 
 
+def sample_for_skew(rows: DataFrame) -> DataFrame:
+    """Enough of the rows to see each slice of a hot key some dozen times."""
+    return rows.sample(_sampled_share(rows), seed=0)
+
+
+def _sampled_share(rows: DataFrame) -> float:
+    return min(1.0, _SAMPLED_ROWS_PER_SLICE / ROWS_PER_SLICE.of(rows.sparkSession))
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

@@ -4,6 +4,9 @@ A plain window sends all rows of a key to one task. Here the history of a hot ke
 slices of about equal size. Each slice is folded into one summary, the summaries give each slice
 its opening value, and the window then runs per slice. Running balances, version numbers, as-of
 joins and nearest-neighbour searches are all built on this.
+
+A slice cannot divide an instant. Where one key may have very many rows at the same time, aggregate
+them first.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,9 +18,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import epoch_micros
-from tallyhouse.operators.skew import HotKeys
-
-_SAMPLED_TIMES_PER_SLICE = 50
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.materialize import cached
+from tallyhouse.operators.skew import HotKeys, sample_for_skew
+from tallyhouse.tuning import is_small
 
 
 class Running(NamedTuple):
@@ -39,54 +43,55 @@ class Timeline:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], time: str):
         self.keys, self.time = list(keys), time
-        self.hot = HotKeys.of(rows, *keys)
-        self._cuts = self._sample_cuts(rows) if self.hot else []
+        self.hot, self._cuts = HotKeys(tuple(keys)), []
+        if not is_small(rows):
+            with cached(sample_for_skew(rows.select(*keys, time))) as sample:
+                self.hot = HotKeys.in_sample(sample, *keys)
+                self._cuts = self._equal_cuts(sample) if self.hot else []
 
     def running(self, rows: DataFrame, ties: Sequence[str] = (), **values: Running) -> DataFrame:
         """Add one column per running value. Null times come first; ``ties`` orders equal times."""
         rows = rows.withColumns({name: running.value for name, running in values.items()})
         order = [self.time, *ties]
         if not self._cuts:
-            return rows.withColumns(_folds(values, self.keys, [], order))
+            return rows.withColumns(_folds(values, self.keys, order))
 
-        sliced = self._slice(rows)
+        sliced, slice_key = self._slice(rows), [*self.keys, "_slice"]
         summaries = (
             sliced.where(self.hot.flag())
-            .groupBy(*self.keys, "_slice")
+            .groupBy(*slice_key)
             .agg(*[running.fold(name).alias(name) for name, running in values.items()])
         )
+        # Each slice gets one extra row in front, which holds the fold of all slices before it.
         other_slices = {name: each._replace(include_own_row=False) for name, each in values.items()}
-        openings = summaries.withColumns(_folds(other_slices, self.keys, [], ["_slice"]))
-        opening_first = [F.col("_opening").desc_nulls_last()]
+        openings = summaries.withColumns(_folds(other_slices, self.keys, ["_slice"]))
         return (
-            sliced.unionByName(openings.withColumn("_opening", F.lit(True)), True)
-            .withColumns(_folds(values, [*self.keys, "_slice"], opening_first, order))
-            .where(F.col("_opening").isNull())
+            union_all([sliced, openings.withColumn("_opening", F.lit(True))])
+            .withColumns(_folds(values, slice_key, order, F.desc_nulls_last("_opening")))
+            .where(F.isnull("_opening"))
             .drop("_slice", "_opening")
         )
 
     def _position(self) -> Column:
         return F.when(self.hot.flag(), epoch_micros(F.col(self.time)).cast("double"))
 
-    def _sample_cuts(self, rows: DataFrame) -> list[float]:
+    def _equal_cuts(self, sample: DataFrame) -> list[float]:
         slices = self.hot.slices
-        fraction = min(1.0, _SAMPLED_TIMES_PER_SLICE * slices / self.hot.rows)
-        sample = rows.select(*self.keys, self.time).sample(fraction, seed=0)
         cuts = sample.select(self._position().alias("position")).approxQuantile(
             "position", [number / slices for number in range(1, slices)], 0.25 / slices
         )
         return sorted(set(cuts))
 
     def _slice(self, rows: DataFrame) -> DataFrame:
-        slicer = Bucketizer(
-            splits=[-inf, *self._cuts, inf], inputCol="_position", outputCol="_slice"
-        )
+        """Number the slices by binary search. Null times and all other keys are in slice 0."""
+        splits = [-inf, *self._cuts, inf]
+        slicer = Bucketizer(splits=splits, inputCol="_position", outputCol="_slice")
         placed = rows.withColumn("_position", F.coalesce(self._position(), F.lit(-inf)))
         return slicer.transform(placed).drop("_position")
 
 
 def _folds(
-    values: dict[str, Running], keys: list[str], leading: list[Column], order: list[str]
+    values: dict[str, Running], keys: list[str], order: list[str], *leading: Column
 ) -> dict[str, Column]:
     def window(running: Running) -> WindowSpec:
         direction = F.desc_nulls_last if running.from_the_end else F.asc_nulls_first

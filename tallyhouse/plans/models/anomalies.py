@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import HotKeys, lookup
-from tallyhouse.plans.reconcile.matching import Comparison, pair_up
+from tallyhouse.plans.reconcile.matching import STRICT, pair_up
 from tallyhouse.sources.inputs import LEDGER_VALUES
 
 # A thousand times less likely than a typical operation.
@@ -43,8 +43,7 @@ class _Crowd:
 
 def agreed_operations(source: DataFrame, target: DataFrame) -> DataFrame:
     """The source rows that the target has with the same values."""
-    strict = Comparison(LEDGER_VALUES, nulls_differ=True)
-    agreed = pair_up(source, target, "inner").where(~strict.any_break())
+    agreed = pair_up(source, target, "inner").where(~STRICT.any_break())
     return agreed.select("id", *[F.col(f"source_{name}").alias(name) for name in LEDGER_VALUES])
 
 
@@ -77,13 +76,18 @@ def anomaly_scores(source: DataFrame, target: DataFrame, history: DataFrame) ->
         "id",
         *LEDGER_VALUES,
         "history_rows",
-        F.round(F.signum(usual_size) * F.expm1(F.abs(usual_size)), 2).alias("usual_amount"),
-        F.round(amount_score, 4).alias("amount_score"),
-        F.round(timing_score, 4).alias("timing_score"),
-        F.round(score, 4).alias("score"),
+        _rounded(F.signum(usual_size) * F.expm1(F.abs(usual_size)), 2).alias("usual_amount"),
+        _rounded(amount_score, 4).alias("amount_score"),
+        _rounded(timing_score, 4).alias("timing_score"),
+        _rounded(score, 4).alias("score"),
     ).withColumn("unusual", F.col("score") >= UNUSUAL_SCORE)
 
 
+def _rounded(value: Column, decimals: int) -> Column:
+    """Like ``round``, which would take each double through a decimal and is far slower."""
+    return F.rint(value * 10**decimals) / 10**decimals
+
+
 def _size() -> Column:
     amount = F.col("amount").cast("double")
     return F.signum(amount) * F.log1p(F.abs(amount))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.narrowing import measured_lookup
 from tallyhouse.operators.skew import lookup
 
 
@@ -16,7 +17,8 @@ def owner_clusters(reports: DataFrame) -> DataFrame:
         .agg(F.min("user_uid").alias("first_owner"), F.max("user_uid").alias("last_owner"))
         .where(F.col("first_owner") != F.col("last_owner"))
     )
-    ties = lookup(reports, shared, "login", spread_by=["user_uid", F.spark_partition_id()])
+    spread_by = ["user_uid", F.spark_partition_id()]
+    ties = measured_lookup(reports, shared.drop("last_owner"), "login", spread_by=spread_by)
     followers = connected_components(ties.select("user_uid", "first_owner"))
 
     sizes = followers.groupBy("component").agg((F.count("*") + 1).alias("size"))

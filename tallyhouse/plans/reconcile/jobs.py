@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.times import instant
 from tallyhouse.plans.reconcile import (
+    causes,
     controls,
     drill,
     fingerprints,
@@ -90,6 +91,13 @@ def reconcile_field_breaks(
     return matching.field_breaks(*_ledgers(spark, input_dir))
 
 
+def reconcile_break_causes(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Count the differences by likely cause, such as rounding, a flipped sign or a time zone."""
+    return causes.break_causes(*_ledgers(spark, input_dir))
+
+
 def reconcile_composite_key(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

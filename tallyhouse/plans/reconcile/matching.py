@@ -3,6 +3,7 @@
 Ids are unique in each ledger, so the join is balanced whatever the users or amounts look like.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
 from typing import Self
@@ -83,6 +84,10 @@ class Comparison:
         return F.when(self.any_break(), text).otherwise("{}")
 
 
+# Compares all that a ledger row says, and takes a lost value for a difference.
+STRICT = Comparison(LEDGER_VALUES, nulls_differ=True)
+
+
 def pair_up(source: DataFrame, target: DataFrame, how: str = "full") -> DataFrame:
     """One row per id: ``source_<column>``, ``target_<column>``, ``in_source`` and ``in_target``."""
     return side_by_side(["id"], how, source=source, target=target)
@@ -110,24 +115,32 @@ def reconcile(source: DataFrame, target: DataFrame, comparison: Comparison) -> D
     )
 
 
+def per_differing_field(
+    source: DataFrame, target: DataFrame, describe: Callable[[str], list[Column]]
+) -> DataFrame:
+    """Each matched pair once per strictly differing ``field``, with columns that describe it."""
+    entries = [
+        F.when(STRICT.breaks(field), F.struct(F.lit(field).alias("field"), *describe(field)))
+        for field in STRICT.fields
+    ]
+    return (
+        pair_up(source, target, "inner")
+        .where(STRICT.any_break())
+        .select("*", F.inline(F.array(*entries)))
+        .where(F.isnotnull("field"))
+    )
+
+
 def field_breaks(source: DataFrame, target: DataFrame) -> DataFrame:
-    """One row per matched id and differing field, where a lost value is a difference too."""
-    strict = Comparison(LEDGER_VALUES, nulls_differ=True)
+    """One row per matched id and strictly differing field, with both values as text."""
 
-    def texts(field: str) -> Column:
+    def texts(field: str) -> list[Column]:
         is_time = LEDGER_COLUMNS[field] == TIME
         one, other = (iso_text(v) if is_time else v.cast("string") for v in both(field))
-        described = F.struct(
-            F.lit(field).alias("field"), one.alias("source_value"), other.alias("target_value")
-        )
-        return F.when(strict.breaks(field), described)
+        return [one.alias("source_value"), other.alias("target_value")]
 
-    return (
-        pair_up(source, target, "inner")
-        .where(strict.any_break())
-        .select("id", F.inline(F.array(*map(texts, strict.fields))))
-        .where(F.isnotnull("field"))
-    )
+    described = per_differing_field(source, target, texts)
+    return described.select("id", "field", "source_value", "target_value")
 
 
 def recent_statuses(

@@ -10,7 +10,7 @@ from tallyhouse.functions.money import TOTAL, total_or_zero
 from tallyhouse.functions.times import each_day, period_start
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.timeline import Running, Timeline
-from tallyhouse.plans.vault.history import country_observations
+from tallyhouse.plans.vault.history import COUNTRY
 
 _TOTALS = ("deposit_total", "withdrawal_total")
 
@@ -76,7 +76,7 @@ def monthly_by_country_as_of(ledger: DataFrame, users: DataFrame, extracts: Data
     # A time slice cannot divide an instant, so a hot user's bulk bookings are added up first.
     bulk = flows.where(timeline.hot.flag()).groupBy("uid", "time")
     bulk = bulk.agg(*[F.sum(name).alias(name) for name in ("operation_count", *_TOTALS)])
-    moves = country_observations(users, extracts).selectExpr(
+    moves = COUNTRY.observations(users, extracts).selectExpr(
         "uid", "valid_from AS time", "struct(valid_from, country) AS residence"
     )
     # An observation has no operation count, so it sorts before the operations of its instant.

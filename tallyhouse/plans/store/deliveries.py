@@ -10,8 +10,8 @@ from tallyhouse.functions.rules import Rules, all_that_hold, differs, first_that
 from tallyhouse.operators.compare import side_by_side
 from tallyhouse.operators.constraints import REASON, accepted, screen
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.narrowing import measured_lookup
 from tallyhouse.operators.ranking import greatest_per_group
-from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.inputs import LEDGER_COLUMNS, LEDGER_VALUES, STORE
 from tallyhouse.sources.spec import TEXT
 
@@ -57,9 +57,9 @@ def screen_for_unique_table(delivered: DataFrame) -> DataFrame:
     )
     # Exact copies have nothing to tell them apart by, except the partition that they came from.
     spread_by = [*LEDGER_COLUMNS, F.spark_partition_id()]
-    judged = lookup(screened, repeated, "folded_id", "left", spread_by=spread_by).withColumn(
-        REASON, F.coalesce(REASON, F.when(F.isnotnull("copies"), "repeated_id"))
-    )
+    marked = measured_lookup(screened, repeated, "folded_id", "left", spread_by=spread_by)
+    repeat = F.when(F.isnotnull("copies"), "repeated_id")
+    judged = marked.withColumn(REASON, F.coalesce(REASON, repeat))
     spellings = {}
     for name in _UUID_COLUMNS:
         spellings[name] = F.when(F.isnull(REASON), F.lower(name)).otherwise(F.col(name))

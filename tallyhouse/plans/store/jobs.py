@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import screen
 from tallyhouse.operators.materialize import Written
+from tallyhouse.operators.narrowing import broadcast_if_it_fits
 from tallyhouse.plans.store import deliveries, profile
 from tallyhouse.run import Run
 from tallyhouse.settings import DEFAULTS, Settings
@@ -46,8 +47,10 @@ def ods_merge_corrections(
         return store.upsert(deliveries.corrections(concerned, valid), keep=["action"])
 
     screened = screen(delivered, deliveries.id_faults())
-    merged = load_accepted(screened, merge, run.quarantine(LANDING_LEDGER, STORE)).rows
-    return merged.unionByName(before.join(merged, "id", "anti").withColumn("action", F.lit("kept")))
+    merged = load_accepted(screened, merge, run.quarantine(LANDING_LEDGER, STORE))
+    changed_ids = broadcast_if_it_fits(merged.rows.select("id"), merged.measures["key_bytes"])
+    kept = before.join(changed_ids, "id", "anti").withColumn("action", F.lit("kept"))
+    return merged.rows.unionByName(kept)
 
 
 def ods_reload_conflicts(
@@ -58,6 +61,16 @@ def ods_reload_conflicts(
     return deliveries.reload_conflicts(run.read(SOURCE), run.read_store())
 
 
+def ods_double_bookings(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find operations that may have been booked twice: alike within 24 hours, under new ids.
+
+    Both ledgers would hold such a retry, so the reconciliation cannot see it.
+    """
+    return profile.double_bookings(Run(spark, input_dir, settings).read_store())
+
+
 def ledger_audit_sample(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Looking into a ledger: a sample for audit, and how late its rows arrive."""
+"""Looking into a ledger: a sample for audit, double bookings, and how late its rows arrive."""
 
 from datetime import timedelta
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.chance import uniform
 from tallyhouse.functions.times import period_start
+from tallyhouse.operators.timeline import Running, Timeline
 
 
 def sample_by_id(ledger: DataFrame, rate: float, seed: int) -> DataFrame:
@@ -17,6 +18,25 @@ def sample_by_id(ledger: DataFrame, rate: float, seed: int) -> DataFrame:
     return ledger.where(uniform(seed, "id") < rate)
 
 
+def double_bookings(ledger: DataFrame, within: timedelta = timedelta(hours=24)) -> DataFrame:
+    """The instants at which a user's operation repeats the type and non-zero amount of another.
+
+    Either the instant has several ``bookings``, or ``previous_date`` shows one shortly before.
+    """
+    alike, time = ["user_id", "operation_type", "amount"], F.col("operation_date")
+    rows = ledger.dropna(subset=[*alike, "operation_date"]).where(F.col("amount") != 0)
+    instants = rows.groupBy(*alike, time).agg(
+        F.count("*").alias("bookings"), F.min("id").alias("first_id")
+    )
+    followed = Timeline(rows, alike, "operation_date").running(
+        instants, previous_date=Running(F.max, time, include_own_row=False)
+    )
+    shortly_before = F.when(F.col("previous_date") >= time - F.lit(within), F.col("previous_date"))
+    return followed.withColumn("previous_date", shortly_before).where(
+        (F.col("bookings") > 1) | F.isnotnull("previous_date")
+    )
+
+
 def lateness(ledger: DataFrame) -> DataFrame:
     """Per load day, the rows by how long after their operation they arrived."""
     lag = F.col("load_dttm") - F.col("operation_date")

@@ -11,7 +11,7 @@ from tallyhouse.functions.times import instant, period_start
 from tallyhouse.operators.compare import change_action
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.materialize import Written
-from tallyhouse.operators.narrowing import KeyFilter, semi_join
+from tallyhouse.operators.narrowing import KeyFilter, measured_lookup
 from tallyhouse.settings import Settings
 from tallyhouse.sources.spec import DATE, TEXT, TIME, TableSpec
 from tallyhouse.sources.table import Progress, Table
@@ -74,8 +74,8 @@ def loaded_by(ledger: DataFrame, moment: datetime) -> DataFrame:
 
 def rows_of_recent_users(ledger: DataFrame, since: datetime) -> DataFrame:
     """The whole history of each user who has a row loaded at or after a time."""
-    recent = ledger.where(F.col("load_dttm") >= instant(since))
-    return semi_join(ledger, recent, "user_id", spread_by=["id"])
+    recent = ledger.where(F.col("load_dttm") >= instant(since)).select("user_id").distinct()
+    return measured_lookup(ledger, recent, "user_id", "semi", spread_by=["id"])
 
 
 def rebuild(table: Table, ledger: DataFrame, settings: Settings) -> Written:

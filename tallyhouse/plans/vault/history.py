@@ -1,4 +1,6 @@
-"""Every version of a user's country, with the period in which it held."""
+"""Satellites that keep every version of a value, with the period in which it held."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,49 +9,70 @@ from tallyhouse.functions.keys import hash_key
 from tallyhouse.functions.rules import differs
 from tallyhouse.functions.times import instant
 from tallyhouse.operators.timeline import Running, Timeline
+from tallyhouse.sources.inputs import LOGIN_LENGTH
 from tallyhouse.sources.spec import TEXT, TIME, TableSpec
 
-S_USERS_HISTORY = TableSpec(
-    "vault",
-    "s_users_history",
-    {
-        "user_hash_key": TEXT,
-        "version": "int",
-        "country": TEXT,
-        "valid_from": TIME,
-        "valid_to": TIME,
-    },
-    key=("user_hash_key", "version"),
-    required=("user_hash_key", "version"),
-)
-
-
-def country_observations(users: DataFrame, extracts: DataFrame) -> DataFrame:
-    """``(uid, valid_from, country)``, once per user and time.
-
-    The user table says what held from the start, at a null time. Of rival extracts with the same
-    load time the greatest country counts, so that their order does not matter.
-    """
-    delivered = (
-        extracts.dropna(subset=["uid", "load_dttm"])
-        .groupBy("uid", F.col("load_dttm").alias("valid_from"))
-        .agg(F.max("country").alias("country"))
-    )
-    return users.select("uid", instant(None).alias("valid_from"), "country").union(delivered)
+
+@dataclass(frozen=True)
+class Tracked:
+    """A ``value`` that a table states per ``key``, and that later extracts may change."""
+
+    key: str
+    value: str
+
+    def observations(self, table: DataFrame, extracts: DataFrame) -> DataFrame:
+        """The key, ``valid_from`` and the value, once per key and time.
+
+        The table says what held from the start, at a null time. Of rival extracts with the same
+        load time the greatest value counts, so that their order does not matter.
+        """
+        delivered = (
+            extracts.dropna(subset=[self.key, "load_dttm"])
+            .groupBy(self.key, F.col("load_dttm").alias("valid_from"))
+            .agg(F.max(self.value).alias(self.value))
+        )
+        initial = table.select(self.key, instant(None).alias("valid_from"), self.value)
+        return initial.union(delivered)
+
+    def versions(self, table: DataFrame, extracts: DataFrame) -> DataFrame:
+        """The observations that change the value, with ``version`` and ``valid_to``.
+
+        Going back to an earlier value opens a new version.
+        """
+        times = extracts.withColumnRenamed("load_dttm", "valid_from")
+        timeline = Timeline(times, [self.key], "valid_from")
+        observed = timeline.running(
+            self.observations(table, extracts),
+            previous=Running(F.max, F.struct("valid_from", self.value), include_own_row=False),
+        )
+        previous = F.col("previous")
+        changed = previous.isNull() | differs(previous[self.value], F.col(self.value))
+        return timeline.running(
+            observed.where(changed).drop("previous"),
+            version=Running(F.sum, F.lit(1)),
+            valid_to=Running(F.min, F.col("valid_from"), include_own_row=False, from_the_end=True),
+        )
+
+
+def _history_table(name: str, key: str, value: str) -> TableSpec:
+    columns = {key: TEXT, "version": "int", value: TEXT, "valid_from": TIME, "valid_to": TIME}
+    return TableSpec("vault", name, columns, key=(key, "version"), required=(key, "version"))
+
+
+COUNTRY = Tracked("uid", "country")
+OWNER = Tracked("login", "user_uid")
+
+S_USERS_HISTORY = _history_table("s_users_history", "user_hash_key", "country")
+S_OWNERS_HISTORY = _history_table("s_owners_history", "login_hash_key", "user_hash_key")
 
 
 def country_versions(users: DataFrame, extracts: DataFrame) -> DataFrame:
-    """One numbered row for each change of country. Moving back opens a new version."""
-    times = extracts.withColumnRenamed("load_dttm", "valid_from")
-    timeline = Timeline(times, ["uid"], "valid_from")
-    observed = timeline.running(
-        country_observations(users, extracts),
-        previous=Running(F.max, F.struct("valid_from", "country"), include_own_row=False),
-    )
-    moved = F.col("previous").isNull() | differs(F.col("previous.country"), F.col("country"))
-    versions = timeline.running(
-        observed.where(moved).drop("previous"),
-        version=Running(F.sum, F.lit(1)),
-        valid_to=Running(F.min, F.col("valid_from"), include_own_row=False, from_the_end=True),
-    )
-    return S_USERS_HISTORY.conform(versions.withColumn("user_hash_key", hash_key("uid")))
+    """The countries that each user has had."""
+    return COUNTRY.versions(users, extracts).withColumn("user_hash_key", hash_key("uid"))
+
+
+def owner_versions(logins: DataFrame, extracts: DataFrame) -> DataFrame:
+    """The owners that each login of the hub has had. A row without an owner changes nothing."""
+    is_pair = F.isnotnull("user_uid") & (F.length("login") <= LOGIN_LENGTH)
+    keys = {"login_hash_key": hash_key("login"), "user_hash_key": hash_key("user_uid")}
+    return OWNER.versions(logins.where(is_pair), extracts.where(is_pair)).withColumns(keys)

@@ -14,7 +14,7 @@ from tallyhouse.plans.vault import build, history, merge, model
 from tallyhouse.run import Run
 from tallyhouse.session import together
 from tallyhouse.settings import DEFAULTS, Settings
-from tallyhouse.sources.inputs import LANDING_LOGINS, LANDING_USERS, USERS
+from tallyhouse.sources.inputs import LANDING_LOGINS, LANDING_USERS, LOGINS, USERS
 
 # Deliveries are merged on the day after the vault was built.
 _NEXT_DAY = replace(DEFAULTS, run_time=DEFAULTS.run_time + timedelta(days=1))
@@ -75,6 +75,18 @@ def sat_users_history(
     return run.table(history.S_USERS_HISTORY).replace(versions).rows
 
 
+def sat_owners_history(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Rebuild the history of each login's owner: one row per version, with its validity.
+
+    The link keeps every pair that was ever reported. This tells which of them held when.
+    """
+    run = Run(spark, input_dir, settings)
+    versions = history.owner_versions(run.read(LOGINS), run.read(LANDING_LOGINS))
+    return run.table(history.S_OWNERS_HISTORY).replace(versions).rows
+
+
 def vault_hubs_append(
     spark: SparkSession, input_dir: str, settings: Settings = _NEXT_DAY
 ) -> DataFrame:

@@ -24,7 +24,7 @@ from tallyhouse.functions.rules import first_that_holds
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.operators.frames import no_rows, union_all
 from tallyhouse.operators.materialize import Written, write_folder
-from tallyhouse.operators.narrowing import KeyFilter
+from tallyhouse.operators.narrowing import KeyFilter, broadcast_if_it_fits, broadcast_size
 from tallyhouse.sources.spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -47,6 +47,7 @@ class _Manifest:
     # Folders and their row counts, oldest first.
     settled: dict[str, int] = field(default_factory=dict)
     upserts: dict[str, int] = field(default_factory=dict)
+    upserted_key_bytes: int = 0
     progress: Progress = None
     spec: dict[str, Any] = field(default_factory=dict)
 
@@ -95,22 +96,25 @@ class Table:
         rows = narrow(self._scan(self._manifest.settled))
         if self._manifest.upserts:
             newer = narrow(self._scan_upserts())
-            untouched = rows.join(newer, self.spec.same_key(rows, newer), "anti")
+            keys = broadcast_if_it_fits(
+                newer.select(*self.spec.key), self._manifest.upserted_key_bytes
+            )
+            untouched = rows.join(keys, self.spec.same_key(rows, keys), "anti")
             rows = untouched.unionByName(self._latest(newer).where("_deleted IS NOT TRUE"))
         return rows.select(*self.spec.columns)
 
-    def draft(self, rows: DataFrame, keep: Sequence[str] = ()) -> Written:
+    def draft(self, rows: DataFrame, keep: Sequence[str] = (), **measures: Column) -> Written:
         """Write rows to a new folder that is not yet part of the table."""
-        fault = F.min(first_that_holds(self.spec.faults()))
+        measures["fault"] = F.min(first_that_holds(self.spec.faults()))
         shaped = self.spec.conform(rows, *keep)
-        written = write_folder(shaped, self.new_folder(), self.spec.partition_by, fault=fault)
+        written = write_folder(shaped, self.new_folder(), self.spec.partition_by, **measures)
         if written.measures["fault"]:
             raise ConstraintViolation(f"{self.spec.full_name}: {written.measures['fault']}")
         return written
 
     def publish(self, draft: Written, progress: Progress = None) -> Written:
         """Make a draft the whole table."""
-        self._commit(draft, progress, settled=self._entry(draft), upserts={})
+        self._commit(draft, progress, settled=self._entry(draft), upserts={}, upserted_key_bytes=0)
         return draft
 
     def replace(self, rows: DataFrame, progress: Progress = None) -> Written:
@@ -147,8 +151,13 @@ class Table:
             rows, keep = rows.withColumn("_deleted", delete_where), [*keep, "_deleted"]
         elif not self.exists:
             return self.publish(self.draft(rows, keep), progress)
-        written = self.draft(rows, keep)
-        self._commit(written, progress, upserts=self._manifest.upserts | self._entry(written))
+        written = self.draft(rows, keep, key_bytes=broadcast_size(rows.select(*self.spec.key)))
+        self._commit(
+            written,
+            progress,
+            upserts=self._manifest.upserts | self._entry(written),
+            upserted_key_bytes=self._manifest.upserted_key_bytes + written.measures["key_bytes"],
+        )
         if len(self._manifest.upserts) >= MAX_PENDING_UPSERTS:
             self._fold_upserts()
         return written
@@ -210,10 +219,10 @@ class Table:
         name = written.folder.removeprefix(f"{self.path}/")
         return {name: written.row_count} if written.row_count else {}
 
-    def _commit(self, written: Written, progress: Progress, **folders: dict[str, int]) -> None:
+    def _commit(self, written: Written, progress: Progress, **changes: Any) -> None:
         version = self._manifest.version + 1
         progress = self.progress if progress is None else progress
-        manifest = replace(self._manifest, version=version, progress=progress, **folders)
+        manifest = replace(self._manifest, version=version, progress=progress, **changes)
         location = f"{self.path}/_version-{version:010d}.json"
         if not files.create_once(self.spark, location, json.dumps(asdict(manifest))):
             raise ConcurrentWrite(f"{self.spec.full_name} has a version {version} already")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.constraints import ConstraintViolation, require_key
 from tallyhouse.operators.materialize import materialize
-from tallyhouse.operators.narrowing import KeyFilter, semi_join
+from tallyhouse.operators.narrowing import KeyFilter, measured_lookup
 from tallyhouse.operators.skew import HotKeys, lookup
 from tallyhouse.operators.timeline import Running, Timeline
 from tallyhouse.tuning import BROADCAST_BYTES, ROWS_PER_SLICE
@@ -91,10 +91,10 @@ def test_key_filter_narrows_by_broadcast_only_within_the_limit(spark, skewed):
 
 
 @pytest.mark.parametrize(("limit", "broadcasts"), [("1000", True), ("100", False)])
-def test_semi_join_is_exact_on_either_side_of_the_limit(spark, skewed, limit, broadcasts):
-    wanted = spark.sql("SELECT explode(array('5', 'hot', 'hot', NULL)) AS key")
+def test_measured_lookup_is_exact_on_either_side_of_the_limit(spark, skewed, limit, broadcasts):
+    wanted = spark.sql("SELECT explode(array('5', 'hot', NULL)) AS key")
     with configured(spark, {BROADCAST_BYTES.name: limit}):
-        found = semi_join(skewed, wanted, "key", spread_by=["id"])
+        found = measured_lookup(skewed, wanted, "key", spread_by=["id"])
     assert bag(found.select("id")) == bag(skewed.where("key IN ('5', 'hot')").select("id"))
     assert ("BroadcastHashJoin" in plan_of(found)) == broadcasts
 

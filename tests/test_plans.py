@@ -17,6 +17,7 @@ READ_ONLY = """
     reconcile_missing reconcile_summary reconcile_control_totals reconcile_tolerance_sweep
     reconcile_open_breaks ods_reload_conflicts aggregate_touched_periods aggregate_schedule_gaps
     dq_orphans dq_account_rules approx_break_rate approx_heavy_users ledger_anomaly_scores
+    reconcile_break_causes ods_double_bookings
 """.split()
 
 

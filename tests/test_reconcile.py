@@ -2,7 +2,7 @@
 
 import re
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -91,6 +91,29 @@ def test_the_settings_decide_what_is_loaded(spark, pairs_dir, rules, also_clean)
     assert jobs.reconcile_summary(spark, pairs_dir, settings).first().clean == len(loaded)
 
 
+def test_each_kind_of_difference_gets_its_cause(spark, input_dir):
+    faults = {
+        ("amount", "rounding"): {"amount": "1000.009999"},
+        ("amount", "other"): {"amount": "1000.01"},
+        ("amount", "sign_flipped"): {"amount": "-1000"},
+        ("amount", "zeroed"): {"amount": "0"},
+        ("amount", "decimal_shift"): {"amount": "10"},
+        ("operation_date", "precision"): {"time": NOON + timedelta(microseconds=999_999)},
+        ("operation_date", "time_zone"): {"time": NOON - timedelta(hours=14)},
+        ("operation_date", "other"): {"time": NOON + timedelta(hours=15)},
+        ("operation_date", "whole_days"): {"time": NOON + timedelta(days=2)},
+        ("operation_type", "case_or_blanks"): {"kind": "Deposit "},
+        ("user_id", "lost"): {"user": None},
+    }
+    write_inputs(
+        input_dir,
+        tb_operations_source=[entry(str(cause)) for cause in faults],
+        tb_operations_target=[entry(str(cause), **fault) for cause, fault in faults.items()],
+    )
+    found = jobs.reconcile_break_causes(spark, input_dir)
+    assert bag(found) == bag([(*cause, 1, 1000, NOON, NOON) for cause in faults])
+
+
 def test_any_two_keyed_tables_can_be_reconciled(spark):
     schema = "depot string, item int, price decimal(9,2), note string"
     ours = spark.createDataFrame([("a", 1, Decimal(8), "x"), ("a", 2, Decimal(1), "x")], schema)

@@ -15,7 +15,8 @@ from tallyhouse.sources import table as tables
 from tallyhouse.sources.quarantine import route
 from tallyhouse.sources.spec import TEXT, TableSpec
 from tallyhouse.sources.table import ConcurrentWrite, Table
-from tests.support import Stopped, bag, plan_of, stopping_after
+from tallyhouse.tuning import BROADCAST_BYTES
+from tests.support import AS_IF_MEDIUM, Stopped, bag, configured, plan_of, stopping_after
 
 STOCK = TableSpec(
     "test",
@@ -131,6 +132,14 @@ def test_a_filter_on_the_partition_reaches_every_scan(stock, rows):
     assert len(pruned) == plan.count("Location: ") > 0
 
 
+@pytest.mark.parametrize(("limit", "broadcasts"), [("300", True), ("200", False)])
+def test_upserted_keys_are_broadcast_only_within_the_limit(spark, stock, rows, limit, broadcasts):
+    stock.upsert(rows(BOLTS))
+    stock.upsert(rows(NUTS))
+    with configured(spark, AS_IF_MEDIUM | {BROADCAST_BYTES.name: limit}):
+        assert ("BroadcastHashJoin" in plan_of(stock.read())) == broadcasts
+
+
 @pytest.mark.parametrize("items", [["bolt", "washer"], ["bolt"], ["washer"], []])
 def test_routing_puts_each_row_in_the_table_or_its_quarantine(spark, tmp_path, rows, items):
     spec = replace(STOCK, partition_by=())
