@@ -6,6 +6,7 @@ operators measure that side first, and broadcast it only if it fits the limit.
 
 from collections.abc import Sequence
 from functools import cached_property
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,12 +54,12 @@ def measured_lookup(
 class KeyFilter:
     """A filter to put in front of a join. It keeps at least the rows with one of the given keys.
 
-    It broadcasts the keys' 64-bit hashes; if there are too many, it keeps all rows. ``keys`` is
-    read twice and may repeat, so it should be a plain scan.
+    It broadcasts the keys' 64-bit hashes. If they do not fit, or are too many to be ``worthwhile``,
+    it keeps all rows. ``keys`` is read twice and may repeat, so it should be a plain scan.
     """
 
-    def __init__(self, keys: DataFrame):
-        self._keys = keys
+    def __init__(self, keys: DataFrame, worthwhile: float = inf):
+        self._keys, self._worthwhile = keys, worthwhile
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         if is_small(rows) or not self._fits:
@@ -69,4 +70,5 @@ class KeyFilter:
 
     @cached_property
     def _fits(self) -> bool:
-        return self._keys.count() * _BYTES_PER_HASH <= BROADCAST_BYTES.of(self._keys.sparkSession)
+        room = BROADCAST_BYTES.of(self._keys.sparkSession) // _BYTES_PER_HASH
+        return self._keys.count() <= min(room, self._worthwhile)

@@ -25,9 +25,7 @@ def double_bookings(ledger: DataFrame, within: timedelta = timedelta(hours=24))
     """
     alike, time = ["user_id", "operation_type", "amount"], F.col("operation_date")
     rows = ledger.dropna(subset=[*alike, "operation_date"]).where(F.col("amount") != 0)
-    instants = rows.groupBy(*alike, time).agg(
-        F.count("*").alias("bookings"), F.min("id").alias("first_id")
-    )
+    instants = rows.groupBy(*alike, time).agg(F.count("*").alias("bookings"))
     followed = Timeline(rows, alike, "operation_date").running(
         instants, previous_date=Running(F.max, time, include_own_row=False)
     )

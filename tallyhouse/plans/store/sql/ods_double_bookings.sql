@@ -1,6 +1,5 @@
 WITH instants AS (
-    SELECT user_id, operation_type, amount, operation_date, count(*) AS bookings,
-           min(id) AS first_id
+    SELECT user_id, operation_type, amount, operation_date, count(*) AS bookings
     FROM ods_operations
     WHERE user_id IS NOT NULL AND operation_type IS NOT NULL AND operation_date IS NOT NULL
       AND amount <> 0

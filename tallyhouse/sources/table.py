@@ -11,7 +11,7 @@ table is read, and folded in once there are many.
 
 import json
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Self
 from uuid import uuid4
@@ -30,8 +30,8 @@ from tallyhouse.sources.spec import TableSpec
 log = logging.getLogger(__name__)
 
 MAX_PENDING_UPSERTS = 8
-# The settled rows are rewritten only once the pending upserts amount to this share of them.
-REWRITE_SHARE = 0.25
+# From this share of a table's rows on, handling all of them costs little more than picking some.
+LARGE_SHARE = 0.25
 
 # How far a table's writer has come: a stream's batch id, or the time of a scheduled run.
 Progress = int | str | None
@@ -92,13 +92,11 @@ class Table:
         ``at_least`` has some of the key columns. Rows with other keys may then be left out at the
         scan, which keeps them out of the join that follows.
         """
-        narrow = (lambda rows: rows) if at_least is None else KeyFilter(at_least)
-        rows = narrow(self._scan(self._manifest.settled))
-        if self._manifest.upserts:
+        manifest, narrow = self._manifest, self._filter_for(at_least)
+        rows = narrow(self._scan(manifest.settled))
+        if manifest.upserts:
             newer = narrow(self._scan_upserts())
-            keys = broadcast_if_it_fits(
-                newer.select(*self.spec.key), self._manifest.upserted_key_bytes
-            )
+            keys = broadcast_if_it_fits(newer.select(*self.spec.key), manifest.upserted_key_bytes)
             untouched = rows.join(keys, self.spec.same_key(rows, keys), "anti")
             rows = untouched.unionByName(self._latest(newer).where("_deleted IS NOT TRUE"))
         return rows.select(*self.spec.columns)
@@ -182,6 +180,12 @@ class Table:
         earlier = [f"{self.path}/{name}" for name in names if name < self._next_prefix()]
         return [folder for folder in earlier if not any(each.startswith(folder) for each in live)]
 
+    def _filter_for(self, keys: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+        if keys is None:
+            return lambda rows: rows
+        row_count = sum((self._manifest.settled | self._manifest.upserts).values())
+        return KeyFilter(keys, worthwhile=LARGE_SHARE * row_count)
+
     def _scan(self, names: Collection[str]) -> DataFrame:
         schema = f"{self.spec.schema}, _deleted boolean"
         if not names:
@@ -206,7 +210,7 @@ class Table:
 
     def _fold_upserts(self) -> None:
         pending, settled = self._manifest.upserts.values(), self._manifest.settled.values()
-        if sum(pending) >= REWRITE_SHARE * sum(settled):
+        if sum(pending) >= LARGE_SHARE * sum(settled):
             self.compact()
         else:
             merged = self.draft(self._latest(self._scan_upserts()), ["_deleted"])

@@ -71,19 +71,21 @@ def test_deliveries_stops_and_replays_end_as_specified(
     for spec in streamed:
         random.Random(spec.name).shuffle(tables[spec.name])
 
-    def deliver_third(number):
+    def deliver_share(start, end):
         for spec in streamed:
-            deliver(input_dir, spec, tables[spec.name][number::3])
+            rows = tables[spec.name]
+            deliver(input_dir, spec, rows[int(start * len(rows)) : int(end * len(rows))])
 
-    deliver_third(0)
+    deliver_share(0, 0.45)
     assert_as_specified(run(), job, input_dir)
-    deliver_third(1)
+    deliver_share(0.45, 0.94)
     with stopping_after(changes), pytest.raises(StreamingQueryException, match="Stopped"):
         run()
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="Stopped"):
         forget_last_batch(patched)
         run()
-    deliver_third(2)
+    # The last delivery is small enough for the stored rows to be narrowed to its keys.
+    deliver_share(0.94, 1)
     assert_as_specified(run(), job, input_dir)
     for table, rows in BY_PRODUCTS.get(job, {}).items():
         [(expected,)] = query(input_dir, f"SELECT count(*) FROM {rows}").fetchall()

@@ -79,6 +79,16 @@ def test_random_changes_agree_with_a_dictionary(spark, path, rows, monkeypatch):
     assert first.folder not in table.folders()
 
 
+def test_reading_at_least_a_few_keys_leaves_the_others_out(stock, rows, as_if_medium):
+    stock.append(rows(*[("pin", size, "east", 0) for size in range(20)]))
+    stock.upsert(rows((*BOLTS[:3], 9), ("pin", 0, "east", 5)))
+    few = rows(BOLTS, NUTS).select(*STOCK.key)
+    assert bag(stock.read(at_least=few)) == bag([(*BOLTS[:3], 9), NUTS])
+    assert stock.append(rows(NUTS, ("cog", 1, "west", 1))).row_count == 1
+    most = stock.read().where("item = 'pin'").select(*STOCK.key)
+    assert stock.read(at_least=most).count() == 23
+
+
 def test_an_upsert_writes_only_its_rows_and_keeps_the_progress(spark, path, stock, rows):
     written = stock.upsert(rows((*BOLTS[:3], 9)).withColumn("why", F.lit("audit")), keep=["why"])
     assert bag(written.rows) == bag([(*BOLTS[:3], 9, "audit")])
