@@ -13,7 +13,8 @@ from tallyhouse.catalog import jobs
 from tallyhouse.plans.synthetic.dataset import generate_inputs
 from tallyhouse.session import build_session
 from tallyhouse.settings import Settings, read_parameter_file
-from tallyhouse.sources.table import ConcurrentWrite, Table
+from tallyhouse.sources.manifest import ConcurrentWrite
+from tallyhouse.sources.table import Table
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -93,6 +94,8 @@ def _run(options: Namespace) -> None:
     if job is None:
         raise ValueError(f"there is no job called {options.job!r}; see 'tallyhouse list'")
     input_dir, settings = _parameters(options)
+    if not settings.warehouse_dir:
+        logging.warning("without --warehouse, any table that the job writes ends with this run")
     _deliver(job(build_session(f"tallyhouse {options.job}"), input_dir, settings), options)
 
 

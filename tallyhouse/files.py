@@ -16,6 +16,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark.sparkContext, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location with its file system and full path, which the catalog and readers take alike."""
+    file_system, path = _locate(spark.sparkContext, location)
+    return file_system.makeQualified(path).toString()
+
+
 def list_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files and folders that match a glob pattern, in order."""
     return [status.getPath().getName() for status in _glob(spark, pattern)]

@@ -15,23 +15,29 @@ class Written(NamedTuple):
 
     folder: str
     rows: DataFrame
-    row_count: int
     measures: dict[str, Any]
+    buckets: int = 0
+
+    @property
+    def row_count(self) -> int:
+        return self.measures["row_count"]
+
+
+def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """Rows whose next action also yields their ``row_count`` and the given aggregates."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return rows.observe(observation, F.count("*").alias("row_count"), *named), observation
 
 
 def write_folder(
     rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **measures: Column
 ) -> Written:
     """Write rows to a new Parquet folder, taking their count and any aggregates on the way."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    observed = rows.observe(observation, F.count("*").alias("row_count"), *named)
-    observed.write.parquet(folder, partitionBy=list(partition_by))
-    found = dict(observation.get)
+    watched, observation = observed(rows, **measures)
+    watched.write.parquet(folder, partitionBy=list(partition_by))
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    if partition_by:
-        stored = stored.select(rows.columns)
-    return Written(folder, stored, found.pop("row_count"), found)
+    return Written(folder, stored.select(rows.columns) if partition_by else stored, observation.get)
 
 
 def materialize(rows: DataFrame, **measures: Column) -> Written:

@@ -17,7 +17,11 @@ BREAK_SAMPLE_RATE = 0.1
 def approx_active_users(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store a sketch of each day's users, and estimate active users per day, month and overall."""
+    """Store a sketch of each day's users, and estimate active users per day, month and overall.
+
+    The sketches combine to any span of days without reading the store again. ``operation_count`` is
+    exact, and ``active_users`` has a standard error of under 1%.
+    """
     run = Run(spark, input_dir, settings)
     daily = sketches.daily_user_sketches(run.read_store())
     return sketches.active_users(run.table(sketches.DAILY_USERS).replace(daily).rows)
@@ -26,14 +30,20 @@ def approx_active_users(
 def approx_amount_quantiles(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimate the median and upper percentiles of deposits and withdrawals per month."""
+    """Estimate the median and upper percentiles of deposits and withdrawals per month.
+
+    ``p50``, ``p90`` and ``p99`` are amounts that occur, with a rank that is off by well under 0.5%.
+    """
     return sketches.amount_quantiles(Run(spark, input_dir, settings).read_store())
 
 
 def approx_funnel_percentiles(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimate per country how long users wait before depositing, which the funnel's means hide."""
+    """Estimate per country how long users wait before depositing, which the funnel's means hide.
+
+    ``p50_hours`` and ``p90_hours`` run from registration to the first deposit on a real account.
+    """
     run = Run(spark, input_dir, settings)
     return sketches.wait_percentiles(*map(run.read, (USERS, LOGINS, OPERATIONS)))
 
@@ -41,14 +51,21 @@ def approx_funnel_percentiles(
 def approx_heavy_users(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Find the users who hold 0.5% or more of the store's rows, and so dominate every refresh."""
+    """Find the users who hold 0.5% or more of the store's rows, and so dominate every refresh.
+
+    Only the search for candidates is approximate: ``estimated_rows`` and ``total_rows`` are exact.
+    """
     return sketches.heavy_users(Run(spark, input_dir, settings).read_store(), HEAVY_SHARE)
 
 
 def approx_break_rate(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimate from a tenth of the ids what share of the source would fail reconciliation."""
+    """Estimate from a tenth of the ids what share of the source would fail reconciliation.
+
+    A sampled id is ``broken`` if it is not clean, which includes the target lacking it. This tells
+    whether a full run is worth starting, for a tenth of its shuffle.
+    """
     run = Run(spark, input_dir, settings)
     ledgers = run.read(SOURCE), run.read(TARGET)
     return sketches.break_rate(*ledgers, Comparison.of(settings), BREAK_SAMPLE_RATE, settings.seed)

@@ -17,7 +17,11 @@ ARRIVAL_MARGIN = timedelta(hours=4)
 def shared_login_clusters(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Group users who share logins, directly or through others, under their smallest uid."""
+    """Group users who share logins, directly or through others, under their smallest uid.
+
+    Such a cluster is likely one person or firm. Every owner gets a row, also one who shares
+    nothing.
+    """
     run = Run(spark, input_dir, settings)
     return clusters.owner_clusters(union_all([run.read(LOGINS), run.read(LANDING_LOGINS)]))
 
@@ -34,13 +38,22 @@ def deposit_conversion_model(
 
 
 def user_segments(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Learn five segments of users with similar deposit and withdrawal behaviour."""
+    """Learn five segments of users with similar deposit and withdrawal behaviour.
+
+    Each user's row has the counts and totals that the ``segment`` rests on; 0 is the least active.
+    """
     return segments.segment_users(Run(spark, input_dir, settings).read_store(), settings.seed)
 
 
 def ledger_anomaly_scores(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Score operations that both ledgers agree on against their user's usual amounts and hours."""
+    """Score operations that both ledgers agree on against their user's usual amounts and hours.
+
+    A wrong operation that was copied faithfully passes every reconciliation. Here each one gets an
+    ``amount_score`` and a ``timing_score`` from the user's ``history_rows`` in the store. Their sum
+    is the ``score``, and ``unusual`` marks what is a thousand times less likely than the user's
+    norm.
+    """
     run = Run(spark, input_dir, settings)
     return anomalies.anomaly_scores(run.read(SOURCE), run.read(TARGET), run.read_store())

@@ -14,8 +14,8 @@ from tallyhouse.session import together
 
 FIGURES = ("deposit_count", "withdrawal_count", "deposit_total", "withdrawal_total")
 
-# A single start can settle in a poor local optimum; the best of several practically never does.
-_STARTS = 4
+# Most starts settle in a local optimum, so the best of several is taken. They run side by side.
+_STARTS = 10
 # Users whose figures are within some 5% of each other are trained on as one weighted point. If
 # that leaves too few points to tell segments apart, only equal users are.
 _GRID_STEPS = (0.05, 1e-14)

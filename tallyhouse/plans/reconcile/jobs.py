@@ -37,7 +37,11 @@ CANDIDATE_TOLERANCES = tuple(Decimal(tenths).scaleb(-1) for tenths in range(1, 2
 def reconcile_matched(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Stage each id of both ledgers with its deviation in percent and a document of differences."""
+    """Stage each id of both ledgers with its deviation in percent and a document of differences.
+
+    The row has the source's values. The deviation is in ``tolerance``, and ``diff`` is a JSON
+    object that maps each differing field to its source and target value.
+    """
     return loading.stage(Run(spark, input_dir, settings)).rows.drop("is_clean")
 
 
@@ -70,7 +74,10 @@ def reconcile_load_clean(
 def reconcile_recent_ids(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Judge only the ids that either ledger loaded within the ``load_period``."""
+    """Judge only the ids that either ledger loaded within the ``load_period``.
+
+    Each gets the status that a full reconciliation would give it, for a fraction of the shuffle.
+    """
     since = instant(settings.recent_since)
     return matching.recent_statuses(*_ledgers(spark, input_dir), since, Comparison.of(settings))
 
@@ -78,7 +85,10 @@ def reconcile_recent_ids(
 def reconcile_within_tolerance(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Accept matched rows whose amounts deviate by less than the ``tolerance``."""
+    """Accept matched rows whose amounts deviate by less than the ``tolerance``.
+
+    These are the rows that the load would take with ``tolerate_amounts``.
+    """
     tolerant = replace(Comparison.of(settings), tolerate_measure=True)
     passed = matching.reconcile(*_ledgers(spark, input_dir), tolerant).where("is_clean")
     return passed.select("id", *LEDGER_VALUES, "target_amount", "tolerance")
@@ -109,7 +119,10 @@ def reconcile_composite_key(
 def reconcile_missing(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """List the rows that exist in only one of the two ledgers."""
+    """List the rows that exist in only one of the two ledgers.
+
+    The stage table has matched ids only, so these would otherwise go unnoticed.
+    """
     return leftovers.one_sided(*_ledgers(spark, input_dir))
 
 
@@ -167,7 +180,11 @@ def reconcile_open_breaks(
 def reconcile_checksum_ranges(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store fingerprints of both ledgers' id ranges, and list the ranges in which they differ."""
+    """Store fingerprints of both ledgers' id ranges, and list the ranges in which they differ.
+
+    A range is an id prefix of one, two or three characters. No rows are shuffled, and only the
+    listed ranges need a full comparison.
+    """
     computed = fingerprints.range_fingerprints(controls.stacked(*_ledgers(spark, input_dir)))
     table = Run(spark, input_dir, settings).table(fingerprints.FINGERPRINTS)
     return fingerprints.differing_ranges(table.replace(computed).rows)

@@ -9,7 +9,7 @@ from tallyhouse.operators.materialize import Written
 from tallyhouse.run import Run
 from tallyhouse.session import together
 from tallyhouse.settings import Settings
-from tallyhouse.sources.buckets import bucket_number, draft_bucketed
+from tallyhouse.sources.buckets import bucket_number
 from tallyhouse.sources.inputs import SOURCE, TARGET
 from tallyhouse.sources.spec import TableSpec
 from tallyhouse.sources.table import Table
@@ -33,8 +33,8 @@ def store_partitioned(run: Run, partitions: int) -> list[DataFrame]:
     """
 
     def draft(ledger: TableSpec, table: Table) -> Written:
-        numbered = run.read(ledger).withColumn("partition_number", bucket_number(table.spec))
-        written = draft_bucketed(table, numbered)
+        number = bucket_number(ledger.key, partitions)
+        written = table.draft(run.read(ledger).withColumn("partition_number", number))
         ledger.check_key(written.rows)
         return written
 

@@ -54,7 +54,8 @@ def funnel_transition(
 ) -> DataFrame:
     """Per country, mean days from registration to first deposit and on to the first order.
 
-    Covers the funded real accounts of users who registered within ``lookback_days``.
+    Covers the funded real accounts of users who registered within ``lookback_days``. The two means,
+    ``reg_oper_date`` and ``oper_reg_date``, are over accounts; ``user_count`` counts their owners.
     """
     vault = build.current_vault(Run(spark, input_dir, settings))
     return _largest_first(funnel.vault_transitions(vault, funnel.lookback_start(settings)))
@@ -63,7 +64,10 @@ def funnel_transition(
 def avg_deposit_by_country(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Per country, the depositing users and how many average ``deposit_threshold`` or more."""
+    """Per country, the depositing users and how many average ``deposit_threshold`` or more.
+
+    Those are ``user_dep_more_1000_count``, which keeps its name whatever the threshold is.
+    """
     vault = build.current_vault(Run(spark, input_dir, settings))
     return _largest_first(deposits.large_depositors_by_country(vault, settings.deposit_threshold))
 
@@ -71,7 +75,10 @@ def avg_deposit_by_country(
 def first_three_deposits(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The first three deposits of each user, across all of the user's logins."""
+    """The first three deposits of each user, across all of the user's logins.
+
+    Deposits at the same instant are numbered in the order of their logins' hash keys.
+    """
     vault = build.current_vault(Run(spark, input_dir, settings))
     return deposits.first_deposits_of_users(vault).orderBy("user_hash_key", "dep_number")
 
@@ -79,7 +86,10 @@ def first_three_deposits(
 def funnel_stage_counts(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How many users of each registration week and country reach each stage of the funnel."""
+    """How many users of each registration week and country reach each stage of the funnel.
+
+    Unlike ``funnel_transition``, it shows those who drop out.
+    """
     run = Run(spark, input_dir, settings)
     return funnel.stage_counts(*map(run.read, (USERS, LOGINS, OPERATIONS, ORDERS)))
 
@@ -158,7 +168,10 @@ def country_daily_flows(
 def ledger_by_country_as_of(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Monthly ledger totals by the country that each user had when the operation took place."""
+    """Monthly ledger totals by the country that each user had when the operation took place.
+
+    Past months therefore stay as they were when a user moves.
+    """
     run = Run(spark, input_dir, settings)
     users, extracts = run.read(USERS), run.read(LANDING_USERS)
     return flows.monthly_by_country_as_of(run.read_store(), users, extracts)

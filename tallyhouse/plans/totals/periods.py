@@ -13,8 +13,9 @@ from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.materialize import Written
 from tallyhouse.operators.narrowing import KeyFilter, measured_lookup
 from tallyhouse.settings import Settings
+from tallyhouse.sources.manifest import Progress
 from tallyhouse.sources.spec import DATE, TEXT, TIME, TableSpec
-from tallyhouse.sources.table import Progress, Table
+from tallyhouse.sources.table import Table
 
 TOTALS = TableSpec(
     "agg",

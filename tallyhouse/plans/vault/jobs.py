@@ -1,7 +1,8 @@
 """Jobs that build the vault and keep it current.
 
 A hash key is the MD5 of a business key, as UUID text. Text is never trimmed or normalised, and
-rows that a table cannot hold go to its quarantine with the reason.
+rows that a table cannot hold go to its quarantine with the reason. A job that merges deliveries
+first builds any table that it needs and the warehouse lacks, dated a day earlier.
 """
 
 from dataclasses import replace

@@ -1,7 +1,6 @@
 """Merging deliveries into the stored vault. Only rows that change something are written."""
 
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
 from dataclasses import replace
 from datetime import timedelta
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import Rules
 from tallyhouse.operators.compare import change_action, side_by_side
-from tallyhouse.operators.materialize import Written, cached
+from tallyhouse.operators.materialize import Written, materialize
 from tallyhouse.operators.ranking import greatest_per_group
 from tallyhouse.plans.vault.build import rebuild, screen_keys
 from tallyhouse.plans.vault.model import HUBS, S_OPERATIONS, S_USERS, VaultTable
@@ -103,5 +102,6 @@ def _load(
     }
     screened = screen_keys(run.read(landing), landing, faults, known)
     # The screened rows are read more than once. Scanning again is cheap, but joining again is not.
-    with cached(screened) if known else nullcontext():
-        return load_accepted(screened, write, run.quarantine(landing, table.spec))
+    if known:
+        screened = materialize(screened).rows
+    return load_accepted(screened, write, run.quarantine(landing, table.spec))

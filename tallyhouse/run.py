@@ -1,5 +1,6 @@
 """What one run of a job works with: its session, inputs, settings and warehouse."""
 
+from dataclasses import replace
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,8 +50,8 @@ class Run:
         return bool(self._warehouse_dir) and self.table(spec).exists
 
     def writable_copy(self, spec: TableSpec) -> Table:
-        """The warehouse's own copy of an input table, made on first use."""
-        table = self.table(spec)
+        """The warehouse's own copy of an input ledger, made on first use."""
+        table = self.table(replace(spec, buckets=self.settings.ledger_buckets))
         if not table.exists:
             table.replace(self.read(spec))
         return table

@@ -39,6 +39,9 @@ class Settings:
     # Sizing of ledger copies that are partitioned by id.
     rows_per_partition: int = 1_000_000
     max_partitions: int = 100
+    # Keep the store and the repaired target in this many hash buckets by id, or with 0 in none.
+    # Even a load that is too large to broadcast then leaves the stored rows unshuffled.
+    ledger_buckets: int = 0
 
     # Totals: the periods to keep, and how long a loaded row counts as recent.
     period_types: tuple[str, ...] = ("DAY", "MONTH")
@@ -70,8 +73,8 @@ class Settings:
             raise ValueError("rows_per_partition and max_partitions must be at least 1")
         if self.tolerance <= 0 or self.series_days < 1:
             raise ValueError("tolerance and series_days must be positive")
-        if min(self.catch_up_runs, self.lookback_days) < 0:
-            raise ValueError("catch_up_runs and lookback_days cannot be negative")
+        if min(self.catch_up_runs, self.lookback_days, self.ledger_buckets) < 0:
+            raise ValueError("catch_up_runs, lookback_days and ledger_buckets cannot be negative")
 
     @property
     def recent_since(self) -> datetime:

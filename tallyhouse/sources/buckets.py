@@ -1,10 +1,10 @@
-"""Tables in hash buckets by their key. Two with equally many buckets join without a shuffle.
+"""Parquet folders in hash buckets by a key. A join on that key does not shuffle them.
 
 Spark knows about buckets only through its catalog, so a folder is registered there as an external
 table just for the moment of writing or opening it. The files are never the catalog's to remove.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from math import ceil
 from uuid import uuid4
@@ -12,47 +12,39 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import no_rows
-from tallyhouse.operators.materialize import Written
-from tallyhouse.sources.spec import TableSpec
-from tallyhouse.sources.table import Table
+from tallyhouse.operators.materialize import Written, observed
 
 
-def bucket_number(spec: TableSpec) -> Column:
+def bucket_number(key: Sequence[str], buckets: int) -> Column:
     """The bucket that Spark puts a row in."""
-    return F.pmod(F.hash(*spec.key), spec.buckets)
+    return F.pmod(F.hash(*key), buckets)
 
 
-def draft_bucketed(table: Table, rows: DataFrame) -> Written:
-    """Write rows in the table's buckets, to a new folder that is not yet part of it."""
-    spark, spec, folder = table.spark, table.spec, table.new_folder()
-    if spec.buckets > 1:
+def write_buckets(
+    rows: DataFrame, folder: str, key: Sequence[str], buckets: int, **measures: Column
+) -> Written:
+    """Write rows to a new bucketed folder, taking their count and any aggregates on the way."""
+    spark = rows.sparkSession
+    if buckets > 1:
         # With a multiple of the buckets as tasks, each task holds one bucket and writes one file.
-        per_bucket = ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / spec.buckets)
-        rows = rows.repartition(per_bucket * spec.buckets, *spec.key)
+        tasks_per_bucket = ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / buckets)
+        rows = rows.repartition(tasks_per_bucket * buckets, *key)
+    watched, observation = observed(rows, **measures)
     with _catalog_name(spark) as name:
-        writer = spec.conform(rows).write.bucketBy(spec.buckets, *spec.key)
-        writer.saveAsTable(name, format="parquet", path=folder)
-    stored = _open(spark, spec, folder)
-    return Written(folder, stored, stored.count(), {})
+        watched.write.bucketBy(buckets, *key).saveAsTable(name, format="parquet", path=folder)
+    stored = read_buckets(spark, folder, rows.schema.toNullable().toDDL(), key, buckets)
+    return Written(folder, stored, observation.get, buckets)
 
 
-def read_bucketed(table: Table) -> DataFrame:
-    """The table's rows, with their buckets known to the planner."""
-    folders = table.folders()
-    if not folders:
-        return no_rows(table.spark, table.spec.schema)
-    (folder,) = folders
-    return _open(table.spark, table.spec, folder)
-
-
-def _open(spark: SparkSession, spec: TableSpec, folder: str) -> DataFrame:
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+def read_buckets(
+    spark: SparkSession, pattern: str, schema: str, key: Sequence[str], buckets: int
+) -> DataFrame:
+    """The rows of the folders that match a pattern, with their buckets known to the planner."""
+    location = pattern.replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_name(spark) as name:
         spark.sql(
-            f"CREATE TABLE {name} ({spec.schema}) USING parquet"
-            f" CLUSTERED BY ({', '.join(spec.key)}) INTO {spec.buckets} BUCKETS"
-            f" LOCATION '{location}'"
+            f"CREATE TABLE {name} ({schema}) USING parquet"
+            f" CLUSTERED BY ({', '.join(key)}) INTO {buckets} BUCKETS LOCATION '{location}'"
         )
         return spark.table(name)
 

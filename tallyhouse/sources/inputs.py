@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import files
 from tallyhouse.functions.money import AMOUNT
 from tallyhouse.sources.spec import TEXT, TIME, TableSpec
 
@@ -97,6 +98,8 @@ def stream_input(
     spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of the files that appear in it."""
+    if not files.list_names(spark, input_path(folder, spec)):
+        raise FileNotFoundError(f"there is no input table {input_path(folder, spec)}")
     # By default, a file that is moved in a week after it was written would be ignored.
     reader = spark.readStream.schema(spec.schema).option("maxFileAge", "36500d")
     if files_per_batch:

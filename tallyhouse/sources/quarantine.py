@@ -67,4 +67,4 @@ def load_accepted(
 def _part(table: Table, folder: str, row_count: int) -> Written:
     spark, schema = table.spark, table.spec.schema
     rows = spark.read.schema(schema).parquet(folder) if row_count else no_rows(spark, schema)
-    return Written(folder, rows, row_count, {})
+    return Written(folder, rows, {"row_count": row_count})

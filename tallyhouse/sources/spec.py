@@ -27,8 +27,8 @@ class TableSpec:
     max_length: Mapping[str, int] = field(default_factory=dict)
     # Events without an id can look alike and still be two, so their exact copies break no key.
     allows_copies: bool = False
+    # The layout: either a folder per value of some columns, or this many hash buckets by key.
     partition_by: tuple[str, ...] = ()
-    # The number of hash buckets by key, for tables that are written by ``sources.buckets``.
     buckets: int = 0
 
     @property

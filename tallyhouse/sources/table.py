@@ -1,19 +1,18 @@
 """Parquet tables whose changes appear all at once or not at all.
 
 Plain Parquet has no ``MERGE``, and an overwrite that stops halfway loses the table. So each change
-here is an ordinary Parquet write to a new folder, after which a small numbered manifest names the
-folders that make up the table. A job that stops before that leaves the table as it was, and nothing
-is ever overwritten or removed.
+here is an ordinary Parquet write to a new folder, after which a new manifest names the folders that
+make up the table. A job that stops before that leaves the table as it was, and nothing is ever
+overwritten or removed.
 
 Appends and upserts write only the rows that changed. Upserts are resolved by an anti join when the
 table is read, and folded in once there are many.
 """
 
-import json
 import logging
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from typing import Any, Self
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,6 +24,8 @@ from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.operators.frames import no_rows, union_all
 from tallyhouse.operators.materialize import Written, write_folder
 from tallyhouse.operators.narrowing import KeyFilter, broadcast_if_it_fits, broadcast_size
+from tallyhouse.sources.buckets import read_buckets, write_buckets
+from tallyhouse.sources.manifest import Folder, Manifest, Progress
 from tallyhouse.sources.spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -33,29 +34,6 @@ MAX_PENDING_UPSERTS = 8
 # From this share of a table's rows on, handling all of them costs little more than picking some.
 LARGE_SHARE = 0.25
 
-# How far a table's writer has come: a stream's batch id, or the time of a scheduled run.
-Progress = int | str | None
-
-
-class ConcurrentWrite(RuntimeError):
-    """Another job changed the table after this one opened it. Run again to build on its work."""
-
-
-@dataclass(frozen=True)
-class _Manifest:
-    version: int = 0
-    # Folders and their row counts, oldest first.
-    settled: dict[str, int] = field(default_factory=dict)
-    upserts: dict[str, int] = field(default_factory=dict)
-    upserted_key_bytes: int = 0
-    progress: Progress = None
-    spec: dict[str, Any] = field(default_factory=dict)
-
-    @classmethod
-    def newest(cls, spark: SparkSession, path: str) -> Self:
-        text = files.read_last(spark, f"{path}/_version-*.json")
-        return cls(**json.loads(text)) if text else cls()
-
 
 class Table:
     """A stored table as it was when opened, plus the changes made through this object.
@@ -66,13 +44,13 @@ class Table:
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
-        self.spark, self.path, self.spec = spark, path, spec
-        self._manifest = replace(_Manifest.newest(spark, path), spec=asdict(spec))
+        self.spark, self.path, self.spec = spark, files.absolute(spark, path), spec
+        self._manifest = replace(Manifest.newest(spark, self.path), spec=asdict(spec))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """An existing table, with the shape that it was last written with."""
-        stored = _Manifest.newest(spark, path).spec
+        stored = Manifest.newest(spark, path).spec
         if not stored:
             raise FileNotFoundError(f"there is no table in {path}")
         fields = {name: tuple(v) if isinstance(v, list) else v for name, v in stored.items()}
@@ -92,27 +70,31 @@ class Table:
         ``at_least`` has some of the key columns. Rows with other keys may then be left out at the
         scan, which keeps them out of the join that follows.
         """
-        manifest, narrow = self._manifest, self._filter_for(at_least)
-        rows = narrow(self._scan(manifest.settled))
-        if manifest.upserts:
+        narrow, upserts = self._filter_for(at_least), self._manifest.upserts
+        rows = narrow(self._scan(self._manifest.settled))
+        if upserts:
             newer = narrow(self._scan_upserts())
-            keys = broadcast_if_it_fits(newer.select(*self.spec.key), manifest.upserted_key_bytes)
+            key_bytes = sum(folder.key_bytes for folder in upserts)
+            keys = broadcast_if_it_fits(newer.select(*self.spec.key), key_bytes)
             untouched = rows.join(keys, self.spec.same_key(rows, keys), "anti")
             rows = untouched.unionByName(self._latest(newer).where("_deleted IS NOT TRUE"))
         return rows.select(*self.spec.columns)
 
     def draft(self, rows: DataFrame, keep: Sequence[str] = (), **measures: Column) -> Written:
         """Write rows to a new folder that is not yet part of the table."""
-        measures["fault"] = F.min(first_that_holds(self.spec.faults()))
-        shaped = self.spec.conform(rows, *keep)
-        written = write_folder(shaped, self.new_folder(), self.spec.partition_by, **measures)
+        spec, shaped, folder = self.spec, self.spec.conform(rows, *keep), self.new_folder()
+        measures["fault"] = F.min(first_that_holds(spec.faults()))
+        if spec.buckets:
+            written = write_buckets(shaped, folder, spec.key, spec.buckets, **measures)
+        else:
+            written = write_folder(shaped, folder, spec.partition_by, **measures)
         if written.measures["fault"]:
-            raise ConstraintViolation(f"{self.spec.full_name}: {written.measures['fault']}")
+            raise ConstraintViolation(f"{spec.full_name}: {written.measures['fault']}")
         return written
 
     def publish(self, draft: Written, progress: Progress = None) -> Written:
         """Make a draft the whole table."""
-        self._commit(draft, progress, settled=self._entry(draft), upserts={}, upserted_key_bytes=0)
+        self._commit(draft, progress, settled=self._listed(draft), upserts=())
         return draft
 
     def replace(self, rows: DataFrame, progress: Progress = None) -> Written:
@@ -128,7 +110,7 @@ class Table:
             # A pending upsert may have deleted one of the keys, so these rows must come after it.
             return self.upsert(rows, progress)
         written = self.draft(rows)
-        self._commit(written, progress, settled=self._manifest.settled | self._entry(written))
+        self._commit(written, progress, settled=self._manifest.settled + self._listed(written))
         return written
 
     def upsert(
@@ -150,56 +132,53 @@ class Table:
         elif not self.exists:
             return self.publish(self.draft(rows, keep), progress)
         written = self.draft(rows, keep, key_bytes=broadcast_size(rows.select(*self.spec.key)))
-        self._commit(
-            written,
-            progress,
-            upserts=self._manifest.upserts | self._entry(written),
-            upserted_key_bytes=self._manifest.upserted_key_bytes + written.measures["key_bytes"],
-        )
+        self._commit(written, progress, upserts=self._manifest.upserts + self._listed(written))
         if len(self._manifest.upserts) >= MAX_PENDING_UPSERTS:
             self._fold_upserts()
         return written
 
     def compact(self) -> Written:
         """Rewrite the table as one folder, which any Parquet reader can use directly."""
-        if self.spec.buckets:
-            raise ValueError(f"{self.spec.full_name} is a single, bucketed folder already")
         return self.replace(self.read())
 
     def new_folder(self) -> str:
         """A place for the next draft."""
         return f"{self.path}/{self._next_prefix()}-{uuid4().hex[:12]}"
 
-    def folders(self) -> list[str]:
-        """The folders that make up the table."""
-        return [f"{self.path}/{name}" for name in self._manifest.settled | self._manifest.upserts]
-
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes, for a retention job to remove."""
-        names, live = files.list_names(self.spark, f"{self.path}/write=*"), self.folders()
-        earlier = [f"{self.path}/{name}" for name in names if name < self._next_prefix()]
-        return [folder for folder in earlier if not any(each.startswith(folder) for each in live)]
+        in_use = self._manifest.settled + self._manifest.upserts
+        unused = set(files.list_names(self.spark, f"{self.path}/write=*"))
+        unused -= {folder.name.partition("/")[0] for folder in in_use}
+        return [f"{self.path}/{name}" for name in sorted(unused) if name < self._next_prefix()]
 
     def _filter_for(self, keys: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
         if keys is None:
             return lambda rows: rows
-        row_count = sum((self._manifest.settled | self._manifest.upserts).values())
+        row_count = _rows_in(self._manifest.settled + self._manifest.upserts)
         return KeyFilter(keys, worthwhile=LARGE_SHARE * row_count)
 
-    def _scan(self, names: Collection[str]) -> DataFrame:
-        schema = f"{self.spec.schema}, _deleted boolean"
-        if not names:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema)
-        if self.spec.partition_by:
-            # Partitions are discovered only below one root, where the folders pass for partitions.
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{name}" for name in names]).drop("write")
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+        spark, spec, schema = self.spark, self.spec, f"{self.spec.schema}, _deleted boolean"
+        parts = []
+        for buckets in sorted({folder.buckets for folder in folders}):
+            names = [folder.name for folder in folders if folder.buckets == buckets]
+            if buckets:
+                # One scan over a pattern keeps the buckets, which a union would lose.
+                pattern = f"{self.path}/{{{','.join(names)}}}"
+                parts.append(read_buckets(spark, pattern, schema, spec.key, buckets))
+            else:
+                # Partitions are found only below one root, where the folders pass for partitions.
+                root = {"basePath": self.path} if spec.partition_by else {}
+                paths = [f"{self.path}/{name}" for name in names]
+                reader = spark.read.schema(schema).options(**root)
+                parts.append(reader.parquet(*paths).drop("write"))
+        return union_all(parts or [no_rows(spark, schema)])
 
     def _scan_upserts(self) -> DataFrame:
         return union_all(
-            self._scan([name]).withColumn("_age", F.lit(age))
-            for age, name in enumerate(reversed(self._manifest.upserts))
+            self._scan([folder]).withColumn("_age", F.lit(age))
+            for age, folder in enumerate(reversed(self._manifest.upserts))
         )
 
     def _latest(self, upserted: DataFrame) -> DataFrame:
@@ -209,26 +188,33 @@ class Table:
         return upserted.drop("_age", "_youngest")
 
     def _fold_upserts(self) -> None:
-        pending, settled = self._manifest.upserts.values(), self._manifest.settled.values()
-        if sum(pending) >= LARGE_SHARE * sum(settled):
+        if _rows_in(self._manifest.upserts) >= LARGE_SHARE * _rows_in(self._manifest.settled):
             self.compact()
-        else:
-            merged = self.draft(self._latest(self._scan_upserts()), ["_deleted"])
-            self._commit(merged, None, upserts=self._entry(merged))
+            return
+        latest = self._latest(self._scan_upserts())
+        key_bytes = broadcast_size(latest.select(*self.spec.key))
+        merged = self.draft(latest, ["_deleted"], key_bytes=key_bytes)
+        self._commit(merged, None, upserts=self._listed(merged))
 
     def _next_prefix(self) -> str:
         return f"write={self._manifest.version + 1:010d}"
 
-    def _entry(self, written: Written) -> dict[str, int]:
+    def _listed(self, written: Written) -> tuple[Folder, ...]:
+        """A write as the manifest lists it; not at all if it is empty."""
+        if not written.row_count:
+            return ()
         name = written.folder.removeprefix(f"{self.path}/")
-        return {name: written.row_count} if written.row_count else {}
+        key_bytes = written.measures.get("key_bytes", 0)
+        return (Folder(name, written.row_count, written.buckets, key_bytes),)
 
-    def _commit(self, written: Written, progress: Progress, **changes: Any) -> None:
+    def _commit(self, written: Written, progress: Progress, **folders: tuple[Folder, ...]) -> None:
         version = self._manifest.version + 1
         progress = self.progress if progress is None else progress
-        manifest = replace(self._manifest, version=version, progress=progress, **changes)
-        location = f"{self.path}/_version-{version:010d}.json"
-        if not files.create_once(self.spark, location, json.dumps(asdict(manifest))):
-            raise ConcurrentWrite(f"{self.spec.full_name} has a version {version} already")
+        manifest = replace(self._manifest, version=version, progress=progress, **folders)
+        manifest.save(self.spark, self.path)
         self._manifest = manifest
         log.info("%s: %d rows written", self.spec.full_name, written.row_count)
+
+
+def _rows_in(folders: Sequence[Folder]) -> int:
+    return sum(folder.rows for folder in folders)

@@ -1,5 +1,6 @@
 """Helpers to write small input tables and to compare results."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
@@ -145,6 +146,11 @@ def plan_of(rows):
     return text.getvalue()
 
 
+def shuffles(rows):
+    """The number of shuffles in a DataFrame's plan."""
+    return len(re.findall(r"^\(\d+\) Exchange", plan_of(rows), re.MULTILINE))
+
+
 def largest_share(rows):
     """The share of the rows that the busiest task holds, with the shuffle left unmerged."""
     spread_out = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}

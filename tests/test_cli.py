@@ -48,6 +48,7 @@ def test_generate_then_run(spark, input_dir, capsys):
         ("run no_such_job --input nowhere", "no job called"),
         ("run hub_users", "--input"),
         ("run hub_users --input nowhere", "PATH_NOT_FOUND"),
+        ("run stream_daily_close --input nowhere", "no input table"),
         ("run hub_users --params nowhere.json", "nowhere.json"),
         ("run hub_users --input nowhere --set tolerence=1", "unknown parameters: tolerence"),
         ("read nowhere", "no table"),

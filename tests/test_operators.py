@@ -4,6 +4,7 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
@@ -140,5 +141,17 @@ def test_require_key(spark, rows, allow_copies, complaint):
 
 def test_lineage_is_cut_in_the_folder_that_the_cluster_names(spark):
     kept = materialize(spark.range(10), largest=F.max("id"))
-    assert (kept.row_count, kept.measures, kept.rows.count()) == (10, {"largest": 9}, 10)
+    assert (kept.row_count, kept.measures["largest"], kept.rows.count()) == (10, 9, 10)
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in kept.rows.inputFiles())
+
+
+def test_tasks_that_fail_halfway_and_run_again_are_written_and_counted_once(spark):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    numbers = spark.range(1000, numPartitions=2)
+    kept = materialize(numbers.mapInArrow(fail_at_first, numbers.schema), total=F.sum("id"))
+    assert kept.measures == {"row_count": 1000, "total": 499_500}
+    assert bag(kept.rows) == bag(numbers)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tallyhouse.catalog import jobs
-from tests.support import plan_of
+from tests.support import plan_of, shuffles
 
 JOBS = jobs()
 # The jobs that write nothing, so that the plan of their result is all that they do.
@@ -21,10 +21,6 @@ READ_ONLY = """
 """.split()
 
 
-def shuffles(plan):
-    return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
-
-
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_large_inputs_are_never_paired_broadcast_or_sent_to_python(
     spark, awkward_dir, as_if_large, name
@@ -44,7 +40,7 @@ def test_large_inputs_are_never_paired_broadcast_or_sent_to_python(
     ],
 )
 def test_number_of_shuffles(spark, sample_dir, as_if_large, name, expected):
-    assert shuffles(plan_of(JOBS[name](spark, sample_dir))) == expected
+    assert shuffles(JOBS[name](spark, sample_dir)) == expected
 
 
 def test_the_funnels_filters_and_columns_reach_the_raw_scans(spark, sample_dir):

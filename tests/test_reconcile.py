@@ -12,10 +12,8 @@ from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.plans.reconcile import jobs, layout
 from tallyhouse.plans.reconcile.matching import Comparison, reconcile
 from tallyhouse.settings import DEFAULTS
-from tallyhouse.sources.buckets import read_bucketed
 from tallyhouse.sources.inputs import SOURCE, TARGET, read_input
-from tallyhouse.sources.table import Table
-from tests.support import assert_as_specified, bag, plan_of, stored, write_inputs
+from tests.support import assert_as_specified, bag, shuffles, stored, write_inputs
 
 NOON = datetime(2021, 1, 31, 12)
 
@@ -176,11 +174,24 @@ def test_reconciling_by_partition_gives_the_same_stage(spark, any_dir):
 
 def test_stored_partitions_join_without_a_shuffle(spark, sample_dir, settings, as_if_large):
     jobs.ledger_partitioned_copy(spark, sample_dir, replace(settings, rows_per_partition=1000))
-    source, target = (
-        read_bucketed(Table.open(spark, f"{settings.warehouse_dir}/raw/{spec.name}_by_id"))
-        for spec in (SOURCE, TARGET)
-    )
-    assert "Exchange" not in plan_of(reconcile(source, target, Comparison()))
+    source, target = (stored(spark, settings, f"raw/{s.name}_by_id") for s in (SOURCE, TARGET))
+    assert shuffles(reconcile(source, target, Comparison())) == 0
     for number, file in source.select("partition_number", F.input_file_name()).distinct().collect():
         assert number == int(re.search(r"_(\d{5})\.", file)[1])
     assert not spark.catalog.listTables()
+
+
+def test_a_bucketed_store_is_not_shuffled_by_later_loads(spark, sample_dir, settings, as_if_large):
+    store = jobs.reconcile_load_clean(spark, sample_dir, replace(settings, ledger_buckets=6))
+    assert_as_specified(store, jobs.reconcile_load_clean, sample_dir)
+    assert shuffles(read_input(spark, sample_dir, TARGET).join(store, "id", "anti")) == 1
+
+
+def test_a_bucketed_target_is_repaired_and_read_without_a_shuffle(
+    spark, sample_dir, settings, as_if_large
+):
+    jobs.reconcile_repair_target(spark, sample_dir, replace(settings, ledger_buckets=6))
+    repaired = stored(spark, settings, "raw/tb_operations_target")
+    source = read_input(spark, sample_dir, SOURCE)
+    assert bag(repaired.drop("load_dttm")) == bag(source.drop("load_dttm"))
+    assert shuffles(repaired) == 0

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.constraints import REASON, ConstraintViolation, screen
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.sources import table as tables
+from tallyhouse.sources.manifest import ConcurrentWrite
 from tallyhouse.sources.quarantine import route
 from tallyhouse.sources.spec import TEXT, TableSpec
-from tallyhouse.sources.table import ConcurrentWrite, Table
+from tallyhouse.sources.table import Table
 from tallyhouse.tuning import BROADCAST_BYTES
 from tests.support import AS_IF_MEDIUM, Stopped, bag, configured, plan_of, stopping_after
 
@@ -55,17 +56,20 @@ def test_a_table_that_was_never_written_is_empty(spark, path):
         Table.open(spark, path)
 
 
-def test_random_changes_agree_with_a_dictionary(spark, path, rows, monkeypatch):
+@pytest.mark.parametrize(
+    "spec", [STOCK, replace(STOCK, partition_by=(), buckets=3)], ids=["partitioned", "bucketed"]
+)
+def test_random_changes_agree_with_a_dictionary(spark, path, rows, monkeypatch, spec):
     monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 3)
     draw = random.Random(5)
     keys = [(item, size, site) for item in "abc" for size in (None, 1) for site in ("x", "y")]
     expected = {(f"n{number}", 0, "x"): 0 for number in range(60)}
-    table = Table(spark, path, STOCK)
+    table = Table(spark, path, spec)
     first = table.replace(rows(*[(*key, count) for key, count in expected.items()]))
     folded_without_rewrite = False
     for step in range(1, 13):
         batch = {key: draw.choice([step, step, None]) for key in draw.sample(keys, 4)}
-        changes, before = rows(*[(*key, count) for key, count in batch.items()]), table.folders()
+        changes = rows(*[(*key, count) for key, count in batch.items()])
         if step % 4 == 1:
             table.append(changes)
             expected = batch | expected
@@ -73,10 +77,17 @@ def test_random_changes_agree_with_a_dictionary(spark, path, rows, monkeypatch):
             table.upsert(changes, delete_where=F.isnull("count"))
             expected = {k: v for k, v in (expected | batch).items() if batch.get(k, 0) is not None}
         assert bag(Table.open(spark, path).read()) == bag([(*k, v) for k, v in expected.items()])
-        after = table.folders()
-        folded_without_rewrite |= len(after) < len(before) and first.folder in after
+        unused = table.unused_folders()
+        folded_without_rewrite |= bool(unused) and first.folder not in unused
     assert folded_without_rewrite
-    assert first.folder not in table.folders()
+    assert first.folder in table.unused_folders()
+
+
+def test_folders_with_different_buckets_make_one_table(spark, path, rows, as_if_large):
+    for buckets in (0, 2, 3):
+        table = Table(spark, path, replace(STOCK, key=("item",), partition_by=(), buckets=buckets))
+        table.append(rows(BOLTS, (f"n{buckets}", 1, "east", 1)))
+    assert sorted(row.item for row in table.read().collect()) == ["bolt", "n0", "n2", "n3"]
 
 
 def test_reading_at_least_a_few_keys_leaves_the_others_out(stock, rows, as_if_medium):
@@ -125,12 +136,12 @@ def test_a_reader_keeps_the_version_that_it_started_with(stock, rows):
     assert (bag(earlier), stock.read().count()) == (bag([BOLTS, NUTS]), 0)
 
 
-def test_a_compacted_table_is_one_plain_parquet_folder(spark, stock, rows, tmp_path):
+def test_a_compacted_table_is_one_plain_parquet_folder(spark, path, stock, rows, tmp_path):
     stock.upsert(rows(NUTS), delete_where=F.lit(True))
     assert bag(spark.read.parquet(stock.compact().folder).select(*STOCK.columns)) == bag([BOLTS])
     unused = [Path(folder).name for folder in stock.unused_folders()]
     assert len(unused) == 2
-    copy = shutil.copytree(stock.path, tmp_path / "copy", ignore=shutil.ignore_patterns(*unused))
+    copy = shutil.copytree(path, tmp_path / "copy", ignore=shutil.ignore_patterns(*unused))
     assert bag(Table.open(spark, str(copy)).read()) == bag([BOLTS])
 
 
