@@ -14,8 +14,9 @@ from tallyhouse.session import together
 
 FIGURES = ("deposit_count", "withdrawal_count", "deposit_total", "withdrawal_total")
 
-# Most starts settle in a local optimum, so the best of several is taken. They run side by side.
-_STARTS = 10
+# A start may settle in a local optimum, so the best of several is taken. Spread-out starting
+# centres are rarely bad, but tend to end alike; random ones find what they miss.
+_STARTS = ("k-means||", "random") * 4
 # Users whose figures are within some 5% of each other are trained on as one weighted point. If
 # that leaves too few points to tell segments apart, only equal users are.
 _GRID_STEPS = (0.05, 1e-14)
@@ -77,7 +78,10 @@ def _best_fit(grid: Written, segments: int, seed: int) -> KMeansModel:
     )
     # One sampling step per segment finds enough different centres even beside far outliers.
     kmeans = KMeans(k=segments, initSteps=segments, weightCol="count", maxIter=40, tol=0.01)
-    fits = [partial(kmeans.fit, points, {kmeans.seed: seed + start}) for start in range(_STARTS)]
+    fits = [
+        partial(kmeans.fit, points, {kmeans.initMode: mode, kmeans.seed: seed + number})
+        for number, mode in enumerate(_STARTS)
+    ]
     with cached(points):
         models = together(points.sparkSession, *fits)
     return min(models, key=lambda model: model.summary.trainingCost)
