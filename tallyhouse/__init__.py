@@ -1,5 +1,7 @@
 """Tallyhouse: a warehouse for trading accounts and their ledgers, as Spark jobs."""
 
 from tallyhouse.settings import Settings
+from tallyhouse.sources.table import Table
+from tallyhouse.sources.views import register_views
 
-__all__ = ["Settings"]
+__all__ = ["Settings", "Table", "register_views"]

@@ -15,6 +15,7 @@ from tallyhouse.session import build_session
 from tallyhouse.settings import Settings, read_parameter_file
 from tallyhouse.sources.manifest import ConcurrentWrite
 from tallyhouse.sources.table import Table
+from tallyhouse.sources.views import register_views
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -60,6 +61,11 @@ def _parser() -> ArgumentParser:
     read.add_argument("table", help="the table's folder")
     read.set_defaults(command=_read)
 
+    sql = commands.add_parser("sql", parents=[result], help="query the stored tables in Spark SQL")
+    sql.add_argument("warehouse", help="folder of the stored tables")
+    sql.add_argument("statement", help="it sees each table as <layer>_<table>; try SHOW VIEWS")
+    sql.set_defaults(command=_sql)
+
     compact = commands.add_parser("compact", help="rewrite a table and list its unused folders")
     compact.add_argument("table", help="the table's folder")
     compact.set_defaults(command=_compact)
@@ -111,6 +117,12 @@ def _read(options: Namespace) -> None:
     _deliver(Table.open(build_session("tallyhouse read"), options.table).read(), options)
 
 
+def _sql(options: Namespace) -> None:
+    spark = build_session("tallyhouse sql")
+    register_views(spark, options.warehouse)
+    _deliver(spark.sql(options.statement), options)
+
+
 def _compact(options: Namespace) -> None:
     table = Table.open(build_session("tallyhouse compact"), options.table)
     table.compact()

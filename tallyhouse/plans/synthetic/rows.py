@@ -22,16 +22,16 @@ from tallyhouse.sources.inputs import DEMO, REAL
 
 # Relative frequencies of the generated values.
 COUNTRIES = {
-    "Australia": 0.0033,
-    "Brazil": 0.0423,
     "Canada": 0.1,
     "Cyprus": 0.18,
     "Egypt": 0.216,
-    "France": 0.0145,
     "Georgia": 0.2016,
-    "Great Britain": 0.0004,
     "Indonesia": 0.1512,
     "Kenya": 0.0907,
+    "Brazil": 0.0423,
+    "France": 0.0145,
+    "Australia": 0.0033,
+    "Great Britain": 0.0004,
 }
 ACCOUNT_TYPES = {REAL: 0.5, DEMO: 0.5}
 OPERATION_TYPES = {DEPOSIT: 0.6, WITHDRAWAL: 0.4}

@@ -9,7 +9,7 @@ from tallyhouse.files import scratch_folder
 from tallyhouse.functions.times import instant
 from tallyhouse.operators.constraints import REASON
 from tallyhouse.settings import Settings
-from tallyhouse.sources.inputs import STORE, read_input, stream_input
+from tallyhouse.sources.inputs import STORE, has_input, read_input, stream_input
 from tallyhouse.sources.spec import TEXT, TableSpec
 from tallyhouse.sources.table import Table
 
@@ -34,6 +34,9 @@ class Run:
             return self._warehouse_dir
 
     def read(self, spec: TableSpec) -> DataFrame:
+        """An input table, or the one that a job has loaded if the input folder has none."""
+        if self.has_stored(spec) and not has_input(self.spark, self.input_dir, spec):
+            return self.table(spec).read()
         return read_input(self.spark, self.input_dir, spec)
 
     def stream(self, spec: TableSpec) -> DataFrame:

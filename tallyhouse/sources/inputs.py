@@ -90,6 +90,10 @@ def input_path(folder: str, spec: TableSpec) -> str:
     return f"{folder}/{spec.name}.parquet"
 
 
+def has_input(spark: SparkSession, folder: str, spec: TableSpec) -> bool:
+    return bool(files.list_names(spark, input_path(folder, spec)))
+
+
 def read_input(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(input_path(folder, spec))
 
@@ -98,7 +102,7 @@ def stream_input(
     spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of the files that appear in it."""
-    if not files.list_names(spark, input_path(folder, spec)):
+    if not has_input(spark, folder, spec):
         raise FileNotFoundError(f"there is no input table {input_path(folder, spec)}")
     # By default, a file that is moved in a week after it was written would be ignored.
     reader = spark.readStream.schema(spec.schema).option("maxFileAge", "36500d")

@@ -36,10 +36,14 @@ def test_run_compact_and_export_with_a_parameter_file(spark, sample_dir, tmp_pat
     assert_as_specified(spark.read.parquet(export), ledger_reconcile_to_totals, sample_dir)
 
 
-def test_generate_then_run(spark, input_dir, capsys):
+def test_generate_run_and_query(spark, input_dir, tmp_path, capsys):
     assert main(["generate", "--input", input_dir, "--users", "20", "--ledger-rows", "321"]) == 0
     assert main(["run", "reconcile_summary", "--input", input_dir]) == 0
     assert "321|" in capsys.readouterr().out
+    assert main(["run", "sat_users", "--input", input_dir, "--warehouse", str(tmp_path)]) == 0
+    assert main(["sql", str(tmp_path), "SELECT count(*) || ' users' FROM vault_s_users"]) == 0
+    assert "20 users|" in capsys.readouterr().out
+    assert spark.catalog.dropTempView("vault_s_users")
 
 
 @pytest.mark.parametrize(

@@ -8,11 +8,13 @@ from uuid import UUID
 import pytest
 
 from tallyhouse.operators.constraints import REASON, ConstraintViolation
+from tallyhouse.plans.raw import jobs as raw
 from tallyhouse.plans.reports import jobs as reports
 from tallyhouse.plans.vault import build, jobs, model
 from tallyhouse.run import Run
 from tallyhouse.settings import Settings
-from tallyhouse.sources.inputs import LOGINS, OPERATIONS, USERS
+from tallyhouse.sources.inputs import LANDING, LOGINS, OPERATIONS, USERS
+from tests import awkward
 from tests.support import assert_as_specified, bag, deliver, stored, write_inputs
 
 LONG_LOGIN = "x" * 37
@@ -111,6 +113,21 @@ def test_reports_answer_in_order_from_a_stored_vault(spark, awkward_dir, empty_d
         assert rows == sorted(rows, key=order)
 
 
+def test_the_vault_is_built_from_the_raw_loads_if_there_are_only_deliveries(
+    spark, input_dir, settings
+):
+    tables = awkward.tables(seed=2)
+    for spec in (USERS, LOGINS, *LANDING):
+        deliver(input_dir, spec, tables[spec.name])
+    operations = raw.raw_operations_load(spark, input_dir, settings)
+    orders = raw.raw_orders_load(spark, input_dir, settings)
+    jobs.vault_build(spark, input_dir, settings)
+    for name, loaded in {"vault/s_operations": operations, "vault/s_orders": orders}.items():
+        expected = [(key_of(login), *rest) for login, *rest in loaded.collect()]
+        satellite = stored(spark, settings, name).select("login_hash_key", *loaded.columns[1:])
+        assert expected and bag(satellite) == bag(expected)
+
+
 def test_a_new_table_needs_only_its_declaration(spark, accounts_dir, settings):
     link = model.link("l_owner", LOGINS, separator="|", user_uid=model.USER, login=model.LOGIN)
     countries = model.satellite("s_countries", model.USER, USERS, ("country",))
