@@ -5,8 +5,7 @@ operators measure that side first, and broadcast it only if it fits the limit.
 """
 
 from collections.abc import Sequence
-from functools import cached_property
-from math import inf
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +14,15 @@ from tallyhouse.operators.materialize import materialize
 from tallyhouse.operators.skew import lookup
 from tallyhouse.tuning import BROADCAST_BYTES, is_small
 
-# What an entry of a broadcast hash table takes: a lone hash, or a row besides its fields and text.
-_BYTES_PER_HASH = 32
+# What the parts of a broadcast hash table take, besides any text.
 _BYTES_PER_ROW = 48
 _BYTES_PER_FIELD = 16
+_BYTES_PER_WORD = 64
+
+# A key filter lets 0.5% of other keys through, and 17% when it is as full as it may get.
+_BITS_PER_KEY = 4
+_KEYS_PER_WORD = 4
+_MAX_KEYS_PER_WORD = 16
 
 
 def broadcast_size(rows: DataFrame) -> Column:
@@ -52,23 +56,48 @@ def measured_lookup(
 
 
 class KeyFilter:
-    """A filter to put in front of a join. It keeps at least the rows with one of the given keys.
+    """A filter to put in front of a join. It keeps the rows with a given key, and a few others.
+
+    It is a blocked Bloom filter (Putze, Sanders and Singler, 2007): each key sets some bits in one
+    64-bit word, and the words are broadcast. Their number is held to the broadcast limit; if there
+    are too many keys for that, all rows are kept. Spark's own runtime filters cannot be asked for,
+    and by default are tried only for inputs of a few megabytes.
 
-    It broadcasts the keys' 64-bit hashes. If they do not fit, or are too many to be ``worthwhile``,
-    it keeps all rows. ``keys`` is read twice and may repeat, so it should be a plain scan.
+    ``keys`` is read twice and may repeat, so it should be a plain scan.
     """
 
-    def __init__(self, keys: DataFrame, worthwhile: float = inf):
-        self._keys, self._worthwhile = keys, worthwhile
+    def __init__(self, keys: DataFrame):
+        self._keys = keys
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        if is_small(rows) or not self._fits:
+        if is_small(rows) or not self._words:
             return rows
-        key_hash = F.xxhash64(*self._keys.columns)
-        wanted = self._keys.select(key_hash.alias("_wanted")).distinct()
-        return rows.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "semi")
+        words = self._placed(self._keys).groupBy("_word").agg(F.bit_or("_bits"))
+        return (
+            self._placed(rows)
+            .join(
+                F.broadcast(words.toDF("_set_word", "_set_bits")),
+                F.expr("_word = _set_word AND (_bits & ~_set_bits) = 0"),
+                "semi",
+            )
+            .drop("_word", "_bits")
+        )
 
     @cached_property
-    def _fits(self) -> bool:
-        room = BROADCAST_BYTES.of(self._keys.sparkSession) // _BYTES_PER_HASH
-        return self._keys.count() <= min(room, self._worthwhile)
+    def _words(self) -> int:
+        """The size of the filter; 0 if one that fits would let too much through."""
+        room = BROADCAST_BYTES.of(self._keys.sparkSession) // _BYTES_PER_WORD
+        keys = self._keys.count()
+        return min(room, keys // _KEYS_PER_WORD + 1) if keys <= room * _MAX_KEYS_PER_WORD else 0
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        columns, one = self._keys.columns, F.lit(1).cast("bigint")
+        # A shift looks only at the lowest six bits of its distance.
+        distances = [F.shiftright(F.hash(*columns), 6 * n) for n in range(_BITS_PER_KEY)]
+        bits = [F.call_function("shiftleft", one, distance) for distance in distances]
+        return rows.withColumns(
+            {
+                "_word": F.pmod(F.xxhash64(*columns), self._words),
+                "_bits": reduce(lambda some, more: some.bitwiseOR(more), bits),
+            }
+        )

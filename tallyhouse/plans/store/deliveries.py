@@ -10,7 +10,7 @@ from tallyhouse.functions.rules import Rules, all_that_hold, differs, first_that
 from tallyhouse.operators.compare import side_by_side
 from tallyhouse.operators.constraints import REASON, accepted, screen
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.narrowing import measured_lookup
+from tallyhouse.operators.narrowing import KeyFilter, measured_lookup
 from tallyhouse.operators.ranking import greatest_per_group
 from tallyhouse.sources.inputs import LEDGER_COLUMNS, LEDGER_VALUES, STORE
 from tallyhouse.sources.spec import TEXT
@@ -100,7 +100,7 @@ def reload_conflicts(source: DataFrame, stored: DataFrame) -> DataFrame:
         for name in sorted(LEDGER_VALUES)
     }
     return (
-        side_by_side(["id"], "inner", source=source, stored=stored)
+        side_by_side(["id"], "inner", source=source, stored=KeyFilter(source.select("id"))(stored))
         .withColumn("changed_fields", all_that_hold(changed))
         .select(
             "id",

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.compare import DELETE
+from tallyhouse.operators.materialize import materialize
 from tallyhouse.plans.reconcile.loading import load_clean
 from tallyhouse.plans.totals import periods, schedule
 from tallyhouse.plans.totals.periods import TOTALS
 from tallyhouse.run import Run
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.inputs import SOURCE, TARGET
+from tallyhouse.tuning import is_small
 
 RESTATED_TOTALS = replace(TOTALS, name="restated_ledger_agg")
 
@@ -37,13 +39,16 @@ def aggregate_refresh(
     """The scheduled job: upsert all totals of the users with rows loaded within ``load_period``.
 
     The table remembers its last run. Up to ``catch_up_runs`` that it lacks, ``schedule_interval``
-    apart, are made up for first. Each run sees the store as it stood at its time, so a stopped or
-    repeated job ends with the same totals.
+    apart, are made up for first, from one shared pass over the store. Each run sees the store as it
+    stood at its time, so a stopped or repeated job ends with the same totals.
     """
     run = Run(spark, input_dir, settings)
     table, store = run.table(TOTALS), run.read_store()
     last_run = datetime.fromisoformat(table.progress) if table.progress else None
-    for due in schedule.due_runs(settings, last_run):
+    due_runs = schedule.due_runs(settings, last_run)
+    if len(due_runs) > 1 and not is_small(store):
+        store = materialize(periods.condensed(store, due_runs[0].recent_since)).rows
+    for due in due_runs:
         seen = periods.loaded_by(store, due.run_time)
         periods.refresh(table, seen, due, progress=due.run_time.isoformat())
     return table.read()

@@ -76,7 +76,22 @@ def loaded_by(ledger: DataFrame, moment: datetime) -> DataFrame:
 def rows_of_recent_users(ledger: DataFrame, since: datetime) -> DataFrame:
     """The whole history of each user who has a row loaded at or after a time."""
     recent = ledger.where(F.col("load_dttm") >= instant(since)).select("user_id").distinct()
-    return measured_lookup(ledger, recent, "user_id", "semi", spread_by=["id"])
+    spread_by = ["operation_date", F.spark_partition_id()]
+    return measured_lookup(ledger, recent, "user_id", "semi", spread_by=spread_by)
+
+
+def condensed(ledger: DataFrame, since: datetime) -> DataFrame:
+    """A smaller ledger that gives the same refreshes, for load periods from a time on.
+
+    It has the recently loaded users only, with their older rows added up per day.
+    """
+    recent_load = F.when(F.col("load_dttm") >= instant(since), F.col("load_dttm"))
+    return (
+        rows_of_recent_users(ledger, since)
+        .withColumns({"operation_date": F.to_date("operation_date"), "load_dttm": recent_load})
+        .groupBy("user_id", "operation_date", "load_dttm")
+        .agg(F.sum("amount").alias("amount"))
+    )
 
 
 def rebuild(table: Table, ledger: DataFrame, settings: Settings) -> Written:

@@ -10,7 +10,7 @@ table is read, and folded in once there are many.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, replace
 from typing import Self
 from uuid import uuid4
@@ -31,8 +31,8 @@ from tallyhouse.sources.spec import TableSpec
 log = logging.getLogger(__name__)
 
 MAX_PENDING_UPSERTS = 8
-# From this share of a table's rows on, handling all of them costs little more than picking some.
-LARGE_SHARE = 0.25
+# The settled rows are rewritten only once the pending upserts amount to this share of them.
+REWRITE_SHARE = 0.25
 
 
 class Table:
@@ -70,9 +70,9 @@ class Table:
         ``at_least`` has some of the key columns. Rows with other keys may then be left out at the
         scan, which keeps them out of the join that follows.
         """
-        narrow, upserts = self._filter_for(at_least), self._manifest.upserts
+        narrow = (lambda rows: rows) if at_least is None else KeyFilter(at_least)
         rows = narrow(self._scan(self._manifest.settled))
-        if upserts:
+        if upserts := self._manifest.upserts:
             newer = narrow(self._scan_upserts())
             key_bytes = sum(folder.key_bytes for folder in upserts)
             keys = broadcast_if_it_fits(newer.select(*self.spec.key), key_bytes)
@@ -152,12 +152,6 @@ class Table:
         unused -= {folder.name.partition("/")[0] for folder in in_use}
         return [f"{self.path}/{name}" for name in sorted(unused) if name < self._next_prefix()]
 
-    def _filter_for(self, keys: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
-        if keys is None:
-            return lambda rows: rows
-        row_count = _rows_in(self._manifest.settled + self._manifest.upserts)
-        return KeyFilter(keys, worthwhile=LARGE_SHARE * row_count)
-
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
         spark, spec, schema = self.spark, self.spec, f"{self.spec.schema}, _deleted boolean"
         parts = []
@@ -188,7 +182,7 @@ class Table:
         return upserted.drop("_age", "_youngest")
 
     def _fold_upserts(self) -> None:
-        if _rows_in(self._manifest.upserts) >= LARGE_SHARE * _rows_in(self._manifest.settled):
+        if _rows_in(self._manifest.upserts) >= REWRITE_SHARE * _rows_in(self._manifest.settled):
             self.compact()
             return
         latest = self._latest(self._scan_upserts())

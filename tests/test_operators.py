@@ -82,13 +82,21 @@ def test_timeline_equals_a_search_through_all_rows(spark, as_if_large):
     assert bag(found) == bag(expected)
 
 
-def test_key_filter_narrows_by_broadcast_only_within_the_limit(spark, skewed):
+def test_key_filter_keeps_repeated_and_null_keys(spark, skewed):
     wanted = spark.sql("SELECT explode(array('5', '5', NULL, 'absent')) AS key")
     narrowed = KeyFilter(wanted)(skewed)
     assert bag(narrowed) == bag(skewed.where("key = '5' OR key IS NULL"))
     assert "BroadcastHashJoin" in plan_of(narrowed)
-    with configured(spark, {BROADCAST_BYTES.name: "100"}):
-        assert KeyFilter(wanted)(skewed) is skewed
+
+
+@pytest.mark.parametrize(("limit", "let_through"), [(10**6, 0.005), (64_000, 0.17), (63_000, 1)])
+def test_key_filter_coarsens_to_fit_the_limit_but_loses_no_key(spark, limit, let_through):
+    rows = spark.range(116_000).selectExpr("string(id) AS key", "id < 16000 AS wanted")
+    with configured(spark, AS_IF_MEDIUM | {BROADCAST_BYTES.name: str(limit)}):
+        narrowed = KeyFilter(rows.where("wanted").select("key"))(rows)
+        kept = dict(narrowed.groupBy("wanted").count().collect())
+    assert kept[True] == 16_000
+    assert kept[False] / 100_000 == pytest.approx(let_through, rel=0.2)
 
 
 @pytest.mark.parametrize(("limit", "broadcasts"), [("1000", True), ("100", False)])

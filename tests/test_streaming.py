@@ -84,7 +84,6 @@ def test_deliveries_stops_and_replays_end_as_specified(
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="Stopped"):
         forget_last_batch(patched)
         run()
-    # The last delivery is small enough for the stored rows to be narrowed to its keys.
     deliver_share(0.94, 1)
     assert_as_specified(run(), job, input_dir)
     for table, rows in BY_PRODUCTS.get(job, {}).items():

@@ -96,8 +96,6 @@ def test_reading_at_least_a_few_keys_leaves_the_others_out(stock, rows, as_if_me
     few = rows(BOLTS, NUTS).select(*STOCK.key)
     assert bag(stock.read(at_least=few)) == bag([(*BOLTS[:3], 9), NUTS])
     assert stock.append(rows(NUTS, ("cog", 1, "west", 1))).row_count == 1
-    most = stock.read().where("item = 'pin'").select(*STOCK.key)
-    assert stock.read(at_least=most).count() == 23
 
 
 def test_an_upsert_writes_only_its_rows_and_keeps_the_progress(spark, path, stock, rows):
