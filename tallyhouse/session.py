@@ -25,7 +25,11 @@ _PREFERRED = {
 def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the preferred tuning, unless the cluster or ``conf`` says otherwise."""
     spark = SparkSession.builder.appName(app_name).config(map=dict(conf or {})).getOrCreate()
-    for name, value in _PREFERRED.items():
+    preferred, context = dict(_PREFERRED), spark.sparkContext
+    if context.master.startswith("local"):
+        # A stream pays for each of the usual 200 partitions in every batch, however few its rows.
+        preferred["spark.sql.shuffle.partitions"] = str(2 * context.defaultParallelism)
+    for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

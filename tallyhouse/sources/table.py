@@ -159,8 +159,8 @@ class Table:
             names = [folder.name for folder in folders if folder.buckets == buckets]
             if buckets:
                 # One scan over a pattern keeps the buckets, which a union would lose.
-                pattern = f"{self.path}/{{{','.join(names)}}}"
-                parts.append(read_buckets(spark, pattern, schema, spec.key, buckets))
+                which = names[0] if len(names) == 1 else "{" + ",".join(names) + "}"
+                parts.append(read_buckets(spark, f"{self.path}/{which}", schema, spec.key, buckets))
             else:
                 # Partitions are found only below one root, where the folders pass for partitions.
                 root = {"basePath": self.path} if spec.partition_by else {}
