@@ -27,7 +27,7 @@ class HotKeys:
 
     columns: tuple[str, ...]
     hashes: tuple[int, ...] = ()
-    rows: int = 0
+    sampled_rows: int = 0
     slices: int = 1
 
     @classmethod
@@ -40,17 +40,17 @@ class HotKeys:
     @classmethod
     def in_sample(cls, sample: DataFrame, *columns: str) -> Self:
         """The hot keys in a result of ``sample_for_skew``."""
-        per_slice = ROWS_PER_SLICE.of(sample.sparkSession)
+        per_slice = ROWS_PER_SLICE.of(sample.sparkSession) * _sampled_share(sample)
         heaviest = (
             sample.groupBy(F.xxhash64(*columns).alias("hash"))
-            .agg((F.count("*") / _sampled_share(sample)).alias("estimate"))
-            .where(F.col("estimate") > per_slice)
-            .orderBy(F.desc("estimate"))
+            .agg(F.count("*").alias("rows"))
+            .where(F.col("rows") > per_slice)
+            .orderBy(F.desc("rows"))
             .take(_MAX_HOT_KEYS)
         )
-        hot_rows = ceil(sum(key.estimate for key in heaviest))
-        slices = min(_MAX_SLICES, ceil(hot_rows / per_slice))
-        return cls(columns, tuple(key.hash for key in heaviest), hot_rows, slices)
+        sampled_rows = sum(key.rows for key in heaviest)
+        slices = min(_MAX_SLICES, ceil(sampled_rows / per_slice))
+        return cls(columns, tuple(key.hash for key in heaviest), sampled_rows, slices)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)

@@ -23,6 +23,8 @@ from tallyhouse.operators.materialize import cached
 from tallyhouse.operators.skew import HotKeys, sample_for_skew
 from tallyhouse.tuning import is_small
 
+_TIMES_PER_SLICE = 40
+
 
 class Running(NamedTuple):
     """A fold of a value over all rows of the key so far.
@@ -76,11 +78,13 @@ class Timeline:
         return F.when(self.hot.flag(), epoch_micros(F.col(self.time)).cast("double"))
 
     def _equal_cuts(self, sample: DataFrame) -> list[float]:
-        slices = self.hot.slices
-        cuts = sample.select(self._position().alias("position")).approxQuantile(
-            "position", [number / slices for number in range(1, slices)], 0.25 / slices
-        )
-        return sorted(set(cuts))
+        """Quantiles of the hot keys' times, from a few dozen of them per slice."""
+        wanted = _TIMES_PER_SLICE * self.hot.slices
+        positions = sample.select(self._position().alias("position")).dropna()
+        thinned = positions.sample(min(1.0, wanted / self.hot.sampled_rows), seed=1)
+        times = sorted(position for (position,) in thinned.collect())
+        step = max(1, len(times) // self.hot.slices)
+        return sorted(set(times[step::step]))
 
     def _slice(self, rows: DataFrame) -> DataFrame:
         """Number the slices by binary search. Null times and all other keys are in slice 0."""

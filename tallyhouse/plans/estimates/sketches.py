@@ -3,7 +3,7 @@
 from decimal import Decimal
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import AMOUNT, is_deposit, is_withdrawal
@@ -19,6 +19,9 @@ _HLL_BITS = 14
 _KLL_SIZE = 4096
 # percentile_approx misplaces a quantile by at most one in this many rows.
 _RANK_ACCURACY = 2000
+# Every input task makes a sketch per group. They are merged in this many lanes before the lanes
+# are, so that no single task has to take in all sketches of a group.
+_MERGE_LANES = 256
 _USER_BUCKETS = 4096
 _MICRO_UNIT = Decimal("0.000001")
 
@@ -34,12 +37,14 @@ def daily_user_sketches(ledger: DataFrame) -> DataFrame:
     """Per day, the number of rows and a HyperLogLog sketch of their users."""
     return (
         ledger.dropna(subset=["user_id", "operation_date"])
-        .groupBy(F.to_date("operation_date").alias("day"))
+        .groupBy(F.to_date("operation_date").alias("day"), _lane())
         .agg(
-            F.count("*").alias("operation_count"),
+            F.count("*").alias("rows"),
             # Hashed first, because the sketch would ignore an empty string.
             F.hll_sketch_agg(F.xxhash64("user_id"), _HLL_BITS).alias("users"),
         )
+        .groupBy("day")
+        .agg(F.sum("rows").alias("operation_count"), F.hll_union_agg("users").alias("users"))
     )
 
 
@@ -75,11 +80,13 @@ def amount_quantiles(ledger: DataFrame) -> DataFrame:
     return (
         ledger.where(is_deposit() | is_withdrawal())
         .dropna(subset=["operation_date", "amount"])
-        .groupBy(period_start("MONTH", "operation_date").alias("month"), "operation_type")
+        .groupBy(period_start("MONTH", "operation_date").alias("month"), "operation_type", _lane())
         .agg(
-            F.count("*").alias("value_count"),
+            F.count("*").alias("rows"),
             F.kll_sketch_agg_bigint(millionths, _KLL_SIZE).alias("sketch"),
         )
+        .groupBy("month", "operation_type")
+        .agg(F.sum("rows").alias("value_count"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
         .select("month", "operation_type", "value_count", *quantiles)
     )
 
@@ -139,3 +146,7 @@ def break_rate(
         "broken",
         F.try_divide("broken", "sample_size").alias("break_rate"),
     )
+
+
+def _lane() -> Column:
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")

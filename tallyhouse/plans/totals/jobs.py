@@ -18,6 +18,7 @@ from tallyhouse.plans.totals.periods import TOTALS
 from tallyhouse.run import Run
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.inputs import SOURCE, TARGET
+from tallyhouse.sources.table import Table
 from tallyhouse.tuning import is_small
 
 RESTATED_TOTALS = replace(TOTALS, name="restated_ledger_agg")
@@ -44,8 +45,7 @@ def aggregate_refresh(
     """
     run = Run(spark, input_dir, settings)
     table, store = run.table(TOTALS), run.read_store()
-    last_run = datetime.fromisoformat(table.progress) if table.progress else None
-    due_runs = schedule.due_runs(settings, last_run)
+    due_runs = schedule.due_runs(settings, _last_run(table))
     if len(due_runs) > 1 and not is_small(store):
         store = materialize(periods.condensed(store, due_runs[0].recent_since)).rows
     for due in due_runs:
@@ -126,10 +126,18 @@ def ledger_reconcile_to_totals(
 ) -> DataFrame:
     """The ledger flow from end to end: reconcile, load the clean rows, refresh the totals.
 
-    The refresh finds its users by load time in the store, so a run that stopped after the load
-    still refreshes them when it is started again.
+    The refresh finds its users by load time in the store, reaching back to the last refresh. A run
+    that stopped after the load is therefore completed by the next one, however much later that is.
     """
     run = Run(spark, input_dir, settings)
-    table, store = run.table(TOTALS), load_clean(run)
-    periods.refresh(table, store.read(), settings)
+    table = run.table(TOTALS)
+    if not table.progress:
+        table.mark(settings.recent_since.isoformat())
+    store, last_run = load_clean(run), _last_run(table)
+    covered_until = max(last_run, settings.run_time).isoformat()
+    periods.refresh(table, store.read(), schedule.reaching_back(settings, last_run), covered_until)
     return table.read()
+
+
+def _last_run(totals: Table) -> datetime | None:
+    return datetime.fromisoformat(totals.progress) if totals.progress else None

@@ -17,21 +17,25 @@ def earlier_run(settings: Settings, runs_ago: int) -> Settings:
     return replace(settings, run_time=settings.run_time - runs_ago * settings.schedule_interval)
 
 
+def reaching_back(settings: Settings, last_run: datetime) -> Settings:
+    """A run whose load period is stretched, if need be, so that it leaves no gap after the last."""
+    return replace(settings, load_period=max(settings.load_period, settings.run_time - last_run))
+
+
 def due_runs(settings: Settings, last_run: datetime | None) -> list[Settings]:
     """The present run, after those of the ``catch_up_runs`` before it that have not taken place.
 
-    Where a load period would not reach back to the previous run it is stretched, so that no row is
-    missed even after a long outage.
+    Each reaches back to the one before it, so no row is missed even after a long outage.
     """
     if last_run and settings.run_time < last_run:
         raise ValueError(f"the totals are as of {last_run} and cannot go back to an earlier time")
+    last_run = last_run or earlier_run(settings, settings.catch_up_runs + 1).run_time
     due = []
     for runs_ago in range(settings.catch_up_runs, -1, -1):
         run = earlier_run(settings, runs_ago)
-        gap = run.run_time - last_run if last_run else settings.schedule_interval
         # Schedulers are not punctual, so a run within half an interval counts as this one.
-        if runs_ago == 0 or gap > settings.schedule_interval / 2:
-            due.append(replace(run, load_period=max(run.load_period, gap)))
+        if runs_ago == 0 or run.run_time - last_run > settings.schedule_interval / 2:
+            due.append(reaching_back(run, last_run))
             last_run = run.run_time
     return due
 

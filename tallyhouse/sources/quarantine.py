@@ -1,5 +1,6 @@
 """Writing screened rows: the accepted ones to their table, the rejected ones to a quarantine."""
 
+import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -13,6 +14,8 @@ from tallyhouse.operators.materialize import Written, write_folder
 from tallyhouse.session import together
 from tallyhouse.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 
 class RoutedDraft(NamedTuple):
     """New contents of a table and of its quarantine, written but not yet visible."""
@@ -49,6 +52,7 @@ def route(screened: DataFrame, table: Table, quarantine: Table) -> RoutedDraft:
     if rejections:
         files.move(table.spark, f"{both.folder}/rejected=true", aside)
     loaded = _part(table, f"{both.folder}/rejected=false", both.row_count - rejections)
+    log.info("%s: %d rows written, %d rejected", table.spec.full_name, loaded.row_count, rejections)
     return RoutedDraft(table, quarantine, loaded, _part(quarantine, aside, rejections))
 
 

@@ -90,11 +90,12 @@ class Table:
             written = write_folder(shaped, folder, spec.partition_by, **measures)
         if written.measures["fault"]:
             raise ConstraintViolation(f"{spec.full_name}: {written.measures['fault']}")
+        log.info("%s: %d rows written", spec.full_name, written.row_count)
         return written
 
     def publish(self, draft: Written, progress: Progress = None) -> Written:
         """Make a draft the whole table."""
-        self._commit(draft, progress, settled=self._listed(draft), upserts=())
+        self._commit(progress, settled=self._listed(draft), upserts=())
         return draft
 
     def replace(self, rows: DataFrame, progress: Progress = None) -> Written:
@@ -110,7 +111,7 @@ class Table:
             # A pending upsert may have deleted one of the keys, so these rows must come after it.
             return self.upsert(rows, progress)
         written = self.draft(rows)
-        self._commit(written, progress, settled=self._manifest.settled + self._listed(written))
+        self._commit(progress, settled=self._manifest.settled + self._listed(written))
         return written
 
     def upsert(
@@ -129,14 +130,18 @@ class Table:
             raise ValueError(f"{self.spec.full_name} has no key to upsert by")
         if delete_where is not None:
             rows, keep = rows.withColumn("_deleted", delete_where), [*keep, "_deleted"]
-        elif not self.exists:
+        elif not self._manifest.settled + self._manifest.upserts:
             return self.publish(self.draft(rows, keep), progress)
         written = self.draft(rows, keep, key_bytes=broadcast_size(rows.select(*self.spec.key)))
-        self._commit(written, progress, upserts=self._manifest.upserts + self._listed(written))
+        self._commit(progress, upserts=self._manifest.upserts + self._listed(written))
         if len(self._manifest.upserts) >= MAX_PENDING_UPSERTS:
             self._fold_upserts()
         return written
 
+    def mark(self, progress: Progress) -> None:
+        """Record progress without changing a row."""
+        self._commit(progress)
+
     def compact(self) -> Written:
         """Rewrite the table as one folder, which any Parquet reader can use directly."""
         return self.replace(self.read())
@@ -188,7 +193,7 @@ class Table:
         latest = self._latest(self._scan_upserts())
         key_bytes = broadcast_size(latest.select(*self.spec.key))
         merged = self.draft(latest, ["_deleted"], key_bytes=key_bytes)
-        self._commit(merged, None, upserts=self._listed(merged))
+        self._commit(None, upserts=self._listed(merged))
 
     def _next_prefix(self) -> str:
         return f"write={self._manifest.version + 1:010d}"
@@ -201,13 +206,12 @@ class Table:
         key_bytes = written.measures.get("key_bytes", 0)
         return (Folder(name, written.row_count, written.buckets, key_bytes),)
 
-    def _commit(self, written: Written, progress: Progress, **folders: tuple[Folder, ...]) -> None:
+    def _commit(self, progress: Progress, **folders: tuple[Folder, ...]) -> None:
         version = self._manifest.version + 1
         progress = self.progress if progress is None else progress
         manifest = replace(self._manifest, version=version, progress=progress, **folders)
         manifest.save(self.spark, self.path)
         self._manifest = manifest
-        log.info("%s: %d rows written", self.spec.full_name, written.row_count)
 
 
 def _rows_in(folders: Sequence[Folder]) -> int:

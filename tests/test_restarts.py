@@ -23,7 +23,7 @@ STOPS = {
     "sat_users_upsert": [2],
     "sat_operations_merge": [5],
     "reconcile_load_clean": [1, 2],
-    "ledger_reconcile_to_totals": [2, 3],
+    "ledger_reconcile_to_totals": [3, 4],
     "aggregate_refresh": [1, 2],
     "aggregate_upsert_existing": [1],
 }

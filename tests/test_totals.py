@@ -9,7 +9,7 @@ from tallyhouse.plans.totals import jobs, periods
 from tallyhouse.plans.totals.schedule import due_runs
 from tallyhouse.settings import DEFAULTS
 from tallyhouse.sources.inputs import STORE, read_input
-from tests.support import bag, stored
+from tests.support import Stopped, bag, stopping_after, stored
 
 NOW, HOUR = DEFAULTS.run_time, timedelta(hours=1)
 
@@ -50,6 +50,17 @@ def test_refreshes_with_outages_between_them_equal_a_full_aggregation(
         assert bag(jobs.aggregate_refresh(spark, folder, run).drop("update_dttm")) == bag(expected)
 
 
+def test_a_flow_that_stopped_after_the_load_is_completed_days_later(spark, sample_dir, settings):
+    with stopping_after(4), pytest.raises(Stopped):
+        jobs.ledger_reconcile_to_totals(spark, sample_dir, settings)
+    store = stored(spark, settings, "ods/ods_operations")
+    assert store.count() > read_input(spark, sample_dir, STORE).count()
+    later = replace(settings, run_time=NOW + 50 * HOUR)
+    completed = jobs.ledger_reconcile_to_totals(spark, sample_dir, later)
+    undisturbed = jobs.ledger_reconcile_to_totals(spark, sample_dir)
+    assert bag(completed.drop("update_dttm")) == bag(undisturbed.drop("update_dttm"))
+
+
 def test_extra_period_types_join_the_others_in_one_table(spark, sample_dir, settings):
     usual = bag(jobs.aggregate_full_rebuild(spark, sample_dir, settings))
     extra = bag(jobs.aggregate_extra_grains(spark, sample_dir, settings))
