@@ -30,7 +30,7 @@ def real_logins(logins: DataFrame) -> DataFrame:
 
 def vault_transitions(vault: Vault, registered_since: datetime) -> DataFrame:
     """``transitions`` for the real accounts of a vault."""
-    login = "login_hash_key"
+    user, login = "user_hash_key", "login_hash_key"
     first_order = F.min("order_close_date").alias("first_order")
     accounts = (
         first_deposits(vault(S_OPERATIONS), login)
@@ -38,33 +38,35 @@ def vault_transitions(vault: Vault, registered_since: datetime) -> DataFrame:
         .join(vault(S_ORDERS).groupBy(login).agg(first_order), login, "left")
         .join(vault(L_USER_LOGIN), login)
     )
-    return transitions(accounts, vault(S_USERS), "user_hash_key", registered_since)
+    return transitions(funded_users(accounts, vault(S_USERS), user), registered_since)
 
 
-def transitions(
-    accounts: DataFrame, users: DataFrame, user: str, registered_since: datetime
-) -> DataFrame:
-    """Per country, the mean days from registration to first deposit, and from there to first order.
+def funded_users(accounts: DataFrame, users: DataFrame, user: str) -> DataFrame:
+    """The users with funded ``logins``, and those logins' summed days to deposit and to order.
 
     ``accounts`` has one row per funded login, with its ``user`` key, ``first_deposit`` and
-    ``first_order``. Both means are over logins and in calendar days; no order counts as 0 days.
+    ``first_order``. Days are calendar days; no order counts as 0 days.
     """
-    deposit_day = F.unix_date(F.to_date("first_deposit"))
-    days_to_order = F.coalesce(F.datediff("first_order", "first_deposit"), F.lit(0))
     per_user = accounts.groupBy(user).agg(
         F.count("*").alias("logins"),
-        F.sum(deposit_day).alias("deposit_days"),
-        F.sum(days_to_order).alias("days_to_order"),
+        F.sum(F.unix_date(F.to_date("first_deposit"))).alias("deposit_days"),
+        F.sum(F.zeroifnull(F.datediff("first_order", "first_deposit"))).alias("days_to_order"),
     )
     registration_days = F.col("logins") * F.unix_date(F.to_date("registration_date"))
+    days_to_deposit = F.col("deposit_days") - registration_days
+    return users.join(per_user, user).withColumn("days_to_deposit", days_to_deposit)
+
+
+def transitions(funded: DataFrame, registered_since: datetime) -> DataFrame:
+    """Per country, the mean days from registration to first deposit, and from there to first order.
+
+    Both means are over the logins of the ``funded_users``.
+    """
     return (
-        users.where(F.col("registration_date") >= instant(registered_since))
-        .join(per_user, user)
+        funded.where(F.col("registration_date") >= instant(registered_since))
         .groupBy("country")
         .agg(
-            (F.sum(F.col("deposit_days") - registration_days) / F.sum("logins")).alias(
-                "reg_oper_date"
-            ),
+            (F.sum("days_to_deposit") / F.sum("logins")).alias("reg_oper_date"),
             (F.sum("days_to_order") / F.sum("logins")).alias("oper_reg_date"),
             F.count("*").alias("user_count"),
         )

@@ -10,6 +10,7 @@ from tallyhouse.functions.money import is_deposit
 from tallyhouse.operators.constraints import accepted, rejected, screen
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.materialize import cached
+from tallyhouse.operators.narrowing import KeyFilter
 from tallyhouse.operators.ranking import first_per_group, greatest_row
 from tallyhouse.operators.skew import HotKeys, lookup
 from tallyhouse.plans.reports import deposits, funnel
@@ -39,6 +40,13 @@ MILESTONES = TableSpec(
     key=("login",),
     required=("login",),
 )
+FUNDED_USERS = TableSpec(
+    "live",
+    "funded_users",
+    {**USERS.columns, "logins": COUNT, "days_to_deposit": COUNT, "days_to_order": COUNT},
+    key=("uid",),
+    required=("uid",),
+)
 FUNNEL = TableSpec(
     "live",
     "funnel_transition",
@@ -69,7 +77,7 @@ def load_logins(run: Run) -> BatchHandler:
             partial(merge, hub, H_LOGINS, valid),
             partial(append_once, invalid, rejected(screened), batch_id),
         )
-        users = run.read(USERS).select(F.col("uid").alias("user_uid"))
+        users = KeyFilter(valid.select("user_uid"))(run.read(USERS).selectExpr("uid AS user_uid"))
         pairs = valid.groupBy("user_uid", "login").agg(first_load.alias("load_dttm"))
         owned = lookup(pairs, users, HotKeys.of(valid, "user_uid"), "semi", spread_by=["login"])
         latest_type = greatest_row("update_dttm", "account_type")
@@ -106,10 +114,12 @@ def track_first_deposits(run: Run, count: int = 3) -> BatchHandler:
     def handle(batch: DataFrame, batch_id: int) -> None:
         if has_batch(table, batch_id):
             return
-        paid = once_each(batch.where(is_deposit() & F.isnotnull("operation_date")))
-        owners = run.read(LOGINS).withColumnRenamed("user_uid", "uid")
-        earliest = deposits.earliest_per_user(paid, owners, "uid", "login", count)
-        arrivals = earliest.join(run.read(USERS), "uid", "semi")
+        paid = batch.where(is_deposit() & F.isnotnull("operation_date"))
+        logins = KeyFilter(paid.select("login"))(run.read(LOGINS))
+        owners = logins.withColumnRenamed("user_uid", "uid")
+        users = KeyFilter(owners.select("uid"))(run.read(USERS))
+        earliest = deposits.earliest_per_user(once_each(paid), owners, "uid", "login", count)
+        arrivals = earliest.join(users, "uid", "semi")
         if not table.exists:
             table.replace(arrivals, batch_id)
             return
@@ -131,18 +141,24 @@ def funnel_events(operations: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def report_funnel(run: Run) -> BatchHandler:
-    """Keep each login's milestones, and make the funnel report anew from one row per login.
+    """Keep each login's milestones and each funded user's figures, and add those up per country.
 
-    Milestones are minima, which ignore both repeats and the order of arrival.
+    Milestones are minima, which ignore both repeats and the order of arrival. Figures are
+    recomputed whole, for the owners of a batch's logins, so a repeated batch does no harm.
     """
-    milestones, report = run.table(MILESTONES), run.table(FUNNEL)
+    milestones, funded, report = map(run.table, (MILESTONES, FUNDED_USERS, FUNNEL))
 
     def handle(events: DataFrame, batch_id: int) -> None:
         earliest = {name: F.min(name) for name in ("first_deposit", "first_order")}
         merge_once(milestones, events, batch_id, **earliest)
-        funded = milestones.read().where(F.isnotnull("first_deposit"))
-        accounts = funded.join(funnel.real_logins(run.read(LOGINS)), "login")
+        logins, users, concerned = funnel.real_logins(run.read(LOGINS)), run.read(USERS), None
+        if funded.exists:
+            of_owners = KeyFilter(KeyFilter(events.select("login"))(logins).select("uid"))
+            logins, users = of_owners(logins), of_owners(users)
+            concerned = logins.select("login")
+        paid = milestones.read(at_least=concerned).where(F.isnotnull("first_deposit"))
+        funded.upsert(funnel.funded_users(paid.join(logins, "login"), users, "uid"), batch_id)
         since = funnel.lookback_start(run.settings)
-        report.replace(funnel.transitions(accounts, run.read(USERS), "uid", since), batch_id)
+        report.replace(funnel.transitions(funded.read(), since), batch_id)
 
     return handle

@@ -72,7 +72,7 @@ def reconcile(run: Run, comparison: Comparison) -> BatchHandler:
     def handle(batch: DataFrame, batch_id: int) -> None:
         if has_batch(statuses, batch_id):
             return
-        stored = statuses.read()
+        stored = statuses.read(at_least=batch.select("id"))
 
         def candidates(side: str, unmatched: str) -> DataFrame:
             arrived = batch.where(F.col("ledger") == side).select(
