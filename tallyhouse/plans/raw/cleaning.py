@@ -33,11 +33,10 @@ def clean_operations(delivered: DataFrame, logins: DataFrame, users: DataFrame)
     candidates = lookup(
         once, registered.select("login", "registration_date"), hot, spread_by=OPERATIONS.key
     ).where(F.col("operation_date") > F.col("registration_date"))
-    opened_by_deposit = (
-        candidates.groupBy("login")
-        .agg(first_deposit(), F.min("operation_date").alias("first_operation"))
-        .where(F.col("first_deposit") == F.col("first_operation"))
-    )
+    # With the amount in it, both uses of the candidates read the same columns and share a shuffle.
+    opening = F.min(F.struct("operation_date", (~is_deposit()).alias("is_other"), "amount"))
+    openings = candidates.groupBy("login").agg(opening.alias("opening"))
+    opened_by_deposit = openings.where(~F.col("opening.is_other"))
     kept = lookup(candidates, opened_by_deposit, hot, "semi", spread_by=OPERATIONS.key)
     return kept.select(*OPERATIONS.columns)
 

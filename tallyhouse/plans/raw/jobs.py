@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.constraints import require_key, screen
 from tallyhouse.operators.materialize import Written
+from tallyhouse.operators.narrowing import KeyFilter
 from tallyhouse.plans.raw.cleaning import clean_operations, clean_orders
 from tallyhouse.run import Run
 from tallyhouse.settings import DEFAULTS, Settings
@@ -43,7 +44,8 @@ def raw_orders_load(
     Replaces the raw orders table. Malformed rows are quarantined.
     """
     run = Run(spark, input_dir, settings)
-    logins, operations = run.read(LOGINS), run.read(OPERATIONS)
+    of_deliveries = KeyFilter(run.read(LANDING_ORDERS).select("login"))
+    logins, operations = of_deliveries(run.read(LOGINS)), of_deliveries(run.read(OPERATIONS))
     return _load(run, LANDING_ORDERS, ORDERS, lambda rows: clean_orders(rows, logins, operations))
 
 
