@@ -124,15 +124,16 @@ class Table:
     ) -> Written:
         """Insert or replace rows, at most one per key; delete the keys where a condition holds.
 
-        ``keep`` names further columns that describe the change. They come back with the result.
+        ``keep`` names further columns that describe the change. They come back with the result,
+        as do the ``key_bytes`` that a broadcast of the keys would take.
         """
         if not self.spec.key:
             raise ValueError(f"{self.spec.full_name} has no key to upsert by")
         if delete_where is not None:
             rows, keep = rows.withColumn("_deleted", delete_where), [*keep, "_deleted"]
-        elif not self._manifest.settled + self._manifest.upserts:
-            return self.publish(self.draft(rows, keep), progress)
         written = self.draft(rows, keep, key_bytes=broadcast_size(rows.select(*self.spec.key)))
+        if delete_where is None and not (self._manifest.settled or self._manifest.upserts):
+            return self.publish(written, progress)
         self._commit(progress, upserts=self._manifest.upserts + self._listed(written))
         if len(self._manifest.upserts) >= MAX_PENDING_UPSERTS:
             self._fold_upserts()
