@@ -29,7 +29,8 @@ def vectorised(
         for batch in batches:
             yield from map(compute, portions(batch, portion))
 
-    return F.arrow_udf(in_portions, result_type)
+    # The mark only keeps the optimizer from computing the column again for each filter on it.
+    return F.arrow_udf(in_portions, result_type).asNondeterministic()
 
 
 def with_fields(rows: DataFrame, results: Column) -> DataFrame:

@@ -5,23 +5,49 @@ runs without storing the corpus again.
 """
 
 import hashlib
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe
+from tallyhouse.llm import bpe, chat, urls
 from tallyhouse.llm.columns import vectorised
+from tallyhouse.llm.jaccard_join import jaccard_join
 from tallyhouse.llm.language import fit_languages, identify_language
+from tallyhouse.llm.mixing import fit_domains, mix
+from tallyhouse.llm.neighbours import build_index, nearest_neighbours
+from tallyhouse.llm.quality import fit_quality, judge_quality
 from tallyhouse.llm.substring_dedup import remove_repeated_words
 from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
 
+URL_RULES = (
+    urls.UrlRule(urls.ALLOW, "com", "/"),
+    urls.UrlRule(urls.BLOCK, "example.com", "/en/"),
+    urls.UrlRule(urls.ALLOW, "www.example.com", "/en/"),
+    urls.UrlRule(urls.BLOCK, "net", "/es/"),
+    urls.UrlRule(urls.BLOCK, "net", "/fr/"),
+)
+
+_READ_BACK = (
+    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+    "formatted_chars long, n_windows long"
+)
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 
+def embedding_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings, for every embedding whose id is divisible by 20."""
+    vectors = read_table(spark, input_dir, "embeddings")
+    found = nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+    return found.sortWithinPartitions("query_id", "rank")
+
+
 def substring_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document, how many words lie in 20-word windows that occurred earlier, and what is left."""
     docs = read_table(spark, input_dir, "documents").select("doc_id", "text")
@@ -54,6 +80,42 @@ def bpe_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's statistics, and whether the rules and trees learned from the labels keep it."""
+    docs = read_table(spark, input_dir, "documents").select("doc_id", "text")
+    trees = fit_quality(docs, read_table(spark, input_dir, "labels"))
+    return judge_quality(docs, trees).drop("text")
+
+
+def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How often to use each document, so that large languages and sources dominate less."""
+    docs = read_table(spark, input_dir, "documents")
+    classifier = fit_domains(docs.select("text", F.col("lang").alias("domain")))
+    return mix(docs, classifier).select("doc_id", "source", "n_tokens", "posteriors", "rate", "copies")
+
+
+def chat_round_trip(conversations: DataFrame) -> DataFrame:
+    """Format conversations, and read their turns and their text under the loss mask back."""
+    return (
+        chat.format_conversations(conversations, bpe.BytePairTokenizer.load())
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "part", "window")
+        .mapInArrow(_read_back, _READ_BACK)
+    )
+
+
+def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Allow or block each page: by the rules, or else by how much its URL is like unwanted ones."""
+    pages = read_table(spark, input_dir, "pages").select("page_id", "url")
+    judged = urls.filter_urls(pages, urls.fit_url_model(urls.label_by_host_words(pages)), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def jaccard_components(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's component and links, where a link is 85% of 4-word shingles in common."""
+    return jaccard_join(read_table(spark, input_dir, "documents"), words=4, threshold=0.85)
+
+
 def language_id(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's language, as learned from four fifths of them. The others are held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -67,3 +129,37 @@ def _digest_ids(column: pa.Array) -> pa.Array:
     ids, offsets = column.flatten().to_numpy().astype("<u4"), column.offsets.to_numpy()
     rows = pairwise(offsets - offsets[0])
     return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in rows])
+
+
+def _read_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest needs its conversation in order, but holds only one window at a time."""
+    windows = (window for batch in batches for window in batch.to_pylist())
+    digests = (
+        (conv_id, _digest_windows(own)) for conv_id, own in groupby(windows, itemgetter("conv_id"))
+    )
+    while rows := dict(islice(digests, 1000)):
+        batch = pa.RecordBatch.from_pylist(list(rows.values()))
+        yield batch.add_column(0, "conv_id", pa.array(list(rows), pa.int64()))
+
+
+def _digest_windows(windows: Iterable[dict]) -> dict:
+    turns, targets = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = n_windows = 0
+    for window in windows:
+        for role, text in chat.read_turns(window["text"])[window["n_repeated"] :]:
+            turns.update(f"{role}\n{text}\n".encode())
+            n_turns += 1
+        for span in window["loss_spans"]:
+            target = chat.unescape(window["text"][span["start"] : span["end"]])
+            targets.update(target.encode())
+            loss_chars += len(target)
+        formatted_chars += len(window["text"])
+        n_windows += 1
+    return {
+        "n_turns": n_turns,
+        "turns_sha256": turns.hexdigest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": targets.hexdigest(),
+        "formatted_chars": formatted_chars,
+        "n_windows": n_windows,
+    }
