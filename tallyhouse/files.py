@@ -1,6 +1,8 @@
 """Small files and scratch folders on whatever file system the cluster is configured with."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -16,6 +18,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark.sparkContext, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder that goes, with all that was put there, when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    file_system, path = _locate(spark.sparkContext, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """A location with its file system and full path, which the catalog and readers take alike."""
     file_system, path = _locate(spark.sparkContext, location)
@@ -24,15 +38,23 @@ def absolute(spark: SparkSession, location: str) -> str:
 
 def list_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files and folders that match a glob pattern, in order."""
-    return [status.getPath().getName() for status in _glob(spark, pattern)]
+    file_system, path = _locate(spark.sparkContext, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(path) or []]
 
 
-def read_last(spark: SparkSession, pattern: str) -> str | None:
-    """The text of the last file, by name, that matches a glob pattern."""
-    matches = _glob(spark, pattern)
-    if not matches:
-        return None
-    file_system, path = _locate(spark.sparkContext, matches[-1].getPath().toString())
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark.sparkContext, location)
+    return file_system.exists(path)
+
+
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in a file or below a folder; 0 if there is none."""
+    file_system, path = _locate(spark.sparkContext, location)
+    return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    file_system, path = _locate(spark.sparkContext, location)
     stream = file_system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -40,15 +62,21 @@ def read_last(spark: SparkSession, pattern: str) -> str | None:
         stream.close()
 
 
-def create_once(spark: SparkSession, location: str, text: str) -> bool:
-    """Create a file that appears whole or not at all. False if it exists already."""
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a file that does not exist yet."""
     file_system, path = _locate(spark.sparkContext, location)
-    draft = path.suffix(f".{uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    stream = file_system.create(path, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def create_once(spark: SparkSession, location: str, text: str) -> bool:
+    """Create a file that appears whole or not at all. False if it exists already."""
+    file_system, path = _locate(spark.sparkContext, location)
+    draft = path.suffix(f".{uuid4().hex}.draft")
+    write_text(spark, draft.toString(), text)
     return not file_system.exists(path) and file_system.rename(draft, path)
 
 
@@ -80,11 +108,6 @@ def _scratch_root(context: SparkContext, shared_folder: str) -> str:
     return root
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[JavaObject]:
-    file_system, path = _locate(spark.sparkContext, pattern)
-    return file_system.globStatus(path) or []
-
-
 def _locate(context: SparkContext, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path

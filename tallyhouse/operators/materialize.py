@@ -1,13 +1,14 @@
 """Keeping an intermediate result where the loss of an executor cannot take it."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.files import scratch_folder
+from tallyhouse.files import scratch_folder, temporary_folder
 
 
 class Written(NamedTuple):
@@ -45,6 +46,13 @@ def materialize(rows: DataFrame, **measures: Column) -> Written:
     return write_folder(rows, scratch_folder(rows.sparkSession, "step"), **measures)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], Written]]:
+    """A ``materialize`` for large steps, whose tables are removed when the block ends."""
+    with temporary_folder(spark, "steps") as folder:
+        yield lambda rows: write_folder(rows, f"{folder}/{uuid4().hex}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share rows between the actions of a block. Lost partitions are computed again."""

@@ -1,6 +1,7 @@
 """The small, numbered file that says which Parquet folders make up a table."""
 
 import json
+from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
 from typing import Any, Self
 
@@ -8,8 +9,8 @@ from pyspark.sql import SparkSession
 
 from tallyhouse import files
 
-# How far a table's writer has come: a stream's batch id, or the time of a scheduled run.
-Progress = int | str | None
+# How far a table's writer has come: a stream's batch id, or what a batch job has taken in.
+Progress = int | str | dict[str, Any] | None
 
 
 class ConcurrentWrite(RuntimeError):
@@ -38,13 +39,27 @@ class Manifest:
 
     @classmethod
     def newest(cls, spark: SparkSession, path: str) -> Self:
-        """A table's current manifest; version 0 if it was never written."""
-        values = json.loads(files.read_last(spark, f"{path}/_version-*.json") or "{}")
+        """A table's current manifest; version 0 if it was never written.
+
+        Versions have no gaps, so the last is found by doubling and halving, without a listing.
+        """
+
+        def is_free(version: int) -> bool:
+            return not files.exists(spark, _location(path, version))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        version = bisect_left(range(bound), True, bound // 2 + 1, key=is_free) - 1
+        values = json.loads(files.read_text(spark, _location(path, version))) if version else {}
         for kind in ("settled", "upserts"):
             values[kind] = tuple(Folder(**folder) for folder in values.get(kind, ()))
         return cls(**values)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        location = f"{path}/_version-{self.version:010d}.json"
-        if not files.create_once(spark, location, json.dumps(asdict(self))):
+        if not files.create_once(spark, _location(path, self.version), json.dumps(asdict(self))):
             raise ConcurrentWrite(f"{path} has a version {self.version} already")
+
+
+def _location(path: str, version: int) -> str:
+    return f"{path}/_version-{version:010d}.json"
