@@ -12,11 +12,12 @@ Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
 """
 
 from collections import defaultdict
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 from hashlib import blake2b
 from itertools import pairwise
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from tallyhouse.llm.divide_skip import InvertedLists
 from tallyhouse.llm.shards import NO_ID, SHARD_BYTES, Shard, Shards, read_verdicts, row_key
 from tallyhouse.llm.texts import Texts, lists
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.materialize import materialize
+from tallyhouse.operators.materialize import Written, materialize, temporary_steps
 from tallyhouse.operators.narrowing import broadcast_if_it_fits, broadcast_size
 
 # A block holds about this many sets; a set of over _SET_SHINGLES shingles counts as several.
@@ -63,22 +64,21 @@ def jaccard_join(
     Exact copies cost no more than other texts. Counting the links among *different* near copies
     takes a comparison of each pair, spread over tasks; ``drop_near_duplicates`` avoids that.
     """
-    join = _Join.of(docs, _Rule(words, Fraction(str(threshold))), shard_bytes, block_sets)
-    forest = join.search(join.visits)
-    links = forest.groupBy("set_id").agg(F.sum("links").alias("links"))
-    distinct = join.candidates.groupBy("set_id").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
-    )
-    labelled = _with_component(distinct, connected_components(forest.select("set_id", "root")))
-    names = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    found = labelled.join(names, "component").join(links, "set_id", "left")
-    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-    alone = join.sets.where(F.isnull("set_id"))
-    return (
-        join.candidates.join(found, "set_id")
-        .select("doc_id", "n_shingles", "component_id", n_links.alias("n_links"))
-        .union(alone.select("doc_id", "n_shingles", "doc_id", F.lit(0)))
-    )
+    with _joining(docs, words, threshold, shard_bytes, block_sets) as join:
+        forest = join.search(join.visits)
+        links = forest.groupBy("set_id").agg(F.sum("links").alias("links"))
+        distinct = join.candidates.groupBy("set_id").agg(
+            F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
+        )
+        labelled = _with_component(distinct, connected_components(forest.select("set_id", "root")))
+        names = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+        found = labelled.join(links, "set_id", "left").join(names, "component")
+        n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
+        linked = join.candidates.join(found, "set_id").select(
+            "doc_id", "n_shingles", "component_id", n_links.alias("n_links")
+        )
+        alone = join.sets.where(F.isnull("set_id")).select("doc_id", "n_shingles", "doc_id", F.lit(0))
+        return materialize(linked.union(alone)).rows
 
 
 def drop_near_duplicates(
@@ -93,20 +93,20 @@ def drop_near_duplicates(
     A null id ranks last, a tie goes by a hash of the text, and of repeated rows one stays. Rows
     without a word link with nothing, so they all stay. All columns are returned as they came.
     """
-    join = _Join.of(docs, _Rule(words, Fraction(str(threshold))), shard_bytes, block_sets)
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    rows = (
-        _with_component(join.candidates, join.components())
-        .groupBy("component", F.struct(rank.alias("rank"), "row_key").alias("row"))
-        .count()
-    )
-    firsts = rows.groupBy("component").agg(F.min("row").alias("first"))
-    contested = (
-        rows.join(firsts, "component")
-        .where((F.col("row") != F.col("first")) | (F.col("count") > 1))
-        .select("row.*", (F.col("row") == F.col("first")).alias("stays"))
-    )
-    measured = materialize(contested, size=broadcast_size(contested), stay=F.count_if("stays"))
+    with _joining(docs, words, threshold, shard_bytes, block_sets) as join:
+        rows = (
+            _with_component(join.candidates, join.components())
+            .groupBy("component", F.struct(rank.alias("rank"), "row_key").alias("row"))
+            .count()
+        )
+        firsts = rows.groupBy("component").agg(F.min("row").alias("first"))
+        contested = (
+            rows.join(firsts, "component")
+            .where((F.col("row") != F.col("first")) | (F.col("count") > 1))
+            .select("row.*", (F.col("row") == F.col("first")).alias("stays"))
+        )
+        measured = materialize(contested, size=broadcast_size(contested), stay=F.count_if("stays"))
 
     def among(keys: DataFrame, how: str) -> DataFrame:
         same = [rank == keys["rank"], row_key() == keys["row_key"]]
@@ -213,25 +213,7 @@ class _Join:
     sets: DataFrame
     visits: DataFrame
     block_load: int
-
-    @classmethod
-    def of(cls, docs: DataFrame, rule: _Rule, shard_bytes: int, block_sets: int) -> Self:
-        shards = Shards.of(docs.select("doc_id", "text"), shard_bytes)
-        frequencies = shards.census(rule.count, _frequency_class)
-        sets = materialize(shards.meet(frequencies, rule.describe, _SETS)).rows
-        load = F.greatest("n_shingles", F.lit(_SET_SHINGLES)).alias("load")
-        prefixes = (
-            sets.where(F.isnotnull("set_id"))
-            .select("set_id", load, "prefix")
-            .dropDuplicates(["set_id"])
-            .select("set_id", "load", F.explode("prefix").alias("shingle"))
-        )
-        groups = prefixes.groupBy("shingle").agg(
-            F.min("set_id").alias("group"), F.count("*").alias("sets")
-        )
-        met = prefixes.join(groups.where(F.col("sets") > 1), "shingle")
-        visits = materialize(met.select("set_id", "load", "group").distinct()).rows
-        return cls(rule, sets, visits.withColumn("settled", F.lit(False)), block_sets * _SET_SHINGLES)
+    keep: Callable[[DataFrame], Written]
 
     @property
     def candidates(self) -> DataFrame:
@@ -266,7 +248,7 @@ class _Join:
             )
         )
         forest = tiles.groupBy("group", "low", "high").applyInArrow(search_tile, _FOREST)
-        return materialize(forest).rows
+        return self.keep(forest).rows
 
     def components(self) -> DataFrame:
         """The connected sets, in time that grows only linearly with a group of near copies.
@@ -285,7 +267,7 @@ class _Join:
             F.count("*").alias("components"),
         )
         divided = members.join(largest.where(F.col("components") > 1), "group")
-        again = materialize(divided.withColumn("settled", F.col("component") == F.col("largest")))
+        again = self.keep(divided.withColumn("settled", F.col("component") == F.col("largest")))
         if not again.row_count:
             return components
         return connected_components(components.union(self.search(again.rows).drop("links")))
@@ -313,6 +295,32 @@ class _Join:
         return visits.join(blocks, "group").groupBy("set_id").agg(F.collect_list(seat).alias("seats"))
 
 
+@contextmanager
+def _joining(
+    docs: DataFrame, words: int, threshold: float, shard_bytes: int, block_sets: int
+) -> Iterator[_Join]:
+    """Prepare a join. Its tables last until the block ends."""
+    rule = _Rule(words, Fraction(str(threshold)))
+    shards = Shards.of(docs.select("doc_id", "text"), shard_bytes)
+    with temporary_steps(docs.sparkSession) as keep:
+        frequencies = shards.census(rule.count, _frequency_class)
+        sets = keep(shards.meet(frequencies, rule.describe, _SETS)).rows
+        load = F.greatest("n_shingles", F.lit(_SET_SHINGLES)).alias("load")
+        prefixes = (
+            sets.where(F.isnotnull("set_id"))
+            .select("set_id", load, "prefix")
+            .dropDuplicates(["set_id"])
+            .select("set_id", "load", F.explode("prefix").alias("shingle"))
+        )
+        groups = prefixes.groupBy("shingle").agg(
+            F.min("set_id").alias("group"), F.count("*").alias("sets")
+        )
+        met = prefixes.join(groups.where(F.col("sets") > 1), "shingle")
+        visits = keep(met.select("set_id", "load", "group").distinct()).rows
+        unsettled = visits.withColumn("settled", F.lit(False))
+        yield _Join(rule, sets, unsettled, block_sets * _SET_SHINGLES, keep)
+
+
 def _frequency_class(_keys: np.ndarray, _holders: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """One byte that orders shingles by how many texts have them. It is 0 for a single text."""
     return np.minimum(np.ceil(6 * np.log2(texts)), 255).astype(np.uint8)
