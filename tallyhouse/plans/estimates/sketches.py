@@ -17,8 +17,6 @@ from tallyhouse.sources.spec import COUNT, DATE, TableSpec
 _HLL_BITS = 14
 # KLL sketches of this size misplace a quantile by less than 0.1% of the rows.
 _KLL_SIZE = 4096
-# percentile_approx misplaces a quantile by at most one in this many rows.
-_RANK_ACCURACY = 2000
 # Every input task makes a sketch per group. They are merged in this many lanes before the lanes
 # are, so that no single task has to take in all sketches of a group.
 _MERGE_LANES = 256
@@ -94,16 +92,21 @@ def amount_quantiles(ledger: DataFrame) -> DataFrame:
 def wait_percentiles(users: DataFrame, logins: DataFrame, operations: DataFrame) -> DataFrame:
     """Per country, the median and 90th percentile of the hours to a user's first real deposit."""
     wait = seconds_between(F.col("registration_date"), F.col("first_deposit")).cast("double")
-    quantiles = F.percentile_approx(wait / SECONDS_PER_HOUR, [0.5, 0.9], _RANK_ACCURACY)
+    quantiles = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias(f"p{percent}_hours")
+        for percent in (50, 90)
+    ]
     return (
         users.where(F.col("registration_date").isNotNull())
         .join(first_real_deposits(logins, operations), "uid")
-        .groupBy("country")
+        .groupBy("country", _lane())
         .agg(
-            F.count("*").alias("user_count"),
-            quantiles[0].alias("p50_hours"),
-            quantiles[1].alias("p90_hours"),
+            F.count("*").alias("users"),
+            F.kll_sketch_agg_double(wait / SECONDS_PER_HOUR, _KLL_SIZE).alias("sketch"),
         )
+        .groupBy("country")
+        .agg(F.sum("users").alias("user_count"), F.kll_merge_agg_double("sketch").alias("sketch"))
+        .select("country", "user_count", *quantiles)
     )
 
 

@@ -3,7 +3,8 @@
 A user's habits are the mean and spread of the logarithm of their amounts, and the share of their
 operations in each part of the day. They are blended with everybody's habits, so that a user with
 little or no history is judged by the crowd. Scores are log-likelihood ratios: a score of ``s``
-means ``e**s`` times less likely than the user's most typical operation.
+means ``e**s`` times less likely than the user's most typical operation. An amount of zero or less
+is wrong by anybody's habits, so it is reported as such and neither scored nor learned from.
 """
 
 from collections import Counter
@@ -13,12 +14,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.rules import first_that_holds
 from tallyhouse.operators.skew import HotKeys, lookup
 from tallyhouse.plans.reconcile.matching import STRICT, pair_up
 from tallyhouse.sources.inputs import LEDGER_VALUES
 
 # A thousand times less likely than a typical operation.
 UNUSUAL_SCORE = 6.9
+# A part of the day that a user chooses thirty times less often than the favourite is odd by itself.
+UNUSUAL_TIMING_SCORE = 3.4
 
 _DAY_PARTS = 6
 _PART_COLUMNS = [f"part_{part}" for part in range(_DAY_PARTS)]
@@ -72,15 +76,23 @@ def anomaly_scores(source: DataFrame, target: DataFrame, history: DataFrame) ->
     timing_score = F.log(F.array_max(habit) / F.get(habit, _day_part()))
 
     score = F.coalesce(amount_score, F.lit(0)) + F.coalesce(timing_score, F.lit(0))
-    return operations.select(
+    scored = operations.select(
         "id",
         *LEDGER_VALUES,
         "history_rows",
-        _rounded(F.signum(usual_size) * F.expm1(F.abs(usual_size)), 2).alias("usual_amount"),
+        _rounded(F.expm1(usual_size), 2).alias("usual_amount"),
         _rounded(amount_score, 4).alias("amount_score"),
         _rounded(timing_score, 4).alias("timing_score"),
         _rounded(score, 4).alias("score"),
-    ).withColumn("unusual", F.col("score") >= UNUSUAL_SCORE)
+    )
+    is_unlikely, timing = F.col("score") >= UNUSUAL_SCORE, F.zeroifnull("timing_score")
+    reasons = {
+        "amount_not_positive": F.col("amount") <= 0,
+        "unusual_amount": is_unlikely & (F.col("amount_score") >= timing),
+        "unusual_hour": is_unlikely | (timing >= UNUSUAL_TIMING_SCORE),
+    }
+    explained = scored.withColumn("reason", first_that_holds(reasons))
+    return explained.withColumn("unusual", F.isnotnull("reason"))
 
 
 def _rounded(value: Column, decimals: int) -> Column:
@@ -90,7 +102,7 @@ def _rounded(value: Column, decimals: int) -> Column:
 
 def _size() -> Column:
     amount = F.col("amount").cast("double")
-    return F.signum(amount) * F.log1p(F.abs(amount))
+    return F.when(amount > 0, F.log1p(amount))
 
 
 def _day_part() -> Column:
@@ -104,7 +116,7 @@ def _traits() -> list[Column]:
 def _learn_crowd(history: DataFrame) -> _Crowd:
     """Quartiles, unlike mean and variance, are not moved by the anomalies in the history.
 
-    They are read off a histogram, which the range of the amounts' type limits to some 1,100 sizes.
+    They are read off a histogram, which the range of the amounts' type limits to some 550 sizes.
     """
     size_class = F.rint(_size() / _SIZE_RESOLUTION) * _SIZE_RESOLUTION
     sizes, parts = Counter(), Counter(range(_DAY_PARTS))

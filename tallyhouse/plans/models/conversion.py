@@ -1,52 +1,56 @@
 """Which newly registered users will make a deposit soon.
 
-The model is a logistic regression on a user's kinds of logins and country. Both are categories, so
-one aggregation reduces any number of users to a few thousand cells of counts, and these determine
-the model exactly. It therefore comes out the same however the users are split over tasks.
+The model is a logistic regression on a user's kinds of logins and exact country. Both are
+categories, so one aggregation reduces any number of users to weighted cells that determine the
+model. It therefore comes out the same however the users are split over tasks.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from math import ceil, sqrt
 
-import numpy as np
+import pyarrow as pa
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import is_deposit
 from tallyhouse.functions.times import instant
+from tallyhouse.operators.frames import literal_rows, union_all
 from tallyhouse.operators.materialize import materialize
+from tallyhouse.operators.narrowing import measured_lookup
 from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.inputs import REAL
 
+log = logging.getLogger(__name__)
+
 HORIZON = timedelta(days=14)
 
-# Countries are hashed into this many slots, which bounds the cells whatever the data holds.
-_COUNTRY_SLOTS = 1024
 # Each trait as a condition, with the precision of the normal prior on its weight. The prior keeps
 # the weight of a rare trait or country near zero, and fades as the data grows.
 _TRAITS = {
-    "true": 0.05,
-    "real_logins >= 1": 0.05,
-    "real_logins >= 2": 2.0,
-    "real_logins >= 3": 2.0,
-    "logins > real_logins": 2.0,
+    "one_real": ("real_logins >= 1", 0.05),
+    "two_real": ("real_logins >= 2", 2.0),
+    "three_real": ("real_logins >= 3", 2.0),
+    "other_kinds": ("logins > real_logins", 2.0),
 }
 _COUNTRY_PRECISION = 2.0
-_MAX_NEWTON_STEPS = 50
+# Each outcome gets this much of an imagined user, so that the fit exists if one never occurs.
+_PRIOR_USERS = 0.1
+_MAX_ITERATIONS = 500
+_CELLS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
 class ConversionModel:
-    trait_weights: list[float]
-    country_weights: list[float]
+    """``countries`` has a ``country_weight`` for each ``place`` that was seen in training."""
 
-    def probability(self) -> Column:
-        """A user's chance of converting. It uses the country and the logins, never operations."""
-        weights = ", ".join(f"{weight!r}D" for weight in self.country_weights)
-        log_odds = F.get(F.expr(f"array({weights})"), _country_slot())
-        for trait, weight in zip(_traits(), self.trait_weights, strict=True):
-            log_odds += trait * weight
-        return F.round(1 / (1 + F.exp(-log_odds)), 6)
+    intercept: float
+    trait_weights: dict[str, float]
+    countries: DataFrame
 
 
 def conversion_scores(
@@ -55,7 +59,7 @@ def conversion_scores(
     """Each judged user's chance of converting, learned from the users outside the holdout."""
     labelled = materialize(labelled_users(users, logins, operations, complete_until)).rows
     model = fit(labelled.where(~F.col("holdout")))
-    return labelled.select("uid", "converted", "holdout", model.probability().alias("probability"))
+    return with_probability(labelled, model).select("uid", "converted", "holdout", "probability")
 
 
 def labelled_users(
@@ -85,39 +89,54 @@ def labelled_users(
 
 
 def fit(training: DataFrame) -> ConversionModel:
-    """The most probable weights for some labelled users."""
-    cells = training.groupBy(_country_slot(), *_traits()).agg(F.count("*"), F.count_if("converted"))
-    table = np.array(sorted(cells.collect()), dtype=np.int64).reshape(-1, len(_TRAITS) + 3)
-    slots, slot_of_cell = np.unique(table[:, 0], return_inverse=True)
-    features = np.hstack([table[:, 1:-2], np.eye(len(slots))[slot_of_cell]])
-    precisions = np.array([*_TRAITS.values(), *[_COUNTRY_PRECISION] * len(slots)])
-
-    weights = _newton(features, table[:, -2], table[:, -1], precisions)
-    by_slot = np.zeros(_COUNTRY_SLOTS)
-    by_slot[slots] = weights[len(_TRAITS) :]
-    return ConversionModel(weights[: len(_TRAITS)].tolist(), by_slot.tolist())
-
-
-def _traits() -> list[Column]:
-    return [F.expr(condition).cast("int") for condition in _TRAITS]
-
-
-def _country_slot() -> Column:
-    return F.pmod(F.hash("country"), _COUNTRY_SLOTS)
-
-
-def _newton(
-    features: np.ndarray, users: np.ndarray, converted: np.ndarray, precisions: np.ndarray
-) -> np.ndarray:
-    weights = np.zeros(len(precisions))
-    for _ in range(_MAX_NEWTON_STEPS):
-        chance = 1 / (1 + np.exp(-features @ weights))
-        slope = features.T @ (converted - users * chance) - precisions * weights
-        curvature = (features.T * (users * chance * (1 - chance))) @ features + np.diag(precisions)
-        step = np.linalg.solve(curvature, slope)
-        longest = np.abs(step).max()
-        # Far from the optimum a full step can overshoot.
-        weights += step / max(1.0, longest)
-        if longest < 1e-9:
-            break
-    return weights
+    """The most probable weights for some labelled users. Every country has one of its own."""
+    inputs = _inputs()
+    counted = training.withColumns(inputs).groupBy(*inputs, "converted").count()
+    outcomes = [(outcome, _PRIOR_USERS, "imagined") for outcome in (False, True)]
+    imagined = literal_rows(training.sparkSession, outcomes, "converted boolean, count double, place string")
+    cells = materialize(union_all([counted, imagined]).fillna(0), users=F.sum("count"))
+    # Sums of doubles depend on their order, so the layout is made to depend on the cells only.
+    laid_out = (
+        cells.rows.repartition(ceil(cells.row_count / _CELLS_PER_TASK), "place")
+        .sortWithinPartitions(*inputs, "converted")
+        .withColumn("label", F.col("converted").cast("double"))
+    )
+    stages = [
+        StringIndexer(
+            inputCol="place", outputCol="number", stringOrderType="alphabetAsc", handleInvalid="keep"
+        ),
+        OneHotEncoder(inputCol="number", outputCol="countries"),
+        VectorAssembler(inputCols=[*_TRAITS, "countries"], outputCol="features"),
+        LogisticRegression(
+            weightCol="count",
+            regParam=_COUNTRY_PRECISION / round(cells.measures["users"], 1),
+            standardization=False,
+            maxIter=_MAX_ITERATIONS,
+            tol=1e-9,
+        ),
+    ]
+    indexer, *_, regression = Pipeline(stages=stages).fit(laid_out).stages
+    if regression.summary.totalIterations >= _MAX_ITERATIONS:
+        log.warning("the conversion model has not converged after %d iterations", _MAX_ITERATIONS)
+    weights = regression.coefficients.toArray().tolist()
+    countries = pa.table({"place": indexer.labels, "country_weight": weights[len(_TRAITS) :]})
+    stored = training.sparkSession.createDataFrame(countries)
+    return ConversionModel(regression.intercept, dict(zip(_TRAITS, weights)), stored)
+
+
+def with_probability(users: DataFrame, model: ConversionModel) -> DataFrame:
+    """Add each user's chance of converting. It uses the country and the logins, never operations."""
+    described = users.withColumns(_inputs())
+    placed = measured_lookup(described, model.countries, "place", "left", spread_by=users.columns)
+    traits = sum(F.col(name) * weight for name, weight in model.trait_weights.items())
+    log_odds = model.intercept + traits + F.zeroifnull("country_weight")
+    return placed.select(*users.columns, F.round(1 / (1 + F.exp(-log_odds)), 6).alias("probability"))
+
+
+def _inputs() -> dict[str, Column]:
+    """All weights share one penalty, so a trait with a weaker prior is scaled up instead."""
+    traits = {
+        name: F.expr(condition).cast("double") * sqrt(_COUNTRY_PRECISION / precision)
+        for name, (condition, precision) in _TRAITS.items()
+    }
+    return {"place": F.coalesce(F.concat(F.lit("in "), "country"), F.lit("nowhere")), **traits}

@@ -53,7 +53,7 @@ def ledger_anomaly_scores(
     A wrong operation that was copied faithfully passes every reconciliation. Here each one gets an
     ``amount_score`` and a ``timing_score`` from the user's ``history_rows`` in the store. Their sum
     is the ``score``, and ``unusual`` marks what is a thousand times less likely than the user's
-    norm.
+    norm, at a rare hour, or not positive. ``reason`` says which.
     """
     run = Run(spark, input_dir, settings)
     return anomalies.anomaly_scores(run.read(SOURCE), run.read(TARGET), run.read_store())

@@ -1,5 +1,6 @@
 """Segments of users with similar deposit and withdrawal behaviour."""
 
+import logging
 from functools import partial
 from math import ceil
 
@@ -12,15 +13,16 @@ from tallyhouse.functions.money import deposit_amount, total_or_zero, withdrawal
 from tallyhouse.operators.materialize import Written, cached, materialize
 from tallyhouse.session import together
 
+log = logging.getLogger(__name__)
+
 FIGURES = ("deposit_count", "withdrawal_count", "deposit_total", "withdrawal_total")
 
 # A start may settle in a local optimum, so the best of several is taken. Spread-out starting
 # centres are rarely bad, but tend to end alike; random ones find what they miss.
 _STARTS = ("k-means||", "random") * 4
-# Users whose figures are within some 5% of each other are trained on as one weighted point. If
-# that leaves too few points to tell segments apart, only equal users are.
-_GRID_STEPS = (0.05, 1e-14)
-_ENOUGH_POINTS = 100
+# A fit has converged once no centre moves by more than this share of the points' spread.
+_TOLERANCE = 1e-4
+_MAX_ITERATIONS = 200
 _POINTS_PER_TASK = 50_000
 
 
@@ -40,14 +42,15 @@ def behaviour(ledger: DataFrame) -> DataFrame:
 def segment_users(ledger: DataFrame, seed: int, segments: int = 5) -> DataFrame:
     """Each user's figures and ``segment``, by k-means on the figures' logarithms.
 
-    Segments are numbered from the least active to the most active. The iterations run on a grid of
-    weighted points, whose size depends on the range of the figures and not on the number of users.
+    Segments are numbered from the least active to the most active. Users with equal figures are
+    trained on as one point, weighted by their number.
     """
     users = materialize(behaviour(ledger)).rows
-    grid = _weighted_points(users)
-    if grid.row_count < 2:
+    distinct = users.select(*_logarithms()).toDF(*FIGURES).groupBy(*FIGURES).count()
+    weighted = materialize(distinct, spread=F.sqrt(sum(map(F.var_pop, FIGURES))))
+    if weighted.row_count < 2:
         return users.withColumn("segment", F.lit(0))
-    model = _best_fit(grid, min(segments, grid.row_count), seed)
+    model = _best_fit(weighted, min(segments, weighted.row_count), seed)
 
     activity = [centre.sum() for centre in model.clusterCenters()]
     ranked = sorted(range(len(activity)), key=activity.__getitem__)
@@ -60,28 +63,23 @@ def _logarithms() -> list[Column]:
     return [F.log1p(F.col(name).cast("double")) for name in FIGURES]
 
 
-def _weighted_points(users: DataFrame) -> Written:
-    for step in _GRID_STEPS:
-        snapped = users.select(*[F.rint(value / step) * step for value in _logarithms()])
-        grid = materialize(snapped.toDF(*FIGURES).groupBy(*FIGURES).count())
-        if grid.row_count >= _ENOUGH_POINTS:
-            break
-    return grid
-
-
-def _best_fit(grid: Written, segments: int, seed: int) -> KMeansModel:
+def _best_fit(weighted: Written, segments: int, seed: int) -> KMeansModel:
     # Starting centres are sampled by position, so the layout is made to depend on the points only.
     points = (
-        grid.rows.repartition(ceil(grid.row_count / _POINTS_PER_TASK), *FIGURES)
+        weighted.rows.repartition(ceil(weighted.row_count / _POINTS_PER_TASK), *FIGURES)
         .sortWithinPartitions(*FIGURES)
         .select(array_to_vector(F.array(*FIGURES)).alias("features"), "count")
     )
     # One sampling step per segment finds enough different centres even beside far outliers.
-    kmeans = KMeans(k=segments, initSteps=segments, weightCol="count", maxIter=40, tol=0.01)
+    kmeans = KMeans(k=segments, initSteps=segments, weightCol="count", maxIter=_MAX_ITERATIONS)
+    kmeans.setTol(_TOLERANCE * weighted.measures["spread"])
     fits = [
         partial(kmeans.fit, points, {kmeans.initMode: mode, kmeans.seed: seed + number})
         for number, mode in enumerate(_STARTS)
     ]
     with cached(points):
         models = together(points.sparkSession, *fits)
-    return min(models, key=lambda model: model.summary.trainingCost)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= _MAX_ITERATIONS:
+        log.warning("the segments have not converged after %d iterations", _MAX_ITERATIONS)
+    return best

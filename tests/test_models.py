@@ -87,8 +87,23 @@ def test_the_fit_recovers_known_rates_even_where_nobody_converts(spark):
         "id % 2 * (id % 3 * 0.3 + 0.2) AS rate",
         "id div 6 % 10 < rate * 10 AS converted",
     )
-    error = F.abs(conversion.fit(users).probability() - F.col("rate"))
-    assert users.agg(F.max(error)).first()[0] < 0.001
+    assert largest_error(users) < 0.001
+
+
+def test_any_number_of_countries_are_kept_apart(spark):
+    users = spark.range(600_000).selectExpr(
+        "string(id % 1500) AS country",
+        "1 AS real_logins",
+        "1 AS logins",
+        "id % 2 * 0.6 + 0.2 AS rate",
+        "id div 1500 % 10 < rate * 10 AS converted",
+    )
+    assert largest_error(users) < 0.01
+
+
+def largest_error(users):
+    scored = conversion.with_probability(users, conversion.fit(users))
+    return scored.agg(F.max(F.abs(F.col("probability") - F.col("rate")))).first()[0]
 
 
 def test_segments_carry_exact_figures_and_keep_equal_users_together(spark, any_dir):
@@ -116,8 +131,7 @@ def means(points, labels):
     return np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
 
 
-def test_segments_are_settled_near_the_best_of_many_starts_and_repeatable(spark, sample_dir):
-    found = jobs.user_segments(spark, sample_dir).collect()
+def assert_settled_near_the_best_of_many_starts(found):
     points = np.log1p([[float(row[name]) for name in FIGURES] for row in found])
     segments = np.array([row.segment for row in found])
     distances = squared_distances(points, means(points, segments))
@@ -131,6 +145,22 @@ def test_segments_are_settled_near_the_best_of_many_starts_and_repeatable(spark,
         costs.append(squared_distances(points, centres).min(axis=1).sum())
     assert distances[np.arange(len(points)), segments].sum() <= 1.2 * min(costs)
 
+
+def test_a_dense_crowd_of_users_is_divided_as_well(spark):
+    crowd = spark.range(50_000).selectExpr(
+        "id", "(id % 250 - 125) * 0.00019 AS paid", "(id div 250 - 100) * 0.00024 AS taken"
+    )
+    around = spark.range(121).selectExpr("-1 - id", "(id % 11 - 5) * 0.05", "(id div 11 - 5) * 0.05")
+    ledger = crowd.union(around).selectExpr(
+        "string(id) AS user_id",
+        "stack(2, 'deposit', exp(7 + paid), 'withdrawal', exp(7 + taken)) AS (operation_type, amount)",
+    )
+    assert_settled_near_the_best_of_many_starts(segment_users(ledger, DEFAULTS.seed).collect())
+
+
+def test_segments_of_the_sample_are_good_and_repeatable(spark, sample_dir):
+    found = jobs.user_segments(spark, sample_dir).collect()
+    assert_settled_near_the_best_of_many_starts(found)
     reordered = read_input(spark, sample_dir, STORE).repartition(7)
     assert bag(segment_users(reordered, DEFAULTS.seed)) == bag(found)
 
@@ -165,7 +195,7 @@ def test_planted_anomalies_stand_out_from_each_users_own_habits(spark, input_dir
         history += [operation("past", user, amount, hour) for _ in range(200)]
         ledger += [operation("usual", user, amount, hour) for _ in range(10)]
         ledger += [operation("amount", user, odd_amount, hour)]
-        ledger += [operation("hour", user, amount, odd_hour)]
+        ledger += [operation("hour", user, amount, odd_hour), operation("zero", user, 0, hour)]
     write_inputs(
         input_dir,
         tb_operations_source=ledger,
@@ -176,6 +206,7 @@ def test_planted_anomalies_stand_out_from_each_users_own_habits(spark, input_dir
     for row in jobs.ledger_anomaly_scores(spark, input_dir).collect():
         scored[row.id.partition("-")[0]].append(row)
         assert row.history_rows == 200
-    assert all(row.unusual for row in scored["amount"])
+    reasons = {"amount": "unusual_amount", "hour": "unusual_hour", "zero": "amount_not_positive"}
+    assert all(row.unusual and row.reason == reasons[kind] for kind in reasons for row in scored[kind])
     assert not any(row.unusual for row in scored["usual"])
     assert min(row.score for row in scored["hour"]) > max(row.score for row in scored["usual"])
