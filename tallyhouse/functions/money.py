@@ -51,6 +51,11 @@ def signed_amount() -> Column:
     return deposit_amount().when(is_withdrawal(), -F.col("amount"))
 
 
+def booked_amount() -> Column:
+    """A journal row's amount, negated if its ``sign`` says that the row was taken out."""
+    return F.when(F.col("sign") < 0, -F.col("amount")).otherwise(F.col("amount"))
+
+
 def deviation_percent(one: Column, other: Column) -> Column:
     """``100 - 100 * smaller / larger`` of two signed amounts, rounded to four decimals.
 

@@ -1,16 +1,13 @@
 """Constraints that Parquet cannot enforce by itself."""
 
-import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import Rules, any_of, first_that_holds
 from tallyhouse.operators.materialize import materialize
-from tallyhouse.operators.narrowing import KeyFilter
-
-log = logging.getLogger(__name__)
+from tallyhouse.operators.narrowing import KeyFilter, measured_lookup
 
 REASON = "reject_reason"
 
@@ -38,10 +35,10 @@ def any_null(columns: Sequence[str]) -> Column:
 
 def require_key(
     rows: DataFrame, key: Sequence[str], table_name: str, allow_copies: bool = False
-) -> None:
+) -> bool:
     """Raise ``ConstraintViolation`` unless the key is filled and unique in all rows.
 
-    With ``allow_copies``, rows that are equal in every column only cause a warning.
+    With ``allow_copies``, rows that are equal in every column pass, and the result says if any do.
 
     Only hashes are shuffled. They are wide enough that even among 10**12 sound keys two hardly ever
     collide; if any do, the keys behind them are compared, so there are no false alarms.
@@ -50,15 +47,35 @@ def require_key(
     hashed = rows.withColumns(hashes)
     suspects = _offending(hashed, [*hashes], key)
     if not _examples(suspects):
-        return
+        return False
     candidates = KeyFilter(materialize(suspects).rows)(hashed)
     if allow_copies:
         candidates = candidates.distinct()
     if examples := _examples(_offending(candidates, key, key)):
         listed = ", ".join(str(example.asDict()) for example in examples)
         raise ConstraintViolation(f"{table_name} has null or repeated keys, such as {listed}")
-    if allow_copies:
-        log.warning("%s holds exact copies of some rows; they are all kept", table_name)
+    return allow_copies
+
+
+def mark_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Add a column that is true for all but one of the rows that are equal in every column.
+
+    Only the rows that share a hash are grouped, and each task's copies of a row stay a group of
+    their own, so even a row that makes up much of the table does not end up in one task.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    repeated = hashed.groupBy("_hash").agg(F.count("*").alias("_rows")).where("_rows > 1")
+    task = F.spark_partition_id().alias("_task")
+    marked = measured_lookup(hashed, repeated, "_hash", "left", spread_by=[task])
+    groups = marked.where("_rows IS NOT NULL").groupBy(*rows.columns, task).count()
+    is_first = F.col("_task") == F.min("_task").over(Window.partitionBy(*rows.columns))
+    numbered = (
+        groups.withColumn("_first", is_first)
+        .repartition(*rows.columns, "_task")
+        .withColumn("_number", F.explode(F.sequence(F.lit(1), "count")))
+    )
+    single = marked.where("_rows IS NULL").select(*rows.columns, F.lit(False).alias(name))
+    return single.union(numbered.select(*rows.columns, F.expr("_number > 1 OR NOT _first")))
 
 
 def _offending(rows: DataFrame, by: Sequence[str], key: Sequence[str]) -> DataFrame:

@@ -70,18 +70,20 @@ class KeyFilter:
         self._keys = keys
 
     def __call__(self, rows: DataFrame) -> DataFrame:
+        return rows if is_small(rows) or not self._words else self._joined(rows, "semi")
+
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """All rows, with a column that says whether the filter would keep them."""
         if is_small(rows) or not self._words:
-            return rows
+            return rows.withColumn(name, F.lit(True))
+        marked = self._joined(rows, "left").withColumn(name, F.isnotnull("_set_word"))
+        return marked.drop("_set_word", "_set_bits")
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
         words = self._placed(self._keys).groupBy("_word").agg(F.bit_or("_bits"))
-        return (
-            self._placed(rows)
-            .join(
-                F.broadcast(words.toDF("_set_word", "_set_bits")),
-                F.expr("_word = _set_word AND (_bits & ~_set_bits) = 0"),
-                "semi",
-            )
-            .drop("_word", "_bits")
-        )
+        is_set = F.expr("_word = _set_word AND (_bits & ~_set_bits) = 0")
+        joined = self._placed(rows).join(F.broadcast(words.toDF("_set_word", "_set_bits")), is_set, how)
+        return joined.drop("_word", "_bits")
 
     @cached_property
     def _words(self) -> int:

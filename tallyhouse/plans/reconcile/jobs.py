@@ -21,6 +21,7 @@ from tallyhouse.plans.reconcile import (
 from tallyhouse.plans.reconcile.matching import Comparison
 from tallyhouse.run import Run
 from tallyhouse.settings import DEFAULTS, Settings
+from tallyhouse.sources.buckets import bucket_count
 from tallyhouse.sources.inputs import (
     LANDING_OPERATIONS,
     LEDGER_VALUES,
@@ -28,7 +29,6 @@ from tallyhouse.sources.inputs import (
     SOURCE,
     TARGET,
     USERS,
-    read_input,
 )
 
 CANDIDATE_TOLERANCES = tuple(Decimal(tenths).scaleb(-1) for tenths in range(1, 21))
@@ -48,17 +48,15 @@ def reconcile_matched(
 def reconcile_partitioned(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store both ledgers in matching partitions by id, and stage them pair by pair.
+    """Stage the ledgers from their copies in matching partitions by id, pair by pair.
 
-    The result is that of ``reconcile_matched``, but the rows are shuffled only when they are
-    stored: this and any later join of the copies needs no shuffle. One task handles one pair, so
-    there are as many partitions as the cluster has cores or the size calls for, without a maximum.
+    The result is that of ``reconcile_matched``, but the join needs no shuffle. Copies are stored
+    only if there are none or a ledger has changed, in as many partitions as its size calls for.
     """
     run = Run(spark, input_dir, settings)
-    by_size = run.read(SOURCE).count() // settings.rows_per_partition
-    copies = layout.store_partitioned(run, max(by_size, spark.sparkContext.defaultParallelism))
-    staged = run.table(loading.STAGE).replace(loading.matched_rows(run, *copies))
-    return staged.rows.drop("is_clean")
+    if not layout.current_copies(run):
+        layout.store_partitioned(run, bucket_count(spark, run.input_size(SOURCE)))
+    return loading.stage(run).rows.drop("is_clean")
 
 
 def reconcile_load_clean(
@@ -68,7 +66,9 @@ def reconcile_load_clean(
 
     Returns the whole store. Running again, also after a stop, neither loses nor doubles a row.
     """
-    return loading.load_clean(Run(spark, input_dir, settings)).read()
+    run = Run(spark, input_dir, settings)
+    loading.load_clean(run)
+    return run.read_store()
 
 
 def reconcile_recent_ids(
@@ -79,7 +79,8 @@ def reconcile_recent_ids(
     Each gets the status that a full reconciliation would give it, for a fraction of the shuffle.
     """
     since = instant(settings.recent_since)
-    return matching.recent_statuses(*_ledgers(spark, input_dir), since, Comparison.of(settings))
+    ledgers = _ledgers(spark, input_dir, settings)
+    return matching.recent_statuses(*ledgers, since, Comparison.of(settings))
 
 
 def reconcile_within_tolerance(
@@ -90,7 +91,7 @@ def reconcile_within_tolerance(
     These are the rows that the load would take with ``tolerate_amounts``.
     """
     tolerant = replace(Comparison.of(settings), tolerate_measure=True)
-    passed = matching.reconcile(*_ledgers(spark, input_dir), tolerant).where("is_clean")
+    passed = matching.reconcile(*_ledgers(spark, input_dir, settings), tolerant).where("is_clean")
     return passed.select("id", *LEDGER_VALUES, "target_amount", "tolerance")
 
 
@@ -98,14 +99,14 @@ def reconcile_field_breaks(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compare strictly, one row per differing field, catching lost values and changed users too."""
-    return matching.field_breaks(*_ledgers(spark, input_dir))
+    return matching.field_breaks(*_ledgers(spark, input_dir, settings))
 
 
 def reconcile_break_causes(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count the differences by likely cause, such as rounding, a flipped sign or a time zone."""
-    return causes.break_causes(*_ledgers(spark, input_dir))
+    return causes.break_causes(*_ledgers(spark, input_dir, settings))
 
 
 def reconcile_composite_key(
@@ -123,49 +124,49 @@ def reconcile_missing(
 
     The stage table has matched ids only, so these would otherwise go unnoticed.
     """
-    return leftovers.one_sided(*_ledgers(spark, input_dir))
+    return leftovers.one_sided(*_ledgers(spark, input_dir, settings))
 
 
 def reconcile_rekeyed_pairs(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Pair one-sided rows that are the same operation under a new id, within five minutes."""
-    return leftovers.rekeyed_pairs(*_ledgers(spark, input_dir))
+    return leftovers.rekeyed_pairs(*_ledgers(spark, input_dir, settings))
 
 
 def reconcile_split_groups(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Explain one-sided rows as an operation that one ledger split or bundled."""
-    return leftovers.split_groups(*_ledgers(spark, input_dir))
+    return leftovers.split_groups(*_ledgers(spark, input_dir, settings))
 
 
 def reconcile_summary(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """One line of control counts: matched, one-sided, clean, and differing by field."""
-    return controls.summary(*_ledgers(spark, input_dir), Comparison.of(settings))
+    return controls.summary(*_ledgers(spark, input_dir, settings), Comparison.of(settings))
 
 
 def reconcile_control_totals(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compare the ledgers' row counts and sums per day and type, without matching ids."""
-    return controls.control_totals(*_ledgers(spark, input_dir))
+    return controls.control_totals(*_ledgers(spark, input_dir, settings))
 
 
 def reconcile_user_exposure(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The 100 users whose balance differs most between the ledgers, with their country."""
-    return controls.user_exposure(*_ledgers(spark, input_dir), read_input(spark, input_dir, USERS))
+    return controls.user_exposure(*map(Run(spark, input_dir, settings).read, (SOURCE, TARGET, USERS)))
 
 
 def reconcile_tolerance_sweep(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How many amount differences, and how much money, tolerances of 0.1% to 2% let through."""
-    return controls.tolerance_sweep(*_ledgers(spark, input_dir), CANDIDATE_TOLERANCES)
+    return controls.tolerance_sweep(*_ledgers(spark, input_dir, settings), CANDIDATE_TOLERANCES)
 
 
 def reconcile_open_breaks(
@@ -174,7 +175,7 @@ def reconcile_open_breaks(
     """The daily backlog of ids in just one ledger, from ``series_days`` ago up to the run date."""
     today = settings.run_time.date()
     first = today - timedelta(settings.series_days)
-    return controls.open_breaks(*_ledgers(spark, input_dir), first, today)
+    return controls.open_breaks(*_ledgers(spark, input_dir, settings), first, today)
 
 
 def reconcile_checksum_ranges(
@@ -185,7 +186,8 @@ def reconcile_checksum_ranges(
     A range is an id prefix of one, two or three characters. No rows are shuffled, and only the
     listed ranges need a full comparison.
     """
-    computed = fingerprints.range_fingerprints(controls.stacked(*_ledgers(spark, input_dir)))
+    both = controls.stacked(*_ledgers(spark, input_dir, settings))
+    computed = fingerprints.range_fingerprints(both)
     table = Run(spark, input_dir, settings).table(fingerprints.FINGERPRINTS)
     return fingerprints.differing_ranges(table.replace(computed).rows)
 
@@ -193,10 +195,23 @@ def reconcile_checksum_ranges(
 def reconcile_repair_target(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Make the warehouse's copy of the target equal to the source, and return the change log."""
+    """Make the warehouse's copy of the target equal to the source, and return the change log.
+
+    All later reconciliations in that warehouse read the repaired copy.
+    """
     return repair.repair_target(Run(spark, input_dir, settings))
 
 
+def reconcile_settle_breaks(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Work off the breaks: load the clean rows, repair the target, and load those held back.
+
+    Returns one line of control counts for each of the two passes.
+    """
+    return repair.settle_breaks(Run(spark, input_dir, settings))
+
+
 def reconcile_fault_drill(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -219,5 +234,5 @@ def ledger_partitioned_copy(
     return controls.stacked(*layout.store_partitioned(run, partitions))
 
 
-def _ledgers(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_input(spark, input_dir, SOURCE), read_input(spark, input_dir, TARGET)
+def _ledgers(spark: SparkSession, input_dir: str, settings: Settings) -> list[DataFrame]:
+    return [Run(spark, input_dir, settings).read(ledger) for ledger in (SOURCE, TARGET)]

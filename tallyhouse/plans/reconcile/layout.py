@@ -14,16 +14,27 @@ from tallyhouse.sources.inputs import SOURCE, TARGET
 from tallyhouse.sources.spec import TableSpec
 from tallyhouse.sources.table import Table
 
+_LEDGERS = (SOURCE, TARGET)
+
 
 def partition_count(row_count: int, settings: Settings) -> int:
     """As many full partitions as the rows make, but at least one and at most the maximum."""
     return max(1, min(row_count // settings.rows_per_partition, settings.max_partitions))
 
 
-def partitioned(ledger: TableSpec, partitions: int) -> TableSpec:
+def partitioned(ledger: TableSpec, partitions: int = 0) -> TableSpec:
     """A ledger's copy in hash buckets by id. Each row carries the number of its bucket."""
-    columns = {"partition_number": "int", **ledger.columns}
-    return replace(ledger, name=f"{ledger.name}_by_id", columns=columns, buckets=partitions)
+    name, columns = f"{ledger.name}_by_id", {"partition_number": "int", **ledger.columns}
+    return replace(ledger, name=name, columns=columns, buckets=partitions, may_grow=False)
+
+
+def current_copies(run: Run) -> list[DataFrame] | None:
+    """The stored copies of the source and the target, if neither ledger has changed since."""
+    tables = [run.table(partitioned(ledger)) for ledger in _LEDGERS]
+    current = all(table.exists for table in tables) and tables[0].spec.buckets == tables[1].spec.buckets
+    if current and [table.progress for table in tables] == _fingerprints(run):
+        return [table.read() for table in tables]
+    return None
 
 
 def store_partitioned(run: Run, partitions: int) -> list[DataFrame]:
@@ -38,6 +49,13 @@ def store_partitioned(run: Run, partitions: int) -> list[DataFrame]:
         ledger.check_key(written.rows)
         return written
 
-    tables = {ledger: run.table(partitioned(ledger, partitions)) for ledger in (SOURCE, TARGET)}
-    drafts = together(run.spark, *[partial(draft, *pair) for pair in tables.items()])
-    return [table.publish(each).rows for table, each in zip(tables.values(), drafts, strict=True)]
+    tables = [run.table(partitioned(ledger, partitions)) for ledger in _LEDGERS]
+    fingerprints = _fingerprints(run)
+    drafts = together(run.spark, *[partial(draft, *pair) for pair in zip(_LEDGERS, tables)])
+    for table, written, fingerprint in zip(tables, drafts, fingerprints, strict=True):
+        table.publish(written, fingerprint)
+    return [table.read() for table in tables]
+
+
+def _fingerprints(run: Run) -> list[str]:
+    return [run.ledger(ledger).fingerprint for ledger in _LEDGERS]

@@ -1,17 +1,16 @@
 """The steps that take reconciled rows into the operational store."""
 
 import logging
-
-from pyspark.sql import DataFrame
+from typing import NamedTuple
 
 from tallyhouse.functions.money import PERCENT
 from tallyhouse.operators.materialize import Written
+from tallyhouse.plans.reconcile.layout import current_copies
 from tallyhouse.plans.reconcile.matching import Comparison, reconcile
 from tallyhouse.run import Run
 from tallyhouse.session import together
 from tallyhouse.sources.inputs import LEDGER_VALUES, SOURCE, STORE, TARGET
 from tallyhouse.sources.spec import TEXT, TIME, TableSpec
-from tallyhouse.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -30,25 +29,29 @@ STAGE = TableSpec(
 )
 
 
-def matched_rows(run: Run, source: DataFrame, target: DataFrame) -> DataFrame:
-    """The rows of the stage table."""
-    matched = reconcile(source, target, Comparison.of(run.settings))
-    return matched.withColumn("load_dttm", run.time)
+class Load(NamedTuple):
+    staged: Written
+    added: Written
 
 
 def stage(run: Run) -> Written:
     """Replace the stage table with the matched rows, once both ledgers' ids have proved unique.
 
     The checks come first, because an id that both ledgers repeat would multiply in the join.
+    Current partitioned copies have passed them already, and are joined without a shuffle.
     """
-    source, target = run.read(SOURCE), run.read(TARGET)
-    together(run.spark, lambda: SOURCE.check_key(source), lambda: TARGET.check_key(target))
-    return run.table(STAGE).replace(matched_rows(run, source, target))
-
-
-def load_clean(run: Run) -> Table:
-    """Stage the ledgers and add the clean rows that the store lacks. Returns the store."""
-    staged, store = together(run.spark, lambda: stage(run), lambda: run.writable_copy(STORE))
+    ledgers = current_copies(run)
+    if not ledgers:
+        source, target = ledgers = run.read(SOURCE), run.read(TARGET)
+        together(run.spark, lambda: SOURCE.check_key(source), lambda: TARGET.check_key(target))
+    matched = reconcile(*ledgers, Comparison.of(run.settings))
+    return run.table(STAGE).replace(matched.withColumn("load_dttm", run.time))
+
+
+def load_clean(run: Run) -> Load:
+    """Stage the ledgers and add the clean rows that the store lacks."""
+    store = run.ledger(STORE)
+    staged, _ = together(run.spark, lambda: stage(run), store.writable)
     added = store.append(staged.rows.where("is_clean"))
     log.info("%d ids matched, %d clean rows added to the store", staged.row_count, added.row_count)
-    return store
+    return Load(staged, added)

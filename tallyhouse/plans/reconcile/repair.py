@@ -1,10 +1,14 @@
-"""Bringing the target back in line with the source."""
+"""Bringing the target back in line with the source, and loading what that sets free."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import TOTAL, total_or_zero
 from tallyhouse.operators.compare import DELETE, changes
+from tallyhouse.operators.frames import literal_rows
+from tallyhouse.plans.reconcile.loading import load_clean
 from tallyhouse.run import Run
+from tallyhouse.session import together
 from tallyhouse.sources.inputs import LEDGER_VALUES, SOURCE, TARGET
 from tallyhouse.sources.spec import TEXT, TIME, TableSpec
 
@@ -15,6 +19,10 @@ REPAIR_LOG = TableSpec(
     key=("load_dttm", "id"),
     required=("load_dttm", "id"),
 )
+_PASSES = (
+    "pass_number int, clean bigint, rejected bigint, only_source bigint, only_target bigint, "
+    f"loaded_rows bigint, loaded_amount {TOTAL}, store_rows bigint"
+)
 
 
 def repairs(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -28,8 +36,27 @@ def repairs(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def repair_target(run: Run) -> DataFrame:
     """Log the repairs, then apply them in one step. No change is made without its log entry."""
-    target = run.writable_copy(TARGET)
+    target = run.ledger(TARGET).writable()
     needed = repairs(run.read(SOURCE), target.read()).withColumn("load_dttm", run.time)
     logged = run.table(REPAIR_LOG).upsert(needed).rows
     target.upsert(logged, delete_where=F.col("action") == DELETE)
     return logged.drop("load_dttm")
+
+
+def settle_breaks(run: Run) -> DataFrame:
+    """Load, repair and load again, with the control counts of both passes."""
+    before = _counted_pass(run)
+    repair_target(run)
+    return literal_rows(run.spark, [(1, *before), (2, *_counted_pass(run))], _PASSES)
+
+
+def _counted_pass(run: Run) -> tuple:
+    """Ids are unique, so those on one side only follow from the counts, without another join."""
+    staged, added = load_clean(run)
+    counted = [staged.rows.where("is_clean"), run.read(SOURCE), run.read(TARGET), run.read_store()]
+    clean, in_source, in_target, stored, (amount,) = together(
+        run.spark, *[rows.count for rows in counted], added.rows.agg(total_or_zero("amount")).first
+    )
+    matched = staged.row_count
+    one_sided = in_source - matched, in_target - matched
+    return clean, matched - clean, *one_sided, added.row_count, amount, stored

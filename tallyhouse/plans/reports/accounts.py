@@ -96,9 +96,10 @@ def overdrafts(operations: DataFrame) -> DataFrame:
 def orders_with_funding(orders: DataFrame, operations: DataFrame) -> DataFrame:
     """Each order with its account's latest earlier deposit, and the count and sum of all of them.
 
-    Orders and deposits share one timeline, so no order is ever paired with every deposit.
+    Orders and deposits share one timeline, so no order is ever paired with every deposit. Exact
+    copies are one order.
     """
-    closed = orders.selectExpr("login", "order_close_date AS time", "0 AS deposits")
+    closed = orders.distinct().selectExpr("login", "order_close_date AS time", "0 AS deposits")
     paid = operations.where(is_deposit()).selectExpr(
         "login", "operation_date AS time", "1 AS deposits", "amount"
     )

@@ -9,8 +9,10 @@ from tallyhouse.functions import money
 from tallyhouse.functions.money import TOTAL, total_or_zero
 from tallyhouse.functions.times import each_day, period_start
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.narrowing import KeyFilter
 from tallyhouse.operators.timeline import Running, Timeline
 from tallyhouse.plans.vault.history import COUNTRY
+from tallyhouse.sources.spec import TIME
 
 _TOTALS = ("deposit_total", "withdrawal_total")
 
@@ -62,28 +64,30 @@ def monthly_by_country_as_of(ledger: DataFrame, users: DataFrame, extracts: Data
     """Monthly totals by the country that each user had at the time of the operation.
 
     The observed countries share one timeline with the ledger, on which each operation takes the
-    latest observation at or before it.
+    latest observation at or before it. In a month without an extract of a user, all that user's
+    operations take the same one. They are added up before any shuffle, and stand at its start.
     """
-    flows = ledger.where(F.col("operation_date").isNotNull()).select(
-        F.col("user_id").alias("uid"),
-        F.col("operation_date").alias("time"),
-        F.lit(1).alias("operation_count"),
-        money.deposit_amount().alias("deposit_total"),
-        money.withdrawal_amount().alias("withdrawal_total"),
+    dated = ledger.where(F.isnotnull("operation_date")).withColumnRenamed("user_id", "uid")
+    dated = dated.withColumn("month", period_start("MONTH", "operation_date"))
+    extracted = KeyFilter(extracts.select("uid", period_start("MONTH", "load_dttm").alias("month")))
+    time = F.when(F.col("may_move"), F.col("operation_date")).otherwise(F.col("month").cast(TIME))
+    flows = (
+        extracted.mark(dated, "may_move")
+        .groupBy("uid", time.alias("time"))
+        .agg(
+            F.count("*").alias("operation_count"),
+            F.sum(money.deposit_amount()).alias("deposit_total"),
+            F.sum(money.withdrawal_amount()).alias("withdrawal_total"),
+        )
     )
-    times = flows.select("uid", "time").union(extracts.select("uid", "load_dttm"))
+    times = dated.selectExpr("uid", "operation_date AS time").union(extracts.select("uid", "load_dttm"))
     timeline = Timeline(times, ["uid"], "time")
-    # A time slice cannot divide an instant, so a hot user's bulk bookings are added up first.
-    bulk = flows.where(timeline.hot.flag()).groupBy("uid", "time")
-    bulk = bulk.agg(*[F.sum(name).alias(name) for name in ("operation_count", *_TOTALS)])
     moves = COUNTRY.observations(users, extracts).selectExpr(
         "uid", "valid_from AS time", "struct(valid_from, country) AS residence"
     )
     # An observation has no operation count, so it sorts before the operations of its instant.
     placed = timeline.running(
-        union_all([flows.where(~timeline.hot.flag()), bulk, moves]),
-        ["operation_count"],
-        residence=Running(F.max, F.col("residence")),
+        union_all([flows, moves]), ["operation_count"], residence=Running(F.max, F.col("residence"))
     )
     return (
         placed.where(F.col("operation_count").isNotNull())

@@ -54,13 +54,14 @@ def funded_users(accounts: DataFrame, users: DataFrame, user: str) -> DataFrame:
     )
     registration_days = F.col("logins") * F.unix_date(F.to_date("registration_date"))
     days_to_deposit = F.col("deposit_days") - registration_days
-    return users.join(per_user, user).withColumn("days_to_deposit", days_to_deposit)
+    figures = {"users": F.lit(1), "days_to_deposit": days_to_deposit}
+    return users.join(per_user, user).withColumns(figures)
 
 
 def transitions(funded: DataFrame, registered_since: datetime) -> DataFrame:
     """Per country, the mean days from registration to first deposit, and from there to first order.
 
-    Both means are over the logins of the ``funded_users``.
+    Both means are over the logins of the ``funded_users``, which may have been added up per day.
     """
     return (
         funded.where(F.col("registration_date") >= instant(registered_since))
@@ -68,7 +69,7 @@ def transitions(funded: DataFrame, registered_since: datetime) -> DataFrame:
         .agg(
             (F.sum("days_to_deposit") / F.sum("logins")).alias("reg_oper_date"),
             (F.sum("days_to_order") / F.sum("logins")).alias("oper_reg_date"),
-            F.count("*").alias("user_count"),
+            F.sum("users").alias("user_count"),
         )
     )
 

@@ -8,5 +8,5 @@ WITH deposits AS (
 SELECT o.login, o.order_close_date, d.operation_date AS deposit_date, d.amount AS deposit_amount,
        coalesce(d.deposits, 0) AS deposit_count,
        coalesce(d.deposited, 0)::DECIMAL(28, 6) AS deposited_total
-FROM tb_orders o
+FROM (SELECT DISTINCT * FROM tb_orders) o
 ASOF LEFT JOIN deposits d ON d.login = o.login AND o.order_close_date > d.operation_date

@@ -77,7 +77,10 @@ def verdicts(accepted_rows: DataFrame, rejected_rows: DataFrame) -> DataFrame:
 
 
 def corrections(stored: DataFrame, valid: DataFrame) -> DataFrame:
-    """Each id's winning delivery if it is new (``inserted``) or later than stored (``updated``)."""
+    """Each id's winning delivery if it is new (``inserted``) or later than stored (``updated``).
+
+    An update comes with the stored row that it ``replaces``.
+    """
     winners = greatest_per_group(canonical(valid), ["id"], PRECEDENCE)
     new_load, old_load = F.col("new_load_dttm"), F.col("old_load_dttm")
     action = first_that_holds(
@@ -86,9 +89,11 @@ def corrections(stored: DataFrame, valid: DataFrame) -> DataFrame:
             "updated": (new_load > old_load) | (new_load.isNotNull() & old_load.isNull()),
         }
     )
+    new, old = ([F.col(f"{side}_{n}").alias(n) for n in PRECEDENCE] for side in ("new", "old"))
+    replaces = F.when(F.col("in_old"), F.struct(*old))
     return (
         side_by_side(["id"], "left", new=winners, old=stored)
-        .select("id", *[F.col(f"new_{n}").alias(n) for n in PRECEDENCE], action.alias("action"))
+        .select("id", *new, action.alias("action"), replaces.alias("replaces"))
         .where(F.isnotnull("action"))
     )
 

@@ -1,19 +1,23 @@
 """Jobs around the operational store."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import screen
-from tallyhouse.operators.materialize import Written
+from tallyhouse.functions.times import instant
 from tallyhouse.operators.narrowing import broadcast_if_it_fits
 from tallyhouse.plans.store import deliveries, profile
+from tallyhouse.plans.store.merging import merge_deliveries
 from tallyhouse.run import Run
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources.inputs import LANDING_LEDGER, SOURCE, STORE
-from tallyhouse.sources.quarantine import load_accepted, route
+from tallyhouse.sources.quarantine import route
 
 AUDIT_RATE = 0.01
 
+_BY_USER = replace(DEFAULTS, user_groups=8)
+
 
 def ledger_landing_validate(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
@@ -39,18 +43,29 @@ def ods_merge_corrections(
     malformed ids are quarantined.
     """
     run = Run(spark, input_dir, settings)
-    store, delivered = run.writable_copy(STORE), run.read(LANDING_LEDGER)
-    before = store.read()
+    before, merged = run.ledger(STORE).writable().read(), merge_deliveries(run)
+    changed_ids = broadcast_if_it_fits(merged.rows.select("id"), merged.measures["key_bytes"])
+    kept = before.join(changed_ids, "id", "anti").select(*STORE.columns, F.lit("kept"))
+    return merged.rows.select(*STORE.columns, "action").union(kept)
 
-    def merge(valid: DataFrame) -> Written:
-        concerned = store.read(at_least=delivered.select(F.lower("id").alias("id")))
-        return store.upsert(deliveries.corrections(concerned, valid), keep=["action"])
 
-    screened = screen(delivered, deliveries.id_faults())
-    merged = load_accepted(screened, merge, run.quarantine(LANDING_LEDGER, STORE))
-    changed_ids = broadcast_if_it_fits(merged.rows.select("id"), merged.measures["key_bytes"])
-    kept = before.join(changed_ids, "id", "anti").withColumn("action", F.lit("kept"))
-    return merged.rows.unionByName(kept)
+def ods_user_history(
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = _BY_USER,
+    users: DataFrame | None = None,
+) -> DataFrame:
+    """All stored rows of some ``users``; by default, of those with a ``recent`` row.
+
+    A store that does not exist yet is written in ``user_groups`` folders by user: first the rows
+    that are not recent, and then the others as a load of their own. All later loads keep that
+    layout, and only the folders of the wanted users are read.
+    """
+    store = Run(spark, input_dir, settings).ledger(STORE)
+    is_recent = F.col("load_dttm") >= instant(settings.recent_since)
+    store.writable(first_load=~is_recent.eqNullSafe(True))
+    users = store.read().where(is_recent) if users is None else users
+    return store.history(users).withColumn("recent", is_recent.eqNullSafe(True))
 
 
 def ods_reload_conflicts(
@@ -64,11 +79,13 @@ def ods_reload_conflicts(
 def ods_double_bookings(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Find operations that may have been booked twice: alike within 24 hours, under new ids.
+    """Find operations that may have been booked twice: alike within the ``retry_window``.
 
-    Both ledgers would hold such a retry, so the reconciliation cannot see it.
+    Each comes with its id, that of the operation that it repeats, and the time between them. Both
+    ledgers would hold such a retry, so the reconciliation cannot see it.
     """
-    return profile.double_bookings(Run(spark, input_dir, settings).read_store())
+    store = Run(spark, input_dir, settings).read_store()
+    return profile.double_bookings(store, settings.retry_window)
 
 
 def ledger_audit_sample(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.chance import uniform
-from tallyhouse.functions.times import period_start
+from tallyhouse.functions.times import micros_between, period_start
 from tallyhouse.operators.timeline import Running, Timeline
 
 
@@ -18,20 +18,21 @@ def sample_by_id(ledger: DataFrame, rate: float, seed: int) -> DataFrame:
     return ledger.where(uniform(seed, "id") < rate)
 
 
-def double_bookings(ledger: DataFrame, within: timedelta = timedelta(hours=24)) -> DataFrame:
-    """The instants at which a user's operation repeats the type and non-zero amount of another.
+def double_bookings(ledger: DataFrame, within: timedelta) -> DataFrame:
+    """The operations that repeat the user, type and non-zero amount of one shortly before.
 
-    Either the instant has several ``bookings``, or ``previous_date`` shows one shortly before.
+    ``previous_id`` is the latest such operation, ``gap_micros`` earlier. Equal times go by id.
     """
     alike, time = ["user_id", "operation_type", "amount"], F.col("operation_date")
-    rows = ledger.dropna(subset=[*alike, "operation_date"]).where(F.col("amount") != 0)
-    instants = rows.groupBy(*alike, time).agg(F.count("*").alias("bookings"))
+    rows = ledger.select("id", *alike, time).dropna().where(F.col("amount") != 0)
     followed = Timeline(rows, alike, "operation_date").running(
-        instants, previous_date=Running(F.max, time, include_own_row=False)
+        rows, ["id"], previous=Running(F.max, F.struct(time, "id"), include_own_row=False)
     )
-    shortly_before = F.when(F.col("previous_date") >= time - F.lit(within), F.col("previous_date"))
-    return followed.withColumn("previous_date", shortly_before).where(
-        (F.col("bookings") > 1) | F.isnotnull("previous_date")
+    before = F.col("previous.operation_date")
+    return followed.where(before >= time - F.lit(within)).select(
+        *rows.columns,
+        F.col("previous.id").alias("previous_id"),
+        micros_between(before, time).alias("gap_micros"),
     )
 
 

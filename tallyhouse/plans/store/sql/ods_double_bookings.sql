@@ -1,17 +1,7 @@
-WITH instants AS (
-    SELECT user_id, operation_type, amount, operation_date, count(*) AS bookings
-    FROM ods_operations
-    WHERE user_id IS NOT NULL AND operation_type IS NOT NULL AND operation_date IS NOT NULL
-      AND amount <> 0
-    GROUP BY ALL
-),
-followed AS (
-    SELECT later.*,
-           if(earlier.operation_date >= later.operation_date - INTERVAL 24 HOUR,
-              earlier.operation_date, NULL) AS previous_date
-    FROM instants later
-    ASOF LEFT JOIN instants earlier
-        ON earlier.user_id = later.user_id AND earlier.operation_type = later.operation_type
-       AND earlier.amount = later.amount AND later.operation_date > earlier.operation_date
-)
-SELECT * FROM followed WHERE bookings > 1 OR previous_date IS NOT NULL
+SELECT id, user_id, operation_type, amount, operation_date, lag(id) OVER alike AS previous_id,
+       epoch_us(operation_date) - epoch_us(lag(operation_date) OVER alike) AS gap_micros
+FROM ods_operations
+WHERE user_id IS NOT NULL AND operation_type IS NOT NULL AND operation_date IS NOT NULL
+  AND amount <> 0
+WINDOW alike AS (PARTITION BY user_id, operation_type, amount ORDER BY operation_date, id)
+QUALIFY gap_micros <= 24 * 3600 * 1000000::BIGINT

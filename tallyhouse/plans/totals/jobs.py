@@ -5,33 +5,34 @@ with signs as stored. The table is partitioned by period type.
 """
 
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import instant
 from tallyhouse.operators.compare import DELETE
-from tallyhouse.operators.materialize import materialize
 from tallyhouse.plans.reconcile.loading import load_clean
+from tallyhouse.plans.store.merging import merge_deliveries
 from tallyhouse.plans.totals import periods, schedule
 from tallyhouse.plans.totals.periods import TOTALS
+from tallyhouse.plans.totals.refresh import Totals
 from tallyhouse.run import Run
-from tallyhouse.settings import DEFAULTS, Settings
+from tallyhouse.settings import DEFAULTS, NEXT_DAY, Settings
 from tallyhouse.sources.inputs import SOURCE, TARGET
-from tallyhouse.sources.table import Table
-from tallyhouse.tuning import is_small
 
 RESTATED_TOTALS = replace(TOTALS, name="restated_ledger_agg")
 
 _SLOW_SCHEDULE = replace(DEFAULTS, schedule_interval=timedelta(hours=3))
+# A day on which the scheduler was mostly down: the hours before its end at which it ran.
+_RUNS_AROUND_OUTAGES = (12, 11, 0)
 
 
 def aggregate_full_rebuild(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rebuild the totals of all users from the whole operational store."""
-    run = Run(spark, input_dir, settings)
-    return periods.rebuild(run.table(TOTALS), run.read_store(), settings).rows
+    return Totals(Run(spark, input_dir, settings)).rebuild(settings)
 
 
 def aggregate_refresh(
@@ -39,19 +40,34 @@ def aggregate_refresh(
 ) -> DataFrame:
     """The scheduled job: upsert all totals of the users with rows loaded within ``load_period``.
 
-    The table remembers its last run. Up to ``catch_up_runs`` that it lacks, ``schedule_interval``
-    apart, are made up for first, from one shared pass over the store. Each run sees the store as it
-    stood at its time, so a stopped or repeated job ends with the same totals.
+    The table remembers its last run, and the next reaches back to it. Up to ``catch_up_runs`` that
+    it lacks, ``schedule_interval`` apart, are made up for first. Each run sees the store as it stood
+    at its time, so a stopped or repeated job ends with the same totals. Users whose rows were
+    corrected since are refreshed too, and totals that have lost all their rows are removed.
+    """
+    totals = Totals(Run(spark, input_dir, settings))
+    for due in schedule.due_runs(settings, totals.last_run(settings)):
+        totals.refresh(due, as_of_run_time=True)
+    return totals.table.read()
+
+
+def aggregate_refresh_after_outage(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Play through a day of outages: a rebuild, and refreshes only 12, 13 and 24 hours later.
+
+    Each refresh is a run of ``aggregate_refresh`` that knows only what the table has stored. It
+    reaches back to the last completed run, so the totals always equal those of a rebuild.
     """
     run = Run(spark, input_dir, settings)
-    table, store = run.table(TOTALS), run.read_store()
-    due_runs = schedule.due_runs(settings, _last_run(table))
-    if len(due_runs) > 1 and not is_small(store):
-        store = materialize(periods.condensed(store, due_runs[0].recent_since)).rows
-    for due in due_runs:
-        seen = periods.loaded_by(store, due.run_time)
-        periods.refresh(table, seen, due, progress=due.run_time.isoformat())
-    return table.read()
+    totals, plain = Totals(run), replace(run.shared_settings, catch_up_runs=0)
+    if not totals.last_run(settings):
+        totals.rebuild(settings.earlier(timedelta(days=1)), as_of_run_time=True)
+    for hours in _RUNS_AROUND_OUTAGES:
+        due = plain.earlier(timedelta(hours=hours))
+        if due.run_time > totals.last_run(settings):
+            aggregate_refresh(spark, input_dir, due)
+    return run.table(TOTALS).read()
 
 
 def aggregate_upsert_existing(
@@ -61,22 +77,19 @@ def aggregate_upsert_existing(
 
     A table that does not exist yet is first built for all users, as of the previous scheduled run.
     """
-    run = Run(spark, input_dir, settings)
-    table, store = run.table(TOTALS), run.read_store()
-    if not table.exists:
-        then = schedule.earlier_run(settings, 1)
-        periods.rebuild(table, periods.loaded_by(store, then.run_time), then)
-    periods.refresh(table, store, settings)
-    return table.read()
+    totals = Totals(Run(spark, input_dir, settings))
+    if not totals.table.exists:
+        totals.rebuild(schedule.earlier_run(settings, 1), as_of_run_time=True)
+    totals.refresh(settings)
+    return totals.table.read()
 
 
 def aggregate_extra_grains(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Refresh recently loaded users for the ``extra_period_types``: weeks, quarters and years."""
-    run = Run(spark, input_dir, settings)
     longer = replace(settings, period_types=settings.extra_period_types)
-    return periods.refresh(run.table(TOTALS), run.read_store(), longer).rows
+    return Totals(Run(spark, input_dir, settings)).refresh(longer)
 
 
 def aggregate_touched_periods(
@@ -96,9 +109,11 @@ def aggregate_after_restatement(
     exist yet. Returns the applied changes.
     """
     run = Run(spark, input_dir, settings)
-    table = run.table(RESTATED_TOTALS)
+    table = run.table(RESTATED_TOTALS, SOURCE)
     if not table.exists:
-        periods.rebuild(table, run.read(SOURCE), schedule.earlier_run(settings, 1))
+        then = instant(schedule.earlier_run(settings, 1).run_time)
+        stated = periods.period_totals(run.read(SOURCE), settings.period_types)
+        table.replace(stated.withColumn("update_dttm", then))
     needed = periods.restatement(table.read(), run.read(TARGET), settings.period_types)
     applied = table.upsert(
         needed.withColumns({"total_amount": F.col("new_total"), "update_dttm": run.time}),
@@ -130,14 +145,26 @@ def ledger_reconcile_to_totals(
     that stopped after the load is therefore completed by the next one, however much later that is.
     """
     run = Run(spark, input_dir, settings)
-    table = run.table(TOTALS)
-    if not table.progress:
-        table.mark(settings.recent_since.isoformat())
-    store, last_run = load_clean(run), _last_run(table)
-    covered_until = max(last_run, settings.run_time).isoformat()
-    periods.refresh(table, store.read(), schedule.reaching_back(settings, last_run), covered_until)
-    return table.read()
+    Totals(run).start(settings)
+    load_clean(run)
+    totals = Totals(run)
+    totals.refresh(settings)
+    return totals.table.read()
 
 
-def _last_run(totals: Table) -> datetime | None:
-    return datetime.fromisoformat(totals.progress) if totals.progress else None
+def ledger_corrections_to_totals(
+    spark: SparkSession, input_dir: str, settings: Settings = NEXT_DAY
+) -> DataFrame:
+    """Merge delivered rows and corrections into the store, and carry them into the totals.
+
+    The users of written and of replaced rows come from the store's journal, so it does not matter
+    how old their load times are, or whether a run stopped after the merge. Totals that do not exist
+    yet are first built, dated a day earlier.
+    """
+    run = Run(spark, input_dir, settings)
+    if not run.has_stored(TOTALS):
+        Totals(run).rebuild(settings.earlier(timedelta(days=1)))
+    merge_deliveries(run)
+    totals = Totals(run)
+    totals.follow_changes(settings)
+    return totals.table.read()

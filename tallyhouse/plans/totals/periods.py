@@ -1,21 +1,17 @@
-"""Totals per user and period, for all users or for those with recently loaded rows."""
+"""Totals per user and period, from ledger rows or from sums per user and day."""
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import TOTAL, total
+from tallyhouse.functions.money import TOTAL, booked_amount, total
 from tallyhouse.functions.times import instant, period_start
 from tallyhouse.operators.compare import change_action
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.materialize import Written
-from tallyhouse.operators.narrowing import KeyFilter, measured_lookup
-from tallyhouse.settings import Settings
-from tallyhouse.sources.manifest import Progress
-from tallyhouse.sources.spec import DATE, TEXT, TIME, TableSpec
-from tallyhouse.sources.table import Table
+from tallyhouse.operators.narrowing import KeyFilter
+from tallyhouse.sources.spec import COUNT, DATE, TEXT, TIME, TableSpec
 
 TOTALS = TableSpec(
     "agg",
@@ -31,6 +27,8 @@ TOTALS = TableSpec(
     required=("user_id", "type"),
     partition_by=("type",),
 )
+# Figures that can be added and subtracted, and from which a total follows.
+SUMS = {"row_count": COUNT, "amount_count": COUNT, "total_amount": TOTAL}
 
 
 def in_periods(ledger: DataFrame, period_types: Sequence[str]) -> DataFrame:
@@ -43,7 +41,7 @@ def in_periods(ledger: DataFrame, period_types: Sequence[str]) -> DataFrame:
         for name in period_types
     ]
     owned = ledger.where(F.isnotnull("user_id")).withColumnRenamed("operation_date", "time")
-    return owned.select("user_id", F.inline(F.array(*periods)), "amount", "load_dttm")
+    return owned.select("*", F.inline(F.array(*periods))).drop("time")
 
 
 def period_totals(ledger: DataFrame, period_types: Sequence[str]) -> DataFrame:
@@ -73,46 +71,35 @@ def loaded_by(ledger: DataFrame, moment: datetime) -> DataFrame:
     return ledger.where(F.isnull("load_dttm") | (F.col("load_dttm") <= instant(moment)))
 
 
-def rows_of_recent_users(ledger: DataFrame, since: datetime) -> DataFrame:
-    """The whole history of each user who has a row loaded at or after a time."""
-    recent = ledger.where(F.col("load_dttm") >= instant(since)).select("user_id").distinct()
-    spread_by = ["operation_date", F.spark_partition_id()]
-    return measured_lookup(ledger, recent, "user_id", "semi", spread_by=spread_by)
-
-
-def condensed(ledger: DataFrame, since: datetime) -> DataFrame:
-    """A smaller ledger that gives the same refreshes, for load periods from a time on.
-
-    It has the recently loaded users only, with their older rows added up per day.
-    """
-    recent_load = F.when(F.col("load_dttm") >= instant(since), F.col("load_dttm"))
-    return (
-        rows_of_recent_users(ledger, since)
-        .withColumns({"operation_date": F.to_date("operation_date"), "load_dttm": recent_load})
-        .groupBy("user_id", "operation_date", "load_dttm")
-        .agg(F.sum("amount").alias("amount"))
+def as_sums(signed: DataFrame) -> DataFrame:
+    """What each signed ledger row adds to the ``SUMS`` of its user and day."""
+    sign, amount = F.col("sign").cast(COUNT), F.col("amount")
+    return signed.where(F.isnotnull("user_id")).select(
+        "user_id",
+        F.to_date("operation_date").alias("operation_date"),
+        sign.alias("row_count"),
+        F.when(amount.isNull(), 0).otherwise(sign).alias("amount_count"),
+        booked_amount().cast(TOTAL).alias("total_amount"),
     )
 
 
-def rebuild(table: Table, ledger: DataFrame, settings: Settings) -> Written:
-    """Replace the table with the totals of all users."""
-    totals = period_totals(ledger, settings.period_types)
-    return table.replace(totals.withColumn("update_dttm", instant(settings.run_time)))
+def added_up() -> dict[str, Column]:
+    """The aggregates of ``SUMS``. The total is null once all its amounts were taken out again."""
+    amounts, amount = F.sum("amount_count"), total("total_amount")
+    return {
+        "row_count": F.sum("row_count"),
+        "amount_count": amounts,
+        "total_amount": F.when((amounts != 0) | (amount != 0), amount),
+    }
 
 
-def refresh(
-    table: Table, ledger: DataFrame, settings: Settings, progress: Progress = None
-) -> Written:
-    """Recompute the totals that recently loaded rows concern, and upsert them.
+def add_up(sums: DataFrame, *key: str) -> DataFrame:
+    return sums.groupBy(*key).agg(*[value.alias(name) for name, value in added_up().items()])
 
-    Totals are replaced, never added to, so runs may overlap or be repeated.
-    """
-    types, since = settings.period_types, settings.recent_since
-    if settings.refresh_scope == "period":
-        totals = touched_periods(ledger, types, since)
-    else:
-        totals = period_totals(rows_of_recent_users(ledger, since), types)
-    return table.upsert(totals.withColumn("update_dttm", instant(settings.run_time)), progress)
+
+def is_emptied() -> Column:
+    """Whether nothing is left of a period's ``SUMS``."""
+    return (F.col("row_count") == 0) & F.isnull("total_amount")
 
 
 def restatement(stored: DataFrame, ledger: DataFrame, period_types: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ _MICROSECOND = timedelta(microseconds=1)
 
 
 def earlier_run(settings: Settings, runs_ago: int) -> Settings:
-    return replace(settings, run_time=settings.run_time - runs_ago * settings.schedule_interval)
+    return settings.earlier(runs_ago * settings.schedule_interval)
 
 
 def reaching_back(settings: Settings, last_run: datetime) -> Settings:

@@ -1,5 +1,6 @@
 """Building the vault from the raw tables, and reading it."""
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -7,13 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import Rules
-from tallyhouse.operators.constraints import REASON, accepted, screen
+from tallyhouse.operators.constraints import REASON, accepted, mark_copies, screen
+from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.vault.model import TABLES, VaultTable
 from tallyhouse.run import Run
 from tallyhouse.session import together
 from tallyhouse.sources.quarantine import RoutedDraft, route
-from tallyhouse.sources.spec import TableSpec
+from tallyhouse.sources.spec import COUNT, TEXT, TIME, TableSpec
+
+log = logging.getLogger(__name__)
+
+# How many loaded rows of a vault table had an overlong attribute, for each build that found any.
+FINDINGS = TableSpec(
+    "audit",
+    "vault_findings",
+    {"load_dttm": TIME, "table_name": TEXT, "finding": TEXT, "row_count": COUNT},
+    key=("load_dttm", "table_name", "finding"),
+)
 
 # A vault to report from: it gives the rows of each of its tables.
 Vault = Callable[[VaultTable], DataFrame]
@@ -24,13 +36,19 @@ def rebuild(run: Run, *tables: VaultTable) -> list[RoutedDraft]:
 
     Hash keys need no lookup, so no table waits for a hub: all are written at once, while the raw
     tables' keys are checked. None is published unless every write and every check has succeeded.
+    Where a check finds exact copies, the table is written once more, with those set aside.
     """
     origins = dict.fromkeys(table.origin for table in tables)
     checks = [partial(origin.check_key, run.read(origin)) for origin in origins]
-    writes = [partial(_draft, run, table) for table in tables]
-    drafts = together(run.spark, *writes, *checks)[: len(writes)]
+    outcomes = together(run.spark, *checks, *[partial(_draft, run, table) for table in tables])
+    has_copies = dict(zip(origins, outcomes))
+    drafts = [
+        _draft(run, table, without_copies=True) if has_copies[table.origin] else draft
+        for table, draft in zip(tables, outcomes[len(checks) :], strict=True)
+    ]
     for draft in drafts:
         draft.publish()
+    _report_overlong(run, dict(zip(tables, drafts, strict=True)))
     return drafts
 
 
@@ -64,13 +82,34 @@ def _view(run: Run, table: VaultTable) -> DataFrame:
     return table.shape(valid, table.origin.full_name, run.time)
 
 
-def _draft(run: Run, table: VaultTable) -> RoutedDraft:
+def _draft(run: Run, table: VaultTable, without_copies: bool = False) -> RoutedDraft:
     origin = table.origin
     known = {
         column: run.read(entity.origin).select(entity.business_key)
         for column, entity in table.entities.items()
         if entity.origin is not origin
     }
-    screened = screen_keys(run.read(origin), origin, table.faults(), known)
-    stamped = table.stamp(screened, origin.full_name, run.time)
-    return route(stamped, run.table(table.spec), run.quarantine(origin, table.spec))
+    rows, faults = run.read(origin), table.faults()
+    if without_copies:
+        log.warning("%s holds exact copies of some rows; one of each is loaded", origin.full_name)
+        rows, faults = mark_copies(rows, "_copy"), {**faults, "exact_copy": F.col("_copy")}
+    stamped = table.stamp(screen_keys(rows, origin, faults, known), origin.full_name, run.time)
+    overlong = {
+        finding: F.count_if(holds & F.isnull(REASON))
+        for finding, holds in table.overlong_attributes().items()
+    }
+    return route(stamped, run.table(table.spec), run.quarantine(origin, table.spec), **overlong)
+
+
+def _report_overlong(run: Run, built: Mapping[VaultTable, RoutedDraft]) -> None:
+    findings = [
+        (table.spec.name, finding, count)
+        for table, draft in built.items()
+        for finding in table.overlong_attributes()
+        if (count := draft.loaded.measures[finding])
+    ]
+    for finding in findings:
+        log.warning("vault.%s: %s in %d rows, which were loaded all the same", *finding)
+    if findings:
+        rows = literal_rows(run.spark, findings, "table_name string, finding string, row_count bigint")
+        run.table(FINDINGS).upsert(rows.withColumn("load_dttm", run.time))

@@ -5,24 +5,22 @@ rows that a table cannot hold go to its quarantine with the reason. A job that m
 first builds any table that it needs and the warehouse lacks, dated a day earlier.
 """
 
-from dataclasses import replace
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.plans.vault import build, history, merge, model
 from tallyhouse.run import Run
 from tallyhouse.session import together
-from tallyhouse.settings import DEFAULTS, Settings
+from tallyhouse.settings import DEFAULTS, NEXT_DAY, Settings
 from tallyhouse.sources.inputs import LANDING_LOGINS, LANDING_USERS, LOGINS, USERS
 
-# Deliveries are merged on the day after the vault was built.
-_NEXT_DAY = replace(DEFAULTS, run_time=DEFAULTS.run_time + timedelta(days=1))
-
 
 def vault_build(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rebuild all seven vault tables, and count the loaded and the rejected rows of each."""
+    """Rebuild all seven vault tables, and count the loaded and the rejected rows of each.
+
+    Of exact copies, one is loaded and the others are rejected. Rows with an overlong country or
+    account type are loaded, but counted in a warning and in the table ``audit.vault_findings``.
+    """
     counts = [
         (built.table.spec.name, built.loaded.row_count, built.set_aside.row_count)
         for built in build.rebuild(Run(spark, input_dir, settings), *model.TABLES)
@@ -89,7 +87,7 @@ def sat_owners_history(
 
 
 def vault_hubs_append(
-    spark: SparkSession, input_dir: str, settings: Settings = _NEXT_DAY
+    spark: SparkSession, input_dir: str, settings: Settings = NEXT_DAY
 ) -> DataFrame:
     """Add newly delivered users and logins to the stored hubs, and list both hubs."""
     run = Run(spark, input_dir, settings)
@@ -111,7 +109,7 @@ def vault_hubs_append(
 
 
 def vault_link_append(
-    spark: SparkSession, input_dir: str, settings: Settings = _NEXT_DAY
+    spark: SparkSession, input_dir: str, settings: Settings = NEXT_DAY
 ) -> DataFrame:
     """Add newly reported pairs of user and login to the stored link, keeping the old ones.
 
@@ -125,7 +123,7 @@ def vault_link_append(
 
 
 def sat_users_upsert(
-    spark: SparkSession, input_dir: str, settings: Settings = _NEXT_DAY
+    spark: SparkSession, input_dir: str, settings: Settings = NEXT_DAY
 ) -> DataFrame:
     """Merge user extracts into the stored satellite; the update time moves only on a change."""
     run = Run(spark, input_dir, settings)
@@ -135,7 +133,7 @@ def sat_users_upsert(
 
 
 def sat_operations_merge(
-    spark: SparkSession, input_dir: str, settings: Settings = _NEXT_DAY
+    spark: SparkSession, input_dir: str, settings: Settings = NEXT_DAY
 ) -> DataFrame:
     """Merge delivered and restated operations of known logins into the stored satellite."""
     run = Run(spark, input_dir, settings)
@@ -144,6 +142,19 @@ def sat_operations_merge(
     return run.table(model.S_OPERATIONS.spec).read().drop("source")
 
 
+def vault_delivery_load(
+    spark: SparkSession, input_dir: str, settings: Settings = NEXT_DAY
+) -> DataFrame:
+    """Load a whole delivery into all seven vault tables, and count what happened in each.
+
+    A delivered row with an overlong country or account type is refused by its satellite. Loading
+    the same delivery again changes nothing.
+    """
+    run = Run(spark, input_dir, settings)
+    merge.ensure_built(run, *model.TABLES)
+    return merge.load_delivery(run)
+
+
 def _rebuilt(run: Run, table: model.VaultTable) -> DataFrame:
     (built,) = build.rebuild(run, table)
     return built.loaded.rows

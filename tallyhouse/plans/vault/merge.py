@@ -1,43 +1,86 @@
 """Merging deliveries into the stored vault. Only rows that change something are written."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import Rules
-from tallyhouse.operators.compare import change_action, side_by_side
+from tallyhouse.operators.compare import UPDATE, change_action, side_by_side
+from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.materialize import Written, materialize
 from tallyhouse.operators.ranking import greatest_per_group
 from tallyhouse.plans.vault.build import rebuild, screen_keys
-from tallyhouse.plans.vault.model import HUBS, S_OPERATIONS, S_USERS, VaultTable
+from tallyhouse.plans.vault.model import (
+    H_LOGINS,
+    H_USERS,
+    HUBS,
+    L_USER_LOGIN,
+    S_LOGINS,
+    S_OPERATIONS,
+    S_ORDERS,
+    S_USERS,
+    VaultTable,
+)
 from tallyhouse.run import Run
-from tallyhouse.sources.inputs import LANDING_OPERATIONS, LANDING_USERS
+from tallyhouse.session import together
+from tallyhouse.sources.inputs import (
+    LANDING_LOGINS,
+    LANDING_OPERATIONS,
+    LANDING_ORDERS,
+    LANDING_USERS,
+)
 from tallyhouse.sources.quarantine import load_accepted
 from tallyhouse.sources.spec import TableSpec
 
+_LOAD_COUNTS = "table_name string, inserted bigint, updated bigint, rejected bigint, row_count bigint"
+
 
 def ensure_built(run: Run, *tables: VaultTable) -> None:
     """Build the tables that do not exist yet, as the previous daily run would have left them."""
     missing = [table for table in tables if not run.has_stored(table.spec)]
-    day_before = replace(
-        run.settings,
-        warehouse_dir=run.warehouse_dir,
-        run_time=run.settings.run_time - timedelta(days=1),
-    )
+    day_before = run.shared_settings.earlier(timedelta(days=1))
     rebuild(Run(run.spark, run.input_dir, day_before), *missing)
 
 
+def load_delivery(run: Run) -> DataFrame:
+    """Merge all landing tables into the vault, hubs first, and count what each table took."""
+
+    def counted(table: VaultTable, landing: TableSpec, load: Callable[[Run], Written]) -> tuple:
+        written = load(run)
+        has_updates = "action" in written.rows.columns
+        updated = written.rows.where(F.col("action") == UPDATE).count() if has_updates else 0
+        rejected = run.quarantine(landing, table.spec).read().count()
+        stored = run.table(table.spec).read().count()
+        return table.spec.name, written.row_count - updated, updated, rejected, stored
+
+    def appended(table: VaultTable, landing: TableSpec, *look_up: str) -> tuple:
+        return counted(table, landing, lambda own: append_keys(own, table, landing, *look_up))
+
+    hubs = together(
+        run.spark, partial(appended, H_USERS, LANDING_USERS), partial(appended, H_LOGINS, LANDING_LOGINS)
+    )
+    others = together(
+        run.spark,
+        partial(appended, L_USER_LOGIN, LANDING_LOGINS, "user_uid"),
+        partial(counted, S_USERS, LANDING_USERS, merge_users),
+        partial(counted, S_LOGINS, LANDING_LOGINS, merge_logins),
+        partial(counted, S_OPERATIONS, LANDING_OPERATIONS, merge_operations),
+        partial(appended, S_ORDERS, LANDING_ORDERS, "login"),
+    )
+    return literal_rows(run.spark, hubs + others, _LOAD_COUNTS)
+
+
 def append_keys(run: Run, table: VaultTable, landing: TableSpec, *look_up: str) -> Written:
-    """Add the delivered keys that a hub or link lacks. Stored rows never change.
+    """Add the delivered keys that a table without attributes lacks. Stored rows never change.
 
     ``look_up`` names the delivered columns whose values must be in their hub already.
     """
 
     def append(valid: DataFrame) -> Written:
-        keys = valid.select(*table.entities).distinct()
+        keys = valid.select(*dict.fromkeys([*table.entities, *landing.key])).distinct()
         return run.table(table.spec).append(table.shape(keys, landing.name, run.time))
 
     return _load(run, table, landing, table.faults(), look_up, append)
@@ -49,6 +92,13 @@ def merge_users(run: Run) -> Written:
     return _load(run, S_USERS, LANDING_USERS, LANDING_USERS.faults(), (), upsert)
 
 
+def merge_logins(run: Run) -> Written:
+    """Bring the login satellite up to each login's latest valid extract."""
+    upsert = _upserter(run, S_LOGINS, LANDING_LOGINS, ["load_dttm", *S_LOGINS.attributes])
+    faults = {**S_LOGINS.faults(), **S_LOGINS.overlong_attributes()}
+    return _load(run, S_LOGINS, LANDING_LOGINS, faults, (), upsert)
+
+
 def merge_operations(run: Run) -> Written:
     """Add new operations of known logins to their satellite, and apply restated amounts."""
     # The latest load wins. Within it the smallest amount does, but any amount beats null.
@@ -63,11 +113,13 @@ def satellite_changes(table: VaultTable, stored: DataFrame, delivered: DataFrame
     renewed = [name for name in table.spec.columns if name not in (*key, "load_dttm")]
     return (
         side_by_side(key, "left", new=delivered, old=stored)
-        .where(change_action(table.attributes).isNotNull())
+        .withColumn("action", change_action(table.attributes))
+        .where(F.isnotnull("action"))
         .select(
             *key,
             *[F.col(f"new_{name}").alias(name) for name in renewed],
             F.coalesce("old_load_dttm", "new_load_dttm").alias("load_dttm"),
+            "action",
         )
     )
 
@@ -82,7 +134,8 @@ def _upserter(
         keys = table.shape(valid, landing.name, run.time).select(*table.spec.key)
         winners = greatest_per_group(valid, landing.key, precedence)
         delivered = table.shape(winners, landing.name, run.time)
-        return satellite.upsert(satellite_changes(table, satellite.read(at_least=keys), delivered))
+        changed = satellite_changes(table, satellite.read(at_least=keys), delivered)
+        return satellite.upsert(changed, keep=["action"])
 
     return upsert
 

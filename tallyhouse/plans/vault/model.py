@@ -57,6 +57,11 @@ class VaultTable:
         }
         return missing | overlong
 
+    def overlong_attributes(self) -> Rules:
+        """The attributes that exceed the length which the origin declares for them."""
+        limits = self.origin.max_length
+        return {f"{n}_too_long": F.length(n) > limits[n] for n in self.attributes if n in limits}
+
     def stamp(self, rows: DataFrame, source: str, time: Column) -> DataFrame:
         """Incoming rows with their hash keys, source and load time added."""
         keys = {

@@ -11,8 +11,10 @@ counts AS (
     SELECT 'l_user_login', (SELECT count(*) FROM hub JOIN tb_users ON uid = user_uid), count(*)
     FROM tb_logins
     UNION ALL
-    SELECT 's_operations', count(hub.login), count(*) FROM tb_operations LEFT JOIN hub USING (login)
+    SELECT 's_operations', count(DISTINCT o) FILTER (hub.login IS NOT NULL), count(*)
+    FROM tb_operations o LEFT JOIN hub USING (login)
     UNION ALL
-    SELECT 's_orders', count(hub.login), count(*) FROM tb_orders LEFT JOIN hub USING (login)
+    SELECT 's_orders', count(DISTINCT o) FILTER (hub.login IS NOT NULL), count(*)
+    FROM tb_orders o LEFT JOIN hub USING (login)
 )
 SELECT table_name, loaded AS row_count, offered - loaded AS rejected_count FROM counts

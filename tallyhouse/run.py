@@ -5,11 +5,21 @@ from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyhouse.files import scratch_folder
+from tallyhouse.files import scratch_folder, size_of
 from tallyhouse.functions.times import instant
 from tallyhouse.operators.constraints import REASON
 from tallyhouse.settings import Settings
-from tallyhouse.sources.inputs import STORE, has_input, read_input, stream_input
+from tallyhouse.sources.buckets import buckets_unless_small
+from tallyhouse.sources.inputs import (
+    SOURCE,
+    STORE,
+    TARGET,
+    has_input,
+    input_path,
+    read_input,
+    stream_input,
+)
+from tallyhouse.sources.ledger import Ledger
 from tallyhouse.sources.spec import TEXT, TableSpec
 from tallyhouse.sources.table import Table
 
@@ -33,32 +43,48 @@ class Run:
             self._warehouse_dir = self._warehouse_dir or scratch_folder(self.spark, "warehouse")
             return self._warehouse_dir
 
+    @property
+    def shared_settings(self) -> Settings:
+        """The settings under which other jobs work in this run's warehouse."""
+        return replace(self.settings, warehouse_dir=self.warehouse_dir)
+
     def read(self, spec: TableSpec) -> DataFrame:
-        """An input table, or the one that a job has loaded if the input folder has none."""
-        if self.has_stored(spec) and not has_input(self.spark, self.input_dir, spec):
-            return self.table(spec).read()
+        """An input table, or the one that a job has loaded if the input folder has none.
+
+        The store and the target ledger come with all changes that jobs have made to them.
+        """
+        if self.has_stored(spec):
+            if spec in (STORE, TARGET):
+                return self.ledger(spec).read()
+            if not has_input(self.spark, self.input_dir, spec):
+                return self.table(spec).read()
         return read_input(self.spark, self.input_dir, spec)
 
     def stream(self, spec: TableSpec) -> DataFrame:
         return stream_input(self.spark, self.input_dir, spec, self.settings.files_per_batch)
 
     def read_store(self) -> DataFrame:
-        """The operational store: the warehouse's own once a job has loaded it, else the input."""
-        return self.table(STORE).read() if self.has_stored(STORE) else self.read(STORE)
+        return self.read(STORE)
+
+    def ledger(self, spec: TableSpec) -> Ledger:
+        """An input ledger, to change it or to follow its changes."""
+        table = self.table(replace(spec, buckets=self.settings.ledger_buckets), spec, SOURCE)
+        return Ledger(table, self.input_dir, self.settings.user_groups if spec is STORE else 1)
 
-    def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.warehouse_dir}/{spec.layer}/{spec.name}", spec)
+    def table(self, spec: TableSpec, *fed_by: TableSpec) -> Table:
+        """A stored table. If it has no buckets yet, the largest input that feeds it decides them."""
+        table = Table(self.spark, f"{self.warehouse_dir}/{spec.layer}/{spec.name}", spec)
+        if fed_by and not table.spec.buckets:
+            buckets = buckets_unless_small(self.spark, max(map(self.input_size, fed_by)))
+            table.spec = replace(spec, buckets=buckets)
+        return table
+
+    def input_size(self, spec: TableSpec) -> int:
+        return size_of(self.spark, input_path(self.input_dir, spec))
 
     def has_stored(self, spec: TableSpec) -> bool:
         return bool(self._warehouse_dir) and self.table(spec).exists
 
-    def writable_copy(self, spec: TableSpec) -> Table:
-        """The warehouse's own copy of an input ledger, made on first use."""
-        table = self.table(replace(spec, buckets=self.settings.ledger_buckets))
-        if not table.exists:
-            table.replace(self.read(spec))
-        return table
-
     def quarantine(self, origin: TableSpec, fed: TableSpec, label: str | None = None) -> Table:
         """Where rows of ``origin`` go that ``fed`` refused. Each run time has its own table."""
         label = label or f"{self.settings.run_time:%Y%m%dT%H%M%S}"

@@ -16,6 +16,8 @@ _PREFERRED = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     # Tables have only a few partitions each, which a task can write without sorting by them.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Buckets are written in key order, so a join of two of them need not sort again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Streamed totals keep a state entry per user and open day: too many for the heap.
     "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

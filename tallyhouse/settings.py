@@ -3,7 +3,7 @@
 import json
 import re
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -39,9 +39,12 @@ class Settings:
     # Sizing of ledger copies that are partitioned by id.
     rows_per_partition: int = 1_000_000
     max_partitions: int = 100
-    # Keep the store and the repaired target in this many hash buckets by id, or with 0 in none.
-    # Even a load that is too large to broadcast then leaves the stored rows unshuffled.
+    # The hash buckets by id of the store and the repaired target. With 0, their size decides.
     ledger_buckets: int = 0
+    # A new store is split into this many folders by user, so that few users' rows are quick to find.
+    user_groups: int = 1
+    # An operation that repeats another within this time may have been booked twice.
+    retry_window: timedelta = timedelta(hours=24)
 
     # Totals: the periods to keep, and how long a loaded row counts as recent.
     period_types: tuple[str, ...] = ("DAY", "MONTH")
@@ -69,8 +72,8 @@ class Settings:
             raise ValueError("run_time is a wall-clock time, without a zone")
         if min(self.load_period, self.schedule_interval) <= timedelta(0):
             raise ValueError("load_period and schedule_interval must be positive")
-        if min(self.rows_per_partition, self.max_partitions) < 1:
-            raise ValueError("rows_per_partition and max_partitions must be at least 1")
+        if min(self.rows_per_partition, self.max_partitions, self.user_groups) < 1:
+            raise ValueError("rows_per_partition, max_partitions and user_groups must be at least 1")
         if self.tolerance <= 0 or self.series_days < 1:
             raise ValueError("tolerance and series_days must be positive")
         if min(self.catch_up_runs, self.lookback_days, self.ledger_buckets) < 0:
@@ -81,6 +84,10 @@ class Settings:
         """The earliest load time that counts as recent."""
         return self.run_time - self.load_period
 
+    def earlier(self, by: timedelta) -> Self:
+        """The settings of a run that took place this much earlier."""
+        return replace(self, run_time=self.run_time - by)
+
     @classmethod
     def parse(cls, values: Mapping[str, Any]) -> Self:
         """Settings from JSON values, such as ``{"load_period": "2 hours", "tolerance": 0.4}``."""
@@ -140,6 +147,7 @@ _PARSERS = {
     "nulls_differ": _flag,
     "tolerance": _decimal,
     "tolerate_amounts": _flag,
+    "retry_window": _duration,
     "period_types": _names,
     "extra_period_types": _names,
     "load_period": _duration,
@@ -149,3 +157,5 @@ _PARSERS = {
 }
 
 DEFAULTS = Settings()
+# Deliveries are merged on the day after the tables that they change were built.
+NEXT_DAY = Settings(run_time=DEFAULTS.run_time + timedelta(days=1))

@@ -4,15 +4,31 @@ Spark knows about buckets only through its catalog, so a folder is registered th
 table just for the moment of writing or opening it. The files are never the catalog's to remove.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.operators.materialize import Written, observed
+from tallyhouse.sources.spec import TableSpec
+from tallyhouse.tuning import BUCKET_BYTES, SMALL_INPUT_BYTES
+
+# Spark names a bucket's files like part-00003-<id>_00042.c000.snappy.parquet.
+_NUMBER_IN_FILE_NAME = "int(regexp_extract(_metadata.file_name, '_([0-9]+)[.]c', 1))"
+
+
+def bucket_count(spark: SparkSession, size: int) -> int:
+    """Buckets for a table of this many bytes: at least one per core, at most what Spark allows."""
+    wanted = max(ceil(size / BUCKET_BYTES.of(spark)), spark.sparkContext.defaultParallelism)
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
+def buckets_unless_small(spark: SparkSession, size: int) -> int:
+    return bucket_count(spark, size) if size > SMALL_INPUT_BYTES.of(spark) else 0
 
 
 def bucket_number(key: Sequence[str], buckets: int) -> Column:
@@ -20,33 +36,59 @@ def bucket_number(key: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.hash(*key), buckets)
 
 
-def write_buckets(
-    rows: DataFrame, folder: str, key: Sequence[str], buckets: int, **measures: Column
-) -> Written:
-    """Write rows to a new bucketed folder, taking their count and any aggregates on the way."""
-    spark = rows.sparkSession
+def buckets_holding(keys: DataFrame, spec: TableSpec) -> list[int] | None:
+    """The buckets that these keys fall into; None if they are more than half of all."""
+    most = spec.buckets // 2
+    numbers = keys.select(bucket_number(spec.bucket_key, spec.buckets)).distinct().take(most + 1)
+    return [number for (number,) in numbers] if len(numbers) <= most else None
+
+
+def write_buckets(rows: DataFrame, folder: str, spec: TableSpec, **measures: Column) -> Written:
+    """Write rows to a new folder of sorted buckets, taking their count and aggregates on the way."""
+    spark, key, buckets = rows.sparkSession, spec.bucket_key, spec.buckets
+    placed = rows.withColumns({_in_file(name): F.col(name) for name in spec.partition_by})
     if buckets > 1:
         # With a multiple of the buckets as tasks, each task holds one bucket and writes one file.
-        tasks_per_bucket = ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / buckets)
-        rows = rows.repartition(tasks_per_bucket * buckets, *key)
-    watched, observation = observed(rows, **measures)
+        tasks_per_bucket = max(1, spark.sparkContext.defaultParallelism // buckets)
+        placed = placed.repartition(tasks_per_bucket * buckets, *key)
+    watched, observation = observed(placed, **measures)
+    writer = watched.write.partitionBy(*spec.partition_by).bucketBy(buckets, *key).sortBy(*key)
     with _catalog_name(spark) as name:
-        watched.write.bucketBy(buckets, *key).saveAsTable(name, format="parquet", path=folder)
-    stored = read_buckets(spark, folder, rows.schema.toNullable().toDDL(), key, buckets)
+        writer.saveAsTable(name, format="parquet", path=folder)
+    stored = spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
     return Written(folder, stored, observation.get, buckets)
 
 
 def read_buckets(
-    spark: SparkSession, pattern: str, schema: str, key: Sequence[str], buckets: int
+    spark: SparkSession,
+    pattern: str,
+    schema: str,
+    spec: TableSpec,
+    only: Collection[int] | None = None,
 ) -> DataFrame:
-    """The rows of the folders that match a pattern, with their buckets known to the planner."""
-    location = pattern.replace("\\", "\\\\").replace("'", "\\'")
+    """The rows of the folders that match a pattern, with their buckets known to the planner.
+
+    With ``only``, the files of all other buckets are not opened.
+    """
+    in_file = {name: _in_file(name) for name in spec.partition_by}
+    fields = StructType.fromDDL(schema)
+    stored = StructType([StructField(in_file.get(f.name, f.name), f.dataType) for f in fields])
+    location = (pattern + "/*=*" * len(in_file)).replace("\\", "\\\\").replace("'", "\\'")
+    key = ", ".join(spec.bucket_key)
     with _catalog_name(spark) as name:
         spark.sql(
-            f"CREATE TABLE {name} ({schema}) USING parquet"
-            f" CLUSTERED BY ({', '.join(key)}) INTO {buckets} BUCKETS LOCATION '{location}'"
+            f"CREATE TABLE {name} ({stored.toDDL()}) USING parquet CLUSTERED BY ({key})"
+            f" SORTED BY ({key}) INTO {spec.buckets} BUCKETS LOCATION '{location}'"
         )
-        return spark.table(name)
+        rows = spark.table(name)
+    if only is not None:
+        rows = rows.where(f"{_NUMBER_IN_FILE_NAME} IN ({', '.join(map(str, only)) or -1})")
+    return rows.toDF(*fields.names)
+
+
+def _in_file(partition_column: str) -> str:
+    """A scan of several folders cannot take partition values from their names, so files hold them."""
+    return f"_{partition_column}"
 
 
 @contextmanager

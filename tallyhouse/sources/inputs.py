@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import files
 from tallyhouse.functions.money import AMOUNT
 from tallyhouse.sources.spec import TEXT, TIME, TableSpec
+from tallyhouse.tuning import FILE_MEMORY_DAYS
 
 # Length limits, in characters. Accounts may have longer logins than the rest of the warehouse.
 COUNTRY_LENGTH = 128
@@ -94,6 +95,15 @@ def has_input(spark: SparkSession, folder: str, spec: TableSpec) -> bool:
     return bool(files.list_names(spark, input_path(folder, spec)))
 
 
+def input_files(spark: SparkSession, folder: str, spec: TableSpec) -> dict[str, str]:
+    """The files of an input table, each with a stamp that changes if the file is replaced."""
+    if not has_input(spark, folder, spec):
+        return {}
+    listed = spark.read.format("binaryFile").load(input_path(folder, spec))
+    stamp = "concat(length, '@', unix_millis(modificationTime))"
+    return dict(listed.selectExpr("path", stamp).collect())
+
+
 def read_input(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(input_path(folder, spec))
 
@@ -104,9 +114,16 @@ def stream_input(
     """An input table as a stream of the files that appear in it."""
     if not has_input(spark, folder, spec):
         raise FileNotFoundError(f"there is no input table {input_path(folder, spec)}")
+    # A file stream insists on a folder unless the path is a pattern; braces make it one.
+    return stream_files(spark, f"{folder}/{{{spec.name}.parquet}}", spec.schema, files_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, pattern: str, schema: str, files_per_batch: int | None
+) -> DataFrame:
+    """The Parquet files that appear under a pattern, oldest first."""
     # By default, a file that is moved in a week after it was written would be ignored.
-    reader = spark.readStream.schema(spec.schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", f"{FILE_MEMORY_DAYS.of(spark)}d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream insists on a folder unless the path is a pattern; braces make it one.
-    return reader.parquet(f"{folder}/{{{spec.name}.parquet}}")
+    return reader.parquet(pattern)

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import files
@@ -30,10 +30,11 @@ class RoutedDraft(NamedTuple):
         self.table.publish(self.loaded)
 
 
-def route(screened: DataFrame, table: Table, quarantine: Table) -> RoutedDraft:
+def route(screened: DataFrame, table: Table, quarantine: Table, **measures: Column) -> RoutedDraft:
     """Draft both tables in one pass, so that the scan and the joins of the screening run once.
 
     ``screened`` has the columns of both. Those of just the quarantine stay empty in the table.
+    ``measures`` are taken over all rows, and come back with the loaded ones.
     """
     is_rejected = F.isnotnull(REASON)
     details = {
@@ -47,11 +48,13 @@ def route(screened: DataFrame, table: Table, quarantine: Table) -> RoutedDraft:
         table.new_folder(),
         ["rejected"],
         rejections=F.count(REASON),
+        **measures,
     )
     rejections, aside = both.measures["rejections"], quarantine.new_folder()
     if rejections:
         files.move(table.spark, f"{both.folder}/rejected=true", aside)
     loaded = _part(table, f"{both.folder}/rejected=false", both.row_count - rejections)
+    loaded.measures.update({name: both.measures[name] for name in measures})
     log.info("%s: %d rows written, %d rejected", table.spec.full_name, loaded.row_count, rejections)
     return RoutedDraft(table, quarantine, loaded, _part(quarantine, aside, rejections))
 

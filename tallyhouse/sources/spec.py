@@ -27,9 +27,18 @@ class TableSpec:
     max_length: Mapping[str, int] = field(default_factory=dict)
     # Events without an id can look alike and still be two, so their exact copies break no key.
     allows_copies: bool = False
-    # The layout: either a folder per value of some columns, or this many hash buckets by key.
+    # The layout: a folder per value of some columns, and in each this many hash buckets, or none.
     partition_by: tuple[str, ...] = ()
     buckets: int = 0
+    bucket_by: tuple[str, ...] = ()
+    # Whether a compaction may raise the number of buckets.
+    may_grow: bool = True
+
+    @property
+    def bucket_key(self) -> tuple[str, ...]:
+        """What buckets go by: as declared, or else the filled key columns that name no folder."""
+        filled = [name for name in self.key if name in self.required]
+        return self.bucket_by or tuple(name for name in filled if name not in self.partition_by)
 
     @property
     def full_name(self) -> str:
@@ -53,9 +62,9 @@ class TableSpec:
         overlong = {f"{n}_too_long": F.length(n) > limit for n, limit in self.max_length.items()}
         return missing | overlong
 
-    def check_key(self, rows: DataFrame) -> None:
-        """Raise ``ConstraintViolation`` if the rows have a null or a repeated key."""
-        require_key(rows, self.key, self.full_name, self.allows_copies)
+    def check_key(self, rows: DataFrame) -> bool:
+        """Raise ``ConstraintViolation`` for a null or repeated key. True if there are allowed copies."""
+        return require_key(rows, self.key, self.full_name, self.allows_copies)
 
     def same_key(self, one: DataFrame, other: DataFrame) -> list[Column]:
         """A join condition on the key. Where a key column may be null, null meets null."""
@@ -63,3 +72,13 @@ class TableSpec:
             one[name] == other[name] if name in self.required else one[name].eqNullSafe(other[name])
             for name in self.key
         ]
+
+    def same_key_in_bucket(self, one: DataFrame, other: DataFrame) -> list[Column]:
+        """The same condition, for a join that leaves bucketed rows where they are.
+
+        Spark shuffles unless the buckets go by all equalities of a join. The other columns are
+        therefore compared inside one expression, among the rows that share the bucket key.
+        """
+        same = dict(zip(self.key, self.same_key(one, other), strict=True))
+        placed = [same.pop(name) for name in self.bucket_key]
+        return [*placed, F.least(F.lit(True), *same.values())] if same else placed

@@ -6,11 +6,14 @@ make up the table. A job that stops before that leaves the table as it was, and
 overwritten or removed.
 
 Appends and upserts write only the rows that changed. Upserts are resolved by an anti join when the
-table is read, and folded in once there are many.
+table is read, which leaves the rows of a bucketed table where they are. Upserts and appended folders
+are merged once there are many.
 """
 
 import logging
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, replace
 from typing import Self
 from uuid import uuid4
@@ -23,29 +26,41 @@ from tallyhouse.functions.rules import first_that_holds
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.operators.frames import no_rows, union_all
 from tallyhouse.operators.materialize import Written, write_folder
-from tallyhouse.operators.narrowing import KeyFilter, broadcast_if_it_fits, broadcast_size
-from tallyhouse.sources.buckets import read_buckets, write_buckets
+from tallyhouse.operators.narrowing import KeyFilter, broadcast_size
+from tallyhouse.sources.buckets import (
+    buckets_holding,
+    buckets_unless_small,
+    read_buckets,
+    write_buckets,
+)
 from tallyhouse.sources.manifest import Folder, Manifest, Progress
 from tallyhouse.sources.spec import TableSpec
+from tallyhouse.tuning import BROADCAST_BYTES
 
 log = logging.getLogger(__name__)
 
 MAX_PENDING_UPSERTS = 8
+# This many appended folders of like size become one, so a row is rewritten only a few times.
+FOLDERS_PER_MERGE = 8
 # The settled rows are rewritten only once the pending upserts amount to this share of them.
 REWRITE_SHARE = 0.25
 
+# Sees the rows of a change just before they are published, and says what progress goes with them.
+Witness = Callable[[Written], Progress]
+
 
 class Table:
     """A stored table as it was when opened, plus the changes made through this object.
 
     Changing methods check the not-null and length constraints and return the rows that they wrote.
     Their ``progress`` is published together with the change, so that a writer that starts again
-    knows exactly what it has done.
+    knows exactly what it has done. A ``spec`` without a number of buckets keeps the stored one.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
-        self.spark, self.path, self.spec = spark, files.absolute(spark, path), spec
-        self._manifest = replace(Manifest.newest(spark, self.path), spec=asdict(spec))
+        self.spark, self.path = spark, files.absolute(spark, path)
+        self._manifest = Manifest.newest(spark, self.path)
+        self.spec = replace(spec, buckets=spec.buckets or self._manifest.spec.get("buckets", 0))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
@@ -56,36 +71,55 @@ class Table:
         fields = {name: tuple(v) if isinstance(v, list) else v for name, v in stored.items()}
         return cls(spark, path, TableSpec(**fields))
 
+    @property
+    def version(self) -> int:
+        return self._manifest.version
+
     @property
     def exists(self) -> bool:
-        return self._manifest.version > 0
+        return self.version > 0
 
     @property
     def progress(self) -> Progress:
         return self._manifest.progress
 
+    @property
+    def size(self) -> int:
+        """The bytes that the table's folders take."""
+        in_use = self._manifest.settled + self._manifest.upserts
+        return sum(files.size_of(self.spark, f"{self.path}/{folder.name}") for folder in in_use)
+
     def read(self, at_least: DataFrame | None = None) -> DataFrame:
         """The current rows; none if the table does not exist yet.
 
-        ``at_least`` has some of the key columns. Rows with other keys may then be left out at the
-        scan, which keeps them out of the join that follows.
+        ``at_least`` has some of the key columns. Rows with other keys may then be left out where
+        they lie, which keeps them out of the shuffle that follows.
         """
-        narrow = (lambda rows: rows) if at_least is None else KeyFilter(at_least)
-        rows = narrow(self._scan(self._manifest.settled))
+        narrow, buckets = self._narrowing(at_least)
+        rows = narrow(self._scan(self._manifest.settled, buckets))
         if upserts := self._manifest.upserts:
-            newer = narrow(self._scan_upserts())
-            key_bytes = sum(folder.key_bytes for folder in upserts)
-            keys = broadcast_if_it_fits(newer.select(*self.spec.key), key_bytes)
-            untouched = rows.join(keys, self.spec.same_key(rows, keys), "anti")
+            newer = narrow(self._scan_upserts(buckets))
+            keys, same_key = newer.select(*self.spec.key), self.spec.same_key
+            if sum(folder.key_bytes for folder in upserts) <= BROADCAST_BYTES.of(self.spark):
+                keys = F.broadcast(keys)
+            elif self.spec.buckets:
+                same_key = self.spec.same_key_in_bucket
+            untouched = rows.join(keys, same_key(rows, keys), "anti")
             rows = untouched.unionByName(self._latest(newer).where("_deleted IS NOT TRUE"))
         return rows.select(*self.spec.columns)
 
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """Exactly the current rows that agree with one of the ``keys`` in all its columns."""
+        rows = self.read(at_least=keys)
+        is_exact = self.spec.buckets and tuple(keys.columns) == self.spec.bucket_key
+        return rows if is_exact else rows.join(keys, keys.columns, "semi")
+
     def draft(self, rows: DataFrame, keep: Sequence[str] = (), **measures: Column) -> Written:
         """Write rows to a new folder that is not yet part of the table."""
         spec, shaped, folder = self.spec, self.spec.conform(rows, *keep), self.new_folder()
         measures["fault"] = F.min(first_that_holds(spec.faults()))
         if spec.buckets:
-            written = write_buckets(shaped, folder, spec.key, spec.buckets, **measures)
+            written = write_buckets(shaped, folder, spec, **measures)
         else:
             written = write_folder(shaped, folder, spec.partition_by, **measures)
         if written.measures["fault"]:
@@ -102,22 +136,32 @@ class Table:
         """Make these rows the whole table."""
         return self.publish(self.draft(rows), progress)
 
-    def append(self, rows: DataFrame, progress: Progress = None) -> Written:
+    def append(self, rows: DataFrame, progress: Progress | Witness = None) -> Written:
         """Add rows. If the table has a key, rows whose key it holds already are left out."""
-        if self.spec.key and self.exists:
-            stored = self.read(at_least=rows.select(*self.spec.key))
-            rows = rows.join(stored, self.spec.same_key(rows, stored), "anti")
+        rows = self.lacking(rows)
         if self._manifest.upserts:
             # A pending upsert may have deleted one of the keys, so these rows must come after it.
             return self.upsert(rows, progress)
         written = self.draft(rows)
+        progress = progress(written) if callable(progress) else progress
         self._commit(progress, settled=self._manifest.settled + self._listed(written))
+        self._fold_appends()
         return written
 
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key the table does not hold."""
+        if not (self.spec.key and self.exists):
+            return rows
+        # Pending upserts hide the buckets from a join, so the stored rows are then narrowed first.
+        in_place = self.spec.buckets and not self._manifest.upserts
+        stored = self.read(at_least=None if in_place else rows.select(*self.spec.key))
+        same_key = self.spec.same_key_in_bucket if in_place else self.spec.same_key
+        return rows.join(stored, same_key(rows, stored), "anti")
+
     def upsert(
         self,
         rows: DataFrame,
-        progress: Progress = None,
+        progress: Progress | Witness = None,
         *,
         delete_where: Column | None = None,
         keep: Sequence[str] = (),
@@ -129,10 +173,14 @@ class Table:
         """
         if not self.spec.key:
             raise ValueError(f"{self.spec.full_name} has no key to upsert by")
+        measures = {"key_bytes": broadcast_size(rows.select(*self.spec.key))}
         if delete_where is not None:
             rows, keep = rows.withColumn("_deleted", delete_where), [*keep, "_deleted"]
-        written = self.draft(rows, keep, key_bytes=broadcast_size(rows.select(*self.spec.key)))
-        if delete_where is None and not (self._manifest.settled or self._manifest.upserts):
+            measures["deletions"] = F.count_if("_deleted")
+        written = self.draft(rows, keep, **measures)
+        progress = progress(written) if callable(progress) else progress
+        is_first = not (self._manifest.settled or self._manifest.upserts)
+        if is_first and not written.measures.get("deletions"):
             return self.publish(written, progress)
         self._commit(progress, upserts=self._manifest.upserts + self._listed(written))
         if len(self._manifest.upserts) >= MAX_PENDING_UPSERTS:
@@ -144,7 +192,13 @@ class Table:
         self._commit(progress)
 
     def compact(self) -> Written:
-        """Rewrite the table as one folder, which any Parquet reader can use directly."""
+        """Rewrite the table as one folder, which any Parquet reader can use directly.
+
+        A table that has outgrown its buckets gets more.
+        """
+        wanted = buckets_unless_small(self.spark, self.size)
+        if self.spec.bucket_key and self.spec.may_grow and wanted > 2 * self.spec.buckets:
+            self.spec = replace(self.spec, buckets=wanted)
         return self.replace(self.read())
 
     def new_folder(self) -> str:
@@ -158,7 +212,17 @@ class Table:
         unused -= {folder.name.partition("/")[0] for folder in in_use}
         return [f"{self.path}/{name}" for name in sorted(unused) if name < self._next_prefix()]
 
-    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+    def _narrowing(self, keys: DataFrame | None) -> tuple[Callable, list[int] | None]:
+        """How to leave out rows without these keys, and the only buckets to read, if they are few."""
+        placed_by = list(self.spec.bucket_key)
+        if keys is None or not self.exists:
+            return (lambda rows: rows), None
+        if not (self.spec.buckets and set(placed_by) <= set(keys.columns)):
+            return KeyFilter(keys), None
+        wanted = keys.select(placed_by).distinct()
+        return (lambda rows: rows.join(wanted, placed_by, "semi")), buckets_holding(keys, self.spec)
+
+    def _scan(self, folders: Sequence[Folder], only: Collection[int] | None = None) -> DataFrame:
         spark, spec, schema = self.spark, self.spec, f"{self.spec.schema}, _deleted boolean"
         parts = []
         for buckets in sorted({folder.buckets for folder in folders}):
@@ -166,7 +230,8 @@ class Table:
             if buckets:
                 # One scan over a pattern keeps the buckets, which a union would lose.
                 which = names[0] if len(names) == 1 else "{" + ",".join(names) + "}"
-                parts.append(read_buckets(spark, f"{self.path}/{which}", schema, spec.key, buckets))
+                laid_out, few = replace(spec, buckets=buckets), only if buckets == spec.buckets else None
+                parts.append(read_buckets(spark, f"{self.path}/{which}", schema, laid_out, few))
             else:
                 # Partitions are found only below one root, where the folders pass for partitions.
                 root = {"basePath": self.path} if spec.partition_by else {}
@@ -175,9 +240,9 @@ class Table:
                 parts.append(reader.parquet(*paths).drop("write"))
         return union_all(parts or [no_rows(spark, schema)])
 
-    def _scan_upserts(self) -> DataFrame:
+    def _scan_upserts(self, only: Collection[int] | None = None) -> DataFrame:
         return union_all(
-            self._scan([folder]).withColumn("_age", F.lit(age))
+            self._scan([folder], only).withColumn("_age", F.lit(age))
             for age, folder in enumerate(reversed(self._manifest.upserts))
         )
 
@@ -187,6 +252,17 @@ class Table:
             upserted = upserted.withColumn("_youngest", youngest).where("_age = _youngest")
         return upserted.drop("_age", "_youngest")
 
+    def _fold_appends(self) -> None:
+        by_size = defaultdict(list)
+        for folder in self._manifest.settled:
+            by_size[int(math.log(folder.rows, FOLDERS_PER_MERGE))].append(folder)
+        alike = max(by_size.values(), key=len, default=[])
+        if len(alike) >= FOLDERS_PER_MERGE:
+            others = tuple(folder for folder in self._manifest.settled if folder not in alike)
+            rows = self._scan(alike)
+            merged = self.draft(rows if self.spec.buckets else rows.hint("rebalance"))
+            self._commit(None, settled=others + self._listed(merged))
+
     def _fold_upserts(self) -> None:
         if _rows_in(self._manifest.upserts) >= REWRITE_SHARE * _rows_in(self._manifest.settled):
             self.compact()
@@ -211,6 +287,7 @@ class Table:
         version = self._manifest.version + 1
         progress = self.progress if progress is None else progress
         manifest = replace(self._manifest, version=version, progress=progress, **folders)
+        manifest = replace(manifest, spec=asdict(self.spec))
         manifest.save(self.spark, self.path)
         self._manifest = manifest
 

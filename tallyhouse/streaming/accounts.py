@@ -18,7 +18,7 @@ from tallyhouse.plans.vault.model import H_LOGINS, L_USER_LOGIN, S_LOGINS, Vault
 from tallyhouse.run import Run
 from tallyhouse.session import together
 from tallyhouse.sources.inputs import LANDING_LOGINS, LOGIN_LENGTH, LOGINS, OPERATIONS, USERS
-from tallyhouse.sources.spec import COUNT, TEXT, TIME, TableSpec
+from tallyhouse.sources.spec import COUNT, DATE, TEXT, TIME, TableSpec
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.runner import BatchHandler
 from tallyhouse.streaming.sinks import append_once, has_batch, merge_once
@@ -32,6 +32,7 @@ FIRST_DEPOSITS = TableSpec(
     {"uid": TEXT, "dep_number": "int", **OPERATIONS.types_of("login", "operation_date", "amount")},
     key=("uid", "dep_number"),
     required=("uid", "dep_number"),
+    bucket_by=("uid",),
 )
 MILESTONES = TableSpec(
     "live",
@@ -40,12 +41,15 @@ MILESTONES = TableSpec(
     key=("login",),
     required=("login",),
 )
+_FIGURES = {"users": COUNT, "logins": COUNT, "days_to_deposit": COUNT, "days_to_order": COUNT}
 FUNDED_USERS = TableSpec(
+    "live", "funded_users", {**USERS.columns, **_FIGURES}, key=("uid",), required=("uid",)
+)
+COHORTS = TableSpec(
     "live",
-    "funded_users",
-    {**USERS.columns, "logins": COUNT, "days_to_deposit": COUNT, "days_to_order": COUNT},
-    key=("uid",),
-    required=("uid",),
+    "funded_cohorts",
+    {"country": TEXT, "registration_date": DATE, **_FIGURES},
+    key=("country", "registration_date"),
 )
 FUNNEL = TableSpec(
     "live",
@@ -60,7 +64,7 @@ def load_logins(run: Run) -> BatchHandler:
     The hub is written first, so the other two never hold a login that it lacks. Each table records
     the batches that it has, and a stop between them is made good when the batch comes again.
     """
-    hub, link, satellite = map(run.table, (HUB, LINK, SATELLITE))
+    hub, link, satellite = (run.table(spec, LANDING_LOGINS) for spec in (HUB, LINK, SATELLITE))
     invalid = run.quarantine(LANDING_LOGINS, HUB, "stream")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -105,7 +109,7 @@ def login_overview(hub: DataFrame, link: DataFrame, satellite: DataFrame) -> Dat
 
 def track_first_deposits(run: Run, count: int = 3) -> BatchHandler:
     """Keep each user's first deposits. One that was displaced cannot return, so no more is kept."""
-    table = run.table(FIRST_DEPOSITS)
+    table = run.table(FIRST_DEPOSITS, USERS)
 
     def once_each(rows: DataFrame, *also_by: str) -> DataFrame:
         grouped = rows.groupBy(*also_by, "login", "operation_date")
@@ -124,7 +128,7 @@ def track_first_deposits(run: Run, count: int = 3) -> BatchHandler:
             table.replace(arrivals, batch_id)
             return
         with cached(arrivals):
-            stored = table.read(at_least=arrivals.select("uid")).join(arrivals, "uid", "semi")
+            stored = table.rows_of(arrivals.select("uid"))
             # A user has just a few rows here, so one shuffle by user serves both steps.
             rivals = once_each(arrivals.unionByName(stored).repartition("uid"), "uid")
             order = ["operation_date", "login"]
@@ -144,9 +148,11 @@ def report_funnel(run: Run) -> BatchHandler:
     """Keep each login's milestones and each funded user's figures, and add those up per country.
 
     Milestones are minima, which ignore both repeats and the order of arrival. Figures are
-    recomputed whole, for the owners of a batch's logins, so a repeated batch does no harm.
+    recomputed whole, for the owners of a batch's logins, and their difference from the stored ones
+    is added, once, to the sums per country and registration day. The report is made from those.
     """
-    milestones, funded, report = map(run.table, (MILESTONES, FUNDED_USERS, FUNNEL))
+    milestones, funded = run.table(MILESTONES, LOGINS), run.table(FUNDED_USERS, USERS)
+    cohorts, report = run.table(COHORTS), run.table(FUNNEL)
 
     def handle(events: DataFrame, batch_id: int) -> None:
         earliest = {name: F.min(name) for name in ("first_deposit", "first_order")}
@@ -157,8 +163,13 @@ def report_funnel(run: Run) -> BatchHandler:
             logins, users = of_owners(logins), of_owners(users)
             concerned = logins.select("login")
         paid = milestones.read(at_least=concerned).where(F.isnotnull("first_deposit"))
-        funded.upsert(funnel.funded_users(paid.join(logins, "login"), users, "uid"), batch_id)
+        with cached(funnel.funded_users(paid.join(logins, "login"), users, "uid")) as renewed:
+            undone = {name: -F.col(name) for name in _FIGURES}
+            before = funded.rows_of(renewed.select("uid")).withColumns(undone)
+            differences = COHORTS.conform(union_all([renewed, before]))
+            merge_once(cohorts, differences, batch_id, **{name: F.sum(name) for name in _FIGURES})
+            funded.upsert(renewed, batch_id)
         since = funnel.lookback_start(run.settings)
-        report.replace(funnel.transitions(funded.read(), since), batch_id)
+        report.replace(funnel.transitions(cohorts.read().where("users > 0"), since), batch_id)
 
     return handle

@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.reconcile.controls import stacked
+from tallyhouse.plans.reconcile.loading import load_clean
 from tallyhouse.plans.reconcile.matching import Comparison
 from tallyhouse.run import Run
 from tallyhouse.settings import DEFAULTS, Settings
@@ -28,10 +29,27 @@ from tallyhouse.streaming.runner import keep_current
 def stream_user_totals(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep each user's totals per period current as ledger rows stream in, however late."""
+    """Keep each user's totals per period current as the store's rows stream in, however late.
+
+    That includes the rows that batch jobs load into the same warehouse, and their corrections.
+    """
+    run = Run(spark, input_dir, settings)
+    rows = run.ledger(STORE).stream(settings.files_per_batch).drop("id", "operation_type")
+    current = keep_current(run, totals.USER_TOTALS, rows, totals.add_to_user_totals(run))
+    return current.select(*totals.USER_TOTALS.key, "total_amount")
+
+
+def ledger_shared_store_run(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Stream the store into totals, load the reconciled rows into it, and stream those too.
+
+    Batch jobs and streams share one store, so the totals end as those of a rebuild from it.
+    """
     run = Run(spark, input_dir, settings)
-    rows = run.stream(STORE).drop("id", "operation_type")
-    return keep_current(run, totals.USER_TOTALS, rows, totals.add_to_user_totals(run))
+    stream_user_totals(spark, input_dir, replace(run.shared_settings, trigger_interval=None))
+    load_clean(run)
+    return stream_user_totals(spark, input_dir, run.shared_settings)
 
 
 def stream_day_totals_bounded(
@@ -39,12 +57,20 @@ def stream_day_totals_bounded(
 ) -> DataFrame:
     """Keep daily totals per user in limited memory: rows over three days behind may be dropped.
 
-    All waiting files form one batch. Among themselves they need not be in load order, so cutting
-    them into batches could move the watermark past rows that were loaded in time.
+    A backlog is taken ``files_per_batch`` files at a time, oldest file first, and closed days are
+    forgotten between batches. Files must therefore be written in the order of their rows' load
+    times. What batch jobs have loaded into the store counts as later than the waiting files.
     """
-    run = Run(spark, input_dir, replace(settings, files_per_batch=None))
-    changed = totals.bounded_day_totals(run.stream(STORE))
-    return keep_current(run, totals.DAY_TOTALS, changed, totals.store_day_totals(run))
+
+    def take(run: Run, with_journal: bool) -> DataFrame:
+        rows = run.ledger(STORE).stream(settings.files_per_batch, with_journal)
+        changed = totals.bounded_day_totals(rows)
+        return keep_current(run, totals.DAY_TOTALS, changed, totals.store_day_totals(run))
+
+    run = Run(spark, input_dir, settings)
+    if run.has_stored(STORE):
+        take(Run(spark, input_dir, replace(settings, trigger_interval=None)), with_journal=False)
+    return take(run, with_journal=True)
 
 
 def stream_daily_close(
@@ -52,7 +78,8 @@ def stream_daily_close(
 ) -> DataFrame:
     """Close each ledger day two days after its end, and book later rows as adjustments."""
     run = Run(spark, input_dir, settings)
-    return keep_current(run, totals.DAILY_CLOSE, run.stream(STORE), totals.close_days(run))
+    rows = run.ledger(STORE).stream(settings.files_per_batch)
+    return keep_current(run, totals.DAILY_CLOSE, rows, totals.close_days(run))
 
 
 def stream_ledger_ingest(

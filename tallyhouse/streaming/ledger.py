@@ -10,7 +10,7 @@ from tallyhouse.plans.reconcile.matching import ONLY_SOURCE, ONLY_TARGET, Compar
 from tallyhouse.plans.store import deliveries
 from tallyhouse.run import Run
 from tallyhouse.session import together
-from tallyhouse.sources.inputs import LANDING_LEDGER, LEDGER_COLUMNS
+from tallyhouse.sources.inputs import LANDING_LEDGER, LEDGER_COLUMNS, SOURCE
 from tallyhouse.sources.spec import COUNT, TEXT, TableSpec
 from tallyhouse.streaming.runner import BatchHandler
 from tallyhouse.streaming.sinks import append_once, has_batch, merge_once
@@ -22,7 +22,7 @@ INGESTED = TableSpec(
 
 def ingest(run: Run) -> BatchHandler:
     """Keep each id's latest valid delivery, and count how often the id was delivered."""
-    store = run.table(INGESTED)
+    store = run.table(INGESTED, LANDING_LEDGER)
     malformed = run.quarantine(LANDING_LEDGER, INGESTED, "stream")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -67,7 +67,7 @@ def reconcile(run: Run, comparison: Comparison) -> BatchHandler:
     that still wait for their counterpart, which have partitions of their own in the table. Unlike
     a join of two streams, this needs no limit on how long they wait.
     """
-    statuses, values = run.table(status_table(comparison)), judged_values(comparison)
+    statuses, values = run.table(status_table(comparison), SOURCE), judged_values(comparison)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if has_batch(statuses, batch_id):

@@ -22,7 +22,13 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
         table.append(rows, batch_id)
 
 
-def merge_once(table: Table, arrivals: DataFrame, batch_id: int, **combined: Column) -> None:
+def merge_once(
+    table: Table,
+    arrivals: DataFrame,
+    batch_id: int,
+    delete_where: Column | None = None,
+    **combined: Column,
+) -> None:
     """Aggregate a batch together with the stored rows of its keys, and upsert the outcome.
 
     ``arrivals`` has the table's columns, and any number of rows per key. ``combined`` says how the
@@ -38,4 +44,4 @@ def merge_once(table: Table, arrivals: DataFrame, batch_id: int, **combined: Col
         F.bool_or("_arrived").alias("_arrived"),
         *[value.alias(name) for name, value in combined.items()],
     )
-    table.upsert(merged.where("_arrived"), batch_id)
+    table.upsert(merged.where("_arrived"), batch_id, delete_where=delete_where)

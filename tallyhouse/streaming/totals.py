@@ -1,4 +1,4 @@
-"""Totals kept current from the stream of the operational store."""
+"""Totals kept current from the operational store's stream of signed rows."""
 
 from dataclasses import replace
 from datetime import timedelta
@@ -6,10 +6,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import TOTAL, total, total_or_zero
+from tallyhouse.functions.money import TOTAL, booked_amount, total, total_or_zero
 from tallyhouse.functions.times import epoch_micros
 from tallyhouse.operators.constraints import accepted, rejected, screen
-from tallyhouse.plans.totals.periods import TOTALS, in_periods
+from tallyhouse.plans.totals import periods
+from tallyhouse.plans.totals.periods import SUMS, TOTALS
 from tallyhouse.run import Run
 from tallyhouse.session import together
 from tallyhouse.sources.inputs import LEDGER_COLUMNS, STORE
@@ -23,7 +24,7 @@ OPEN_FOR = timedelta(days=3)
 MAX_DELAY = timedelta(days=3)
 
 USER_TOTALS = replace(
-    TOTALS, layer="live", name="user_totals", columns=TOTALS.types_of(*TOTALS.key, "total_amount")
+    TOTALS, layer="live", name="user_totals", columns=TOTALS.types_of(*TOTALS.key) | SUMS
 )
 DAY_TOTALS = TableSpec(
     "live",
@@ -41,17 +42,16 @@ _CLOSE_FIGURES = {
 DAILY_CLOSE = TableSpec(
     "live", "daily_close", {"day": DATE, **_CLOSE_FIGURES}, key=("day",), required=("day",)
 )
-ADJUSTMENTS = TableSpec("live", "adjustments", {"day": DATE, **LEDGER_COLUMNS})
+ADJUSTMENTS = TableSpec("live", "adjustments", {"day": DATE, **LEDGER_COLUMNS, "sign": "int"})
 
 
 def add_to_user_totals(run: Run) -> BatchHandler:
     """Add each batch to the totals of the periods that it falls into, however old they are."""
-    table = run.table(USER_TOTALS)
+    table = run.table(USER_TOTALS, STORE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = in_periods(batch, run.settings.period_types)
-        amounts = rows.withColumnRenamed("amount", "total_amount")
-        merge_once(table, amounts, batch_id, total_amount=total("total_amount"))
+        sums = periods.in_periods(periods.as_sums(batch), run.settings.period_types)
+        merge_once(table, sums, batch_id, periods.is_emptied(), **periods.added_up())
 
     return handle
 
@@ -63,20 +63,20 @@ def bounded_day_totals(ledger: DataFrame) -> DataFrame:
     day = F.date_from_unix_date((F.unix_seconds("window.start") / 86_400).cast("int"))
     return (
         ledger.dropna(subset=["user_id", "operation_date", "load_dttm"])
-        .select("user_id", "amount", event_time.alias("event_time"))
+        .select("user_id", "amount", "sign", event_time.alias("event_time"))
         .withWatermark("event_time", f"{MAX_DELAY.days} days")
         .groupBy("user_id", F.window("event_time", "1 day"))
-        .agg(F.count("*").alias("row_count"), total("amount").alias("total_amount"))
+        .agg(F.sum("sign").alias("row_count"), total(booked_amount()).alias("total_amount"))
         .select("user_id", day.alias("day"), "row_count", "total_amount")
     )
 
 
 def store_day_totals(run: Run) -> BatchHandler:
     """Upsert changed totals. Each row carries a whole total, so a repeated batch does no harm."""
-    table = run.table(DAY_TOTALS)
+    table = run.table(DAY_TOTALS, STORE)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed, batch_id)
+        table.upsert(changed, batch_id, delete_where=F.col("row_count") == 0)
 
     return handle
 
@@ -100,12 +100,13 @@ def close_days(run: Run) -> BatchHandler:
             run.spark,
             lambda: merge_once(closes, figures, batch_id, **sums),
             lambda: append_once(adjustments, dated.where(is_late), batch_id),
-            lambda: append_once(undated, rejected(screened), batch_id),
+            lambda: append_once(undated, rejected(screened).where("sign > 0"), batch_id),
         )
 
     return handle
 
 
 def _tally(name: str, counts: Column) -> tuple[Column, Column]:
-    amount = total_or_zero(F.when(counts, F.col("amount")))
-    return F.count_if(counts).alias(f"{name}_rows"), amount.alias(f"{name}_amount")
+    rows = F.sum(F.when(counts, F.col("sign")).otherwise(0))
+    amount = total_or_zero(F.when(counts, booked_amount()))
+    return rows.alias(f"{name}_rows"), amount.alias(f"{name}_amount")

@@ -1,4 +1,4 @@
-"""Session settings that steer how work is spread over tasks. No result depends on them."""
+"""Session settings that steer how work is spread over tasks, and how much is kept in memory."""
 
 from dataclasses import dataclass
 
@@ -18,8 +18,12 @@ class Limit:
 ROWS_PER_SLICE = Limit("spark.tallyhouse.rowsPerSlice", 20_000)
 # The most that is ever sent to every executor, as measured beforehand.
 BROADCAST_BYTES = Limit("spark.tallyhouse.broadcastBytes", 128 * 1024**2)
-# Up to this size, sampling or measuring an input would take longer than just processing it.
+# A stored table gets one hash bucket for every this many bytes.
+BUCKET_BYTES = Limit("spark.tallyhouse.bucketBytes", 256 * 1024**2)
+# Up to this size, sampling, measuring or bucketing an input would take longer than it saves.
 SMALL_INPUT_BYTES = Limit("spark.tallyhouse.smallInputBytes", 4 * 1024**2)
+# A stream forgets the names of files this much older than its newest, and takes no such file again.
+FILE_MEMORY_DAYS = Limit("spark.tallyhouse.fileMemoryDays", 366)
 
 
 def is_small(rows: DataFrame) -> bool:

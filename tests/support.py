@@ -1,7 +1,7 @@
 """Helpers to write small input tables and to compare results."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from itertools import count
@@ -151,6 +151,33 @@ def shuffles(rows):
     return len(re.findall(r"^\(\d+\) Exchange", plan_of(rows), re.MULTILINE))
 
 
+def most_rows_shuffled(rows):
+    """Evaluate a DataFrame, and return how many rows its largest shuffle wrote."""
+
+    def written(node):
+        own = node.metrics().get("shuffleRecordsWritten")
+        below = [written(node.children().apply(n)) for n in range(node.children().size())]
+        return max(0, own.get().value() if own.isDefined() else 0, *below)
+
+    with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = rows.select("*")
+        fresh.collect()
+        return written(fresh._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def watching_writes():
+    """Collect, by table name, the DataFrames that a block writes."""
+    writes, draft = defaultdict(list), Table.draft
+
+    def note_and_draft(table, rows, *arguments, **measures):
+        writes[table.spec.name].append(rows)
+        return draft(table, rows, *arguments, **measures)
+
+    with patch.object(Table, "draft", note_and_draft):
+        yield writes
+
+
 def largest_share(rows):
     """The share of the rows that the busiest task holds, with the shuffle left unmerged."""
     spread_out = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}

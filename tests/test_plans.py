@@ -1,11 +1,21 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from dataclasses import replace
+from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
 from tallyhouse.catalog import jobs
-from tests.support import plan_of, shuffles
+from tests.support import (
+    assert_as_specified,
+    most_rows_shuffled,
+    plan_of,
+    shuffles,
+    watching_writes,
+    write_inputs,
+)
 
 JOBS = jobs()
 # The jobs that write nothing, so that the plan of their result is all that they do.
@@ -66,3 +76,44 @@ def test_recent_ids_are_found_by_a_pushed_filter_and_narrow_both_ledgers(
 )
 def test_groups_are_cut_down_before_they_are_shuffled(spark, sample_dir, as_if_large, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, sample_dir)))
+
+
+@pytest.fixture(scope="module")
+def quiet_dir(tmp_path_factory):
+    """100 made-up users with 60 rows each, on 20 days. One has a recent row, and one has moved."""
+    start, now = datetime(2021, 1, 1), datetime(2021, 2, 7)
+    store = [
+        (f"{user}-{n}", "deposit", start + timedelta(hours=8 * n), f"u{user}", Decimal(1), start)
+        for user in range(100)
+        for n in range(60)
+    ]
+    return write_inputs(
+        tmp_path_factory.mktemp("quiet"),
+        ods_operations=[*store, ("new", "deposit", start, "u0", Decimal(1), now)],
+        tb_users=[(f"u{user}", start, "Avalon") for user in range(100)],
+        landing_users=[("u1", start, "Lyonesse", start + timedelta(days=5))],
+    )
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "aggregate_refresh",
+        "aggregate_upsert_existing",
+        "aggregate_extra_grains",
+        "ledger_reconcile_to_totals",
+    ],
+)
+def test_a_refresh_shuffles_only_the_sums_of_its_users(spark, quiet_dir, settings, as_if_large, name):
+    with watching_writes() as writes:
+        JOBS[name](spark, quiet_dir, settings)
+        JOBS[name](spark, quiet_dir, replace(settings, run_time=datetime(2021, 2, 7, 1)))
+    (first_fill,) = writes["user_day_sums"]
+    assert most_rows_shuffled(first_fill) < 6000
+    assert 0 < max(map(most_rows_shuffled, writes["tb_operations_agg"][-2:])) <= 21
+
+
+def test_users_who_did_not_move_are_added_up_before_any_shuffle(spark, quiet_dir, as_if_medium):
+    job = JOBS["ledger_by_country_as_of"]
+    assert_as_specified(job(spark, quiet_dir), job, quiet_dir)
+    assert most_rows_shuffled(job(spark, quiet_dir)) < 400

@@ -12,8 +12,17 @@ from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.plans.reconcile import jobs, layout
 from tallyhouse.plans.reconcile.matching import Comparison, reconcile
 from tallyhouse.settings import DEFAULTS
+from tallyhouse.sources.buckets import bucket_count
 from tallyhouse.sources.inputs import SOURCE, TARGET, read_input
-from tests.support import assert_as_specified, bag, shuffles, stored, write_inputs
+from tests.support import (
+    assert_as_specified,
+    bag,
+    deliver,
+    shuffles,
+    stored,
+    watching_writes,
+    write_inputs,
+)
 
 NOON = datetime(2021, 1, 31, 12)
 
@@ -181,6 +190,24 @@ def test_stored_partitions_join_without_a_shuffle(spark, sample_dir, settings, a
     assert not spark.catalog.listTables()
 
 
+def test_current_copies_are_reused_until_a_ledger_changes(spark, input_dir, settings, as_if_large):
+    rows = [entry("a"), entry("b")]
+    write_inputs(input_dir, tb_operations_source=rows, tb_operations_target=rows[:1])
+    jobs.ledger_partitioned_copy(spark, input_dir, replace(settings, rows_per_partition=1))
+    with watching_writes() as writes:
+        assert jobs.reconcile_partitioned(spark, input_dir, settings).count() == 1
+        assert jobs.reconcile_load_clean(spark, input_dir, settings).count() == 1
+    assert set(writes) == {"tb_operations_result", "ods_operations"}
+    assert [shuffles(staged) for staged in writes["tb_operations_result"]] == [0, 0]
+    deliver(input_dir, TARGET, rows[1:])
+    assert jobs.reconcile_partitioned(spark, input_dir, settings).count() == 2
+
+
+@pytest.mark.parametrize(("rows", "buckets"), [(10**10, 1491), (10**12, 100_000)])
+def test_buckets_follow_the_bytes_up_to_what_spark_allows(spark, rows, buckets):
+    assert bucket_count(spark, 40 * rows) == buckets
+
+
 def test_a_bucketed_store_is_not_shuffled_by_later_loads(spark, sample_dir, settings, as_if_large):
     store = jobs.reconcile_load_clean(spark, sample_dir, replace(settings, ledger_buckets=6))
     assert_as_specified(store, jobs.reconcile_load_clean, sample_dir)

@@ -24,8 +24,11 @@ STOPS = {
     "sat_operations_merge": [5],
     "reconcile_load_clean": [1, 2],
     "ledger_reconcile_to_totals": [3, 4],
-    "aggregate_refresh": [1, 2],
+    "aggregate_refresh": [1, 2, 3],
     "aggregate_upsert_existing": [1],
+    "aggregate_refresh_after_outage": [3],
+    "ledger_corrections_to_totals": [4],
+    "ods_user_history": [1],
 }
 
 

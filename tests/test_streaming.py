@@ -1,11 +1,13 @@
 """Streams fed in several deliveries, out of order, with stops in between."""
 
+import os
 import random
 from collections import defaultdict
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -154,6 +156,20 @@ def test_bounded_totals_drop_only_rows_behind_the_delay_and_forget_closed_days(
     assert spark.read.format("statestore").load(checkpoint).count() == 2
 
 
+def test_a_backlog_keeps_only_the_open_days_in_state(spark, input_dir, settings):
+    weeks, dated = range(1, 29, 7), set()
+    for first in weeks:
+        deliver(input_dir, inputs.STORE, [entry(day, 1) for day in range(first, first + 7)])
+        (file,) = set(Path(input_dir).glob("*/*")) - dated
+        os.utime(file, (1_700_000_000 + first,) * 2)
+        dated.add(file)
+    found = jobs.stream_day_totals_bounded(spark, input_dir, replace(settings, files_per_batch=1))
+    assert bag(found) == bag([("ann", date(2021, 1, day), 1, 1) for day in range(1, 29)])
+    checkpoint = f"{settings.warehouse_dir}/live/user_day_totals/_checkpoint"
+    states = [spark.read.format("statestore").load(checkpoint, batchId=n) for n in range(len(weeks))]
+    assert [state.count() for state in states] == [7, 11, 11, 11]
+
+
 def test_bounded_totals_count_every_timely_row_once_despite_a_replay(
     spark, input_dir, settings, monkeypatch
 ):

@@ -4,11 +4,13 @@ import random
 import shutil
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyhouse import files
 from tallyhouse.operators.constraints import REASON, ConstraintViolation, screen
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.sources import table as tables
@@ -17,7 +19,15 @@ from tallyhouse.sources.quarantine import route
 from tallyhouse.sources.spec import TEXT, TableSpec
 from tallyhouse.sources.table import Table
 from tallyhouse.tuning import BROADCAST_BYTES
-from tests.support import AS_IF_MEDIUM, Stopped, bag, configured, plan_of, stopping_after
+from tests.support import (
+    AS_IF_MEDIUM,
+    Stopped,
+    bag,
+    configured,
+    plan_of,
+    shuffles,
+    stopping_after,
+)
 
 STOCK = TableSpec(
     "test",
@@ -57,7 +67,9 @@ def test_a_table_that_was_never_written_is_empty(spark, path):
 
 
 @pytest.mark.parametrize(
-    "spec", [STOCK, replace(STOCK, partition_by=(), buckets=3)], ids=["partitioned", "bucketed"]
+    "spec",
+    [STOCK, replace(STOCK, partition_by=(), buckets=3), replace(STOCK, buckets=3)],
+    ids=["partitioned", "bucketed", "both"],
 )
 def test_random_changes_agree_with_a_dictionary(spark, path, rows, monkeypatch, spec):
     monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 3)
@@ -159,6 +171,48 @@ def test_upserted_keys_are_broadcast_only_within_the_limit(spark, stock, rows, l
         assert ("BroadcastHashJoin" in plan_of(stock.read())) == broadcasts
 
 
+def test_a_read_after_a_large_upsert_shuffles_nothing(spark, path, rows, as_if_large):
+    table = Table(spark, path, replace(STOCK, buckets=4))
+    table.replace(rows(BOLTS, NUTS, ("bolt", 5, "east", 3)))
+    table.upsert(rows((*BOLTS[:3], 9)))
+    assert bag(table.read()) == bag([(*BOLTS[:3], 9), NUTS, ("bolt", 5, "east", 3)])
+    assert shuffles(table.read()) == 0 and "Broadcast" not in plan_of(table.read())
+
+
+def test_a_few_keys_open_only_the_files_of_their_buckets(spark, path, rows):
+    table = Table(spark, path, replace(STOCK, buckets=16))
+    written = table.replace(rows(BOLTS, *[(f"n{number}", 1, "east", 0) for number in range(50)]))
+    own = written.rows.where("item = 'bolt'").select(F.input_file_name()).first()[0]
+    # Every other file is deliberately corrupted, so that opening it would fail.
+    for file in Path(path).rglob("*.parquet"):
+        if not own.endswith(file.name):
+            file.write_text("not Parquet")
+    assert bag(table.rows_of(rows(BOLTS).select("item"))) == bag([BOLTS])
+
+
+def test_appended_folders_of_like_size_are_merged(spark, path, rows, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 3)
+    table = Table(spark, path, replace(STOCK, key=()))
+    for _ in range(10):
+        table.append(rows(BOLTS))
+    assert (bag(table.read()), len(table.read().inputFiles())) == (bag([BOLTS] * 10), 2)
+
+
+def test_a_table_gets_buckets_once_it_has_grown(spark, path, stock, as_if_medium):
+    stock.compact()
+    reopened = Table(spark, path, STOCK)
+    assert reopened.spec.buckets > 0 and bag(reopened.read()) == bag([BOLTS, NUTS])
+
+
+def test_the_newest_of_many_versions_takes_few_lookups(spark, path):
+    table = Table(spark, path, STOCK)
+    for progress in range(70):
+        table.mark(progress)
+        with patch.object(files, "exists", wraps=files.exists) as lookup:
+            assert Table(spark, path, STOCK).progress == progress
+        assert lookup.call_count <= 14
+
+
 @pytest.mark.parametrize("items", [["bolt", "washer"], ["bolt"], ["washer"], []])
 def test_routing_puts_each_row_in_the_table_or_its_quarantine(spark, tmp_path, rows, items):
     spec = replace(STOCK, partition_by=())

@@ -71,10 +71,21 @@ def test_rejected_rows_are_quarantined_with_their_reason(spark, accounts_dir, se
         LONG_LOGIN: "login_too_long",
         "unlisted": "unknown_login",
     }
-    assert counts["s_orders"] == [2, 0]
+    assert (counts["s_orders"], reasons("s_orders", "tb_orders")) == ([1, 1], {"a1": "exact_copy"})
     assert "raw_data.tb_orders holds exact copies" in caplog.text
 
 
+def test_overlong_attributes_are_reported_but_loaded(spark, input_dir, settings, caplog):
+    users = [("ann", day(1), "c" * 500), ("bob", day(1), "c" * 128), ("cat", None, "c" * 129)]
+    write_inputs(input_dir, tb_users=users, tb_logins=[("a1", "ann", "t" * 50)])
+    counts = {name: rest for name, *rest in jobs.vault_build(spark, input_dir, settings).collect()}
+    assert (counts["s_users"], counts["s_logins"]) == ([2, 1], [1, 0])
+    assert bag(stored(spark, settings, "audit/vault_findings").drop("load_dttm")) == bag(
+        [("s_users", "country_too_long", 1), ("s_logins", "account_type_too_long", 1)]
+    )
+    assert "country_too_long in 1 rows" in caplog.text
+
+
 def test_conflicting_raw_rows_leave_the_whole_vault_as_it_was(spark, accounts_dir, settings):
     jobs.vault_build(spark, accounts_dir, settings)
     deliver(accounts_dir, USERS, [("cat", day(9), None)])
