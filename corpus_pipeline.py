@@ -4,6 +4,8 @@ A stage takes the session, the documents that the stage before it kept, and the
 but the last return the columns that they were given.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from tallyhouse.llm.language import UNDETERMINED, fit_languages, identify_langua
 from tallyhouse.llm.mixing import fit_domains, mix, resample
 from tallyhouse.llm.queries import read_table
 from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
-from tallyhouse.operators.materialize import materialize
+from tallyhouse.operators.materialize import materialize, temporary_steps
+from tallyhouse.session import build_session
 
 # Below this, a text's phrases average under 1.5 bytes: it is in no script that was learned.
 MIN_LANGUAGE_SCORE = 1 / 3
@@ -85,9 +88,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     No rows give no rows, at every stage.
     """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir)).rows
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with temporary_steps(spark) as keep:
+        for stage in earlier:
+            docs = keep(stage(spark, docs, sf_dir)).rows
+        return materialize(last(spark, docs, sf_dir)).rows
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.input).write.parquet(options.output)
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -99,3 +112,7 @@ def _packed(docs: DataFrame) -> DataFrame:
 def _unpacked(rows: DataFrame, like: DataFrame) -> DataFrame:
     others = F.col("others")
     return rows.select([n if n in _DOCUMENT else others[n].alias(n) for n in like.columns])
+
+
+if __name__ == "__main__":
+    main()

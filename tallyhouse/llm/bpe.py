@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding, in batched NumPy merge passes.
 
 The distinct words of a few megabytes of text lie in one flat array of symbols. Each pass finds the
-lowest-ranked pair of every word, by binary search in the sorted pair keys, and merges it wherever it
-stands in that word. Nothing is shuffled.
+lowest-ranked pair of every word, by binary search in the sorted pair keys, and merges it wherever
+it stands in that word. Nothing is shuffled.
 """
 
 import json
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import offsets_of, opens_run, ranges, runs, sums
+from tallyhouse.llm.arrays import offsets_of, opens_run, ranges, runs
 from tallyhouse.llm.columns import clean_text, vectorised
 from tallyhouse.llm.texts import Texts, lists
 
@@ -34,8 +34,8 @@ def encode(docs: DataFrame, tokenizer: "BytePairTokenizer") -> DataFrame:
 
     No special token is added, but one that a text spells out is encoded as that token. Null and
     empty texts have no tokens. Each row is encoded by itself, whatever its other columns hold, so
-    repeated rows repeat and no rows give no rows. A task holds a few megabytes of text at a time, or
-    one longer text.
+    repeated rows repeat and no rows give no rows. A task holds a few megabytes of text at a time,
+    or one longer text.
     """
     to_ids = vectorised(tokenizer.encode, "array<int>", portion=4 << 20)
     encoded = docs.withColumn("token_ids", to_ids(clean_text()))
@@ -66,7 +66,7 @@ class BytePairTokenizer:
         described = json.loads(file.read_text(encoding="utf-8"))
         _require_plain_byte_level(described)
         ids, byte_of = described["model"]["vocab"], _printed_bytes()
-        special_ids = {token["content"].encode(): token["id"] for token in described["added_tokens"]}
+        special_ids = {one["content"].encode(): one["id"] for one in described["added_tokens"]}
         spelled = {number: bytes(map(byte_of.get, token)) for token, number in ids.items()}
         spelled |= {number: token for token, number in special_ids.items()}
         size = max(spelled) + 1

@@ -45,16 +45,16 @@ def format_conversations(
     """Turn rows of ``conv_id, turn, role, text`` into windows, ordered by ``part`` and ``window``.
 
     Prefix sums of the turns' tokens give each window as many whole turns as fit ``budget``. A later
-    window opens with the conversation's first system turn and up to ``history`` earlier turns, in at
-    most half of the budget. ``n_repeated`` counts those. ``loss_spans`` are the character ranges of
-    the other assistant texts, so each is a target exactly once. A turn that cannot fit is never cut:
-    its window has more ``n_tokens`` than the budget.
+    window opens with the conversation's first system turn and up to ``history`` earlier turns, in
+    at most half of the budget. ``n_repeated`` counts those. ``loss_spans`` are the character ranges
+    of the other assistant texts, so each is a target exactly once. A turn that cannot fit is never
+    cut: its window has more ``n_tokens`` than the budget.
 
     A long conversation is formatted in parts of ``turns_per_part`` turn numbers, by several tasks.
 
-    A null text or role is empty. A null turn comes last, ties go by role and text, and repeated rows
-    are all kept. Rows with a null ``conv_id`` form one conversation. Other columns are ignored, and
-    no rows give no rows.
+    A null text or role is empty. A null turn comes last, ties go by role and text, and repeated
+    rows are all kept. Rows with a null ``conv_id`` form one conversation. Other columns are
+    ignored, and no rows give no rows.
     """
     if budget < 1 or not 0 <= history < turns_per_part:
         raise ValueError("expected a positive budget, and less history than a part has turns")
@@ -125,7 +125,9 @@ def _written(batches: Iterable[pa.RecordBatch], tokenizer: BytePairTokenizer) ->
     for batch in batches:
         for first in range(0, len(batch), _ROWS_AT_ONCE):
             rows = batch.slice(first, _ROWS_AT_ONCE).to_pylist()
-            texts = [f"{OPENING}{quote(row['role'])}\n{escape(row['text'])}{CLOSING}" for row in rows]
+            texts = [
+                f"{OPENING}{quote(row['role'])}\n{escape(row['text'])}{CLOSING}" for row in rows
+            ]
             tokens = tokenizer.encode(pa.array(texts)).value_lengths().to_pylist()
             for row, text, count in zip(rows, texts, tokens):
                 yield _Turn((row["conv_id"], row["part"]), row["reason"], row["role"], text, count)

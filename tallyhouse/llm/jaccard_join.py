@@ -58,8 +58,9 @@ def jaccard_join(
     ``component_id`` is the smallest id that links reach, and ``n_links`` the number of linked rows.
 
     A text that is null or has no word has an empty set and no links. Repeated rows link like any
-    copies. A row with a null id links too, but names no component. Other columns are ignored, and no
-    rows give no rows. A task needs memory in proportion to ``shard_bytes`` plus its longest text.
+    copies. A row with a null id links too, but names no component. Other columns are ignored, and
+    no rows give no rows. A task needs memory in proportion to ``shard_bytes`` plus its longest
+    text.
 
     Exact copies cost no more than other texts. Counting the links among *different* near copies
     takes a comparison of each pair, spread over tasks; ``drop_near_duplicates`` avoids that.
@@ -77,7 +78,7 @@ def jaccard_join(
         linked = join.candidates.join(found, "set_id").select(
             "doc_id", "n_shingles", "component_id", n_links.alias("n_links")
         )
-        alone = join.sets.where(F.isnull("set_id")).select("doc_id", "n_shingles", "doc_id", F.lit(0))
+        alone = join.sets.where("set_id IS NULL").select("doc_id", "n_shingles", "doc_id", F.lit(0))
         return materialize(linked.union(alone)).rows
 
 
@@ -115,7 +116,8 @@ def drop_near_duplicates(
     kept = among(measured.rows, "anti")
     if not measured.measures["stay"]:
         return kept
-    return kept.union(among(measured.rows.where("stays"), "semi").dropDuplicates(["doc_id", "text"]))
+    repeated = among(measured.rows.where("stays"), "semi")
+    return kept.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 @dataclass(frozen=True)
@@ -127,7 +129,7 @@ class _Rule:
 
     def __post_init__(self) -> None:
         if self.words < 1 or not 0 < self.threshold <= 1 or self.threshold.denominator > 10**6:
-            raise ValueError("expected at least one word, and a threshold in (0, 1] of six decimals")
+            raise ValueError("expected a word or more, and a threshold in (0, 1] of six decimals")
 
     def shingles(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The sorted, distinct shingle hashes of each text, and where each text's begin."""
@@ -137,7 +139,8 @@ class _Rule:
         for row in np.flatnonzero((sizes > 0) & (sizes < self.words)):
             start, end = words.offsets[row : row + 2].tolist()
             grams[start], wanted[start] = gram_hashes(hashes[start:end], end - start)[0], True
-        shingles, offsets = mix(grams[wanted]).view(np.int64), offsets_of(sums(wanted, words.offsets))
+        shingles = mix(grams[wanted]).view(np.int64)
+        offsets = offsets_of(sums(wanted, words.offsets))
         for start, end in pairwise(offsets.tolist()):
             shingles[start:end].sort()
         distinct = opens_run(shingles)
@@ -174,7 +177,7 @@ class _Rule:
         )
 
     def search_tile(self, tile: pa.Table) -> pa.Table:
-        """Search a tile's lower block with the sets of its higher one, or one block with its own."""
+        """Search a tile's lower block with the sets of its higher one, which may be the same."""
         tile = tile.sort_by([("block", "ascending"), ("set_id", "ascending")])
         indexed = int(np.sum(tile["block"].to_numpy() == tile["low"].to_numpy()))
         first_query = 1 if tile["low"][0] == tile["high"][0] else indexed
@@ -292,7 +295,8 @@ class _Join:
             "group", block.alias("block"), first.alias("first_other"), last.alias("last_other")
         )
         # A set visits at most one group per shingle of its prefix.
-        return visits.join(blocks, "group").groupBy("set_id").agg(F.collect_list(seat).alias("seats"))
+        seated = visits.join(blocks, "group")
+        return seated.groupBy("set_id").agg(F.collect_list(seat).alias("seats"))
 
 
 @contextmanager

@@ -20,7 +20,7 @@ from tallyhouse.llm.columns import clean_text, struct_of, vectorised, with_field
 from tallyhouse.llm.texts import Texts
 
 UNDETERMINED = "und"
-# Whole texts are parsed as segments of this many bytes, side by side; a phrase ends with its segment.
+# Whole texts are parsed as segments of this many bytes, side by side. No phrase spans two.
 SEGMENT = 256
 
 _RESULT = "lang_pred string, score double, margin double, bits_per_byte double"
@@ -86,7 +86,7 @@ def letters_only(column: pa.Array) -> Texts:
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
-    """The smallest automaton that follows exactly the substrings of a text. State 0 is the start."""
+    """The smallest automaton that follows exactly the substrings of a text, from state 0 on."""
 
     text_size: int
     sources: np.ndarray
@@ -123,7 +123,7 @@ class SuffixAutomaton:
         )
 
     def continuations(self, segments: np.ndarray) -> np.ndarray:
-        """How many bytes of each column extend the longest match so far. All others open a phrase."""
+        """How many bytes of each column extend a match. All others open a phrase."""
         table, columns = self._parsing_table()
         states = np.ones(segments.shape[1], np.int32)
         opened = np.zeros(segments.shape[1], np.int32)

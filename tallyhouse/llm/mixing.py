@@ -82,9 +82,10 @@ def mix(
     """Add ``n_tokens`` (words), ``posteriors``, ``rate`` and ``copies`` to every document.
 
     The rates lie between 0 and ``max_rate``, and minimise the squared misses of the expected tokens
-    per domain and per ``source``. They are found by projected gradient descent, one aggregation over
-    all documents per step, until no total is off by over ``tolerance`` of its size. Targets that
-    cannot be met give the nearest mix and a warning. ``copies`` is the rate, rounded at random.
+    per domain and per ``source``. They are found by projected gradient descent, one aggregation
+    over all documents per step, until no total is off by over ``tolerance`` of its size. Targets
+    that cannot be met give the nearest mix and a warning. ``copies`` is the rate, rounded at
+    random.
 
     Weights are relative; a name that is not listed gets none, and one without tokens is ignored.
     By default they are the square roots of the present shares, and the budget is the present size.
@@ -170,7 +171,7 @@ def _memberships(docs: DataFrame, identity: Column, classifier: DomainClassifier
 
 
 def _largest_sources(members: DataFrame) -> list[str]:
-    sizes = members.where(F.isnotnull("source")).groupBy("source").agg(F.sum("tokens").alias("size"))
+    sizes = members.dropna(subset="source").groupBy("source").agg(F.sum("tokens").alias("size"))
     return [row.source for row in sizes.orderBy(F.desc("size"), "source").take(MAX_SOURCES)]
 
 

@@ -40,8 +40,10 @@ class VectorIndex:
     dimensions: int
 
 
-def build_index(vectors: DataFrame, sample_size: int = 8192, parts: int | None = None) -> VectorIndex:
-    """Index every usable row of ``vec_id`` and ``embedding``, learning from ``sample_size`` of them.
+def build_index(
+    vectors: DataFrame, sample_size: int = 8192, parts: int | None = None
+) -> VectorIndex:
+    """Index all rows of ``vec_id`` and ``embedding``, learning from ``sample_size`` of them.
 
     A row takes no part if its id is null, or if its vector is null, zero, not of the most common
     length, or holds a null or non-finite number. Of rows that share an id, the greatest vector
@@ -71,8 +73,8 @@ def nearest_neighbours(
     """``query_id, rank, vec_id, score`` for each query's ``k`` largest inner products found.
 
     ``queries`` is read like the rows of ``build_index``, and never finds its own id. A query always
-    gets ``k`` rows, or all others if there are fewer. Scores are exact in double precision, and ties
-    go to the smaller id. Without vectors or queries there are no rows.
+    gets ``k`` rows, or all others if there are fewer. Scores are exact in double precision, and
+    ties go to the smaller id. Without vectors or queries there are no rows.
 
     A task meets about ``tile_rows`` vectors of one partition with as many of its queries, so a
     crowded or much-visited partition is spread over many tasks.

@@ -1,4 +1,4 @@
-"""Learning a partition of vector space from a sample (Dong et al., Learning Space Partitions, 2020).
+"""Partitioning vector space from a sample (Dong et al., Learning Space Partitions, 2020).
 
 The sample's neighbour graph is cut into parts of equal size with few edges between them. A small
 network then learns to tell, for any vector, in which parts its neighbours lie.
@@ -27,7 +27,8 @@ def neighbour_graph(points: np.ndarray) -> np.ndarray:
     """The nearest points of each point, itself among them."""
     degree = min(_NEIGHBOURS + 1, len(points))
     blocks = np.array_split(points, ceil(len(points) / _BATCH))
-    return np.vstack([np.argpartition(block @ points.T, -degree)[:, -degree:].copy() for block in blocks])
+    ranked = (np.argpartition(block @ points.T, -degree) for block in blocks)
+    return np.vstack([order[:, -degree:].copy() for order in ranked])
 
 
 def balanced_partition(points: np.ndarray, graph: np.ndarray, parts: int) -> np.ndarray:
@@ -96,7 +97,7 @@ class Router:
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))
         error = (odds / odds.sum(axis=1, keepdims=True) - wanted) / len(points)
         hidden_error = (error @ self.layers[2].T) * (hidden > 0)
-        return points.T @ hidden_error, hidden_error.sum(axis=0), hidden.T @ error, error.sum(axis=0)
+        return points.T @ hidden_error, hidden_error.sum(0), hidden.T @ error, error.sum(0)
 
 
 def _bisect(points: np.ndarray, members: np.ndarray, parts: int) -> list[np.ndarray]:

@@ -124,7 +124,7 @@ def rewrite(
     cut: Callable[[Shard, np.ndarray, np.ndarray], dict],
     added: str,
 ) -> DataFrame:
-    """The documents with the ``text`` and the ``added`` columns that ``cut`` makes of each shard."""
+    """The documents with the ``text`` and ``added`` columns that ``cut`` makes of each shard."""
     passed = ["doc_id", *shards.carried.values()]
     made = StructType.fromDDL(f"text binary, {added}")
 

@@ -49,11 +49,12 @@ def fit_quality(
     texts score one half, so that only the fixed rules reject.
     """
     known = labels.select("doc_id", F.col("quality").cast("double")).dropna()
-    chosen = bounded_sample(known, sample_size, "doc_id", "quality").groupBy("doc_id").avg("quality")
+    chosen = bounded_sample(known, sample_size, "doc_id", "quality")
+    chosen = chosen.groupBy("doc_id").agg(F.avg("quality").alias("label"))
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     describe = vectorised(_feature_lists, "array<double>")
-    examples = labelled.select("doc_id", describe(clean_text()), "avg(quality)").distinct()
-    rows = examples.toDF("id", "features", "label").orderBy("id", "features").take(sample_size)
+    examples = labelled.select("doc_id", describe(clean_text()).alias("features"), "label")
+    rows = examples.distinct().orderBy("doc_id", "features").take(sample_size)
     return BoostedTrees.fit(
         np.array([row.features for row in rows]).reshape(-1, len(DIRECTIONS)),
         np.array([row.label for row in rows]),
@@ -68,11 +69,11 @@ def judge_quality(docs: DataFrame, trees: BoostedTrees, threshold: float = 0.5)
     * ``n_dup_lines``: lines with a word that equal an earlier line;
     * ``n_repeat_words``: words in runs of eight that the text has twice or more;
     * ``base_failed``: under 20 words, or over 30% of them repeated;
-    * ``quality_score`` from the trees. A text is kept if that reaches ``threshold`` and no rule fails.
+    * ``quality_score`` from the trees, which must reach ``threshold`` for a text to be kept.
 
-    Null and empty texts have zero of everything, and fail. Columns with these names are replaced and
-    others kept. Repeated rows repeat, and no rows give no rows. A task holds about a megabyte of text
-    at a time, or one longer text.
+    Null and empty texts have zero of everything, and fail. Columns with these names are replaced
+    and others kept. Repeated rows repeat, and no rows give no rows. A task holds about a megabyte
+    of text at a time, or one longer text.
     """
 
     def judge(column: pa.Array) -> pa.Array:
@@ -119,7 +120,7 @@ def _hashes_per_text(pieces: Pieces) -> np.ndarray:
 
 def _count_lines(texts: Texts, words: Pieces) -> tuple[np.ndarray, np.ndarray]:
     lines = texts.pieces(texts.data != ord("\n"))
-    has_word = np.searchsorted(words.starts, lines.starts) < np.searchsorted(words.starts, lines.ends)
+    has_word = words.starts.searchsorted(lines.starts) < words.starts.searchsorted(lines.ends)
     repeats = has_word.copy()
     repeats[np.unique(_hashes_per_text(lines), return_index=True)[1]] = False
     return sums(has_word, lines.offsets), sums(repeats, lines.offsets)

@@ -49,7 +49,7 @@ def embedding_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per document, how many words lie in 20-word windows that occurred earlier, and what is left."""
+    """Per document, how many words lie in repeats of 20-word windows, and what is left."""
     docs = read_table(spark, input_dir, "documents").select("doc_id", "text")
     kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return remove_repeated_words(docs, window=20).select(
@@ -58,7 +58,7 @@ def substring_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per document, how many bytes lie in 50-byte strings of earlier documents, and what is left."""
+    """Per document, how many bytes lie in 50-byte strings of earlier ones, and what is left."""
     docs = read_table(spark, input_dir, "documents").select("doc_id", "text")
     return remove_repeated_bytes(docs, window=50).select(
         "doc_id",
@@ -70,7 +70,7 @@ def suffix_array_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per document, the number and digest of its token ids, and the digest of their decoded text."""
+    """Per document, the number and digest of its token ids, and the digest of their text."""
     tokenizer, ids = bpe.BytePairTokenizer.load(), F.col("token_ids")
     return bpe.encode(read_table(spark, input_dir, "documents"), tokenizer).select(
         "doc_id",
@@ -81,7 +81,7 @@ def bpe_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's statistics, and whether the rules and trees learned from the labels keep it."""
+    """Each document's statistics, and whether the rules and the learned trees keep it."""
     docs = read_table(spark, input_dir, "documents").select("doc_id", "text")
     trees = fit_quality(docs, read_table(spark, input_dir, "labels"))
     return judge_quality(docs, trees).drop("text")
@@ -91,7 +91,8 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """How often to use each document, so that large languages and sources dominate less."""
     docs = read_table(spark, input_dir, "documents")
     classifier = fit_domains(docs.select("text", F.col("lang").alias("domain")))
-    return mix(docs, classifier).select("doc_id", "source", "n_tokens", "posteriors", "rate", "copies")
+    mixed = mix(docs, classifier)
+    return mixed.select("doc_id", "source", "n_tokens", "posteriors", "rate", "copies")
 
 
 def chat_round_trip(conversations: DataFrame) -> DataFrame:

@@ -40,16 +40,16 @@ def remove_repeated_words(
 ) -> DataFrame:
     """Remove every word within ``window`` consecutive words that also start earlier.
 
-    Earlier means in a smaller ``doc_id``, or at an earlier word under the same one. Words are parted
-    by ASCII white space and compared exactly, and windows are judged on the input. Every row comes
-    back, with:
+    Earlier means in a smaller ``doc_id``, or at an earlier word under the same one. Words are
+    parted by ASCII white space and compared exactly, and windows are judged on the input. Every row
+    comes back, with:
 
     * ``text``, without the removed words and the white space that followed each of them;
     * ``n_words`` and ``n_removed``, and ``removed_spans``, the longest removed ranges of words.
 
     A null text counts and returns as empty. Repeated rows all get the result that one would get,
-    and a null id ranks last. Other columns are kept, unless they have a result's name. No rows
-    give no rows. A task needs memory in proportion to ``shard_bytes`` plus its longest text; neither
+    and a null id ranks last. Other columns are kept, unless they have a result's name. No rows give
+    no rows. A task needs memory in proportion to ``shard_bytes`` plus its longest text; neither
     that nor ``hot_shards`` changes the result.
     """
 

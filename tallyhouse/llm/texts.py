@@ -97,7 +97,7 @@ class Texts:
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position on as one little-endian number, with zeros past the end."""
+    """The eight bytes from each position on as a little-endian number; zeros follow the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
 

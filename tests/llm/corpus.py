@@ -29,7 +29,9 @@ def repetitive_corpus(seed, documents=90):
     texts += ["\0" * 55, "語" * 40 + "本", "誤" + "語" * 40 + "末", "ONE", "one two", "One\ttwo"]
     while len(texts) < documents:
         earlier = rng.choice(texts[-15:]) or "none"
-        parts = [prose(rng, rng.randint(0, 50)), rng.choice(passages), prose(rng, rng.randint(0, 9))]
+        parts = [
+            prose(rng, rng.randint(0, 50)), rng.choice(passages), prose(rng, rng.randint(0, 9))
+        ]
         texts += rng.choice(
             [
                 [prose(rng, rng.randint(1, 150))],

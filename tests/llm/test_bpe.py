@@ -65,7 +65,9 @@ def test_any_ids_decode_as_in_the_library(spark, tokenizer, library):
 
 
 def test_clashing_columns_are_replaced_and_no_rows_give_no_rows(spark, tokenizer):
-    docs = spark.createDataFrame([("a", "old", None)], "text string, token_ids string, n_tokens int")
+    docs = spark.createDataFrame(
+        [("a", "old", None)], "text string, token_ids string, n_tokens int"
+    )
     assert in_order(bpe.encode(docs, tokenizer).collect()) == [("a", [64], 1)]
     assert bpe.encode(docs.limit(0), tokenizer).collect() == []
 

@@ -54,7 +54,11 @@ def test_skipping_loses_no_frequent_value(lists, least):
 
 @pytest.mark.parametrize(
     ("words", "threshold", "layout"),
-    [(4, 0.85, {}), (4, 0.85, {"shard_bytes": 5000, "block_sets": 6}), (1, 0.3, {"block_sets": 40})],
+    [
+        (4, 0.85, {}),
+        (4, 0.85, {"shard_bytes": 5000, "block_sets": 6}),
+        (1, 0.3, {"block_sets": 40}),
+    ],
 )
 def test_components_and_links_are_those_of_all_pairs(spark, words, threshold, layout):
     rows = crowded_corpus(seed=words)
@@ -77,7 +81,9 @@ def test_the_threshold_itself_links_and_very_long_texts_count_whole(spark):
 
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     rows = crowded_corpus(seed=7)
-    docs = spark.createDataFrame([(*row, "mine", 1) for row in rows], f"{DOCS}, rank string, stays int")
+    docs = spark.createDataFrame(
+        [(*row, "mine", 1) for row in rows], f"{DOCS}, rank string, stays int"
+    )
     kept = drop_near_duplicates(docs, shard_bytes=20_000, block_sets=2).collect()
     components = {frozenset(members) for _, _, members in all_pairs(rows, 5, 0.8)}
     assert in_order((row.doc_id, row.rank, row.stays) for row in kept) == in_order(

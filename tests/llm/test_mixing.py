@@ -61,7 +61,9 @@ def test_default_targets_are_the_roots_of_the_present_shares(docs, classifier):
     totals, present = expected_tokens(rows), Counter()
     for row in rows:
         present[row.source] += row.n_tokens
-    assert totals["a"] / totals["b"] == pytest.approx((present["a"] / present["b"]) ** 0.5, rel=0.01)
+    assert totals["a"] / totals["b"] == pytest.approx(
+        (present["a"] / present["b"]) ** 0.5, rel=0.01
+    )
     assert totals["law"] + totals["sport"] == pytest.approx(present.total(), rel=0.01)
 
 

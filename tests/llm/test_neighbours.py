@@ -21,7 +21,7 @@ def clustered(count):
 
 
 def recall_of(found, vectors):
-    """Checks the scores and their order, and returns the share of true neighbours that were found."""
+    """Checks the scores and their order, and returns the recall."""
     ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()), np.float64)
     lists = defaultdict(list)
     for row in sorted(found.collect()):
@@ -53,7 +53,9 @@ def test_clusters_need_few_partitions_even_beside_a_crowd_of_copies(spark, caplo
     vectors = dict(enumerate(points.tolist()))
     rows = spark.createDataFrame(list(vectors.items()), VECTORS)
     with caplog.at_level("INFO", "tallyhouse.llm.neighbours"):
-        found = nearest_neighbours(build_index(rows, 1000), rows.where("vec_id % 20 = 0"), tile_rows=40)
+        found = nearest_neighbours(
+            build_index(rows, 1000), rows.where("vec_id % 20 = 0"), tile_rows=40
+        )
     probes, parts, _ = caplog.records[-1].args
     assert recall_of(found, vectors) >= 0.9 and probes <= parts / 2
 

@@ -43,7 +43,9 @@ def test_planted_cases(spark):
 
     assert ids(known) == Counter([*clean, 0, 110, 111, 120, 121, 122, None])
     assert ids(distinct) == Counter([*clean, 120, 121, 122, None])
-    survivors = {120: planted[120], 121: planted[121].removesuffix(f" {passage}"), None: planted[None]}
+    survivors = {
+        120: planted[120], 121: planted[121].removesuffix(f" {passage}"), None: planted[None]
+    }
     assert {row.doc_id: row.text for row in cut} == clean | survivors
     assert {(row.lang, row.n_chars - len(row.text), row.score, row.copies) for row in cut} == {
         ("xx", 0, "mine", 5)

@@ -52,16 +52,20 @@ def expected_words(rows, window=20):
     return in_order(brute_force(rows, lambda text: tuple(words_of(text)), window, age))
 
 
+def spans_of(row):
+    return [tuple(span) for span in row.removed_spans]
+
+
 def found_bytes(result):
     return in_order(
-        (row.doc_id, row.n_bytes, row.n_removed, [*map(tuple, row.removed_spans)], [*row.kept_bytes])
+        (row.doc_id, row.n_bytes, row.n_removed, spans_of(row), [*row.kept_bytes])
         for row in result.collect()
     )
 
 
 def found_words(result):
     return in_order(
-        (row.doc_id, row.n_words, row.n_removed, [*map(tuple, row.removed_spans)], words_of(row.text))
+        (row.doc_id, row.n_words, row.n_removed, spans_of(row), words_of(row.text))
         for row in result.collect()
     )
 

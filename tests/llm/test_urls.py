@@ -37,7 +37,9 @@ def model(labelled):
 
 def test_the_longest_fitting_rule_decides(spark):
     cases = {
-        "http://WWW.Example.com/en/a?b": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        "http://WWW.Example.com/en/a?b": (
+            "www.example.com", "/en/a", "www.example.com/en/", "allow"
+        ),
         "http://a.example.com/en/#x": ("a.example.com", "/en/", "example.com/en/", "block"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
@@ -49,7 +51,9 @@ def test_the_longest_fitting_rule_decides(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    pages = spark.createDataFrame([(url, 1, 2) for url in [*cases] * 2], "url string, host int, x int")
+    pages = spark.createDataFrame(
+        [(url, 1, 2) for url in [*cases] * 2], "url string, host int, x int"
+    )
     untrained = urls.fit_url_model(spark.createDataFrame([], EXAMPLES))
     judged = urls.filter_urls(pages, untrained, URL_RULES).collect()
     assert [(row.host, row.path, row.rule, row.verdict) for row in judged] == [*cases.values()] * 2
@@ -58,7 +62,9 @@ def test_the_longest_fitting_rule_decides(spark):
 
 def test_ratios_are_those_of_plain_witten_bell_models(labelled, model):
     text = F.substring_index("url", "://", -1)
-    counted = labelled.where(F.col("url").contains("://") & (F.pmod(F.xxhash64(text), F.lit(5)) > 0))
+    counted = labelled.where(
+        F.col("url").contains("://") & (F.pmod(F.xxhash64(text), F.lit(5)) > 0)
+    )
 
     def events(url):
         padded = b"\xff" * 3 + url.encode() + b"\xff"
@@ -91,7 +97,9 @@ def test_new_urls_are_judged_well_even_by_a_pruned_model(spark, labelled):
     judged = urls.filter_urls(spark.createDataFrame(rows, EXAMPLES), pruned).collect()
     assert 400 < len(pruned.grams) <= 801
     assert np.mean([(row.verdict == "block") == row.rejected for row in judged]) >= 0.98
-    assert np.mean([row.block_probability - row.rejected for row in judged]) == pytest.approx(0, abs=0.03)
+    assert np.mean([row.block_probability - row.rejected for row in judged]) == pytest.approx(
+        0, abs=0.03
+    )
     assert [row.verdict for row in judged[-2:]] == ["allow", "block"]
 
 
