@@ -1,8 +1,9 @@
 """Finding keys with too many rows for one task, and joining on them without a straggler."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from math import ceil
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from math import ceil, log2
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from tallyhouse.tuning import ROWS_PER_SLICE, is_small
 
 _SAMPLED_ROWS_PER_SLICE = 40
-# A key beyond this many heavier ones holds under 0.1% of the rows, and is joined like any other.
-_MAX_HOT_KEYS = 1024
-_MAX_SLICES = 8192
+# In a very large table, slices grow so that it makes no more than this many. Every key that exceeds
+# a slice is split, and there cannot be more such keys than slices.
+_SLICES_PER_TABLE = 65_536
 
 
 @dataclass(frozen=True)
@@ -26,9 +27,9 @@ class HotKeys:
     """
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
+    # The size of each hot key, in slices, by its hash.
+    sizes: Mapping[int, float] = field(default_factory=dict)
     sampled_rows: int = 0
-    slices: int = 1
 
     @classmethod
     def of(cls, rows: DataFrame, *columns: str) -> Self:
@@ -40,24 +41,34 @@ class HotKeys:
     @classmethod
     def in_sample(cls, sample: DataFrame, *columns: str) -> Self:
         """The hot keys in a result of ``sample_for_skew``."""
-        per_slice = ROWS_PER_SLICE.of(sample.sparkSession) * _sampled_share(sample)
-        heaviest = (
-            sample.groupBy(F.xxhash64(*columns).alias("hash"))
-            .agg(F.count("*").alias("rows"))
-            .where(F.col("rows") > per_slice)
-            .orderBy(F.desc("rows"))
-            .take(_MAX_HOT_KEYS)
-        )
-        sampled_rows = sum(key.rows for key in heaviest)
-        slices = min(_MAX_SLICES, ceil(sampled_rows / per_slice))
-        return cls(columns, tuple(key.hash for key in heaviest), sampled_rows, slices)
+        usual = ROWS_PER_SLICE.of(sample.sparkSession) * _sampled_share(sample)
+        counts = sample.groupBy(F.xxhash64(*columns).alias("hash")).agg(F.count("*").alias("rows"))
+        per_slice = F.greatest(F.lit(usual), counts.agg(F.sum("rows")).scalar() / _SLICES_PER_TABLE)
+        hot = counts.withColumn("size", F.col("rows") / per_slice).where("size > 1").collect()
+        return cls(columns, {key.hash: key.size for key in hot}, sum(key.rows for key in hot))
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.sizes)
+
+    @property
+    def slices(self) -> int:
+        """How many slices the hot keys fill together."""
+        return ceil(sum(self.sizes.values()))
 
     def flag(self) -> Column:
         """Whether a row's key is hot."""
-        return F.xxhash64(*self.columns).isin(*self.hashes) if self else F.lit(False)
+        return self._among(self.sizes) if self else F.lit(False)
+
+    def salts(self) -> Column:
+        """Over how many tasks to spread a row's key: its size, rounded up to a power of two."""
+        classes = defaultdict(list)
+        for key, size in self.sizes.items():
+            classes[2 ** ceil(log2(size))].append(key)
+        return F.coalesce(*[F.when(self._among(keys), n) for n, keys in classes.items()], F.lit(1))
+
+    def _among(self, hashes: Iterable[int]) -> Column:
+        columns = ", ".join(f"`{name}`" for name in self.columns)
+        return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{key}L' for key in hashes)})")
 
 
 def sample_for_skew(rows: DataFrame) -> DataFrame:
@@ -90,7 +101,7 @@ def lookup(
     hot = on if isinstance(on, HotKeys) else HotKeys.of(facts, on)
     if not hot:
         return facts.join(dimension, list(hot.columns), how)
-    salts = F.when(hot.flag(), hot.slices).otherwise(1)
+    salts = hot.salts()
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*hot.columns, "_salt"], how).drop("_salt")
