@@ -82,8 +82,8 @@ class KeyFilter:
     def _joined(self, rows: DataFrame, how: str) -> DataFrame:
         words = self._placed(self._keys).groupBy("_word").agg(F.bit_or("_bits"))
         is_set = F.expr("_word = _set_word AND (_bits & ~_set_bits) = 0")
-        joined = self._placed(rows).join(F.broadcast(words.toDF("_set_word", "_set_bits")), is_set, how)
-        return joined.drop("_word", "_bits")
+        known = F.broadcast(words.toDF("_set_word", "_set_bits"))
+        return self._placed(rows).join(known, is_set, how).drop("_word", "_bits")
 
     @cached_property
     def _words(self) -> int:

@@ -93,7 +93,9 @@ def fit(training: DataFrame) -> ConversionModel:
     inputs = _inputs()
     counted = training.withColumns(inputs).groupBy(*inputs, "converted").count()
     outcomes = [(outcome, _PRIOR_USERS, "imagined") for outcome in (False, True)]
-    imagined = literal_rows(training.sparkSession, outcomes, "converted boolean, count double, place string")
+    imagined = literal_rows(
+        training.sparkSession, outcomes, "converted boolean, count double, place string"
+    )
     cells = materialize(union_all([counted, imagined]).fillna(0), users=F.sum("count"))
     # Sums of doubles depend on their order, so the layout is made to depend on the cells only.
     laid_out = (
@@ -102,9 +104,7 @@ def fit(training: DataFrame) -> ConversionModel:
         .withColumn("label", F.col("converted").cast("double"))
     )
     stages = [
-        StringIndexer(
-            inputCol="place", outputCol="number", stringOrderType="alphabetAsc", handleInvalid="keep"
-        ),
+        StringIndexer(inputCol="place", outputCol="number", handleInvalid="keep"),
         OneHotEncoder(inputCol="number", outputCol="countries"),
         VectorAssembler(inputCols=[*_TRAITS, "countries"], outputCol="features"),
         LogisticRegression(
@@ -125,12 +125,13 @@ def fit(training: DataFrame) -> ConversionModel:
 
 
 def with_probability(users: DataFrame, model: ConversionModel) -> DataFrame:
-    """Add each user's chance of converting. It uses the country and the logins, never operations."""
+    """Add each user's chance of converting. It uses the country and the logins alone."""
     described = users.withColumns(_inputs())
     placed = measured_lookup(described, model.countries, "place", "left", spread_by=users.columns)
     traits = sum(F.col(name) * weight for name, weight in model.trait_weights.items())
     log_odds = model.intercept + traits + F.zeroifnull("country_weight")
-    return placed.select(*users.columns, F.round(1 / (1 + F.exp(-log_odds)), 6).alias("probability"))
+    chance = F.round(1 / (1 + F.exp(-log_odds)), 6)
+    return placed.select(*users.columns, chance.alias("probability"))
 
 
 def _inputs() -> dict[str, Column]:

@@ -159,7 +159,8 @@ def reconcile_user_exposure(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The 100 users whose balance differs most between the ledgers, with their country."""
-    return controls.user_exposure(*map(Run(spark, input_dir, settings).read, (SOURCE, TARGET, USERS)))
+    run = Run(spark, input_dir, settings)
+    return controls.user_exposure(run.read(SOURCE), run.read(TARGET), run.read(USERS))
 
 
 def reconcile_tolerance_sweep(

@@ -31,8 +31,8 @@ def partitioned(ledger: TableSpec, partitions: int = 0) -> TableSpec:
 def current_copies(run: Run) -> list[DataFrame] | None:
     """The stored copies of the source and the target, if neither ledger has changed since."""
     tables = [run.table(partitioned(ledger)) for ledger in _LEDGERS]
-    current = all(table.exists for table in tables) and tables[0].spec.buckets == tables[1].spec.buckets
-    if current and [table.progress for table in tables] == _fingerprints(run):
+    are_paired = tables[0].spec.buckets == tables[1].spec.buckets > 0
+    if are_paired and [table.progress for table in tables] == _fingerprints(run):
         return [table.read() for table in tables]
     return None
 

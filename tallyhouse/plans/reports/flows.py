@@ -80,8 +80,8 @@ def monthly_by_country_as_of(ledger: DataFrame, users: DataFrame, extracts: Data
             F.sum(money.withdrawal_amount()).alias("withdrawal_total"),
         )
     )
-    times = dated.selectExpr("uid", "operation_date AS time").union(extracts.select("uid", "load_dttm"))
-    timeline = Timeline(times, ["uid"], "time")
+    times = dated.selectExpr("uid", "operation_date AS time")
+    timeline = Timeline(times.union(extracts.select("uid", "load_dttm")), ["uid"], "time")
     moves = COUNTRY.observations(users, extracts).selectExpr(
         "uid", "valid_from AS time", "struct(valid_from, country) AS residence"
     )

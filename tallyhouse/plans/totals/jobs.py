@@ -41,8 +41,8 @@ def aggregate_refresh(
     """The scheduled job: upsert all totals of the users with rows loaded within ``load_period``.
 
     The table remembers its last run, and the next reaches back to it. Up to ``catch_up_runs`` that
-    it lacks, ``schedule_interval`` apart, are made up for first. Each run sees the store as it stood
-    at its time, so a stopped or repeated job ends with the same totals. Users whose rows were
+    it lacks, ``schedule_interval`` apart, are made up for first. Each run sees the store as it
+    stood at its time, so a stopped or repeated job ends with the same totals. Users whose rows were
     corrected since are refreshed too, and totals that have lost all their rows are removed.
     """
     totals = Totals(Run(spark, input_dir, settings))

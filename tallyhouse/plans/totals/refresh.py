@@ -57,7 +57,9 @@ class Totals:
 
     def rebuild(self, settings: Settings, as_of_run_time: bool = False) -> DataFrame:
         """Replace the table with the totals of all users, and return them."""
-        ledger = periods.loaded_by(self._ledger, settings.run_time) if as_of_run_time else self._ledger
+        ledger = self._ledger
+        if as_of_run_time:
+            ledger = periods.loaded_by(ledger, settings.run_time)
         totals = periods.period_totals(ledger, settings.period_types)
         progress = self._progress(settings, settings.run_time)
         progress = {name: progress[name] for name in settings.period_types}
@@ -89,11 +91,14 @@ class Totals:
         concerned = changed if recent is None else union_all([changed, recent])
         users = concerned.select("user_id").dropna().distinct()
         # The day that a row has left may have no sum any more. A zero gets its total removed.
-        left = changed.where("sign < 0").selectExpr("user_id", "date(operation_date)", "0 AS row_count")
+        left = changed.where("sign < 0").selectExpr(
+            "user_id", "date(operation_date)", "0 AS row_count"
+        )
         days = [self._day_sums.rows_of(users), left]
         if unseen is not None:
             days.append(periods.as_sums(signed(unseen, -1)).join(users, "user_id", "semi"))
-        sums = periods.add_up(periods.in_periods(union_all(days), settings.period_types), *TOTALS.key)
+        in_periods = periods.in_periods(union_all(days), settings.period_types)
+        sums = periods.add_up(in_periods, *TOTALS.key)
         if settings.refresh_scope == "user":
             return sums
         touched = periods.in_periods(concerned, settings.period_types)

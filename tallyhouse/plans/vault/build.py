@@ -111,5 +111,7 @@ def _report_overlong(run: Run, built: Mapping[VaultTable, RoutedDraft]) -> None:
     for finding in findings:
         log.warning("vault.%s: %s in %d rows, which were loaded all the same", *finding)
     if findings:
-        rows = literal_rows(run.spark, findings, "table_name string, finding string, row_count bigint")
+        rows = literal_rows(
+            run.spark, findings, "table_name string, finding string, row_count bigint"
+        )
         run.table(FINDINGS).upsert(rows.withColumn("load_dttm", run.time))

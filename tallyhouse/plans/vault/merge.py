@@ -35,7 +35,7 @@ from tallyhouse.sources.inputs import (
 from tallyhouse.sources.quarantine import load_accepted
 from tallyhouse.sources.spec import TableSpec
 
-_LOAD_COUNTS = "table_name string, inserted bigint, updated bigint, rejected bigint, row_count bigint"
+_LOAD_COUNTS = "table_name string, inserted long, updated long, rejected long, row_count long"
 
 
 def ensure_built(run: Run, *tables: VaultTable) -> None:
@@ -60,7 +60,9 @@ def load_delivery(run: Run) -> DataFrame:
         return counted(table, landing, lambda own: append_keys(own, table, landing, *look_up))
 
     hubs = together(
-        run.spark, partial(appended, H_USERS, LANDING_USERS), partial(appended, H_LOGINS, LANDING_LOGINS)
+        run.spark, partial(appended, H_USERS, LANDING_USERS), partial(
+            appended, H_LOGINS, LANDING_LOGINS
+        )
     )
     others = together(
         run.spark,

@@ -72,7 +72,7 @@ class Run:
         return Ledger(table, self.input_dir, self.settings.user_groups if spec is STORE else 1)
 
     def table(self, spec: TableSpec, *fed_by: TableSpec) -> Table:
-        """A stored table. If it has no buckets yet, the largest input that feeds it decides them."""
+        """A stored table. If it has no buckets yet, its largest input decides them."""
         table = Table(self.spark, f"{self.warehouse_dir}/{spec.layer}/{spec.name}", spec)
         if fed_by and not table.spec.buckets:
             buckets = buckets_unless_small(self.spark, max(map(self.input_size, fed_by)))

@@ -41,7 +41,7 @@ class Settings:
     max_partitions: int = 100
     # The hash buckets by id of the store and the repaired target. With 0, their size decides.
     ledger_buckets: int = 0
-    # A new store is split into this many folders by user, so that few users' rows are quick to find.
+    # A new store is split into this many folders by user, to find a few users' rows quickly.
     user_groups: int = 1
     # An operation that repeats another within this time may have been booked twice.
     retry_window: timedelta = timedelta(hours=24)
@@ -73,7 +73,7 @@ class Settings:
         if min(self.load_period, self.schedule_interval) <= timedelta(0):
             raise ValueError("load_period and schedule_interval must be positive")
         if min(self.rows_per_partition, self.max_partitions, self.user_groups) < 1:
-            raise ValueError("rows_per_partition, max_partitions and user_groups must be at least 1")
+            raise ValueError("rows_per_partition, max_partitions and user_groups must be positive")
         if self.tolerance <= 0 or self.series_days < 1:
             raise ValueError("tolerance and series_days must be positive")
         if min(self.catch_up_runs, self.lookback_days, self.ledger_buckets) < 0:

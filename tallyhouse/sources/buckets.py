@@ -44,7 +44,7 @@ def buckets_holding(keys: DataFrame, spec: TableSpec) -> list[int] | None:
 
 
 def write_buckets(rows: DataFrame, folder: str, spec: TableSpec, **measures: Column) -> Written:
-    """Write rows to a new folder of sorted buckets, taking their count and aggregates on the way."""
+    """Write rows to a new folder of sorted buckets, and measure them on the way."""
     spark, key, buckets = rows.sparkSession, spec.bucket_key, spec.buckets
     placed = rows.withColumns({_in_file(name): F.col(name) for name in spec.partition_by})
     if buckets > 1:
@@ -87,7 +87,7 @@ def read_buckets(
 
 
 def _in_file(partition_column: str) -> str:
-    """A scan of several folders cannot take partition values from their names, so files hold them."""
+    """A scan of several folders cannot see partition values, so the files hold them too."""
     return f"_{partition_column}"
 
 

@@ -120,7 +120,7 @@ class Ledger:
         return self.table
 
     def catch_up(self) -> None:
-        """Take new input files into the copy, if there is one. An id that it holds stays as it is."""
+        """Take new input files into the copy, if there is one. Stored ids stay as they are."""
         self._file_entry()
         if not self.table.exists or not (new := self._new_files()):
             return
@@ -154,7 +154,8 @@ class Ledger:
 
     @property
     def _state(self) -> dict:
-        return {"inputs": None, "changes": 0, "user_groups": self._groups} | (self.table.progress or {})
+        initial = {"inputs": None, "changes": 0, "user_groups": self._groups}
+        return initial | (self.table.progress or {})
 
     @cached_property
     def _input_files(self) -> dict[str, str]:
@@ -203,7 +204,7 @@ class Ledger:
         return lambda written: self._state | self._draft_entry(entries(written.rows))
 
     def _draft_entry(self, rows: DataFrame) -> dict:
-        """Write the next entry where no stream looks. It counts once the table's progress names it."""
+        """Write the next entry where no stream looks. It counts once the table names it."""
         name = f"entry-{uuid4().hex}"
         written = write_folder(rows, f"{self.table.path}/{name}")
         return {"changes": self.changes + 1, "entry": name} if written.row_count else {}

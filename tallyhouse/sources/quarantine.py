@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse import files
 from tallyhouse.operators.constraints import REASON, accepted, rejected
 from tallyhouse.operators.frames import no_rows
 from tallyhouse.operators.materialize import Written, write_folder
@@ -33,7 +32,8 @@ class RoutedDraft(NamedTuple):
 def route(screened: DataFrame, table: Table, quarantine: Table, **measures: Column) -> RoutedDraft:
     """Draft both tables in one pass, so that the scan and the joins of the screening run once.
 
-    ``screened`` has the columns of both. Those of just the quarantine stay empty in the table.
+    ``screened`` has the columns of both. Those of just the quarantine stay empty in the table. The
+    rejected rows stay in the table's folder, where the quarantine lists them, so nothing is moved.
     ``measures`` are taken over all rows, and come back with the loaded ones.
     """
     is_rejected = F.isnotnull(REASON)
@@ -50,9 +50,7 @@ def route(screened: DataFrame, table: Table, quarantine: Table, **measures: Colu
         rejections=F.count(REASON),
         **measures,
     )
-    rejections, aside = both.measures["rejections"], quarantine.new_folder()
-    if rejections:
-        files.move(table.spark, f"{both.folder}/rejected=true", aside)
+    rejections, aside = both.measures["rejections"], f"{both.folder}/rejected=true"
     loaded = _part(table, f"{both.folder}/rejected=false", both.row_count - rejections)
     loaded.measures.update({name: both.measures[name] for name in measures})
     log.info("%s: %d rows written, %d rejected", table.spec.full_name, loaded.row_count, rejections)

@@ -63,7 +63,7 @@ class TableSpec:
         return missing | overlong
 
     def check_key(self, rows: DataFrame) -> bool:
-        """Raise ``ConstraintViolation`` for a null or repeated key. True if there are allowed copies."""
+        """Raise ``ConstraintViolation`` for a broken key. True if there are allowed copies."""
         return require_key(rows, self.key, self.full_name, self.allows_copies)
 
     def same_key(self, one: DataFrame, other: DataFrame) -> list[Column]:

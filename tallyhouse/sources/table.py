@@ -6,15 +6,17 @@ make up the table. A job that stops before that leaves the table as it was, and
 overwritten or removed.
 
 Appends and upserts write only the rows that changed. Upserts are resolved by an anti join when the
-table is read, which leaves the rows of a bucketed table where they are. Upserts and appended folders
-are merged once there are many.
+table is read, which leaves the rows of a bucketed table where they are. Upserts and appended
+folders are merged once there are many.
 """
 
 import logging
 import math
+import posixpath
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, replace
+from functools import partial
 from typing import Self
 from uuid import uuid4
 
@@ -206,14 +208,23 @@ class Table:
         return f"{self.path}/{self._next_prefix()}-{uuid4().hex[:12]}"
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and failed writes, for a retention job to remove."""
+        """Folders of earlier versions and failed writes, for a retention job to remove.
+
+        Rejected rows that were written beside the table's own belong to a quarantine, and are
+        spared.
+        """
         in_use = self._manifest.settled + self._manifest.upserts
         unused = set(files.list_names(self.spark, f"{self.path}/write=*"))
         unused -= {folder.name.partition("/")[0] for folder in in_use}
-        return [f"{self.path}/{name}" for name in sorted(unused) if name < self._next_prefix()]
+        folders = [f"{self.path}/{name}" for name in sorted(unused) if name < self._next_prefix()]
+        exists = partial(files.exists, self.spark)
+        own = [
+            f"{one}/rejected=false" if exists(f"{one}/rejected=true") else one for one in folders
+        ]
+        return list(filter(exists, own))
 
     def _narrowing(self, keys: DataFrame | None) -> tuple[Callable, list[int] | None]:
-        """How to leave out rows without these keys, and the only buckets to read, if they are few."""
+        """How to leave out rows without these keys, and their buckets if those are few."""
         placed_by = list(self.spec.bucket_key)
         if keys is None or not self.exists:
             return (lambda rows: rows), None
@@ -230,7 +241,8 @@ class Table:
             if buckets:
                 # One scan over a pattern keeps the buckets, which a union would lose.
                 which = names[0] if len(names) == 1 else "{" + ",".join(names) + "}"
-                laid_out, few = replace(spec, buckets=buckets), only if buckets == spec.buckets else None
+                laid_out = replace(spec, buckets=buckets)
+                few = only if buckets == spec.buckets else None
                 parts.append(read_buckets(spark, f"{self.path}/{which}", schema, laid_out, few))
             else:
                 # Partitions are found only below one root, where the folders pass for partitions.
@@ -279,7 +291,7 @@ class Table:
         """A write as the manifest lists it; not at all if it is empty."""
         if not written.row_count:
             return ()
-        name = written.folder.removeprefix(f"{self.path}/")
+        name = posixpath.relpath(written.folder, self.path)
         key_bytes = written.measures.get("key_bytes", 0)
         return (Folder(name, written.row_count, written.buckets, key_bytes),)
 

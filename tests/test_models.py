@@ -150,10 +150,13 @@ def test_a_dense_crowd_of_users_is_divided_as_well(spark):
     crowd = spark.range(50_000).selectExpr(
         "id", "(id % 250 - 125) * 0.00019 AS paid", "(id div 250 - 100) * 0.00024 AS taken"
     )
-    around = spark.range(121).selectExpr("-1 - id", "(id % 11 - 5) * 0.05", "(id div 11 - 5) * 0.05")
+    around = spark.range(121).selectExpr(
+        "-1 - id", "(id % 11 - 5) * 0.05", "(id div 11 - 5) * 0.05"
+    )
     ledger = crowd.union(around).selectExpr(
         "string(id) AS user_id",
-        "stack(2, 'deposit', exp(7 + paid), 'withdrawal', exp(7 + taken)) AS (operation_type, amount)",
+        "stack(2, 'deposit', exp(7 + paid), 'withdrawal', exp(7 + taken))"
+        " AS (operation_type, amount)",
     )
     assert_settled_near_the_best_of_many_starts(segment_users(ledger, DEFAULTS.seed).collect())
 
@@ -207,6 +210,8 @@ def test_planted_anomalies_stand_out_from_each_users_own_habits(spark, input_dir
         scored[row.id.partition("-")[0]].append(row)
         assert row.history_rows == 200
     reasons = {"amount": "unusual_amount", "hour": "unusual_hour", "zero": "amount_not_positive"}
-    assert all(row.unusual and row.reason == reasons[kind] for kind in reasons for row in scored[kind])
+    assert all(
+        row.unusual and row.reason == reasons[kind] for kind in reasons for row in scored[kind]
+    )
     assert not any(row.unusual for row in scored["usual"])
     assert min(row.score for row in scored["hour"]) > max(row.score for row in scored["usual"])

@@ -104,7 +104,9 @@ def quiet_dir(tmp_path_factory):
         "ledger_reconcile_to_totals",
     ],
 )
-def test_a_refresh_shuffles_only_the_sums_of_its_users(spark, quiet_dir, settings, as_if_large, name):
+def test_a_refresh_shuffles_only_the_sums_of_its_users(
+    spark, quiet_dir, settings, as_if_large, name
+):
     with watching_writes() as writes:
         JOBS[name](spark, quiet_dir, settings)
         JOBS[name](spark, quiet_dir, replace(settings, run_time=datetime(2021, 2, 7, 1)))

@@ -31,7 +31,9 @@ def rebuilt(spark, folder, settings):
 
 
 def refreshed(spark, folder, settings, run_time):
-    found = totals.aggregate_refresh(spark, folder, replace(settings, run_time=run_time, catch_up_runs=0))
+    found = totals.aggregate_refresh(
+        spark, folder, replace(settings, run_time=run_time, catch_up_runs=0)
+    )
     return bag(found.drop("update_dttm"))
 
 
@@ -55,7 +57,9 @@ def test_loads_and_corrections_reach_refreshed_and_streamed_totals(
     if size:
         request.getfixturevalue(size)
     seen = []
-    for step in (store.ods_user_history, store.ods_merge_corrections, reconcile.reconcile_load_clean):
+    for step in (
+        store.ods_user_history, store.ods_merge_corrections, reconcile.reconcile_load_clean
+    ):
         step(spark, awkward_dir, replace(settings, user_groups=3))
         if not seen:
             totals.aggregate_full_rebuild(spark, awkward_dir, replace(settings, run_time=LATER))
@@ -91,7 +95,9 @@ def test_a_replaced_input_is_summed_anew(spark, tmp_path, settings):
 
 
 def test_a_load_that_stopped_before_its_journal_entry_is_streamed_once(spark, input_dir, settings):
-    write_inputs(input_dir, tb_operations_source=[entry("a", 7)], tb_operations_target=[entry("a", 7)])
+    write_inputs(
+        input_dir, tb_operations_source=[entry("a", 7)], tb_operations_target=[entry("a", 7)]
+    )
     with patch.object(files, "move", side_effect=Stopped), pytest.raises(Stopped):
         streams.ledger_shared_store_run(spark, input_dir, settings)
     for _ in range(2):
@@ -126,7 +132,9 @@ def test_one_users_history_comes_from_one_group_of_folders(spark, input_dir, set
         (vault.vault_delivery_load, 22, [f"vault/{table.spec.name}" for table in TABLES]),
     ],
 )
-def test_a_stopped_flow_ends_with_the_same_tables(spark, awkward_dir, tmp_path, job, changes, tables):
+def test_a_stopped_flow_ends_with_the_same_tables(
+    spark, awkward_dir, tmp_path, job, changes, tables
+):
     smooth, stopped = (replace(NEXT_DAY, warehouse_dir=str(tmp_path / name)) for name in "ab")
     with stopping_after(changes), pytest.raises(Stopped):
         job(spark, awkward_dir, stopped)

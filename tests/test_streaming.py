@@ -166,7 +166,9 @@ def test_a_backlog_keeps_only_the_open_days_in_state(spark, input_dir, settings)
     found = jobs.stream_day_totals_bounded(spark, input_dir, replace(settings, files_per_batch=1))
     assert bag(found) == bag([("ann", date(2021, 1, day), 1, 1) for day in range(1, 29)])
     checkpoint = f"{settings.warehouse_dir}/live/user_day_totals/_checkpoint"
-    states = [spark.read.format("statestore").load(checkpoint, batchId=n) for n in range(len(weeks))]
+    states = [
+        spark.read.format("statestore").load(checkpoint, batchId=n) for n in range(len(weeks))
+    ]
     assert [state.count() for state in states] == [7, 11, 11, 11]
 
 

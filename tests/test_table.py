@@ -225,4 +225,8 @@ def test_routing_puts_each_row_in_the_table_or_its_quarantine(spark, tmp_path, r
     routed.publish()
     assert bag(table.read()) == bag([BOLTS] * items.count("bolt"))
     assert bag(quarantine.read()) == bag([("washer", "item_too_long")] * items.count("washer"))
-    assert len(table.unused_folders()) == ("bolt" not in items)
+    assert len(table.unused_folders()) == (not items)
+    table.replace(rows(NUTS))
+    unused = table.unused_folders()
+    assert len(unused) == (items != ["washer"])
+    assert "washer" not in items or all(folder.endswith("/rejected=false") for folder in unused)

@@ -34,7 +34,9 @@ def result(spark, input_dir):
 
 def test_a_retry_comes_back_with_both_ids(result):
     rows = [entry("first"), entry("same instant"), entry("retry", time=NOON + 60 * SECOND)]
-    rows += [entry("too late", time=NOON + 121 * SECOND), entry("other", 11), entry("bob", user="bob")]
+    rows += [
+        entry("too late", time=NOON + 121 * SECOND), entry("other", 11), entry("bob", user="bob")
+    ]
     settings = replace(DEFAULTS, retry_window=60 * SECOND)
     assert result("ods_double_bookings", settings, ods_operations=rows) == bag(
         [
@@ -61,13 +63,17 @@ def test_only_rows_that_are_each_others_nearest_are_rekeyed(result):
     source = [entry("s1"), entry("s2", time=NOON + 100 * SECOND), entry("s3", 5), entry("s4", 6)]
     target = [entry("t1", time=NOON + 70 * SECOND), entry("t3", 5, NOON + 300 * SECOND)]
     target.append(entry("t4", 6, NOON + 301 * SECOND))
-    found = result("reconcile_rekeyed_pairs", tb_operations_source=source, tb_operations_target=target)
+    found = result(
+        "reconcile_rekeyed_pairs", tb_operations_source=source, tb_operations_target=target
+    )
     assert found == bag([("s2", "t1", "ann", 10, -30_000_000), ("s3", "t3", "ann", 5, 300_000_000)])
 
 
 def test_a_break_is_open_until_the_other_ledger_has_the_row(result):
     source = [entry("late", 1, loaded=datetime(2021, 2, 4, 23)), entry("never", 20, loaded=None)]
-    target = [entry("late", 1, loaded=datetime(2021, 2, 6)), entry("x", 300, loaded=DEFAULTS.run_time)]
+    target = [
+        entry("late", 1, loaded=datetime(2021, 2, 6)), entry("x", 300, loaded=DEFAULTS.run_time)
+    ]
     ledgers = {"tb_operations_source": source, "tb_operations_target": target}
     found = result("reconcile_open_breaks", replace(DEFAULTS, series_days=4), **ledgers)
     backlog = {3: (1, 0, 20), 4: (2, 0, 21), 5: (2, 0, 21), 6: (1, 0, 20), 7: (1, 1, 320)}
@@ -77,7 +83,9 @@ def test_a_break_is_open_until_the_other_ledger_has_the_row(result):
 def test_rows_between_two_load_periods_are_missed_until_the_users_next_refresh(result):
     loads = [("ann", 17), ("ann", 21.5), ("bob", 18.5), ("cat", 18.5), ("cat", 22)]
     rows = [
-        entry(str(number), 10**number, user=user, loaded=datetime(2021, 2, 6) + timedelta(hours=hour))
+        entry(
+            str(number), 10**number, user=user, loaded=datetime(2021, 2, 6) + timedelta(hours=hour)
+        )
         for number, (user, hour) in enumerate(loads)
     ]
     assert result("aggregate_schedule_gaps", ods_operations=rows) == bag(
