@@ -89,7 +89,8 @@ class KeyFilter:
     def _words(self) -> int:
         """The size of the filter; 0 if one that fits would let too much through."""
         room = BROADCAST_BYTES.of(self._keys.sparkSession) // _BYTES_PER_WORD
-        keys = self._keys.count()
+        distinct = F.approx_count_distinct(F.xxhash64(*self._keys.columns))
+        keys = self._keys.agg(F.least(F.count("*"), F.ceil(1.2 * distinct))).first()[0]
         return min(room, keys // _KEYS_PER_WORD + 1) if keys <= room * _MAX_KEYS_PER_WORD else 0
 
     def _placed(self, rows: DataFrame) -> DataFrame:

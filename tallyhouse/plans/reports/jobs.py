@@ -57,7 +57,7 @@ def funnel_transition(
     Covers the funded real accounts of users who registered within ``lookback_days``. The two means,
     ``reg_oper_date`` and ``oper_reg_date``, are over accounts; ``user_count`` counts their owners.
     """
-    vault = build.current_vault(Run(spark, input_dir, settings))
+    vault = build.current_vault(Run(spark, input_dir, settings), shows_keys=False)
     return _largest_first(funnel.vault_transitions(vault, funnel.lookback_start(settings)))
 
 
@@ -68,7 +68,7 @@ def avg_deposit_by_country(
 
     Those are ``user_dep_more_1000_count``, which keeps its name whatever the threshold is.
     """
-    vault = build.current_vault(Run(spark, input_dir, settings))
+    vault = build.current_vault(Run(spark, input_dir, settings), shows_keys=False)
     return _largest_first(deposits.large_depositors_by_country(vault, settings.deposit_threshold))
 
 

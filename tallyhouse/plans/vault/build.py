@@ -66,20 +66,25 @@ def screen_keys(
     return screen(marked, {**faults, **unknown}).select(*rows.columns, REASON)
 
 
-def current_vault(run: Run) -> Vault:
-    """The warehouse's stored vault if it has a whole one, or else views over the raw tables."""
+def current_vault(run: Run, shows_keys: bool = True) -> Vault:
+    """The warehouse's stored vault if it has a whole one, or else views over the raw tables.
+
+    Unless a report ``shows_keys``, the views let business keys stand in for their hashes.
+    """
     if all(run.has_stored(table.spec) for table in TABLES):
         return lambda table: run.table(table.spec).read()
-    return partial(_view, run)
+    return partial(_view, run, hashed=shows_keys)
 
 
-def _view(run: Run, table: VaultTable) -> DataFrame:
+def _view(run: Run, table: VaultTable, hashed: bool) -> DataFrame:
     """A vault table that is computed as it is read, without looking its keys up in the hubs.
 
     Reports join from the users over the link to a satellite, which drops unknown keys anyway.
     """
     valid = accepted(screen(run.read(table.origin), table.faults()))
-    return table.shape(valid, table.origin.full_name, run.time)
+    stamped = table.stamp(valid, table.origin.full_name, run.time)
+    plain = {name: F.concat(*parts) for name, parts in table.hash_keys.items()}
+    return table.spec.conform(stamped if hashed else stamped.withColumns(plain))
 
 
 def _draft(run: Run, table: VaultTable, without_copies: bool = False) -> RoutedDraft:

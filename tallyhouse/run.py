@@ -69,7 +69,9 @@ class Run:
     def ledger(self, spec: TableSpec) -> Ledger:
         """An input ledger, to change it or to follow its changes."""
         table = self.table(replace(spec, buckets=self.settings.ledger_buckets), spec, SOURCE)
-        return Ledger(table, self.input_dir, self.settings.user_groups if spec is STORE else 1)
+        if spec is STORE:
+            return Ledger(table, self.input_dir, self.settings.user_groups)
+        return Ledger(table, self.input_dir, is_extract=True)
 
     def table(self, spec: TableSpec, *fed_by: TableSpec) -> Table:
         """A stored table. If it has no buckets yet, its largest input decides them."""

@@ -45,10 +45,16 @@ class News(NamedTuple):
 
 
 class Ledger:
-    """A new copy is bucketed by id like its table, in a folder for each of ``user_groups``."""
+    """A new copy is bucketed by id like its table, in a folder for each of ``user_groups``.
 
-    def __init__(self, table: Table, input_dir: str, user_groups: int = 1):
-        self.table, self._spec, self._input_dir = table, table.spec, input_dir
+    If the input ``is_extract`` of another system, files that replace it also replace the copy.
+    """
+
+    def __init__(
+        self, table: Table, input_dir: str, user_groups: int = 1, is_extract: bool = False
+    ):
+        self.table, self._spec = table, table.spec
+        self._input_dir, self._is_extract = input_dir, is_extract
         self._spark, self._signed = table.spark, f"{table.spec.schema}, sign int"
         self._groups = (table.progress or {}).get("user_groups", 1 if table.exists else user_groups)
         if self._groups > 1:
@@ -114,7 +120,7 @@ class Ledger:
         """
         if not self.table.exists and first_load is not None:
             self.table.replace(self._rows().where(first_load), self._state)
-        elif not self.table.exists:
+        elif not self._has_copy():
             self.table.replace(self._rows(), self._state | {"inputs": self._write_listing()})
         self.catch_up()
         return self.table
@@ -122,7 +128,7 @@ class Ledger:
     def catch_up(self) -> None:
         """Take new input files into the copy, if there is one. Stored ids stay as they are."""
         self._file_entry()
-        if not self.table.exists or not (new := self._new_files()):
+        if not self._has_copy() or not (new := self._new_files()):
             return
         progress = self._state | {"inputs": self._write_listing()}
         if taken := self._state["inputs"]:
@@ -161,8 +167,13 @@ class Ledger:
     def _input_files(self) -> dict[str, str]:
         return input_files(self._spark, self._input_dir, self._spec)
 
+    def _has_copy(self) -> bool:
+        if self.table.exists and self._is_extract and self._input_files:
+            return self._listed_in(self._state["inputs"]).items() <= self._input_files.items()
+        return self.table.exists
+
     def _rows(self) -> DataFrame:
-        if self.table.exists:
+        if self._has_copy():
             rows, new = self.table.read(), self._new_files()
             if new:
                 rows = rows.unionByName(self._grouped(self.table.lacking(self._read_files(new))))
@@ -187,7 +198,8 @@ class Ledger:
             return no_rows(self._spark, self._spec.schema)
         root = files.absolute(self._spark, input_path(self._input_dir, self._spec))
         below = {"basePath": root} if literal[0].startswith(f"{root}/") else {}
-        return self._spark.read.schema(self._spec.schema).options(**below).parquet(*literal)
+        reader = self._spark.read.schema(self._spec.schema).options(**below)
+        return reader.parquet(*literal).select(*LEDGER_COLUMNS)
 
     def _write_listing(self) -> str:
         name = f"_inputs-{uuid4().hex}.json"

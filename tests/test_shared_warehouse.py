@@ -20,7 +20,15 @@ from tallyhouse.run import Run
 from tallyhouse.settings import NEXT_DAY
 from tallyhouse.sources.inputs import STORE
 from tallyhouse.streaming import jobs as streams
-from tests.support import Stopped, bag, deliver, stopping_after, stored, write_inputs
+from tests.support import (
+    Stopped,
+    assert_as_specified,
+    bag,
+    deliver,
+    stopping_after,
+    stored,
+    write_inputs,
+)
 
 # After every load time of the awkward tables.
 LATER = datetime(2021, 3, 1)
@@ -105,10 +113,14 @@ def test_a_load_that_stopped_before_its_journal_entry_is_streamed_once(spark, in
         assert [row.total_amount for row in found.collect()] == [7, 7]
 
 
-def test_reconciliations_read_the_repaired_target(spark, awkward_dir, settings):
+def test_reconciliations_read_the_repaired_target_until_a_new_extract_comes(
+    spark, awkward_dir, other_awkward_dir, settings
+):
     reconcile.reconcile_repair_target(spark, awkward_dir, settings)
     assert reconcile.reconcile_missing(spark, awkward_dir, settings).isEmpty()
     assert reconcile.reconcile_field_breaks(spark, awkward_dir, settings).isEmpty()
+    for job in (reconcile.reconcile_missing, reconcile.reconcile_repair_target):
+        assert_as_specified(job(spark, other_awkward_dir, settings), job, other_awkward_dir)
 
 
 def test_one_users_history_comes_from_one_group_of_folders(spark, input_dir, settings):
