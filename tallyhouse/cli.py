@@ -92,7 +92,7 @@ def _parameters(options: Namespace) -> tuple[str, Settings]:
 
 def _list(options: Namespace) -> None:
     for name, job in jobs().items():
-        print(f"{name:<29}{job.__doc__.splitlines()[0].replace('``', '')}")
+        print(f"{name:<32}{job.__doc__.splitlines()[0].replace('``', '')}")
 
 
 def _run(options: Namespace) -> None:
