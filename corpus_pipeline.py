@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe
-from tallyhouse.llm.columns import clean_text, named
+from tallyhouse.llm.columns import named
 from tallyhouse.llm.jaccard_join import drop_near_duplicates
 from tallyhouse.llm.language import UNDETERMINED, fit_languages, identify_language
 from tallyhouse.llm.mixing import fit_domains, mix, resample
@@ -68,9 +68,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     A null text has no tokens. Columns that documents do not have are left out.
     """
     tokenizer = bpe.BytePairTokenizer.load()
-    encoded = bpe.encode(docs.select(*_DOCUMENT), tokenizer)
-    decoded = bpe.decode(F.col("token_ids"), tokenizer)
-    return encoded.withColumn("round_trips", decoded == clean_text()).drop("text")
+    return bpe.encode(docs.select(*_DOCUMENT), tokenizer, verify=True).drop("text")
 
 
 STAGES = [

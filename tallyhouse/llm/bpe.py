@@ -9,7 +9,6 @@ import json
 import os
 import re
 from dataclasses import dataclass
-from functools import cache
 from pathlib import Path
 from typing import Self
 
@@ -17,10 +16,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import offsets_of, opens_run, ranges, runs
-from tallyhouse.llm.columns import clean_text, vectorised
+from tallyhouse.llm.columns import clean_text, struct_of, vectorised, with_fields
 from tallyhouse.llm.texts import Texts, lists
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
@@ -29,17 +27,25 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _NO_MERGE = np.iinfo(np.int32).max
 
 
-def encode(docs: DataFrame, tokenizer: "BytePairTokenizer") -> DataFrame:
+def encode(docs: DataFrame, tokenizer: "BytePairTokenizer", verify: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for each whole ``text``, in place of columns so named.
 
     No special token is added, but one that a text spells out is encoded as that token. Null and
     empty texts have no tokens. Each row is encoded by itself, whatever its other columns hold, so
     repeated rows repeat and no rows give no rows. A task holds a few megabytes of text at a time,
     or one longer text.
+
+    With ``verify``, the same task decodes the ids again, and ``round_trips`` says if that gives the
+    text.
     """
-    to_ids = vectorised(tokenizer.encode, "array<int>", portion=4 << 20)
-    encoded = docs.withColumn("token_ids", to_ids(clean_text()))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+
+    def to_ids(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        verdict = {"round_trips": pc.equal(tokenizer.decode(ids), texts)} if verify else {}
+        return struct_of(token_ids=ids, n_tokens=ids.value_lengths().cast(pa.int64()), **verdict)
+
+    result = "token_ids array<int>, n_tokens long" + ", round_trips boolean" * verify
+    return with_fields(docs, vectorised(to_ids, result, portion=2 << 20)(clean_text()))
 
 
 def decode(token_ids: Column, tokenizer: "BytePairTokenizer") -> Column:
@@ -216,7 +222,6 @@ def _printed_bytes() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | moved
 
 
-@cache
 def _character_kinds() -> np.ndarray:
     """The kind of every code point, by its Unicode category."""
     text = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "replace")

@@ -1,5 +1,7 @@
 """Computing columns from texts in portions of bounded size, and adding them to a caller's rows."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from uuid import uuid4
 
@@ -15,6 +17,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name() -> str:
+    """A name for a working column that cannot clash with one of the caller's."""
+    return f"working_{uuid4().hex}"
+
+
 def clean_text(name: str = "text") -> Column:
     """A text column as valid UTF-8, with null as the empty text."""
     return F.make_valid_utf8(F.coalesce(named(name).cast("string"), F.lit("")))
@@ -28,14 +35,22 @@ def vectorised(
     def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, portions(batch, portion))
+        release_memory()
 
     # The mark only keeps the optimizer from computing the column again for each filter on it.
     return F.arrow_udf(in_portions, result_type).asNondeterministic()
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def with_fields(rows: DataFrame, results: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have the same names."""
-    holder = f"results_{uuid4().hex}"
+    holder = unused_name()
     rows = rows.withColumn(holder, results)
     fields = rows.schema[holder].dataType.names
     return rows.withColumns({name: F.col(holder)[name] for name in fields}).drop(holder)

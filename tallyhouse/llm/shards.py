@@ -131,7 +131,9 @@ class Shards:
         count = self.count
 
         def opened(rows: pa.Table, received: pa.Table) -> pa.Table:
-            return work(Shard.of(rows, count), received)
+            result = work(Shard.of(rows, count), received)
+            release_memory()
+            return result
 
         pairs = self.rows.groupBy("shard").cogroup(mail.groupBy("shard"))
         return pairs.applyInArrow(opened, schema)

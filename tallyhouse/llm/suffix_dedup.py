@@ -77,24 +77,27 @@ def _bytes(shard: Shard) -> Symbols:
 
 def _sort_shard(shard: Shard, answers: pa.Table, window: int) -> pa.Table:
     windows, places = suspect_windows(shard, _bytes(shard), answers, window)
-    passages = Passages.of(windows, window)
+    ranked, late = _rank_windows(shard, Passages.of(windows, window), window)
+    found = Passages.of(np.sort(windows[ranked[late]]), window)
+    own = {"place": [-shard.number], "shard": [shard.number]}
+    own |= {"starts": [found.starts], "counts": [found.counts]}
+    ranked = ranked[~late & (places[ranked] != NOWHERE)]
+    windows, places = windows[ranked], places[ranked]
+    sent = _sorted_runs(shard, windows, places, window)
+    return pa.concat_tables([sent, pa.table(own)], promote_options="default")
+
+
+def _rank_windows(shard: Shard, passages: Passages, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the passages' windows in byte order, and whether a smaller id has each."""
     text = shard.texts.data[passages.positions()]
     order = suffix_array(text, window)
-    strings = np.cumsum(common_prefixes(text, order, window) < window)
-
-    window_at = np.full(len(text), -1)
-    window_at[passages.window_offsets()] = np.arange(len(windows))
+    strings = np.cumsum(common_prefixes(text, order, window) < window, dtype=np.int32)
+    window_at = np.full(len(text), -1, np.int32)
+    window_at[passages.window_offsets()] = np.arange(passages.counts.sum())
     ranked = window_at[order]
     ranked, strings = ranked[ranked >= 0], strings[ranked >= 0]
     ids = np.repeat(_ids_at(shard, passages.starts), passages.counts)
-    late = _after_first(ids[ranked], opens_run(strings))
-
-    found = Passages.of(np.sort(windows[ranked[late]]), window)
-    own = {"place": [-shard.number], "shard": [shard.number]}
-    own |= {"starts": [found.starts], "counts": [found.counts]}
-    leaving = ranked[~late & (places[ranked] != NOWHERE)]
-    sent = _sorted_runs(shard, windows[leaving], places[leaving], window)
-    return pa.concat_tables([sent, pa.table(own)], promote_options="default")
+    return ranked, _after_first(ids[ranked], opens_run(strings))
 
 
 def _ids_at(shard: Shard, positions: np.ndarray) -> np.ndarray:
