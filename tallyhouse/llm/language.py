@@ -56,8 +56,8 @@ def fit_languages(
     }
     if len(samples) > _MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {_MAX_LANGUAGES} languages")
-    references = letters_only(pa.array(samples.values(), pa.string())).to_arrow().to_pylist()
-    return LanguageModel(tuple(samples), tuple(map(SuffixAutomaton.of, references)))
+    learned = letters_only(pa.array(samples.values(), pa.string())).to_arrow().to_pylist()
+    return LanguageModel(tuple(samples), tuple(map(SuffixAutomaton.of, learned)))
 
 
 def identify_language(docs: DataFrame, model: "LanguageModel") -> DataFrame:

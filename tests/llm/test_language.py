@@ -31,13 +31,13 @@ def model(spark):
     return fit_languages(spark.createDataFrame(rows + rows[:1] * 50 + odd, LABELLED))
 
 
-def plain_phrases(text, reference):
+def plain_phrases(text, learned):
     count = 0
     for first in range(0, len(text), SEGMENT):
         rest = text[first : first + SEGMENT]
         while rest:
             length = 1
-            while length < len(rest) and rest[: length + 1] in reference:
+            while length < len(rest) and rest[: length + 1] in learned:
                 length += 1
             rest, count = rest[length:], count + 1
     return count
@@ -45,11 +45,11 @@ def plain_phrases(text, reference):
 
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
 @given(st.text("ab ", min_size=1, max_size=60), st.lists(st.text("abc ", max_size=40), min_size=1))
-def test_phrases_are_the_longest_matches(reference, texts):
-    texts = [*texts, reference * 20]
-    one = LanguageModel(("xx",), (SuffixAutomaton.of(reference.encode()),))
+def test_phrases_are_the_longest_matches(learned, texts):
+    texts = [*texts, learned * 20]
+    one = LanguageModel(("xx",), (SuffixAutomaton.of(learned.encode()),))
     found = one.count_phrases(Texts.of(pa.array(texts)))[:, 0]
-    assert list(found) == [plain_phrases(text, reference) for text in texts]
+    assert list(found) == [plain_phrases(text, learned) for text in texts]
 
 
 def test_new_texts_are_recognised_even_in_a_rarely_labelled_language(spark, model):
