@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import gram_hashes, mix, offsets_of, opens_run, sums, window_fits
 from tallyhouse.llm.divide_skip import InvertedLists
-from tallyhouse.llm.shards import NO_ID, SHARD_BYTES, Shard, Shards, read_verdicts, row_key
+from tallyhouse.llm.shards import NO_ID, SHARD_BYTES, Shard, Shards, Tally, read_verdicts, row_key
 from tallyhouse.llm.texts import Texts, lists
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.materialize import Written, materialize, temporary_steps
@@ -325,9 +325,9 @@ def _joining(
         yield _Join(rule, sets, unsettled, block_sets * _SET_SHINGLES, keep)
 
 
-def _frequency_class(_keys: np.ndarray, _holders: np.ndarray, texts: np.ndarray) -> np.ndarray:
+def _frequency_class(tally: Tally) -> np.ndarray:
     """One byte that orders shingles by how many texts have them. It is 0 for a single text."""
-    return np.minimum(np.ceil(6 * np.log2(texts)), 255).astype(np.uint8)
+    return np.minimum(np.ceil(6 * np.log2(tally.weights)), 255).astype(np.uint8)
 
 
 def _times(sizes: np.ndarray, share: Fraction) -> np.ndarray:

@@ -9,7 +9,7 @@ nothing and decides nothing: the text indexes that are built from these windows
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +27,19 @@ from tallyhouse.llm.arrays import (
     runs,
     window_fits,
 )
-from tallyhouse.llm.shards import Shard, Shards, read_verdicts
+from tallyhouse.llm.shards import Shard, Shards, Tally, read_verdicts
 
 # ``count`` repeated windows in a row, from position ``start`` of a shard's bytes or words on.
 REPEATS = "shard long, start long, count long"
 SPANS = "array<struct<start: long, end: long>>"
-# An anchor in more shards than this is hot: each of its windows gets a place of its own.
-HOT_SHARDS = 1024
+# An anchor is hot if it stands in more than this many surroundings, besides one per shard. A common
+# line before ever different text is such a one. Each of its windows then gets a place of its own.
+HOT_CONTEXTS = 4096
 NOWHERE = 0
 
 _BY_WINDOW, _FIRST_PLACE = 1, 2
 _FEW_SHARDS = 8
+_LEAST_PLACES = 256
 # Anchors are chosen in steps that fit the processor's cache, and whose positions fit 16 bits.
 _STEP = 1 << 15
 
@@ -45,6 +47,15 @@ _STEP = 1 << 15
 Symbols = tuple[np.ndarray, np.ndarray]
 
 
+class _Anchors(NamedTuple):
+    """Runs of windows that share one anchor, with hashes of that anchor and of the run's ends."""
+
+    starts: np.ndarray
+    counts: np.ndarray
+    hashes: np.ndarray
+    contexts: np.ndarray
+
+
 @dataclass(frozen=True)
 class Passages:
     """Stretches of consecutive windows. Laid end to end, passage ``i`` begins at ``offsets[i]``."""
@@ -71,7 +82,7 @@ class Passages:
 
 
 def meeting_places(
-    shards: Shards, symbols_of: Callable[[Shard], Symbols], window: int, hot_shards: int
+    shards: Shards, symbols_of: Callable[[Shard], Symbols], window: int, hot_contexts: int
 ) -> DataFrame:
     """The census that tells every shard where the windows of each of its anchors meet.
 
@@ -80,18 +91,19 @@ def meeting_places(
     """
     if not 2 <= window <= _STEP:
         raise ValueError(f"a window takes 2 to {_STEP} bytes or words, not {window}")
-    count = shards.count
+    spread = max(shards.count, _LEAST_PLACES)
 
     def weigh(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
-        _, _, anchors = _anchors(*symbols_of(shard), window)
-        keys = np.sort(shard.census_keys(anchors))
-        keys = keys[opens_run(keys)]
-        return keys, np.repeat(mix(np.array([shard.number])) >> 32, len(keys))
-
-    def judge(keys: np.ndarray, holders: np.ndarray, signature: np.ndarray) -> np.ndarray:
-        places = np.where(holders <= _FEW_SHARDS, signature % 2**31, keys % count) + _FIRST_PLACE
-        places[holders > hot_shards] = _BY_WINDOW
-        places[holders == 1] = NOWHERE
+        anchors = _anchors(*symbols_of(shard), window)
+        keys, key = np.unique(shard.census_keys(anchors.hashes), return_inverse=True)
+        uses = np.sort(key << 32 | (mix(anchors.contexts) >> 32).view(np.int64))
+        return keys, np.bincount(uses[opens_run(uses)] >> 32) - 1
+
+    def judge(tally: Tally) -> np.ndarray:
+        together = (tally.signatures >> 33).view(np.int64)
+        places = np.where(tally.holders > _FEW_SHARDS, tally.keys % spread, together) + _FIRST_PLACE
+        places[tally.weights > hot_contexts] = _BY_WINDOW
+        places[tally.holders == 1] = NOWHERE
         return places.astype(np.uint32)
 
     return shards.census(weigh, judge)
@@ -104,7 +116,7 @@ def suspect_windows(
 
     The place is ``NOWHERE`` if all other occurrences must be in this shard.
     """
-    starts, counts, anchors = _anchors(*symbols, window)
+    starts, counts, anchors, _ = _anchors(*symbols, window)
     _, key, uses = np.unique(shard.census_keys(anchors), return_inverse=True, return_counts=True)
     places = read_verdicts(answers, np.uint32)[key].astype(np.int64)
     suspect = (places != NOWHERE) | (uses[key] > 1)
@@ -113,7 +125,7 @@ def suspect_windows(
     hot = places == _BY_WINDOW
     passages = Passages.of(windows[hot], window)
     hashes = gram_hashes(symbols[0][passages.positions()], window)[passages.window_offsets()]
-    places[hot] = mix(hashes) % shard.count + _FIRST_PLACE
+    places[hot] = mix(hashes) % max(shard.count, _LEAST_PLACES) + _FIRST_PLACE
     return windows, places
 
 
@@ -139,12 +151,9 @@ def rewrite(
     return rows.select(*[F.col(shards.carried.get(name, name)).alias(name) for name in kept], *new)
 
 
-def _anchors(
-    symbols: np.ndarray, offsets: np.ndarray, window: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows that share one anchor: their first start, their number, the anchor's hash."""
+def _anchors(symbols: np.ndarray, offsets: np.ndarray, window: int) -> _Anchors:
     fits, choices = window_fits(offsets, window), window - window // 2 + 1
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    found = [(*np.zeros((2, 0), np.int64), *np.zeros((2, 0), np.uint64))]
     for begin in range(0, len(symbols) - window + 1, _STEP):
         step = symbols[begin : begin + _STEP + window - 1]
         hashes = gram_hashes(step, window // 2)
@@ -154,8 +163,9 @@ def _anchors(
         fitting = fits[begin : begin + len(chosen)]
         starts, counts = runs(opens_run(chosen) | opens_run(fitting))
         starts, counts = starts[fitting[starts]], counts[fitting[starts]]
-        found.append((begin + starts, counts, hashes[chosen[starts] & 0xFFFF]))
-    return tuple(map(np.concatenate, zip(*found)))
+        contexts = hashes[starts] * GOLDEN + hashes[starts + counts + choices - 2]
+        found.append((begin + starts, counts, hashes[chosen[starts] & 0xFFFF], contexts))
+    return _Anchors(*map(np.concatenate, zip(*found)))
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

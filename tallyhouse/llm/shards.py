@@ -8,7 +8,7 @@ of an executor sees what the first one saw.
 from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import mix, opens_run, runs, sort_with_order
-from tallyhouse.llm.columns import named
+from tallyhouse.llm.columns import named, release_memory
 from tallyhouse.llm.texts import Texts
 
 SHARD_BYTES = 4 << 20
@@ -54,6 +54,15 @@ class Shard:
         return (mix(hashes) % (self.count << 32)).view(np.int64)
 
 
+class Tally(NamedTuple):
+    """Per key: how many shards hold it, a hash of which ones do, and the sum of its weights."""
+
+    keys: np.ndarray
+    holders: np.ndarray
+    signatures: np.ndarray
+    weights: np.ndarray
+
+
 @dataclass(frozen=True)
 class Shards:
     """Rows of ``shard, doc_id, row_key, text``, followed by the caller's other columns."""
@@ -82,13 +91,13 @@ class Shards:
     def census(
         self,
         weigh: Callable[[Shard], tuple[np.ndarray, np.ndarray]],
-        judge: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
+        judge: Callable[[Tally], np.ndarray],
     ) -> DataFrame:
         """Add up weights by key over all shards, and give each shard a verdict on its keys.
 
         ``weigh`` returns a shard's distinct census keys in order, with their weights. ``judge``
-        turns keys, the number of shards that hold each, and their total weights into verdicts.
-        Keys travel packed, one row per shard and bucket, and once per shard however frequent.
+        turns a bucket's tally into verdicts. Keys travel packed, one row per shard and bucket, and
+        once per shard however frequent they are.
         """
         count = self.count
 
@@ -109,9 +118,11 @@ class Shards:
         def answer(bucket: pa.Table) -> pa.Table:
             announced = Texts.of(bucket["keys"])
             keys, order = sort_with_order(announced.data.view(np.uint32))
-            weights = Texts.of(bucket["weights"]).data.view(np.uint32)[order]
+            senders = np.repeat(mix(bucket["shard"].to_numpy()), np.diff(announced.offsets) // 4)
+            weights = Texts.of(bucket["weights"]).data.view(np.uint32).astype(np.int64)
             firsts, holders = runs(opens_run(keys))
-            judged = judge(keys[firsts], holders, np.add.reduceat(weights, firsts, dtype=np.int64))
+            totals = (np.add.reduceat(values[order], firsts) for values in (senders, weights))
+            judged = judge(Tally(keys[firsts], holders, *totals))
             verdicts = np.empty(len(keys), judged.dtype)
             verdicts[order] = np.repeat(judged, holders)
             packed = _pack(verdicts, announced.offsets // 4)

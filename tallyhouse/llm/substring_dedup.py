@@ -5,6 +5,7 @@ statistics reach the window's length, the words are a repeat. The passages that
 shard go on to their meeting places, and are indexed and streamed again with those of other shards.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -15,7 +16,7 @@ from tallyhouse.llm.arrays import covered, offsets_of, ranges, sums
 from tallyhouse.llm.columns import struct_of
 from tallyhouse.llm.fm_index import SEPARATOR, FMIndex
 from tallyhouse.llm.passages import (
-    HOT_SHARDS,
+    HOT_CONTEXTS,
     NOWHERE,
     REPEATS,
     SPANS,
@@ -36,7 +37,10 @@ _SEARCHES_AT_ONCE = 1 << 14
 
 
 def remove_repeated_words(
-    docs: DataFrame, window: int = 20, shard_bytes: int = SHARD_BYTES, hot_shards: int = HOT_SHARDS
+    docs: DataFrame,
+    window: int = 20,
+    shard_bytes: int = SHARD_BYTES,
+    hot_contexts: int = HOT_CONTEXTS,
 ) -> DataFrame:
     """Remove every word within ``window`` consecutive words that also start earlier.
 
@@ -50,19 +54,16 @@ def remove_repeated_words(
     A null text counts and returns as empty. Repeated rows all get the result that one would get,
     and a null id ranks last. Other columns are kept, unless they have a result's name. No rows give
     no rows. A task needs memory in proportion to ``shard_bytes`` plus its longest text; neither
-    that nor ``hot_shards`` changes the result.
+    that nor ``hot_contexts`` changes the result.
     """
 
-    def across_shards(rows: pa.Table) -> pa.Table:
-        passages = rows.filter(rows["text"].is_valid())
-        counts, late = passages["count"].to_numpy(), _occur_earlier(passages, window)
-        homes = np.repeat(passages["shard"].to_numpy(), counts)[late]
-        found = Passages.of(ranges(passages["start"].to_numpy(), counts)[late], window, homes)
-        new = pa.table({"shard": homes[found.firsts], "start": found.starts, "count": found.counts})
-        return pa.concat_tables([new, rows.filter(rows["text"].is_null()).select(new.column_names)])
+    def across_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _at_meeting_place(batches, window, room=2 * shard_bytes)
 
     shards = Shards.of(docs, shard_bytes)
-    places = meeting_places(shards, lambda shard: _hashed(shard.texts.words()), window, hot_shards)
+    places = meeting_places(
+        shards, lambda shard: _hashed(shard.texts.words()), window, hot_contexts
+    )
     sent = shards.meet(places, partial(_within_shard, window=window), _PASSAGES)
     repeats = sent.groupBy("place").applyInArrow(across_shards, REPEATS)
     return rewrite(docs, shards, repeats, partial(_cut, window=window), _ADDED)
@@ -87,6 +88,33 @@ def _within_shard(shard: Shard, answers: pa.Table, window: int) -> pa.Table:
     return pa.concat_tables([sent, own], promote_options="default")
 
 
+def _at_meeting_place(
+    batches: Iterator[pa.RecordBatch], window: int, room: int
+) -> Iterator[pa.RecordBatch]:
+    """Index the passages as they fill the room, and let go of those that are all repeats.
+
+    A passage that arrives from every shard of the corpus thus takes no more memory than any other.
+    """
+    held = []
+    for batch in batches:
+        yield batch.filter(batch["text"].is_null()).select(["shard", "start", "count"])
+        held.append(batch.filter(batch["text"].is_valid()))
+        if sum(passages.nbytes for passages in held) > room:
+            repeats, undecided = _settle(pa.concat_batches(held), window)
+            yield repeats
+            held, room = [undecided], max(room, 2 * undecided.nbytes)
+    yield _settle(pa.concat_batches(held), window)[0]
+
+
+def _settle(passages: pa.RecordBatch, window: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The repeats among some passages, and the passages that hold a first occurrence."""
+    counts, late = passages["count"].to_numpy(), _occur_earlier(pa.table(passages), window)
+    homes = np.repeat(passages["shard"].to_numpy(), counts)[late]
+    found = Passages.of(ranges(passages["start"].to_numpy(), counts)[late], window, homes)
+    repeats = {"shard": homes[found.firsts], "start": found.starts, "count": found.counts}
+    return pa.record_batch(repeats), passages.filter(sums(late, offsets_of(counts)) < counts)
+
+
 def _written_out(shard: Shard, words: Pieces, passages: Passages) -> pa.Table:
     row = np.searchsorted(words.offsets, passages.starts, side="right") - 1
     return pa.table(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.llm.arrays import covered, offsets_of, opens_run, runs, sort_with_order, sums
 from tallyhouse.llm.columns import struct_of
 from tallyhouse.llm.passages import (
-    HOT_SHARDS,
+    HOT_CONTEXTS,
     NOWHERE,
     REPEATS,
     SPANS,
@@ -45,7 +45,10 @@ _REPEATS_PER_BATCH = 1 << 20
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, window: int = 50, shard_bytes: int = SHARD_BYTES, hot_shards: int = HOT_SHARDS
+    docs: DataFrame,
+    window: int = 50,
+    shard_bytes: int = SHARD_BYTES,
+    hot_contexts: int = HOT_CONTEXTS,
 ) -> DataFrame:
     """Remove every byte within a string of ``window`` bytes that a smaller ``doc_id`` also has.
 
@@ -58,10 +61,10 @@ def remove_repeated_bytes(
     A null text counts and returns as empty. Rows that share an id, such as repeated rows, remove
     nothing from each other, and a null id ranks last. Other columns are kept, unless they have a
     result's name. No rows give no rows. A task needs memory in proportion to ``shard_bytes`` plus
-    its longest text; neither that nor ``hot_shards`` changes the result.
+    its longest text; neither that nor ``hot_contexts`` changes the result.
     """
     shards = Shards.of(docs, shard_bytes)
-    places = meeting_places(shards, _bytes, window, hot_shards)
+    places = meeting_places(shards, _bytes, window, hot_contexts)
     repeats = (
         shards.meet(places, partial(_sort_shard, window=window), _RUNS)
         .repartition("place")

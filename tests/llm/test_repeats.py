@@ -14,10 +14,11 @@ from tallyhouse.llm.substring_dedup import remove_repeated_words
 from tallyhouse.llm.suffix_array import common_prefixes, suffix_array
 from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpus import DOCS, in_order, prose, repetitive_corpus, words_of
+from tests.support import configured
 
 examples = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 both = pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_words])
-LAYOUTS = [{}, {"shard_bytes": 1500}, {"shard_bytes": 1500, "hot_shards": 2}]
+LAYOUTS = [{}, {"shard_bytes": 1500}, {"shard_bytes": 1500, "hot_contexts": 0}]
 
 
 def brute_force(rows, units_of, window, age):
@@ -128,6 +129,16 @@ def test_a_repeat_at_the_end_of_a_very_long_text_is_found(spark):
     assert found_words(remove_repeated_words(docs, shard_bytes=9000)) == expected_words(rows)
 
 
+def test_a_passage_in_every_shard_is_settled_batch_by_batch(spark):
+    rng = random.Random(2)
+    common = prose(rng, 30)
+    rows = [(number, f"{prose(rng, 9)} {common} {prose(rng, 9)}") for number in range(150)]
+    docs, layout = spark.createDataFrame(rows, DOCS), {"shard_bytes": 1000, "hot_contexts": 50}
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert found_bytes(remove_repeated_bytes(docs, **layout)) == expected_bytes(rows)
+        assert found_words(remove_repeated_words(docs, **layout)) == expected_words(rows)
+
+
 def test_a_character_that_is_cut_apart_leaves_the_text_whole(spark):
     docs = spark.createDataFrame([(1, "-abcdé-"), (2, "+abcdè+")], DOCS)
     later = remove_repeated_bytes(docs, window=5).where("doc_id = 2").first()
