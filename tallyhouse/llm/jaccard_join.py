@@ -21,7 +21,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import gram_hashes, mix, offsets_of, opens_run, sums, window_fits
@@ -72,8 +72,8 @@ def jaccard_join(
             F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
         )
         labelled = _with_component(distinct, connected_components(forest.select("set_id", "root")))
-        names = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-        found = labelled.join(links, "set_id", "left").join(names, "component")
+        counted = join.keep(labelled.join(links, "set_id", "left")).rows
+        found = _with_totals(join.keep, counted, "component", component_id=F.min("first_id"))
         n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
         linked = join.candidates.join(found, "set_id").select(
             "doc_id", "n_shingles", "component_id", n_links.alias("n_links")
@@ -101,9 +101,8 @@ def drop_near_duplicates(
             .groupBy("component", F.struct(rank.alias("rank"), "row_key").alias("row"))
             .count()
         )
-        firsts = rows.groupBy("component").agg(F.min("row").alias("first"))
         contested = (
-            rows.join(firsts, "component")
+            _with_totals(join.keep, join.keep(rows).rows, "component", first=F.min("row"))
             .where((F.col("row") != F.col("first")) | (F.col("count") > 1))
             .select("row.*", (F.col("row") == F.col("first")).alias("stays"))
         )
@@ -261,15 +260,15 @@ class _Join:
         """
         forest = self.search(self.visits, neighbours_only=True).select("set_id", "root")
         components = connected_components(forest)
-        loads = self.visits.groupBy("group").agg(F.sum("load").alias("load"))
-        large = loads.where(F.col("load") > 2 * self.block_load)
-        members = _with_component(self.visits.join(large, "group", "semi"), components)
+        loaded = _with_totals(self.keep, self.visits, "group", group_load=F.sum("load"))
+        large = loaded.where(F.col("group_load") > 2 * self.block_load)
+        members = self.keep(_with_component(large, components)).rows
         sizes = members.groupBy("group", "component").count()
         largest = sizes.groupBy("group").agg(
             F.max(F.struct("count", "component"))["component"].alias("largest"),
             F.count("*").alias("components"),
         )
-        divided = members.join(largest.where(F.col("components") > 1), "group")
+        divided = members.join(self.keep(largest.where("components > 1")).rows, "group")
         again = self.keep(divided.withColumn("settled", F.col("component") == F.col("largest")))
         if not again.row_count:
             return components
@@ -278,12 +277,10 @@ class _Join:
     def _seats(self, visits: DataFrame, neighbours_only: bool) -> DataFrame:
         """Per set and group, its block and the range of blocks to compare it with."""
         settled, unsettled_blocks = F.col("settled"), F.col("unsettled_blocks")
-        blocks = visits.groupBy("group").agg(
-            *[
-                F.ceil(F.sum(F.col("load") * which.cast("long")) / self.block_load).alias(name)
-                for name, which in (("unsettled_blocks", ~settled), ("settled_blocks", settled))
-            ]
-        )
+        blocks = {
+            name: F.ceil(F.sum(F.col("load") * which.cast("long")) / self.block_load)
+            for name, which in (("unsettled_blocks", ~settled), ("settled_blocks", settled))
+        }
         draw = F.xxhash64("set_id")
         block = F.when(settled, unsettled_blocks + F.pmod(draw, "settled_blocks"))
         block = block.otherwise(F.pmod(draw, unsettled_blocks))
@@ -294,8 +291,8 @@ class _Join:
         seat = F.struct(
             "group", block.alias("block"), first.alias("first_other"), last.alias("last_other")
         )
+        seated = _with_totals(self.keep, visits, "group", **blocks)
         # A set visits at most one group per shingle of its prefix.
-        seated = visits.join(blocks, "group")
         return seated.groupBy("set_id").agg(F.collect_list(seat).alias("seats"))
 
 
@@ -316,11 +313,8 @@ def _joining(
             .dropDuplicates(["set_id"])
             .select("set_id", "load", F.explode("prefix").alias("shingle"))
         )
-        groups = prefixes.groupBy("shingle").agg(
-            F.min("set_id").alias("group"), F.count("*").alias("sets")
-        )
-        met = prefixes.join(groups.where(F.col("sets") > 1), "shingle")
-        visits = keep(met.select("set_id", "load", "group").distinct()).rows
+        met = _with_totals(keep, prefixes, "shingle", group=F.min("set_id"), sets=F.count("*"))
+        visits = keep(met.where("sets > 1").select("set_id", "load", "group").distinct()).rows
         unsettled = visits.withColumn("settled", F.lit(False))
         yield _Join(rule, sets, unsettled, block_sets * _SET_SHINGLES, keep)
 
@@ -335,6 +329,18 @@ def _times(sizes: np.ndarray, share: Fraction) -> np.ndarray:
     return -(-sizes * share.numerator // share.denominator)
 
 
+def _with_totals(
+    keep: Callable[[DataFrame], Written], rows: DataFrame, key: str, **totals: Column
+) -> DataFrame:
+    """Each row with some aggregates of its key, which may hold any share of the rows.
+
+    Spark splits a hot key only in a join of two plain shuffles, so the aggregates are written
+    first.
+    """
+    aggregated = rows.groupBy(key).agg(*[total.alias(name) for name, total in totals.items()])
+    return rows.join(keep(aggregated).rows, key)
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = rows.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
     return joined.withColumn("component", F.coalesce("component", "set_id"))
