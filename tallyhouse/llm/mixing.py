@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import clean_text, with_fields
+from tallyhouse.llm.columns import clean_text, unused_name, with_fields
 from tallyhouse.operators.materialize import materialize
 
 log = logging.getLogger(__name__)
@@ -119,9 +119,11 @@ def mix(
         F.floor(F.col("rate") + draw).alias("copies"),
     )
     rates = members.select("id", "identity", result.alias("result"))
-    same = [docs["doc_id"].eqNullSafe(rates["id"]), identity == rates["identity"]]
-    joined = with_fields(docs.join(rates, same), rates["result"])
-    return joined.drop(*[rates[name] for name in rates.columns])
+    # As a column of its own, the hash spares the texts the shuffle unless the caller wants them.
+    key = unused_name()
+    same = [docs["doc_id"].eqNullSafe(rates["id"]), F.col(key) == rates["identity"]]
+    joined = with_fields(docs.withColumn(key, identity).join(rates, same), rates["result"])
+    return joined.drop(key, *[rates[name] for name in rates.columns])
 
 
 def resample(mixed: DataFrame) -> DataFrame:
