@@ -8,6 +8,9 @@
    and runs a T-occurrence search per set. It reports a spanning forest and counts, never the pairs.
 4. The forests are merged into connected components.
 
+In a group of many blocks, the sets that are close to the group's typical text link with each other
+by a bound on their overlap. They are counted as a clique, and searched only by the other sets.
+
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
 """
 
@@ -21,7 +24,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import gram_hashes, mix, offsets_of, opens_run, sums, window_fits
@@ -35,6 +38,8 @@ from tallyhouse.operators.narrowing import broadcast_if_it_fits, broadcast_size
 # A block holds about this many sets; a set of over _SET_SHINGLES shingles counts as several.
 BLOCK_SETS = 256
 _SET_SHINGLES = 1024
+# This many sets of a large group vote on its centre. Any centre gives the same result.
+_VOTERS = 15
 
 # Only a set that may link has a ``set_id``. ``shared`` are its shingles that others have too.
 _SETS = (
@@ -62,11 +67,12 @@ def jaccard_join(
     no rows give no rows. A task needs memory in proportion to ``shard_bytes`` plus its longest
     text.
 
-    Exact copies cost no more than other texts. Counting the links among *different* near copies
-    takes a comparison of each pair, spread over tasks; ``drop_near_duplicates`` avoids that.
+    Exact copies cost no more than other texts, and neither do near copies within about half the
+    allowed distance of their original. Those further out are compared with their whole group,
+    spread over tasks. ``drop_near_duplicates`` counts nothing, and so avoids that too.
     """
     with _joining(docs, words, threshold, shard_bytes, block_sets) as join:
-        forest = join.search(join.visits)
+        forest = join.counted_forest()
         links = forest.groupBy("set_id").agg(F.sum("links").alias("links"))
         distinct = join.candidates.groupBy("set_id").agg(
             F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
@@ -130,6 +136,11 @@ class _Rule:
         if self.words < 1 or not 0 < self.threshold <= 1 or self.threshold.denominator > 10**6:
             raise ValueError("expected a word or more, and a threshold in (0, 1] of six decimals")
 
+    @property
+    def overlap_share(self) -> Fraction:
+        """Two sets link if their overlap is at least this share of the sum of their sizes."""
+        return self.threshold / (1 + self.threshold)
+
     def shingles(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The sorted, distinct shingle hashes of each text, and where each text's begin."""
         words = texts.lower_ascii().words()
@@ -191,11 +202,12 @@ class _Rule:
             for group in groups:
                 members[group].append(row)
 
-        overlap_share = self.threshold / (1 + self.threshold)
+        known = tile["component"].combine_chunks().dictionary_encode().indices.to_numpy()
         roots, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
         for row in range(first_query, len(tile) if indexed else 0):
-            needed = _times(sizes[:indexed] + sizes[row], overlap_share)
-            for skipped in (slice(row, None), *(members[group] for group in smaller_groups[row])):
+            needed = _times(sizes[:indexed] + sizes[row], self.overlap_share)
+            elsewhere = [members[group] for group in smaller_groups[row]]
+            for skipped in (slice(row, None), known[:indexed] == known[row], *elsewhere):
                 needed[skipped] = sizes[row] + 1
             partners = index.search(tokens[offsets[row] : offsets[row + 1]], needed)
             links[partners] += copies[row]
@@ -224,24 +236,21 @@ class _Join:
     def search(self, visits: DataFrame, neighbours_only: bool = False) -> DataFrame:
         """The spanning forests of all tiles, or of those whose blocks are equal or adjacent.
 
-        Sets that are ``settled`` are known to be connected, and are not compared with each other.
+        Sets of one ``component`` are not compared, and a group's ``settled`` ones do not even meet.
         """
         rule = self.rule
 
         def search_tile(tile: pa.Table) -> pa.Table:
             return rule.search_tile(tile)
 
-        distinct = self.candidates.groupBy("set_id").agg(
-            F.count("*").alias("copies"),
-            F.first("n_shingles").alias("n_shingles"),
-            F.first("shared").alias("shared"),
-        )
+        distinct = _distinct_sets(self.candidates)
         tiles = (
             distinct.join(self._seats(visits, neighbours_only), "set_id")
             .select("*", F.inline("seats"))
             .withColumn("other", F.explode(F.sequence("first_other", "last_other")))
             .select(
                 *distinct.columns,
+                "component",
                 "group",
                 "block",
                 F.least("block", "other").alias("low"),
@@ -260,19 +269,50 @@ class _Join:
         """
         forest = self.search(self.visits, neighbours_only=True).select("set_id", "root")
         components = connected_components(forest)
+        members = self._settle(self._large_visits(), components)
+        again = self.keep(members.where("components > 1"))
+        if not again.row_count:
+            return components
+        return connected_components(components.union(self.search(again.rows).drop("links")))
+
+    def counted_forest(self) -> DataFrame:
+        """Edges that connect all linked sets. A set's ``links`` add up to its linked rows."""
+        largest = F.max(F.struct("group_load", "group"))["group"].alias("group")
+        homes = self.keep(self._large_visits().groupBy("set_id").agg(largest))
+        if not homes.row_count:
+            return self.search(self.visits)
+        cliques = self._cliques(homes.rows)
+        known = cliques.selectExpr("set_id AS node", "root AS component")
+        return self.search(self._settle(self.visits, known)).unionByName(cliques)
+
+    def _large_visits(self) -> DataFrame:
         loaded = _with_totals(self.keep, self.visits, "group", group_load=F.sum("load"))
-        large = loaded.where(F.col("group_load") > 2 * self.block_load)
-        members = self.keep(_with_component(large, components)).rows
+        return loaded.where(F.col("group_load") > 2 * self.block_load)
+
+    def _cliques(self, homes: DataFrame) -> DataFrame:
+        """The forest of the sets that lie so near the centre of their one group that they all link.
+
+        Sets with a and b of a centre's c shingles share at least a + b - c. That is enough for a
+        link if each brings its own part: a - c / 2 must reach the overlap share of its size.
+        """
+        members = self.keep(_distinct_sets(self.candidates.join(homes, "set_id"), "group")).rows
+        share = self.rule.overlap_share
+        spare = 2 * F.size(F.array_intersect("shared", "centre")).cast("long") - F.size("centre")
+        is_near = spare * share.denominator >= 2 * share.numerator * F.col("n_shingles")
+        near = members.join(self.keep(_centres(members)).rows, "group").where(is_near)
+        near = self.keep(near.select("set_id", "group", "copies")).rows
+        cliques = _with_totals(self.keep, near, "group", root=F.min("set_id"), size=F.sum("copies"))
+        return self.keep(cliques.selectExpr("set_id", "root", "size - copies AS links")).rows
+
+    def _settle(self, visits: DataFrame, components: DataFrame) -> DataFrame:
+        """Visits with their known component. A group's largest of its ``components`` settles."""
+        members = self.keep(_with_component(visits.drop("component"), components)).rows
         sizes = members.groupBy("group", "component").count()
         largest = sizes.groupBy("group").agg(
-            F.max(F.struct("count", "component"))["component"].alias("largest"),
-            F.count("*").alias("components"),
+            F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("components")
         )
-        divided = members.join(self.keep(largest.where("components > 1")).rows, "group")
-        again = self.keep(divided.withColumn("settled", F.col("component") == F.col("largest")))
-        if not again.row_count:
-            return components
-        return connected_components(components.union(self.search(again.rows).drop("links")))
+        settled = F.expr("component = largest.component AND largest.count > 1")
+        return members.join(self.keep(largest).rows, "group").withColumn("settled", settled)
 
     def _seats(self, visits: DataFrame, neighbours_only: bool) -> DataFrame:
         """Per set and group, its block and the range of blocks to compare it with."""
@@ -293,7 +333,9 @@ class _Join:
         )
         seated = _with_totals(self.keep, visits, "group", **blocks)
         # A set visits at most one group per shingle of its prefix.
-        return seated.groupBy("set_id").agg(F.collect_list(seat).alias("seats"))
+        return seated.groupBy("set_id").agg(
+            F.first("component").alias("component"), F.collect_list(seat).alias("seats")
+        )
 
 
 @contextmanager
@@ -315,10 +357,25 @@ def _joining(
         )
         met = _with_totals(keep, prefixes, "shingle", group=F.min("set_id"), sets=F.count("*"))
         visits = keep(met.where("sets > 1").select("set_id", "load", "group").distinct()).rows
-        unsettled = visits.withColumn("settled", F.lit(False))
+        unsettled = visits.withColumns({"component": F.col("set_id"), "settled": F.lit(False)})
         yield _Join(rule, sets, unsettled, block_sets * _SET_SHINGLES, keep)
 
 
+def _distinct_sets(candidates: DataFrame, *carried: str) -> DataFrame:
+    firsts = [F.first(name).alias(name) for name in ("n_shingles", "shared", *carried)]
+    return candidates.groupBy("set_id").agg(F.count("*").alias("copies"), *firsts)
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """Per group, the shingles that most of its voters hold: at most twice those of one set."""
+    lots = members.groupBy("group", F.pmod(F.xxhash64("set_id"), F.lit(_VOTERS)))
+    drawn = lots.agg(F.min_by("shared", "set_id").alias("shared"))
+    drawn = drawn.withColumn("voters", F.count("*").over(Window.partitionBy("group")))
+    votes = drawn.select("group", "voters", F.explode("shared").alias("shingle"))
+    carried = votes.groupBy(*votes.columns).count().where("2 * count > voters")
+    return carried.groupBy("group").agg(F.collect_list("shingle").alias("centre"))
+
+
 def _frequency_class(tally: Tally) -> np.ndarray:
     """One byte that orders shingles by how many texts have them. It is 0 for a single text."""
     return np.minimum(np.ceil(6 * np.log2(tally.weights)), 255).astype(np.uint8)

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm.divide_skip import merge_skip
-from tallyhouse.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from tallyhouse.llm.jaccard_join import _Join, drop_near_duplicates, jaccard_join
 from tests.llm.corpus import DOCS, edited, in_order, prose, repetitive_corpus, words_of
 
 
@@ -58,6 +58,7 @@ def test_skipping_loses_no_frequent_value(lists, least):
         (4, 0.85, {}),
         (4, 0.85, {"shard_bytes": 5000, "block_sets": 6}),
         (1, 0.3, {"block_sets": 40}),
+        (2, 0.9, {"block_sets": 1}),
     ],
 )
 def test_components_and_links_are_those_of_all_pairs(spark, words, threshold, layout):
@@ -69,6 +70,27 @@ def test_components_and_links_are_those_of_all_pairs(spark, words, threshold, la
     )
 
 
+def test_close_copies_are_counted_without_meeting_in_any_tile(spark, monkeypatch):
+    rng = random.Random(0)
+    originals = prose(rng, 400), prose(rng, 300)
+    rows = list(enumerate(edited(rng, rng.choice(originals), 1) for _ in range(300)))
+    rows += [(1000 + number, text) for number, text in rows[:20]]
+    searched, search = [], _Join.search
+
+    def watched(join, visits):
+        forest = search(join, visits)
+        searched.append(forest.count())
+        return forest
+
+    monkeypatch.setattr(_Join, "search", watched)
+    found = jaccard_join(spark.createDataFrame(rows, DOCS), 4, 0.85, block_sets=8)
+    assert in_order(found.collect()) == in_order(
+        (row[0], len(own), smallest_id(rows, members), links)
+        for row, (own, links, members) in zip(rows, all_pairs(rows, 4, 0.85))
+    )
+    assert searched == [0]
+
+
 def test_the_threshold_itself_links_and_very_long_texts_count_whole(spark):
     def numbers(start, end):
         return " ".join(map(str, range(start, end)))
