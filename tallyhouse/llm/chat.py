@@ -23,6 +23,7 @@ from tallyhouse.llm.columns import clean_text
 
 SYSTEM, ASSISTANT = "system", "assistant"
 OPENING, CLOSING = "<|im_start|>", "<|im_end|>\n"
+TURNS_PER_PART = 1024
 
 _WINDOWS = (
     "conv_id long, part long, window long, text string, n_tokens long, n_repeated int, "
@@ -40,7 +41,7 @@ def format_conversations(
     tokenizer: BytePairTokenizer,
     budget: int = 1024,
     history: int = 2,
-    turns_per_part: int = 1024,
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Turn rows of ``conv_id, turn, role, text`` into windows, ordered by ``part`` and ``window``.
 
@@ -51,6 +52,7 @@ def format_conversations(
     cut: its window has more ``n_tokens`` than the budget.
 
     A long conversation is formatted in parts of ``turns_per_part`` turn numbers, by several tasks.
+    The windows of one part follow each other in one partition.
 
     A null text or role is empty. A null turn comes last, ties go by role and text, and repeated
     rows are all kept. Rows with a null ``conv_id`` form one conversation. Other columns are

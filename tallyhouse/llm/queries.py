@@ -22,6 +22,8 @@ from tallyhouse.llm.neighbours import build_index, nearest_neighbours
 from tallyhouse.llm.quality import fit_quality, judge_quality
 from tallyhouse.llm.substring_dedup import remove_repeated_words
 from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
+from tallyhouse.operators.materialize import materialize
+from tallyhouse.operators.narrowing import broadcast_if_it_fits, broadcast_size
 
 URL_RULES = (
     urls.UrlRule(urls.ALLOW, "com", "/"),
@@ -96,13 +98,26 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def chat_round_trip(conversations: DataFrame) -> DataFrame:
-    """Format conversations, and read their turns and their text under the loss mask back."""
-    return (
-        chat.format_conversations(conversations, bpe.BytePairTokenizer.load())
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "part", "window")
-        .mapInArrow(_read_back, _READ_BACK)
-    )
+    """Format conversations, and read their turns and their text under the loss mask back.
+
+    A conversation of one part is read where it was formatted. Only longer ones are shuffled again.
+    """
+    turns = conversations.select("conv_id", "turn", "role", "text")
+    beyond = turns.where(f"(turn BETWEEN 0 AND {chat.TURNS_PER_PART - 1}) IS NOT TRUE")
+    ids = beyond.select(F.col("conv_id").alias("long_id")).distinct()
+    measured, tokenizer = materialize(ids, size=broadcast_size(ids)), bpe.BytePairTokenizer.load()
+    long_ids = broadcast_if_it_fits(measured.rows, measured.measures["size"])
+
+    def formatted(how: str) -> DataFrame:
+        own = turns.join(long_ids, F.expr("conv_id <=> long_id"), how)
+        return chat.format_conversations(own, tokenizer)
+
+    digests = formatted("anti").mapInArrow(_read_back, _READ_BACK)
+    if not measured.row_count:
+        return digests
+    gathered = formatted("semi").repartition("conv_id")
+    in_order = gathered.sortWithinPartitions("conv_id", "part", "window")
+    return digests.union(in_order.mapInArrow(_read_back, _READ_BACK))
 
 
 def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:

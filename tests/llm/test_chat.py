@@ -68,5 +68,16 @@ def test_odd_conversations_are_read_back_exactly(spark):
         assert row.loss_sha256 == hashlib.sha256(targets.encode()).hexdigest()
 
 
+def test_short_conversations_are_read_back_where_they_were_formatted(spark):
+    rows = [(conv, turn, "assistant", f"{turn} " * 300) for turn in range(9) for conv in range(40)]
+    digests = queries.chat_round_trip(spark.createDataFrame(rows, TURNS).repartition(5))
+    said = hashlib.sha256("".join(text for conv, _, _, text in rows if conv == 0).encode())
+    assert sorted((row.conv_id, row.n_turns, row.loss_sha256) for row in digests.collect()) == [
+        (conv, 9, said.hexdigest()) for conv in range(40)
+    ]
+    plan = digests._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.partition("lay_out")[0]
+
+
 def test_no_rows_give_no_rows(spark):
     assert queries.chat_round_trip(spark.createDataFrame([], TURNS)).collect() == []
