@@ -1,7 +1,9 @@
 """Building the vault from the raw tables, and reading it."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.rules import Rules
 from tallyhouse.operators.constraints import REASON, accepted, mark_copies, screen
 from tallyhouse.operators.frames import literal_rows
+from tallyhouse.operators.materialize import cached
 from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.vault.model import TABLES, VaultTable
 from tallyhouse.run import Run
@@ -39,13 +42,15 @@ def rebuild(run: Run, *tables: VaultTable) -> list[RoutedDraft]:
     Where a check finds exact copies, the table is written once more, with those set aside.
     """
     origins = dict.fromkeys(table.origin for table in tables)
-    checks = [partial(origin.check_key, run.read(origin)) for origin in origins]
-    outcomes = together(run.spark, *checks, *[partial(_draft, run, table) for table in tables])
-    has_copies = dict(zip(origins, outcomes))
-    drafts = [
-        _draft(run, table, without_copies=True) if has_copies[table.origin] else draft
-        for table, draft in zip(tables, outcomes[len(checks) :], strict=True)
-    ]
+    with _raw_rows(run, tables) as raw:
+        checks = [partial(origin.check_key, raw[origin]) for origin in origins]
+        writes = [partial(_draft, run, raw, table) for table in tables]
+        outcomes = together(run.spark, *checks, *writes)
+        has_copies = dict(zip(origins, outcomes))
+        drafts = [
+            _draft(run, raw, table, without_copies=True) if has_copies[table.origin] else draft
+            for table, draft in zip(tables, outcomes[len(checks) :], strict=True)
+        ]
     for draft in drafts:
         draft.publish()
     _report_overlong(run, dict(zip(tables, drafts, strict=True)))
@@ -87,14 +92,29 @@ def _view(run: Run, table: VaultTable, hashed: bool) -> DataFrame:
     return table.spec.conform(stamped if hashed else stamped.withColumns(plain))
 
 
-def _draft(run: Run, table: VaultTable, without_copies: bool = False) -> RoutedDraft:
+@contextmanager
+def _raw_rows(run: Run, tables: Sequence[VaultTable]) -> Iterator[dict[TableSpec, DataFrame]]:
+    """The raw tables that a build reads. One that feeds several vault tables is scanned once."""
+    fed = Counter(table.origin for table in tables)
+    looked_up = [entity.origin for table in tables for entity in table.entities.values()]
+    raw = {origin: run.read(origin) for origin in {*fed, *looked_up}}
+    with ExitStack() as shared:
+        for origin in fed:
+            if fed[origin] > 1:
+                shared.enter_context(cached(raw[origin]))
+        yield raw
+
+
+def _draft(
+    run: Run, raw: Mapping[TableSpec, DataFrame], table: VaultTable, without_copies: bool = False
+) -> RoutedDraft:
     origin = table.origin
     known = {
-        column: run.read(entity.origin).select(entity.business_key)
+        column: raw[entity.origin].select(entity.business_key)
         for column, entity in table.entities.items()
         if entity.origin is not origin
     }
-    rows, faults = run.read(origin), table.faults()
+    rows, faults = raw[origin], table.faults()
     if without_copies:
         log.warning("%s holds exact copies of some rows; one of each is loaded", origin.full_name)
         rows, faults = mark_copies(rows, "_copy"), {**faults, "exact_copy": F.col("_copy")}

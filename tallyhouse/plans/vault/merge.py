@@ -60,9 +60,9 @@ def load_delivery(run: Run) -> DataFrame:
         return counted(table, landing, lambda own: append_keys(own, table, landing, *look_up))
 
     hubs = together(
-        run.spark, partial(appended, H_USERS, LANDING_USERS), partial(
-            appended, H_LOGINS, LANDING_LOGINS
-        )
+        run.spark,
+        partial(appended, H_USERS, LANDING_USERS),
+        partial(appended, H_LOGINS, LANDING_LOGINS),
     )
     others = together(
         run.spark,

@@ -75,6 +75,21 @@ def test_rejected_rows_are_quarantined_with_their_reason(spark, accounts_dir, se
     assert "raw_data.tb_orders holds exact copies" in caplog.text
 
 
+def test_a_build_shares_one_scan_of_users_and_logins(spark, accounts_dir, settings, monkeypatch):
+    leaves, route = [], build.route
+
+    def watched(rows, *tables, **measures):
+        found = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        leaves.extend(found.apply(number) for number in range(found.size()))
+        return route(rows, *tables, **measures)
+
+    monkeypatch.setattr(build, "route", watched)
+    jobs.vault_build(spark, accounts_dir, settings)
+    scans = [leaf for leaf in leaves if leaf.nodeName() != "InMemoryRelation"]
+    assert scans and not any("uid" in leaf.schema().simpleString() for leaf in scans)
+    assert not Run(spark, accounts_dir, settings).read(LOGINS).storageLevel.useMemory
+
+
 def test_overlong_attributes_are_reported_but_loaded(spark, input_dir, settings, caplog):
     users = [("ann", day(1), "c" * 500), ("bob", day(1), "c" * 128), ("cat", None, "c" * 129)]
     write_inputs(input_dir, tb_users=users, tb_logins=[("a1", "ann", "t" * 50)])
