@@ -8,19 +8,21 @@ it is DataFrame expressions: no Python runs on the executors.
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import clean_text, unused_name, with_fields
-from tallyhouse.operators.materialize import materialize
+from tallyhouse.operators.materialize import Written, materialize
+from tallyhouse.operators.narrowing import broadcast_size
+from tallyhouse.operators.skew import lookup
+from tallyhouse.tuning import BROADCAST_BYTES
 
 log = logging.getLogger(__name__)
 
 MAX_DOMAINS = 64
-# This many of the largest sources have a target each. All others, and a null source, share one.
-MAX_SOURCES = 256
 
 # Words are hashed to this many features, which bounds the classifier that is broadcast.
 _FEATURES = 1 << 16
@@ -30,7 +32,7 @@ _EVIDENCE_WORDS = 4
 # In the metric of tokens, the curvature is at most 1 for domains plus 1 for sources. Any step
 # below 2 / 2 therefore converges, and this one is fastest if the two are unrelated.
 _STEP = 2 / 3
-_STEPS_PER_WRITE = 12
+_STEPS_PER_WRITE = 4
 
 
 @dataclass(frozen=True)
@@ -89,26 +91,22 @@ def mix(
 
     Weights are relative; a name that is not listed gets none, and one without tokens is ignored.
     By default they are the square roots of the present shares, and the budget is the present size.
+    Every source has a target of its own, however many there are, and null is one of them.
 
     A text that is null or has no word has no tokens and equal posteriors. Repeated rows all count,
     and get the same result; a null id is like any other. Columns with a result's name are replaced
     and others kept. No rows give no rows.
     """
+    if min([0, *(domain_weights or {}).values(), *(source_weights or {}).values()]) < 0:
+        raise ValueError("weights cannot be negative")
     identity = F.xxhash64("doc_id", "text", "source")
     domains = range(len(classifier.domains))
-    members = materialize(_memberships(docs, identity, classifier)).rows
-    sources = _largest_sources(members) if source_weights is None else list(source_weights)
-    listed = F.lit(sources).cast("array<string>")
-    place = F.coalesce(F.array_position(listed, F.col("source")), F.lit(0)).cast("int")
-    members = members.withColumns({"source_number": place, "rate": F.lit(1.0)})
-
-    present = _expected_tokens(members, len(sources), len(domains))
-    budget = present.sum() if token_budget is None else token_budget
-    targets = (
-        budget * _shares(classifier.domains, present.sum(axis=0), domain_weights),
-        budget * _shares([None, *sources], present.sum(axis=1), source_weights),
-    )
-    members = _descend(members, present, targets, max_rate, tolerance, max_steps)
+    written = materialize(_memberships(docs, identity, classifier))
+    members = written.rows.withColumns({"rate": F.lit(1.0), "source_miss": F.lit(0.0)})
+    if written.row_count:
+        weights = domain_weights, source_weights
+        targets = _Targets.of(members, classifier.domains, *weights, token_budget)
+        members = _descend(members, targets, max_rate, tolerance, max_steps)
 
     draw = F.pmod(F.xxhash64("identity", F.lit(seed)), F.lit(2**53)) / 2**53
     posteriors = F.array(*[f"posterior_{number}" for number in domains])
@@ -140,6 +138,11 @@ def _feature() -> Column:
     return F.pmod(F.xxhash64("word"), F.lit(_FEATURES))
 
 
+def _source_key(source: Column) -> Column:
+    """A text to join on, in which null is a source like any other."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
+
+
 def _memberships(docs: DataFrame, identity: Column, classifier: DomainClassifier) -> DataFrame:
     """One row per distinct document, with its posteriors and the ``tokens`` of all its repeats.
 
@@ -149,7 +152,7 @@ def _memberships(docs: DataFrame, identity: Column, classifier: DomainClassifier
     words = docs.select(
         F.col("doc_id").alias("id"),
         identity.alias("identity"),
-        F.col("source").cast("string"),
+        _source_key(F.col("source")).alias("source"),
         "text",
     ).select("id", "identity", "source", F.posexplode(_words()).alias("position", "word"))
     is_word = F.col("word") != ""
@@ -172,58 +175,97 @@ def _memberships(docs: DataFrame, identity: Column, classifier: DomainClassifier
     return totals.select("id", "identity", "source", "tokens", "n_tokens", *posteriors)
 
 
-def _largest_sources(members: DataFrame) -> list[str]:
-    sizes = members.dropna(subset="source").groupBy("source").agg(F.sum("tokens").alias("size"))
-    return [row.source for row in sizes.orderBy(F.desc("size"), "source").take(MAX_SOURCES)]
+def _per_source(members: DataFrame, domains: int) -> DataFrame:
+    """Each source's size, and the tokens that the present rates take from it in each domain."""
+    taken = F.col("tokens") * F.col("rate")
+    return members.groupBy("source").agg(
+        F.sum("tokens").alias("size"),
+        F.sum(taken).alias("taken"),
+        F.max("source_miss").alias("last_miss"),
+        *[F.sum(taken * F.col(f"posterior_{n}")).alias(f"taken_{n}") for n in range(domains)],
+    )
 
 
-def _expected_tokens(members: DataFrame, sources: int, domains: int) -> np.ndarray:
-    """The tokens that the present rates give each source (row) in each domain (column)."""
-    taken = F.col("tokens") * F.col("rate")
-    sums = [F.sum(taken * F.col(f"posterior_{number}")) for number in range(domains)]
-    expected = np.zeros((sources + 1, domains))
-    for source, *tokens in members.groupBy("source_number").agg(*sums).collect():
-        expected[source] = tokens
-    return expected
-
-
-def _shares(
-    names: Sequence[str | None], tokens: np.ndarray, weights: Mapping[str, float] | None
-) -> np.ndarray:
-    wanted = np.sqrt(tokens) if weights is None else np.array([weights.get(n, 0.0) for n in names])
-    if (wanted < 0).any():
-        raise ValueError("weights cannot be negative")
-    wanted = wanted * (tokens > 0)
-    return wanted / (wanted.sum() or 1)
+def _per_domain(domains: int) -> dict[str, Column]:
+    return {f"taken_{n}": F.sum(f"taken_{n}") for n in range(domains)}
+
+
+class _Targets(NamedTuple):
+    """The domains' present and wanted tokens, and an expression for those wanted of a source."""
+
+    domain_sizes: np.ndarray
+    of_domains: np.ndarray
+    of_source: Column
+
+    @classmethod
+    def of(
+        cls,
+        members: DataFrame,
+        domains: Sequence[str],
+        domain_weights: Mapping[str, float] | None,
+        source_weights: Mapping[str, float] | None,
+        token_budget: float | None,
+    ) -> Self:
+        weight, sources = _source_weight(source_weights), _per_source(members, len(domains))
+        totals = _per_domain(len(domains)).values()
+        *present, all_weights = sources.agg(*totals, F.sum(weight)).first()
+        sizes = np.array(present)
+        budget = float(sizes.sum() if token_budget is None else token_budget)
+        wanted = np.sqrt(sizes)
+        if domain_weights is not None:
+            wanted = np.array([domain_weights.get(name, 0.0) for name in domains]) * (sizes > 0)
+        of_domains = budget * wanted / (wanted.sum() or 1)
+        return cls(np.maximum(sizes, 1), of_domains, budget * weight / (all_weights or 1))
+
+    def misses(self, members: DataFrame) -> tuple[np.ndarray, Written]:
+        """By what share of its size each domain is off, and a table of the same for sources."""
+        miss = (F.col("taken") - self.of_source) / F.greatest("size", F.lit(1))
+        totals = _per_domain(len(self.of_domains))
+        sources = _per_source(members, len(totals)).withColumn("source_miss", miss)
+        written = materialize(
+            sources,
+            **totals,
+            worst=F.max(F.abs("source_miss")),
+            change=F.max(F.abs(F.col("source_miss") - F.col("last_miss"))),
+            size=broadcast_size(sources.select("source", "source_miss")),
+        )
+        taken = np.array([written.measures[name] for name in totals])
+        return (taken - self.of_domains) / self.domain_sizes, written
+
+
+def _source_weight(weights: Mapping[str, float] | None) -> Column:
+    if weights is None:
+        return F.sqrt("size")
+    pairs = [(_source_key(F.lit(name)), F.lit(float(weight))) for name, weight in weights.items()]
+    listed = F.create_map(*[part for pair in pairs for part in pair]).cast("map<string, double>")
+    return F.coalesce(F.when(F.col("size") > 0, listed[F.col("source")]), F.lit(0.0))
+
+
+def _with_source_miss(members: DataFrame, sources: Written) -> DataFrame:
+    members, misses = members.drop("source_miss"), sources.rows.select("source", "source_miss")
+    if sources.measures["size"] <= BROADCAST_BYTES.of(members.sparkSession):
+        return members.join(F.broadcast(misses), "source")
+    return materialize(lookup(members, misses, "source", spread_by=["identity"])).rows
 
 
 def _descend(
-    members: DataFrame,
-    present: np.ndarray,
-    targets: tuple[np.ndarray, np.ndarray],
-    max_rate: float,
-    tolerance: float,
-    max_steps: int,
+    members: DataFrame, targets: _Targets, max_rate: float, tolerance: float, max_steps: int
 ) -> DataFrame:
     """Move all rates against the gradient and back into their bounds, step by step."""
-    sources, domains = len(present) - 1, present.shape[1]
-    sizes = [np.maximum(present.sum(axis), 1) for axis in (0, 1)]
-
-    def misses(expected: np.ndarray) -> np.ndarray:
-        return np.concatenate([(expected.sum(n) - targets[n]) / sizes[n] for n in (0, 1)])
-
-    missed = misses(present)
-    for step in range(1, max_steps + 1):
-        of_domains, of_sources = missed[:domains].tolist(), missed[domains:].tolist()
-        gradient = sum(F.col(f"posterior_{n}") * miss for n, miss in enumerate(of_domains))
-        moved = F.col("rate") - _STEP * (gradient + F.lit(of_sources)[F.col("source_number")])
-        members = members.withColumn("rate", F.least(F.greatest(moved, F.lit(0)), F.lit(max_rate)))
-        if step % _STEPS_PER_WRITE == 0:
-            members = materialize(members).rows
-        before, missed = missed, misses(_expected_tokens(members, sources, domains))
-        if np.abs(missed).max() <= tolerance:
+    before = np.inf
+    for step in range(max_steps + 1):
+        missed, sources = targets.misses(members)
+        worst = max(np.abs(missed).max(), sources.measures["worst"])
+        if worst <= tolerance:
             return members
-        if np.abs(missed - before).max() <= tolerance / 100:
+        change = max(np.abs(missed - before).max(), sources.measures["change"])
+        if change <= tolerance / 100 or step == max_steps:
             break
-    log.warning("the mix misses a target by %.1f%% of its present size", 100 * np.abs(missed).max())
+        gradient = sum(F.col(f"posterior_{n}") * miss for n, miss in enumerate(missed.tolist()))
+        moved = F.col("rate") - _STEP * (gradient + F.col("source_miss"))
+        rate = F.least(F.greatest(moved, F.lit(0)), F.lit(max_rate))
+        members, before = _with_source_miss(members, sources).withColumn("rate", rate), missed
+        if (step + 1) % _STEPS_PER_WRITE == 0:
+            members = materialize(members).rows
+    log.warning("the mix misses a target by %.1f%% of its present size", 100 * worst)
     return members

@@ -4,9 +4,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.mixing import fit_domains, mix, resample
 from tests.llm.corpus import prose, words_of
+from tests.support import AS_IF_LARGE, configured
 
 SOURCED = "doc_id long, text string, source string"
 LABELLED = "text string, domain string"
@@ -67,6 +69,20 @@ def test_default_targets_are_the_roots_of_the_present_shares(docs, classifier):
     assert totals["law"] + totals["sport"] == pytest.approx(present.total(), rel=0.01)
 
 
+@pytest.mark.parametrize("conf", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_each_of_very_many_sources_has_its_own_target(spark, conf):
+    sizes = {f"site {number}": 4 + number % 9 for number in range(1500)} | {None: 5, "": 9}
+    rows = [(n, "ta " * size, source) for n, (source, size) in enumerate(sizes.items())]
+    rows += [(-n, "ta", "hot") for n in range(1, 751)]
+    unlabelled = fit_domains(spark.createDataFrame([], LABELLED))
+    with configured(spark, conf):
+        mixed = mix(spark.createDataFrame(rows, SOURCED), unlabelled)
+        totals = dict(mixed.groupBy("source").agg(F.expr("sum(n_tokens * rate)")).collect())
+    sizes["hot"] = 750
+    per_root = sum(sizes.values()) / sum(size**0.5 for size in sizes.values())
+    assert totals == pytest.approx({s: per_root * size**0.5 for s, size in sizes.items()}, rel=0.01)
+
+
 def test_targets_out_of_reach_give_a_warning(docs, classifier, caplog):
     rows = mix(docs, classifier, token_budget=10**7, max_rate=2).collect()
     assert {row.rate for row in rows} == {2} and "misses a target" in caplog.text
