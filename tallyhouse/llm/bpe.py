@@ -2,7 +2,8 @@
 
 The distinct words of a few megabytes of text lie in one flat array of symbols. Each pass finds the
 lowest-ranked pair of every word, by binary search in the sorted pair keys, and merges it wherever
-it stands in that word. Nothing is shuffled.
+it stands in that word. In a very long word, pairs too far apart to affect each other are merged in
+the same pass. Nothing is shuffled.
 """
 
 import json
@@ -64,6 +65,8 @@ class BytePairTokenizer:
     merged_ids: np.ndarray
     special_ids: dict[bytes, int]
     kinds: np.ndarray
+    # How many symbols away a merge can still decide whether another one takes place.
+    reach: int
 
     @classmethod
     def load(cls, path: str | None = None) -> Self:
@@ -88,6 +91,7 @@ class BytePairTokenizer:
             merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
             special_ids=special_ids,
             kinds=_character_kinds(),
+            reach=_reach(merges),
         )
 
     def encode(self, column: pa.Array) -> pa.Array:
@@ -172,10 +176,11 @@ class BytePairTokenizer:
             done = lowest == _NO_MERGE
             stays = np.repeat(~done, sizes)
             finished.append((numbers[done], sizes[done], symbols[~stays]))
-            pairs = np.flatnonzero(stays & (ranks == np.repeat(lowest, sizes)))
-            # In a row of equal symbols the pairs overlap, and every second one is merged.
-            _, rows = runs(opens_run(pairs - np.arange(len(pairs))))
-            pairs = pairs[ranges(0, rows) & 1 == 0]
+            pairs = np.flatnonzero(stays & (ranks == self._lowest_near(ranks, sizes, lowest)))
+            # In a row of equal symbols the pairs overlap. Every second from its start is merged.
+            firsts, rows = runs(opens_run(pairs - np.arange(len(pairs))))
+            from_start = ranks[pairs[firsts] - 1] != ranks[pairs[firsts]]
+            pairs = pairs[np.repeat(from_start, rows) & (ranges(0, rows) & 1 == 0)]
             symbols[pairs], last[pairs] = self.merged_ids[ranks[pairs]], last[pairs + 1]
             ranks[pairs], stays[pairs + 1] = -1, False
 
@@ -188,6 +193,19 @@ class BytePairTokenizer:
         numbers, sizes, symbols = map(np.concatenate, zip(*finished))
         return lists(symbols, offsets_of(sizes)).take(np.argsort(numbers, kind="stable"))
 
+    def _lowest_near(self, ranks: np.ndarray, sizes: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+        """For each symbol, its word's ``lowest`` rank; in a long word, just that of those near."""
+        if sizes.max() <= self.reach:
+            return np.repeat(lowest, sizes)
+        stretches = -(-sizes // self.reach)
+        in_word = ranges(0, stretches)
+        starts = np.repeat(offsets_of(sizes)[:-1], stretches) + self.reach * in_word
+        own, later = np.minimum.reduceat(ranks, starts), np.flatnonzero(in_word)
+        nearby = own.copy()
+        nearby[later] = np.minimum(nearby[later], own[later - 1])
+        nearby[later - 1] = np.minimum(nearby[later - 1], own[later])
+        return np.repeat(nearby, np.diff(starts, append=len(ranks)))
+
     def _ranks(self, symbols: np.ndarray, last: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The merge rank of the pair that starts at each position."""
         keys = symbols[positions].astype(np.int64) * len(self.spellings)
@@ -214,6 +232,14 @@ def _require_plain_byte_level(described: dict) -> None:
         raise ValueError("only plain byte-level BPE tokenizers are supported")
 
 
+def _reach(merges: list[list[str]]) -> int:
+    """The length of the longest token; no limit if a merge ranks before one that makes its part."""
+    made_at = {left + right: rank for rank, (left, right) in enumerate(merges)}
+    if any(made_at.get(part, -1) >= rank for rank, pair in enumerate(merges) for part in pair):
+        return _NO_MERGE
+    return max(map(len, made_at), default=1)
+
+
 def _printed_bytes() -> dict[str, int]:
     """The byte behind each character of a vocabulary file: unprintable ones follow U+00FF."""
     printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]

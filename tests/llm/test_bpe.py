@@ -56,6 +56,17 @@ def test_odd_and_very_long_texts_encode_alike_and_come_back(spark, tokenizer, li
     )
 
 
+@pytest.mark.parametrize("alphabet", ["abcdefghijklmnopqrstuvwxyz", "aeo", "-=_.*#", "ÃÂ語本"])
+def test_words_far_longer_than_any_token_encode_alike(tokenizer, library, alphabet):
+    rng = random.Random(0)
+    texts = [
+        "".join(rng.choice(alphabet) * rng.choice(lengths) for _ in range(pieces))
+        for lengths, pieces in (([1], 30_000), ([1, 1, 2, 3], 9000), ([1, 1, 2, 65, 257, 700], 300))
+    ]
+    assert tokenizer.reach < 200
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
+
+
 def test_any_ids_decode_as_in_the_library(spark, tokenizer, library):
     rng = random.Random(0)
     lists = [[rng.randrange(300) for _ in range(30)] + [50256, 70000] for _ in range(40)]
