@@ -283,7 +283,9 @@ class _Join:
             return self.search(self.visits)
         cliques = self._cliques(homes.rows)
         known = cliques.selectExpr("set_id AS node", "root AS component")
-        return self.search(self._settle(self.visits, known)).unionByName(cliques)
+        # Written first: an aggregation by group would keep Spark from splitting a hot one's join.
+        settled = self.keep(self._settle(self.visits, known)).rows
+        return self.search(settled).unionByName(cliques)
 
     def _large_visits(self) -> DataFrame:
         loaded = _with_totals(self.keep, self.visits, "group", group_load=F.sum("load"))
