@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import clean_text, unused_name, with_fields
 from tallyhouse.operators.materialize import Written, materialize
-from tallyhouse.operators.narrowing import broadcast_size
-from tallyhouse.operators.skew import lookup
-from tallyhouse.tuning import BROADCAST_BYTES
+from tallyhouse.operators.narrowing import broadcast_size, measured_lookup
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +30,9 @@ _EVIDENCE_WORDS = 4
 # In the metric of tokens, the curvature is at most 1 for domains plus 1 for sources. Any step
 # below 2 / 2 therefore converges, and this one is fastest if the two are unrelated.
 _STEP = 2 / 3
-_STEPS_PER_WRITE = 4
+_STEPS_PER_WRITE = 12
+# Up to this size, some 400 sources, their misses go into the plan as constants instead of a join.
+_INLINE_BYTES = 32 << 10
 
 
 @dataclass(frozen=True)
@@ -243,9 +243,10 @@ def _source_weight(weights: Mapping[str, float] | None) -> Column:
 
 def _with_source_miss(members: DataFrame, sources: Written) -> DataFrame:
     members, misses = members.drop("source_miss"), sources.rows.select("source", "source_miss")
-    if sources.measures["size"] <= BROADCAST_BYTES.of(members.sparkSession):
-        return members.join(F.broadcast(misses), "source")
-    return materialize(lookup(members, misses, "source", spread_by=["identity"])).rows
+    if sources.measures["size"] > _INLINE_BYTES:
+        return materialize(measured_lookup(members, misses, "source", spread_by=["identity"])).rows
+    names, values = (F.lit(list(column)) for column in zip(*misses.collect()))
+    return members.withColumn("source_miss", F.map_from_arrays(names, values)[F.col("source")])
 
 
 def _descend(

@@ -69,7 +69,7 @@ def test_default_targets_are_the_roots_of_the_present_shares(docs, classifier):
     assert totals["law"] + totals["sport"] == pytest.approx(present.total(), rel=0.01)
 
 
-@pytest.mark.parametrize("conf", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("conf", [{}, AS_IF_LARGE], ids=["small", "as_if_large"])
 def test_each_of_very_many_sources_has_its_own_target(spark, conf):
     sizes = {f"site {number}": 4 + number % 9 for number in range(1500)} | {None: 5, "": 9}
     rows = [(n, "ta " * size, source) for n, (source, size) in enumerate(sizes.items())]
