@@ -349,7 +349,7 @@ def _joining(
     shards = Shards.of(docs.select("doc_id", "text"), shard_bytes)
     with temporary_steps(docs.sparkSession) as keep:
         frequencies = shards.census(rule.count, _frequency_class)
-        sets = keep(shards.meet(frequencies, rule.describe, _SETS)).rows
+        sets = keep(shards.for_all_rows(shards.meet(frequencies, rule.describe, _SETS))).rows
         load = F.greatest("n_shingles", F.lit(_SET_SHINGLES)).alias("load")
         prefixes = (
             sets.where(F.isnotnull("set_id"))

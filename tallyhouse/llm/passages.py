@@ -137,7 +137,7 @@ def rewrite(
     added: str,
 ) -> DataFrame:
     """The documents with the ``text`` and ``added`` columns that ``cut`` makes of each shard."""
-    passed = ["doc_id", *shards.carried.values()]
+    passed = ["doc_id", "row_key", *shards.carried.values()]
     made = StructType.fromDDL(f"text binary, {added}")
 
     def work(shard: Shard, found: pa.Table) -> pa.Table:
@@ -145,7 +145,7 @@ def rewrite(
         return pa.table({name: shard.rows[name] for name in passed} | results)
 
     rows = shards.meet(repeats, work, StructType([*shards.rows.select(passed).schema, *made]))
-    rows = rows.withColumn("text", F.col("text").cast("string"))
+    rows = shards.for_all_rows(rows).withColumn("text", F.col("text").cast("string"))
     new = made.names[1:]
     kept = [name for name in docs.columns if name.lower() not in new]
     return rows.select(*[F.col(shards.carried.get(name, name)).alias(name) for name in kept], *new)

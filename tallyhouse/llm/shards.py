@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import mix, opens_run, runs, sort_with_order
 from tallyhouse.llm.columns import named, release_memory
+from tallyhouse.llm.crowds import STAND_INS, Crowds
 from tallyhouse.llm.texts import Texts
 
 SHARD_BYTES = 4 << 20
 # A row without an id ranks after all others.
 NO_ID = 2**63 - 1
 
+# What a row takes in a shard besides its text.
+_ROW_BYTES = 32
+
 
 def row_key() -> Column:
     """With the id, this tells a row from all others but its exact repeats."""
@@ -70,23 +74,35 @@ class Shards:
     rows: DataFrame
     count: int
     carried: dict[str, str]
+    crowds: Crowds | None
 
     @classmethod
     def of(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Self:
-        """Deal documents by a hash of id and text, which spreads even a large group of copies."""
-        text = F.col("text").cast("string").cast("binary")
-        size = docs.agg(F.sum(F.coalesce(F.length(text), F.lit(0)) + 32)).first()[0]
-        count = ceil((size or 1) / shard_bytes)
+        """Deal documents by a hash of id and text, which spreads even a large group of copies.
+
+        No hash parts the repeats of one row. If they would fill a shard, stand-ins go in for them.
+        """
         others = [name for name in docs.columns if name.lower() not in ("doc_id", "text")]
         carried = {name: f"carried_{number}" for number, name in enumerate(others)}
         rows = docs.select(
-            F.pmod(row_key(), F.lit(count)).alias("shard"),
             F.col("doc_id").cast("long").alias("doc_id"),
             row_key().alias("row_key"),
-            text.alias("text"),
+            F.col("text").cast("string").cast("binary").alias("text"),
             *[named(name).alias(alias) for name, alias in carried.items()],
         )
-        return cls(rows, count, carried)
+        alike = rows.groupBy("doc_id", "row_key").agg(
+            F.count("*").alias("repeats"),
+            F.max(F.coalesce(F.length("text"), F.lit(0)) + _ROW_BYTES).alias("size"),
+        )
+        repeats, size = F.col("repeats"), F.col("size")
+        is_crowd = (repeats > STAND_INS) & (repeats * size > shard_bytes)
+        dealt_size = size * F.when(is_crowd, STAND_INS).otherwise(repeats)
+        total, crowded = alike.agg(F.sum(dealt_size), F.count_if(is_crowd)).first()
+        count = ceil((total or 1) / shard_bytes)
+        crowds = Crowds.of(rows, alike.where(is_crowd)) if crowded else None
+        dealt = crowds.thinned() if crowds else rows
+        shard = F.pmod("row_key", F.lit(count)).alias("shard")
+        return cls(dealt.select(shard, "*"), count, carried, crowds)
 
     def census(
         self,
@@ -149,6 +165,10 @@ class Shards:
         pairs = self.rows.groupBy("shard").cogroup(mail.groupBy("shard"))
         return pairs.applyInArrow(opened, schema)
 
+    def for_all_rows(self, results: DataFrame) -> DataFrame:
+        """One result per document, from those of the dealt rows with their id and ``row_key``."""
+        return self.crowds.restore(results) if self.crowds else results
+
 
 def read_verdicts(answers: pa.Table, dtype: type) -> np.ndarray:
     """What a census answered one shard, in the order of that shard's keys."""
