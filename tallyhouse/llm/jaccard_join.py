@@ -17,10 +17,11 @@ Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from hashlib import blake2b
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +35,15 @@ from tallyhouse.llm.texts import Texts, lists
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.materialize import Written, materialize, temporary_steps
 from tallyhouse.operators.narrowing import broadcast_if_it_fits, broadcast_size
+from tallyhouse.tuning import BROADCAST_BYTES
 
 # A block holds about this many sets; a set of over _SET_SHINGLES shingles counts as several.
 BLOCK_SETS = 256
 _SET_SHINGLES = 1024
 # This many sets of a large group vote on its centre. Any centre gives the same result.
 _VOTERS = 15
+# What one ``set_id`` takes in a broadcast hash table.
+_ID_BYTES = 80
 
 # Only a set that may link has a ``set_id``. ``shared`` are its shingles that others have too.
 _SETS = (
@@ -273,7 +277,8 @@ class _Join:
         again = self.keep(members.where("components > 1"))
         if not again.row_count:
             return components
-        return connected_components(components.union(self.search(again.rows).drop("links")))
+        bridges = self._narrowed_to(again).search(again.rows)
+        return connected_components(components.union(bridges.drop("links")))
 
     def counted_forest(self) -> DataFrame:
         """Edges that connect all linked sets. A set's ``links`` add up to its linked rows."""
@@ -287,6 +292,13 @@ class _Join:
         settled = self.keep(self._settle(self.visits, known)).rows
         return self.search(settled).unionByName(cliques)
 
+    def _narrowed_to(self, visits: Written) -> Self:
+        """Spare all other sets the shuffle of a search, if the visitors' ids fit a broadcast."""
+        if visits.row_count * _ID_BYTES > BROADCAST_BYTES.of(self.sets.sparkSession):
+            return self
+        visitors = F.broadcast(visits.rows.select("set_id"))
+        return replace(self, sets=self.sets.join(visitors, "set_id", "semi"))
+
     def _large_visits(self) -> DataFrame:
         loaded = _with_totals(self.keep, self.visits, "group", group_load=F.sum("load"))
         return loaded.where(F.col("group_load") > 2 * self.block_load)
