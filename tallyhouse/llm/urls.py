@@ -1,25 +1,27 @@
 """Filtering URLs by rules, and by two character language models where no rule applies.
 
 One model is counted from accepted URLs and one from rejected ones. Both are Markov models of
-variable order: rare contexts are pruned, and each order is smoothed with the next lower one as by
-Witten and Bell (1991). The log-likelihood difference per character is calibrated on held-out URLs.
+variable order, where each order is smoothed with the next lower one as by Witten and Bell (1991).
+The log-likelihood difference per character is calibrated on held-out URLs.
+
+Every task holds the counts of the most frequent contexts. Those of all others stay in a table and
+are joined to the URLs that need them, so a model may be larger than any machine's memory.
 """
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from string import ascii_lowercase, ascii_uppercase
-from typing import NamedTuple, Self
+from typing import NamedTuple, Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import offsets_of, opens_run, ranges, runs
-from tallyhouse.llm.boosting import sigmoid
-from tallyhouse.llm.columns import clean_text, vectorised, with_fields
-from tallyhouse.llm.texts import Texts, portions
+from tallyhouse.llm.arrays import offsets_of, opens_run, ranges, runs, sums
+from tallyhouse.llm.columns import clean_text, unused_name, vectorised, with_fields
+from tallyhouse.llm.texts import Texts, lists, portions
 from tallyhouse.operators.materialize import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -37,6 +39,9 @@ _ADDRESS = "://([^/?#]*)([^?#]*)"
 # No UTF-8 text holds this byte. It stands before the start and after the end of a URL.
 _BORDER = 0xFF
 _MAX_ORDER = 6
+_KINDS = ("accepted", "rejected")
+
+_Numbers = TypeVar("_Numbers", np.ndarray, Column)
 
 
 class UrlRule(NamedTuple):
@@ -56,8 +61,10 @@ def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_WORDS)
 def fit_url_model(examples: DataFrame, order: int = 5, max_grams: int = 500_000) -> "UrlModel":
     """Learn from all rows of ``url`` and ``rejected``, but for those without a host or a label.
 
-    Four fifths are counted, and the others calibrate. Only n-grams frequent enough to be among
-    ``max_grams`` are kept, which bounds the model. Unless both kinds occur, it rejects nothing.
+    Four fifths are counted, and the others calibrate. Unless both kinds occur, it rejects nothing.
+
+    All n-grams are kept: at most ``max_grams`` in memory, and the rest in a scratch table that
+    lasts as long as the application. ``max_grams`` trades memory for joins and changes no result.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"the order lies between 0 and {_MAX_ORDER}")
@@ -67,7 +74,7 @@ def fit_url_model(examples: DataFrame, order: int = 5, max_grams: int = 500_000)
             for kind in (0, 1):
                 own = batch["text"].filter(batch["rejected"].to_numpy() == kind)
                 for column in portions(own, 1 << 20):
-                    for grams in _grams(Texts.of(column), order):
+                    for grams in _endings(_grams(Texts.of(column), order), order):
                         gram, times = np.unique(grams, return_counts=True)
                         counts = {"accepted": times * (1 - kind), "rejected": times * kind}
                         yield pa.record_batch({"gram": gram} | counts)
@@ -76,13 +83,16 @@ def fit_url_model(examples: DataFrame, order: int = 5, max_grams: int = 500_000)
     rows = examples.where(_host() != "").select(_modelled().alias("text"), rejected).dropna()
     held_out = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
     counted = rows.where(~held_out).mapInArrow(count, "gram long, accepted long, rejected long")
-    totals = counted.groupBy("gram").agg(*[F.sum(name).alias(name) for name in counted.columns[1:]])
-    model = UrlModel.of(_most_frequent(materialize(totals).rows, max_grams).toArrow(), order)
-    if not model.counts.any(axis=0).all():
+    totals = counted.groupBy("gram").agg(*[F.sum(kind).alias(kind) for kind in _KINDS])
+    contexts = materialize(_by_context(totals), **{kind: F.sum(f"{kind}_total") for kind in _KINDS})
+    frequent, rest = _split(contexts.rows, max_grams)
+    held = frequent.select(F.explode("counts").alias("gram", "seen")).select("gram", "seen.*")
+    model = replace(UrlModel.of(held.toArrow(), order), rest=rest)
+    if not all(contexts.measures[kind] for kind in _KINDS):
         return model
 
-    ratio = vectorised(lambda column: pa.array(model.log_ratios(column)), "double")("text")
-    scored = rows.where(held_out).select(F.round(ratio, 2).alias("ratio"), "rejected")
+    scored = _with_log_ratio(rows.where(held_out), "ratio", F.col("text"), model)
+    scored = scored.select(F.round("ratio", 2).alias("ratio"), "rejected")
     histogram = scored.groupBy("ratio").agg(F.count("*"), F.sum("rejected")).collect()
     slope, offset = _calibrate(*np.array(sorted(histogram), float).reshape(-1, 3).T)
     return replace(model, slope=slope, offset=offset)
@@ -100,12 +110,17 @@ def filter_urls(
     A URL that is null or has no ``://`` has an empty host and path. Without a host nothing speaks
     against it, so it is allowed. URLs are scored whole, however long. Columns with these names are
     replaced and others kept. Repeated rows repeat, and no rows give no rows.
+
+    Rows keep their order. If the model has a ``rest``, the URLs are read once beforehand and the
+    rows are shuffled twice, so leave out wide columns that are not needed.
     """
-    chance = vectorised(lambda column: pa.array(model.block_probabilities(column)), "double")
+    ratio = unused_name()
+    scored = _with_log_ratio(pages, ratio, _modelled(), model)
+    chance = 0.5 + 0.5 * F.tanh((model.slope * F.col(ratio) + model.offset) / 2)
     parts = F.struct(
         _host().alias("host"),
         F.regexp_extract(clean_text("url"), _ADDRESS, 2).alias("path"),
-        chance(_modelled()).alias("block_probability"),
+        F.when(_host() != "", chance).otherwise(0.0).alias("block_probability"),
     )
     by_model = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     outcomes = [
@@ -113,12 +128,15 @@ def filter_urls(
         for rule in sorted(rules, key=lambda one: (-len(one.host + one.path), one.verdict != BLOCK))
     ]
     outcome = F.coalesce(*outcomes, _outcome(F.lit(None).cast("string"), by_model))
-    return with_fields(with_fields(pages, parts), outcome)
+    return with_fields(with_fields(scored, parts).drop(ratio), outcome)
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Sorted n-grams and contexts, each with a column for accepted and one for rejected URLs."""
+    """Sorted n-grams and contexts, each with a column for accepted and one for rejected URLs.
+
+    A context is here with all its n-grams, or else it is a row of the table ``rest``.
+    """
 
     order: int
     grams: np.ndarray
@@ -128,33 +146,106 @@ class UrlModel:
     followers: np.ndarray
     slope: float = 0.0
     offset: float = -np.inf
+    rest: DataFrame | None = None
 
     @classmethod
     def of(cls, counted: pa.Table, order: int) -> Self:
         counted = counted.sort_by("gram")
         # A last entry that nothing matches keeps every binary search within the arrays.
         grams = np.append(counted["gram"], np.iinfo(np.int64).max)
-        counts = np.column_stack([np.append(counted[name], 0) for name in ("accepted", "rejected")])
+        counts = np.column_stack([np.append(counted[kind], 0) for kind in _KINDS])
         firsts, _ = runs(opens_run(grams >> 8))
         totals, followers = (np.add.reduceat(each, firsts) for each in (counts, np.sign(counts)))
         return cls(order, grams, counts, grams[firsts] >> 8, totals, followers)
 
     def log_ratios(self, column: pa.Array) -> np.ndarray:
         """By how much the rejected model beats the accepted one, per byte of each text."""
+        if self.rest is not None:
+            raise ValueError("a part of this model is in a table: score with filter_urls")
         texts = Texts.of(column)
         sizes = np.diff(texts.offsets) + 1
-        chances = np.full((sizes.sum(), 2), 1 / 256)
-        for grams in _grams(texts, self.order):
-            seen = _look_up(self.grams, grams, self.counts)[0]
-            totals, followers = _look_up(self.contexts, grams >> 8, self.totals, self.followers)
-            followers = np.maximum(followers, 1)
-            chances = (seen + followers * chances) / (totals + followers)
-        ratios = np.log(chances[:, 1] / chances[:, 0])
-        return np.add.reduceat(ratios, offsets_of(sizes)[:-1]) / sizes
-
-    def block_probabilities(self, column: pa.Array) -> np.ndarray:
-        has_text = np.diff(Texts.of(column).offsets) > 0
-        return has_text * sigmoid(self.slope * self.log_ratios(column) + self.offset)
+        accepted, rejected = self._chances(_grams(texts, self.order)).T
+        return np.add.reduceat(np.log(rejected / accepted), offsets_of(sizes)[:-1]) / sizes
+
+    def _chances(self, grams: np.ndarray) -> np.ndarray:
+        """The chance of each n-gram's last byte in both models, by the contexts in memory."""
+        chances = np.full((len(grams), 2), 1 / 256)
+        for endings in _endings(grams, self.order):
+            seen = _look_up(self.grams, endings, self.counts)[0]
+            totals, followers = _look_up(self.contexts, endings >> 8, self.totals, self.followers)
+            chances = _smoothed(chances, seen, totals, np.maximum(followers, 1))
+        return chances
+
+    def _lacks_context(self, grams: np.ndarray) -> np.ndarray:
+        return self.contexts[np.searchsorted(self.contexts, grams >> 8)] != grams >> 8
+
+
+def _with_log_ratio(rows: DataFrame, name: str, text: Column, model: UrlModel) -> DataFrame:
+    """Add the log ratio of a text by the whole model: the part in memory, and then the rest."""
+    held = replace(model, rest=None)
+    ratio = vectorised(lambda column: pa.array(held.log_ratios(column)), "double")
+    if model.rest is None:
+        return rows.withColumn(name, ratio(text))
+    key, part, place = unused_name(), unused_name(), unused_name()
+    gains = _text_gains(rows.select(text.alias("text")), held, model.rest).toDF(key, name)
+    marks = {key: text, part: F.spark_partition_id(), place: F.monotonically_increasing_id()}
+    joined = rows.withColumns(marks).join(gains.hint("merge"), key, "left")
+    in_order = joined.repartitionByRange(part).sortWithinPartitions(place)
+    return in_order.withColumn(name, ratio(F.col(key)) + F.coalesce(name, F.lit(0.0))).drop(*marks)
+
+
+def _text_gains(texts: DataFrame, held: UrlModel, rest: DataFrame) -> DataFrame:
+    """What the contexts of ``rest`` add to the log ratio of each ``text`` that has one of them."""
+
+    def unsettled(column: pa.Array) -> pa.Array:
+        batch = Texts.of(column)
+        grams = _grams(batch, held.order)
+        # A context is at most as frequent as its endings: if it is in memory, so are they.
+        lacking = held._lacks_context(grams)
+        sizes = sums(lacking, offsets_of(np.diff(batch.offsets) + 1))
+        return lists(grams[lacking], offsets_of(sizes))
+
+    # A number stands for the text, which would otherwise be shuffled once for each of its bytes.
+    texts = materialize(texts.distinct().withColumn("id", F.monotonically_increasing_id())).rows
+    listed = texts.select("id", vectorised(unsettled, "array<long>")("text").alias("grams"))
+    uses = listed.select("id", F.explode("grams").alias("gram"))
+    gains = _gram_gains(uses.select("gram").distinct(), held, rest)
+    # Decimals add up to the same in any order.
+    gain = F.sum(F.col("gain").cast("decimal(18, 14)")).cast("double").alias("gain")
+    # Without the hints, Spark takes the n-grams to be as few as their texts and broadcasts them.
+    summed = uses.join(gains.hint("merge"), "gram").groupBy("id").agg(gain)
+    per_byte = F.col("gain") / (F.octet_length("text") + 1)
+    return texts.join(summed.hint("merge"), "id").select("text", per_byte.alias("gain"))
+
+
+def _gram_gains(grams: DataFrame, held: UrlModel, rest: DataFrame) -> DataFrame:
+    """The ``gain`` in log ratio of each ``gram`` from smoothing on through its rarer contexts."""
+
+    def begin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            whole = batch["gram"].to_numpy()
+            chances = dict(zip(_KINDS, held._chances(whole).T, strict=True))
+            for endings in _endings(whole, held.order):
+                begun = pa.record_batch({"gram": whole, "ending": endings} | chances)
+                yield begun.filter(held._lacks_context(endings))
+
+    def smooth(lower: Column, step: Column) -> Column:
+        return _smoothed(lower, step["seen"], step["total"], step["followers"])
+
+    def log_gain(kind: str) -> Column:
+        step = F.struct(
+            "context",
+            F.coalesce(F.try_element_at("counts", "ending")[kind], F.lit(0)).alias("seen"),
+            F.col(f"{kind}_total").alias("total"),
+            F.greatest(f"{kind}_followers", F.lit(1)).alias("followers"),
+        )
+        shortest_first = F.sort_array(F.collect_list(step))
+        return F.log(F.aggregate(shortest_first, F.col(kind), smooth) / F.col(kind))
+
+    asked = grams.mapInArrow(begin, "gram long, ending long, accepted double, rejected double")
+    found = asked.join(rest.hint("merge"), F.shiftright("ending", 8) == F.col("context"))
+    gain = log_gain("rejected") - log_gain("accepted")
+    return found.groupBy("gram", *_KINDS).agg(gain.alias("gain")).select("gram", "gain")
 
 
 def _host() -> Column:
@@ -176,8 +267,8 @@ def _outcome(rule: Column, verdict: Column) -> Column:
     return F.struct(rule.alias("rule"), verdict.alias("verdict"))
 
 
-def _grams(texts: Texts, order: int) -> Iterator[np.ndarray]:
-    """For each context length, every byte and end of text with its context, packed behind a 1."""
+def _grams(texts: Texts, order: int) -> np.ndarray:
+    """Every byte and end of text with the ``order`` bytes before it, packed behind a 1."""
     sizes = np.diff(texts.offsets)
     starts = texts.offsets[:-1] + (order + 1) * np.arange(1, len(texts) + 1)
     padded = np.full(len(texts.data) + (order + 1) * len(texts) + 1, _BORDER)
@@ -185,7 +276,17 @@ def _grams(texts: Texts, order: int) -> Iterator[np.ndarray]:
     predicted, packed = ranges(starts, sizes + 1), 0
     for back in range(order + 1):
         packed = packed | (padded[predicted - back] << 8 * back)
-        yield packed | (1 << 8 * (back + 1))
+    return packed | (1 << 8 * (order + 1))
+
+
+def _endings(grams: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """For each context length, the last byte of the n-grams with its context, packed behind a 1."""
+    return (grams % 256**size + 256**size for size in range(1, order + 2))
+
+
+def _smoothed(lower: _Numbers, seen: _Numbers, total: _Numbers, followers: _Numbers) -> _Numbers:
+    """The chance of a byte after a context, from its chance after the next shorter one."""
+    return (seen + followers * lower) / (total + followers)
 
 
 def _look_up(keys: np.ndarray, wanted: np.ndarray, *tables: np.ndarray) -> list[np.ndarray]:
@@ -194,14 +295,24 @@ def _look_up(keys: np.ndarray, wanted: np.ndarray, *tables: np.ndarray) -> list[
     return [table.take(at, axis=0) for table in tables]
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """The n-grams above the lowest frequency that leaves at most ``limit`` of them."""
-    level = F.floor(4 * F.log2(F.col("accepted") + F.col("rejected")))
-    for lowest, grams in sorted(counts.groupBy(level).count().collect(), reverse=True):
+def _by_context(totals: DataFrame) -> DataFrame:
+    """One row per ``context``, with the ``counts`` of its n-grams, which are at most 256."""
+    return totals.groupBy(F.shiftright("gram", 8).alias("context")).agg(
+        F.map_from_entries(F.collect_list(F.struct("gram", F.struct(*_KINDS)))).alias("counts"),
+        *[F.sum(kind).alias(f"{kind}_total") for kind in _KINDS],
+        *[F.count_if(F.col(kind) > 0).alias(f"{kind}_followers") for kind in _KINDS],
+    )
+
+
+def _split(contexts: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The most frequent contexts, with at most ``limit`` n-grams in all, and any others."""
+    level = F.floor(4 * F.log2(F.col("accepted_total") + F.col("rejected_total")))
+    sizes = contexts.groupBy(level).agg(F.sum(F.size("counts"))).collect()
+    for lowest, grams in sorted(sizes, reverse=True):
         limit -= grams
         if limit < 0:
-            return counts.where(level > lowest)
-    return counts
+            return contexts.where(level > lowest), contexts.where(level <= lowest)
+    return contexts, None
 
 
 def _calibrate(ratios: np.ndarray, urls: np.ndarray, rejected: np.ndarray) -> list[float]:
