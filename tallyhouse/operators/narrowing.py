Take vault delivery counts from the passes that write

Symptom: vault_delivery_load read 8.80 M rows to load 1.39 M, in 70 scans and 155 stages.
Evidence: Stage metrics show passes that only count: every table, quarantine and upsert was read back after its write, and each delivery was scanned again to size its key filter. Appended keys were deduplicated three times.
Fix: Counts come from table manifests and from measures on the writes. The quarantine pass sizes the key filter, and an append builds that filter from its own deduplication shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 648 -> 732 s, shuffle 1.90 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.16 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 2205 -> 1752 s, shuffle 11.32 -> 9.05 GB, spill 0.00 -> 0.00 GB, read 25.00 -> 18.98 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 520 -> 520 MB; with hot keys, at 1 GB of input CPU 769 -> 561 s, shuffle 1.62 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 3.14 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -33,6 +33,11 @@ def broadcast_size(rows: DataFrame) -> Column:
     return F.coalesce(F.sum(row_size), F.lit(0))
 
 
+def estimated_keys(hashes: Column) -> Column:
+    """Aggregate: a generous estimate of the different keys behind the non-null hashes."""
+    return F.least(F.count(hashes), F.ceil(1.2 * F.approx_count_distinct(hashes)))
+
+
 def broadcast_if_it_fits(rows: DataFrame, measured_size: int) -> DataFrame:
     """A side for a join on unique keys, which is left to a shuffle if it is too large."""
     return F.broadcast(rows) if measured_size <= BROADCAST_BYTES.of(rows.sparkSession) else rows
@@ -63,11 +68,12 @@ class KeyFilter:
     are too many keys for that, all rows are kept. Spark's own runtime filters cannot be asked for,
     and by default are tried only for inputs of a few megabytes.
 
-    ``keys`` is read twice and may repeat, so it should be a plain scan.
+    ``keys`` may repeat. It is read twice, and so should be a plain scan, unless an earlier pass
+    has taken its ``key_count`` with ``estimated_keys``. That number only sizes the filter.
     """
 
-    def __init__(self, keys: DataFrame):
-        self._keys = keys
+    def __init__(self, keys: DataFrame, key_count: int | None = None):
+        self._keys, self._key_count = keys, key_count
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         return rows if is_small(rows) or not self._words else self._joined(rows, "semi")
@@ -89,8 +95,9 @@ class KeyFilter:
     def _words(self) -> int:
         """The size of the filter; 0 if one that fits would let too much through."""
         room = BROADCAST_BYTES.of(self._keys.sparkSession) // _BYTES_PER_WORD
-        distinct = F.approx_count_distinct(F.xxhash64(*self._keys.columns))
-        keys = self._keys.agg(F.least(F.count("*"), F.ceil(1.2 * distinct))).first()[0]
+        keys = self._key_count
+        if keys is None:
+            keys = self._keys.agg(estimated_keys(F.xxhash64(*self._keys.columns))).first()[0]
         return min(room, keys // _KEYS_PER_WORD + 1) if keys <= room * _MAX_KEYS_PER_WORD else 0
 
     def _placed(self, rows: DataFrame) -> DataFrame:
@@ -100,7 +107,8 @@ class KeyFilter:
         bits = [F.call_function("shiftleft", one, distance) for distance in distances]
         return rows.withColumns(
             {
-                "_word": F.pmod(F.xxhash64(*columns), self._words),
+                # Spark takes a remainder for nullable, and would work out each key again to check.
+                "_word": F.coalesce(F.pmod(F.xxhash64(*columns), self._words), F.lit(0)),
                 "_bits": reduce(lambda some, more: some.bitwiseOR(more), bits),
             }
         )

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import Rules
 from tallyhouse.operators.compare import UPDATE, change_action, side_by_side
+from tallyhouse.operators.constraints import REASON
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.materialize import Written, materialize
+from tallyhouse.operators.narrowing import estimated_keys
 from tallyhouse.operators.ranking import greatest_per_group
 from tallyhouse.plans.vault.build import rebuild, screen_keys
 from tallyhouse.plans.vault.model import (
@@ -49,12 +51,12 @@ def load_delivery(run: Run) -> DataFrame:
     """Merge all landing tables into the vault, hubs first, and count what each table took."""
 
     def counted(table: VaultTable, landing: TableSpec, load: Callable[[Run], Written]) -> tuple:
+        before = run.table(table.spec).count()
         written = load(run)
-        has_updates = "action" in written.rows.columns
-        updated = written.rows.where(F.col("action") == UPDATE).count() if has_updates else 0
-        rejected = run.quarantine(landing, table.spec).read().count()
-        stored = run.table(table.spec).read().count()
-        return table.spec.name, written.row_count - updated, updated, rejected, stored
+        updated = written.measures.get("updated", 0)
+        inserted = written.row_count - updated
+        rejected = run.quarantine(landing, table.spec).count()
+        return table.spec.name, inserted, updated, rejected, before + inserted
 
     def appended(table: VaultTable, landing: TableSpec, *look_up: str) -> tuple:
         return counted(table, landing, lambda own: append_keys(own, table, landing, *look_up))
@@ -81,9 +83,10 @@ def append_keys(run: Run, table: VaultTable, landing: TableSpec, *look_up: str)
     ``look_up`` names the delivered columns whose values must be in their hub already.
     """
 
-    def append(valid: DataFrame) -> Written:
-        keys = valid.select(*dict.fromkeys([*table.entities, *landing.key])).distinct()
-        return run.table(table.spec).append(table.shape(keys, landing.name, run.time))
+    def append(valid: DataFrame, key_count: int) -> Written:
+        keys = valid.select(*_delivered_key(table, landing)).distinct()
+        delivered = table.shape(keys, landing.name, run.time)
+        return run.table(table.spec).append(delivered, key_count=key_count)
 
     return _load(run, table, landing, table.faults(), look_up, append)
 
@@ -128,27 +131,34 @@ def satellite_changes(table: VaultTable, stored: DataFrame, delivered: DataFrame
 
 def _upserter(
     run: Run, table: VaultTable, landing: TableSpec, precedence: Sequence[Column | str]
-) -> Callable[[DataFrame], Written]:
+) -> Callable[[DataFrame, int], Written]:
     """Applies to a satellite the greatest of the deliveries for each key."""
 
-    def upsert(valid: DataFrame) -> Written:
+    def upsert(valid: DataFrame, key_count: int) -> Written:
         satellite = run.table(table.spec)
         keys = table.shape(valid, landing.name, run.time).select(*table.spec.key)
         winners = greatest_per_group(valid, landing.key, precedence)
         delivered = table.shape(winners, landing.name, run.time)
-        changed = satellite_changes(table, satellite.read(at_least=keys), delivered)
-        return satellite.upsert(changed, keep=["action"])
+        stored = satellite.read(at_least=keys, key_count=key_count)
+        changed = satellite_changes(table, stored, delivered)
+        updated = F.count_if(F.col("action") == UPDATE)
+        return satellite.upsert(changed, keep=["action"], updated=updated)
 
     return upsert
 
 
+def _delivered_key(table: VaultTable, landing: TableSpec) -> list[str]:
+    """The delivered columns that a table's key is made from."""
+    return list(dict.fromkeys([*table.entities, *landing.key]))
+
+
 def _load(
     run: Run,
     table: VaultTable,
     landing: TableSpec,
     faults: Rules,
     look_up: Sequence[str],
-    write: Callable[[DataFrame], Written],
+    write: Callable[[DataFrame, int], Written],
 ) -> Written:
     known = {
         column: run.table(HUBS[entity].spec).read().select(entity.business_key)
@@ -159,4 +169,6 @@ def _load(
     # The screened rows are read more than once. Scanning again is cheap, but joining again is not.
     if known:
         screened = materialize(screened).rows
-    return load_accepted(screened, write, run.quarantine(landing, table.spec))
+    accepted_keys = F.when(F.isnull(REASON), F.xxhash64(*_delivered_key(table, landing)))
+    quarantine = run.quarantine(landing, table.spec)
+    return load_accepted(screened, write, quarantine, key_count=estimated_keys(accepted_keys))

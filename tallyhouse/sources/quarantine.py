@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import REASON, accepted, rejected
 from tallyhouse.operators.frames import no_rows
-from tallyhouse.operators.materialize import Written, write_folder
+from tallyhouse.operators.materialize import Written, observed, write_folder
 from tallyhouse.session import together
 from tallyhouse.sources.table import Table
 
@@ -58,9 +58,17 @@ def route(screened: DataFrame, table: Table, quarantine: Table, **measures: Colu
 
 
 def load_accepted(
-    screened: DataFrame, load: Callable[[DataFrame], Written], quarantine: Table
+    screened: DataFrame, load: Callable[..., Written], quarantine: Table, **measures: Column
 ) -> Written:
-    """Replace the quarantine with the rejected rows while ``load`` works on the accepted ones."""
+    """Replace the quarantine with the rejected rows while ``load`` works on the accepted ones.
+
+    ``measures`` are taken over all rows as the rejected ones are picked out. ``load`` then waits
+    for that pass, and gets them as keyword arguments.
+    """
+    if measures:
+        watched, observation = observed(screened, **measures)
+        quarantine.replace(rejected(watched))
+        return load(accepted(screened), **{name: observation.get[name] for name in measures})
     loaded, _ = together(
         quarantine.spark,
         lambda: load(accepted(screened)),

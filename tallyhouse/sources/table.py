@@ -54,9 +54,10 @@ Witness = Callable[[Written], Progress]
 class Table:
     """A stored table as it was when opened, plus the changes made through this object.
 
-    Changing methods check the not-null and length constraints and return the rows that they wrote.
-    Their ``progress`` is published together with the change, so that a writer that starts again
-    knows exactly what it has done. A ``spec`` without a number of buckets keeps the stored one.
+    Changing methods check the not-null and length constraints and return the rows that they wrote,
+    with any ``measures`` taken over those rows on the way. Their ``progress`` is published together
+    with the change, so that a writer that starts again knows exactly what it has done. A ``spec``
+    without a number of buckets keeps the stored one.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
@@ -91,13 +92,18 @@ class Table:
         in_use = self._manifest.settled + self._manifest.upserts
         return sum(files.size_of(self.spark, f"{self.path}/{folder.name}") for folder in in_use)
 
-    def read(self, at_least: DataFrame | None = None) -> DataFrame:
+    def count(self) -> int:
+        """The number of current rows. They are read only while upserts are pending."""
+        return self.read().count() if self._manifest.upserts else _rows_in(self._manifest.settled)
+
+    def read(self, at_least: DataFrame | None = None, key_count: int | None = None) -> DataFrame:
         """The current rows; none if the table does not exist yet.
 
         ``at_least`` has some of the key columns. Rows with other keys may then be left out where
-        they lie, which keeps them out of the shuffle that follows.
+        they lie, which keeps them out of the shuffle that follows. An estimated ``key_count``
+        saves a pass over those keys.
         """
-        narrow, buckets = self._narrowing(at_least)
+        narrow, buckets = self._narrowing(at_least, key_count)
         rows = narrow(self._scan(self._manifest.settled, buckets))
         if upserts := self._manifest.upserts:
             newer = narrow(self._scan_upserts(buckets))
@@ -134,29 +140,36 @@ class Table:
         self._commit(progress, settled=self._listed(draft), upserts=())
         return draft
 
-    def replace(self, rows: DataFrame, progress: Progress = None) -> Written:
+    def replace(self, rows: DataFrame, progress: Progress = None, **measures: Column) -> Written:
         """Make these rows the whole table."""
-        return self.publish(self.draft(rows), progress)
+        return self.publish(self.draft(rows, **measures), progress)
 
-    def append(self, rows: DataFrame, progress: Progress | Witness = None) -> Written:
+    def append(
+        self,
+        rows: DataFrame,
+        progress: Progress | Witness = None,
+        *,
+        key_count: int | None = None,
+        **measures: Column,
+    ) -> Written:
         """Add rows. If the table has a key, rows whose key it holds already are left out."""
-        rows = self.lacking(rows)
+        rows = self.lacking(rows, key_count)
         if self._manifest.upserts:
             # A pending upsert may have deleted one of the keys, so these rows must come after it.
-            return self.upsert(rows, progress)
-        written = self.draft(rows)
+            return self.upsert(rows, progress, **measures)
+        written = self.draft(rows, **measures)
         progress = progress(written) if callable(progress) else progress
         self._commit(progress, settled=self._manifest.settled + self._listed(written))
         self._fold_appends()
         return written
 
-    def lacking(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key the table does not hold."""
+    def lacking(self, rows: DataFrame, key_count: int | None = None) -> DataFrame:
+        """The rows whose key the table does not hold. ``key_count`` is as for ``read``."""
         if not (self.spec.key and self.exists):
             return rows
         # Pending upserts hide the buckets from a join, so the stored rows are then narrowed first.
         in_place = self.spec.buckets and not self._manifest.upserts
-        stored = self.read(at_least=None if in_place else rows.select(*self.spec.key))
+        stored = self.read(None if in_place else rows.select(*self.spec.key), key_count)
         same_key = self.spec.same_key_in_bucket if in_place else self.spec.same_key
         return rows.join(stored, same_key(rows, stored), "anti")
 
@@ -167,6 +180,7 @@ class Table:
         *,
         delete_where: Column | None = None,
         keep: Sequence[str] = (),
+        **measures: Column,
     ) -> Written:
         """Insert or replace rows, at most one per key; delete the keys where a condition holds.
 
@@ -175,7 +189,7 @@ class Table:
         """
         if not self.spec.key:
             raise ValueError(f"{self.spec.full_name} has no key to upsert by")
-        measures = {"key_bytes": broadcast_size(rows.select(*self.spec.key))}
+        measures["key_bytes"] = broadcast_size(rows.select(*self.spec.key))
         if delete_where is not None:
             rows, keep = rows.withColumn("_deleted", delete_where), [*keep, "_deleted"]
             measures["deletions"] = F.count_if("_deleted")
@@ -223,13 +237,15 @@ class Table:
         ]
         return list(filter(exists, own))
 
-    def _narrowing(self, keys: DataFrame | None) -> tuple[Callable, list[int] | None]:
+    def _narrowing(
+        self, keys: DataFrame | None, key_count: int | None
+    ) -> tuple[Callable, list[int] | None]:
         """How to leave out rows without these keys, and their buckets if those are few."""
         placed_by = list(self.spec.bucket_key)
         if keys is None or not self.exists:
             return (lambda rows: rows), None
         if not (self.spec.buckets and set(placed_by) <= set(keys.columns)):
-            return KeyFilter(keys), None
+            return KeyFilter(keys, key_count), None
         wanted = keys.select(placed_by).distinct()
         return (lambda rows: rows.join(wanted, placed_by, "semi")), buckets_holding(keys, self.spec)
 

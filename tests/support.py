@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallyhouse import files
 from tallyhouse.catalog import equivalent_sql
@@ -178,6 +179,22 @@ def watching_writes():
         yield writes
 
 
+@contextmanager
+def watching_reads():
+    """Collect the DataFrames that a block counts or fetches rows of."""
+    reads = []
+
+    def noting(action):
+        def note_and_act(rows):
+            reads.append(rows)
+            return action(rows)
+
+        return patch.object(DataFrame, action.__name__, note_and_act)
+
+    with noting(DataFrame.count), noting(DataFrame.collect):
+        yield reads
+
+
 def largest_share(rows):
     """The share of the rows that the busiest task holds, with the shuffle left unmerged."""
     spread_out = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}

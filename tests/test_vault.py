@@ -1,5 +1,6 @@
 """The vault on hand-made accounts. All users and logins are made up for the tests."""
 
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from hashlib import md5
@@ -13,9 +14,27 @@ from tallyhouse.plans.reports import jobs as reports
 from tallyhouse.plans.vault import build, jobs, model
 from tallyhouse.run import Run
 from tallyhouse.settings import Settings
-from tallyhouse.sources.inputs import LANDING, LOGINS, OPERATIONS, USERS
+from tallyhouse.sources.inputs import (
+    LANDING,
+    LANDING_OPERATIONS,
+    LANDING_ORDERS,
+    LANDING_USERS,
+    LOGINS,
+    OPERATIONS,
+    USERS,
+)
 from tests import awkward
-from tests.support import assert_as_specified, bag, deliver, stored, write_inputs
+from tests.support import (
+    assert_as_specified,
+    bag,
+    configured,
+    deliver,
+    plan_of,
+    stored,
+    watching_reads,
+    watching_writes,
+    write_inputs,
+)
 
 LONG_LOGIN = "x" * 37
 
@@ -162,3 +181,49 @@ def test_a_new_table_needs_only_its_declaration(spark, accounts_dir, settings):
     assert bag(link_keys) == bag([(key_of("ann|a1"),), (key_of("ann|a2"),)])
     residents = stored(spark, settings, "vault/s_countries").select("user_hash_key", "country")
     assert bag(residents) == bag([(key_of("ann"), "Avalon"), (key_of("bob"), "Avalon")])
+
+
+def test_a_delivery_is_counted_as_it_is_written_and_deduplicated_once(
+    spark, awkward_dir, settings, as_if_medium
+):
+    jobs.vault_build(spark, awkward_dir, settings)
+    with watching_reads() as reads, watching_writes() as writes:
+        counts = jobs.vault_delivery_load(spark, awkward_dir, settings)
+    assert_as_specified(counts, jobs.vault_delivery_load, awkward_dir)
+    # Apart from the writes, only the three lookups read anything: a sample, to find hot keys.
+    assert ["Sample" in plan_of(rows) for rows in reads] == [True] * 3
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for name in ("h_users", "h_logins", "l_user_login", "s_orders"):
+            (appended,) = writes[name]
+            assert plan_of(appended.select("*")).count("Location: ") == 2
+
+
+def test_delivery_counts_agree_with_the_tables_over_empty_odd_and_repeated_loads(
+    spark, accounts_dir, settings, as_if_medium
+):
+    def load(number):
+        run = replace(settings, run_time=day(number))
+        found = jobs.vault_delivery_load(spark, accounts_dir, run).collect()
+        for row in found:
+            assert row.row_count == stored(spark, run, f"vault/{row.table_name}").count()
+        return {name: counts for name, *counts, _ in found if any(counts)}
+
+    assert load(20) == {}
+    users = [("ann", day(1), None, None), ("", None, "", day(9)), (None, None, None, None)]
+    operations = [("a1", "deposit", day(3), None, day(9)), ("a1", None, day(3), None, None)]
+    deliver(accounts_dir, LANDING_USERS, users * 2)
+    deliver(accounts_dir, LANDING_OPERATIONS, operations * 2)
+    deliver(accounts_dir, LANDING_ORDERS, [("a2", day(9), None), (None, day(9), None)] * 2)
+    assert load(21) == {
+        "h_users": [1, 0, 2],
+        "s_users": [0, 1, 4],
+        "s_operations": [0, 1, 2],
+        "s_orders": [1, 0, 2],
+    }
+    deliver(accounts_dir, LANDING_USERS, [("bob", day(2), None, day(10))])
+    assert load(22) == {
+        "h_users": [0, 0, 2],
+        "s_users": [1, 0, 4],
+        "s_operations": [0, 0, 2],
+        "s_orders": [0, 0, 2],
+    }
