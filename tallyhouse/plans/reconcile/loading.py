@@ -1,9 +1,13 @@
 """The steps that take reconciled rows into the operational store."""
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
-from tallyhouse.functions.money import PERCENT
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.money import PERCENT, total_or_zero
 from tallyhouse.operators.materialize import Written
 from tallyhouse.plans.reconcile.layout import current_copies
 from tallyhouse.plans.reconcile.matching import Comparison, reconcile
@@ -30,28 +34,46 @@ STAGE = TableSpec(
 
 
 class Load(NamedTuple):
+    """The staged rows, with the measure ``clean``, and the added ones, with their ``amount``."""
+
     staged: Written
     added: Written
 
 
-def stage(run: Run) -> Written:
+def stage(
+    run: Run, checked_files: set[str] | None = None, one_sided: Observation | None = None
+) -> Written:
     """Replace the stage table with the matched rows, once both ledgers' ids have proved unique.
 
     The checks come first, because an id that both ledgers repeat would multiply in the join.
-    Current partitioned copies have passed them already, and are joined without a shuffle.
+    Current partitioned copies have passed them already, and are joined without a shuffle. Nor is a
+    ledger checked again that still consists of the ``checked_files`` of an earlier pass.
+
+    ``one_sided`` gets the counts of the unmatched ids, as in ``reconcile``.
     """
     ledgers = current_copies(run)
     if not ledgers:
-        source, target = ledgers = run.read(SOURCE), run.read(TARGET)
-        together(run.spark, lambda: SOURCE.check_key(source), lambda: TARGET.check_key(target))
-    matched = reconcile(*ledgers, Comparison.of(run.settings))
-    return run.table(STAGE).replace(matched.withColumn("load_dttm", run.time))
+        ledgers = run.read(SOURCE), run.read(TARGET)
+        checks = [
+            partial(spec.check_key, rows)
+            for spec, rows in zip((SOURCE, TARGET), ledgers, strict=True)
+            if checked_files is None or checked_files != set(rows.inputFiles())
+        ]
+        together(run.spark, *checks)
+    matched = reconcile(*ledgers, Comparison.of(run.settings), one_sided)
+    table = run.table(STAGE)
+    if one_sided:
+        # Counts are exact only if no shuffle follows them, so a compaction's buckets are not kept.
+        table.spec = STAGE
+    return table.replace(matched.withColumn("load_dttm", run.time), clean=F.count_if("is_clean"))
 
 
-def load_clean(run: Run) -> Load:
+def load_clean(
+    run: Run, checked_files: set[str] | None = None, one_sided: Observation | None = None
+) -> Load:
     """Stage the ledgers and add the clean rows that the store lacks."""
     store = run.ledger(STORE)
-    staged, _ = together(run.spark, lambda: stage(run), store.writable)
-    added = store.append(staged.rows.where("is_clean"))
+    staged, _ = together(run.spark, lambda: stage(run, checked_files, one_sided), store.writable)
+    added = store.append(staged.rows.where("is_clean"), amount=total_or_zero("amount"))
     log.info("%d ids matched, %d clean rows added to the store", staged.row_count, added.row_count)
     return Load(staged, added)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import deviation_percent
@@ -98,14 +98,29 @@ def both(field: str) -> tuple[Column, Column]:
     return F.col(f"source_{field}"), F.col(f"target_{field}")
 
 
-def reconcile(source: DataFrame, target: DataFrame, comparison: Comparison) -> DataFrame:
+def reconcile(
+    source: DataFrame,
+    target: DataFrame,
+    comparison: Comparison,
+    one_sided: Observation | None = None,
+) -> DataFrame:
     """Compare any two tables by their unique key.
 
     Each matched key gives the source's row, the target's measure, its deviation in percent as
     ``tolerance``, the difference document as ``diff``, and ``is_clean``.
+
+    With ``one_sided``, the same join counts the other keys, as ``only_source`` and ``only_target``.
     """
     values = [name for name in source.columns if name not in comparison.key]
-    return side_by_side(comparison.key, "inner", source=source, target=target).select(
+    how = "full" if one_sided else "inner"
+    pairs = side_by_side(comparison.key, how, source=source, target=target)
+    if one_sided:
+        pairs = pairs.observe(
+            one_sided,
+            F.count_if(~F.col("in_target")).alias(ONLY_SOURCE),
+            F.count_if(~F.col("in_source")).alias(ONLY_TARGET),
+        ).where("in_source AND in_target")
+    return pairs.select(
         *comparison.key,
         *[F.col(f"source_{name}").alias(name) for name in values],
         f"target_{comparison.measure}",

@@ -1,15 +1,15 @@
 """Bringing the target back in line with the source, and loading what that sets free."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import TOTAL, total_or_zero
+from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators.compare import DELETE, changes
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.plans.reconcile.loading import load_clean
+from tallyhouse.plans.reconcile.matching import ONLY_SOURCE, ONLY_TARGET
 from tallyhouse.run import Run
-from tallyhouse.session import together
-from tallyhouse.sources.inputs import LEDGER_VALUES, SOURCE, TARGET
+from tallyhouse.sources.inputs import LEDGER_VALUES, SOURCE, STORE, TARGET
 from tallyhouse.sources.spec import TEXT, TIME, TableSpec
 
 REPAIR_LOG = TableSpec(
@@ -45,18 +45,24 @@ def repair_target(run: Run) -> DataFrame:
 
 def settle_breaks(run: Run) -> DataFrame:
     """Load, repair and load again, with the control counts of both passes."""
+    source_files = set(run.read(SOURCE).inputFiles())
     before = _counted_pass(run)
     repair_target(run)
-    return literal_rows(run.spark, [(1, *before), (2, *_counted_pass(run))], _PASSES)
+    after = _counted_pass(run, checked_files=source_files)
+    return literal_rows(run.spark, [(1, *before), (2, *after)], _PASSES)
 
 
-def _counted_pass(run: Run) -> tuple:
-    """Ids are unique, so those on one side only follow from the counts, without another join."""
-    staged, added = load_clean(run)
-    counted = [staged.rows.where("is_clean"), run.read(SOURCE), run.read(TARGET), run.read_store()]
-    clean, in_source, in_target, stored, (amount,) = together(
-        run.spark, *[rows.count for rows in counted], added.rows.agg(total_or_zero("amount")).first
+def _counted_pass(run: Run, checked_files: set[str] | None = None) -> tuple:
+    """The counts are taken as the pass joins and writes, without reading its tables again."""
+    one_sided = Observation()
+    staged, added = load_clean(run, checked_files, one_sided)
+    clean = staged.measures["clean"]
+    return (
+        clean,
+        staged.row_count - clean,
+        one_sided.get[ONLY_SOURCE],
+        one_sided.get[ONLY_TARGET],
+        added.row_count,
+        added.measures["amount"],
+        run.table(STORE).count(),
     )
-    matched = staged.row_count
-    one_sided = in_source - matched, in_target - matched
-    return clean, matched - clean, *one_sided, added.row_count, amount, stored

@@ -139,10 +139,10 @@ class Ledger:
         self.table.append(self._grouped(self._read_files(new)), progress)
         self._file_entry()
 
-    def append(self, rows: DataFrame) -> Written:
-        """Add the rows whose ids are new."""
+    def append(self, rows: DataFrame, **measures: Column) -> Written:
+        """Add the rows whose ids are new, and take ``measures`` over them."""
         witness = self._journaling(lambda added: signed(added, 1))
-        written = self.writable().append(self._grouped(rows), witness)
+        written = self.writable().append(self._grouped(rows), witness, **measures)
         self._file_entry()
         return written
 

@@ -9,17 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import ConstraintViolation
-from tallyhouse.plans.reconcile import jobs, layout
+from tallyhouse.plans.reconcile import jobs, layout, loading, repair
 from tallyhouse.plans.reconcile.matching import Comparison, reconcile
+from tallyhouse.run import Run
 from tallyhouse.settings import DEFAULTS
 from tallyhouse.sources.buckets import bucket_count
-from tallyhouse.sources.inputs import SOURCE, TARGET, read_input
+from tallyhouse.sources.inputs import SOURCE, STORE, TARGET, read_input
 from tests.support import (
     assert_as_specified,
     bag,
     deliver,
     shuffles,
     stored,
+    watching_reads,
     watching_writes,
     write_inputs,
 )
@@ -222,3 +224,52 @@ def test_a_bucketed_target_is_repaired_and_read_without_a_shuffle(
     source = read_input(spark, sample_dir, SOURCE)
     assert bag(repaired.drop("load_dttm")) == bag(source.drop("load_dttm"))
     assert shuffles(repaired) == 0
+
+
+def test_settling_reads_no_table_just_to_count_it(spark, pairs_dir, as_if_large):
+    with watching_reads() as reads:
+        passes = jobs.reconcile_settle_breaks(spark, pairs_dir)
+    assert_as_specified(passes, jobs.reconcile_settle_breaks, pairs_dir)
+    # Besides file listings, that leaves the key checks of the source, the target and its repair.
+    assert [rows.columns[0] for rows in reads if "path" not in rows.columns] == ["_hash"] * 3
+
+
+@pytest.mark.parametrize("filled", [SOURCE, TARGET], ids=["source", "target"])
+def test_settling_counts_the_ids_opposite_an_empty_ledger(spark, input_dir, filled):
+    write_inputs(input_dir, **{filled.name: [entry("a"), entry("", None, None, None, None)]})
+    passes = jobs.reconcile_settle_breaks(spark, input_dir)
+    assert_as_specified(passes, jobs.reconcile_settle_breaks, input_dir)
+
+
+def test_settling_counts_ledgers_without_a_match_after_the_stage_got_buckets(
+    spark, pairs_dir, input_dir, settings
+):
+    staged = loading.stage(Run(spark, pairs_dir, settings))
+    Run(spark, pairs_dir, settings).table(replace(loading.STAGE, buckets=3)).replace(staged.rows)
+    write_inputs(input_dir, tb_operations_source=[entry("a")], tb_operations_target=[entry("b")])
+    passes = jobs.reconcile_settle_breaks(spark, input_dir, settings)
+    assert_as_specified(passes, jobs.reconcile_settle_breaks, input_dir)
+    assert not Run(spark, input_dir, settings).table(loading.STAGE).spec.buckets
+
+
+def test_settling_counts_exactly_in_a_store_with_pending_corrections(spark, input_dir, settings):
+    rows = [entry(row_id, "999999999999.999999") for row_id in "abcd"]
+    write_inputs(
+        input_dir, ods_operations=rows[:1], tb_operations_source=rows, tb_operations_target=rows[:3]
+    )
+    store = Run(spark, input_dir, settings).ledger(STORE).writable()
+    store.upsert(store.read())
+    passes = jobs.reconcile_settle_breaks(spark, input_dir, settings)
+    assert_as_specified(passes, jobs.reconcile_settle_breaks, input_dir)
+
+
+@pytest.mark.parametrize("row_id", ["a", None])
+def test_settling_refuses_a_broken_key_also_if_it_arrives_between_the_passes(
+    spark, input_dir, monkeypatch, row_id
+):
+    write_inputs(input_dir, tb_operations_source=[entry("a")], tb_operations_target=[entry("a")])
+    late = [entry(row_id)]
+    monkeypatch.setattr(repair, "repair_target", lambda run: deliver(input_dir, SOURCE, late))
+    for _ in range(2):
+        with pytest.raises(ConstraintViolation, match="tb_operations_source"):
+            jobs.reconcile_settle_breaks(spark, input_dir)
